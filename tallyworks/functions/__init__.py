@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions underneath and stay in the JVM."""
+"""Column expressions made of built-in Spark functions, and array helpers for the few Arrow UDFs."""

@@ -35,7 +35,10 @@ def with_position(
 
 
 def with_cumulative_counts(df: DataFrame, order: Sequence[Column | str], **counts: str) -> DataFrame:
-    """Add, under each given name, the sum of a count column over all rows up to this one in ``order``."""
+    """Add, under each given name, the sum of a count column over all rows up to this one in ``order``.
+
+    The sum over the whole table is added as ``<name>_total``.
+    """
     ranged = materialize(df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
     summary = _summarize_ranges(ranged, {name: F.sum(column) for name, column in counts.items()})
     in_range = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,7 +46,8 @@ def with_cumulative_counts(df: DataFrame, order: Sequence[Column | str], **count
         name: _of_own_range(list(accumulate(summary[name], initial=0))) + F.sum(column).over(in_range)
         for name, column in counts.items()
     }
-    return ranged.withColumns(sums).drop(_RANGE)
+    totals = {f"{name}_total": F.lit(sum(summary[name])).cast("long") for name in counts}
+    return ranged.withColumns(sums | totals).drop(_RANGE)
 
 
 def top_share_size(total: Column, percent: float) -> Column:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.sources.workspace import materialize
@@ -27,6 +28,11 @@ _SAMPLES_PER_SLICE = 16
 _KEY, _SLICE, _CUTS = "_window_key", "_window_slice", "_window_cuts"
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows of one key that is never worth spreading over several tasks."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class Total:
     """The sum of ``value`` so far, 0 if there is none. With ``before``, the current row is left out."""
@@ -70,9 +76,9 @@ def count_where(condition: Column, before: bool = False) -> Total:
     return Total(condition.cast("long"), before)
 
 
-def row_number() -> Total:
-    """The row's place within its key, from 1."""
-    return Total(F.lit(1))
+def row_number(first: Literal[0, 1] = 1) -> Total:
+    """The row's place within its key. Counted from 0, that is the number of rows before it."""
+    return Total(F.lit(1), before=first == 0)
 
 
 @dataclass(frozen=True)
@@ -91,10 +97,10 @@ class SplitWindow:
         ``rows`` only has to resemble the frames that the window will run over, so pass the cheapest such frame,
         for instance a log before its repeats are removed. Without an oversized key this is a plain window.
         """
-        settings = rows.sparkSession.conf
-        slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
+        spark = rows.sparkSession
+        slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
         count = rows.count()
-        slice_rows = max(int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), count // slices)
+        slice_rows = max(min_slice_rows(spark), count // slices)
         if count < 2 * slice_rows:
             return cls(keys, order)
 

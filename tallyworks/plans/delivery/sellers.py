@@ -38,7 +38,7 @@ def with_delay_history(purchases: DataFrame) -> DataFrame:
         purchases,
         ["seller_id"],
         [PURCHASED, "order_id"],
-        prior_orders=Total(F.lit(1), before=True),
+        prior_orders=row_number(first=0),
         prior_late=Total(F.col("late"), before=True),
     )
     delay_rate = ratio_or_zero(F.col("prior_late"), F.col("prior_orders"))

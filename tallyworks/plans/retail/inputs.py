@@ -12,7 +12,7 @@ from tallyworks.functions.text import parse_flag
 from tallyworks.operators.cleaning import clean_column_names, union_all
 from tallyworks.operators.quality import require_columns
 from tallyworks.sources import files
-from tallyworks.sources.csv import apply_schema, read_csv_text
+from tallyworks.sources.csv import apply_schemas, read_csv_text
 from tallyworks.sources.tables import SCHEMAS, column_names, read_table, table_path
 
 TABLES = ("dept_sales", "stores", "store_features")
@@ -67,6 +67,5 @@ def read_sales_dumps(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _read_exports(spark: SparkSession, schemas: Mapping[str, str]) -> list[DataFrame]:
-    texts = {path: read_csv_text(spark, path, HEADER_ALIASES) for path in schemas}
-    require_columns({path: (texts[path], column_names(schema)) for path, schema in schemas.items()})
-    return [apply_schema(texts[path], schema) for path, schema in schemas.items()]
+    texts = {path: (read_csv_text(spark, path, HEADER_ALIASES), schema) for path, schema in schemas.items()}
+    return apply_schemas(texts)

@@ -16,6 +16,7 @@ from tallyworks.functions.dates import SUNDAY, week_start
 from tallyworks.functions.numbers import bucket_label, nan_to_null
 from tallyworks.functions.text import parse_flag
 from tallyworks.operators.ranking import first_rows, with_position
+from tallyworks.operators.statistics import aggregate_rows
 from tallyworks.plans.retail.inputs import SalesInputs
 from tallyworks.plans.retail.prepare import STORE_WEEK, train_rows, with_analysis_columns, with_store_conditions
 
@@ -83,14 +84,14 @@ def avg_sales_by_size(sales: DataFrame) -> DataFrame:
     """The mean per sales row for each size class. A class without amounts is listed with a null mean."""
     totals = totals_by(sales, bucket_label(F.col("store_size"), SIZE_BINS).alias("size_bin"))
     bins = [
-        F.struct(
-            F.lit(label).alias("size_bin"),
-            F.lit(position).alias("position"),
-            F.max(F.when(F.col("size_bin") == label, _mean())).alias("avg_weekly_sales"),
-        )
+        {
+            "size_bin": F.lit(label),
+            "position": F.lit(position),
+            "avg_weekly_sales": F.max(F.when(F.col("size_bin") == label, _mean())),
+        }
         for position, label in enumerate(SIZE_BINS, start=1)
     ]
-    return totals.agg(F.array(*bins).alias("bins")).select(F.inline("bins"))
+    return aggregate_rows(totals, bins)
 
 
 def inventory_policy(sales: DataFrame, lead_time_weeks: float = 2, service_level: float = 0.95) -> DataFrame:

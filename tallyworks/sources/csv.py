@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tallyworks.operators.cleaning import clean_column_names
 from tallyworks.operators.quality import require_columns
+from tallyworks.sources.tables import column_names
 
 # How spreadsheets and statistics packages spell a missing number, date or time.
 MISSING_SPELLINGS = ("", "na", "n/a", "nan", "nat", "null")
@@ -29,16 +30,16 @@ def read_csv_text(
     return clean_column_names(raw, aliases)
 
 
-def apply_schema(text: DataFrame, schema: str, strict: bool = True) -> DataFrame:
-    """Select and convert the columns of ``schema``. An unreadable value fails if ``strict``, else becomes null."""
-    return text.select(*(_convert(field, strict).alias(field.name) for field in StructType.fromDDL(schema)))
+def convert_columns(text: DataFrame, schema: str, strict: bool = True) -> DataFrame:
+    """Convert the columns that ``schema`` declares. An unreadable value fails if ``strict``, else becomes null."""
+    declared = [field for field in StructType.fromDDL(schema) if field.name in text.columns]
+    return text.withColumns({field.name: _convert(field, strict) for field in declared})
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """Read the columns of ``schema``, failing with the whole list if some are missing."""
-    text = read_csv_text(spark, path, multiline=multiline)
-    require_columns({path: (text, StructType.fromDDL(schema).names)})
-    return apply_schema(text, schema)
+def apply_schemas(inputs: Mapping[str, tuple[DataFrame, str]], strict: bool = True) -> list[DataFrame]:
+    """Give every named (text table, schema) pair exactly its schema, or fail once with all columns that are missing."""
+    require_columns({name: (text, column_names(schema)) for name, (text, schema) in inputs.items()})
+    return [convert_columns(text.select(*column_names(schema)), schema, strict) for text, schema in inputs.values()]
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

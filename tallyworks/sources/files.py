@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
     file_system, target = _resolve(spark, pattern)

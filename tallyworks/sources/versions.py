@@ -51,7 +51,9 @@ class VersionedFolder:
         files.write_text(self.spark, f"{self.path(number)}/{_MARKER}", "")
 
     def publish(self, number: int | None = None, /, **tables: DataFrame) -> None:
-        """Write the named Parquet tables as one version."""
+        """Write the named Parquet tables as one version. A version that is already committed stays as it is."""
+        if number is not None and self.has(number):
+            return
         with self.new_version(number) as path:
             for name, table in tables.items():
                 table.write.parquet(f"{path}/{name}", mode="overwrite")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import union_all
@@ -32,13 +32,15 @@ class UpsertTable:
 
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store one batch: ``upserts`` has one row per key, and the other keys in ``deletes`` are removed."""
-        stored = self._batches.numbers()
-        if batch_id in stored:
-            return
         changes = upserts.withColumn(_REMOVED, F.lit(False))
         if deletes is not None:
             gone = deletes.select(*self._keys).join(upserts, self._keys, "left_anti")
             changes = union_all([changes, gone.withColumn(_REMOVED, F.lit(True))])
+        self.store_changes(batch_id, changes)
+
+    def store_changes(self, batch_id: int, changes: DataFrame) -> None:
+        """Store one batch given as one row per key, whose column ``_removed`` tells deletes from upserts."""
+        stored = self._batches.numbers()
         if stored and len(stored) % self._snapshot_every == 0:
             changes = self._overlay(self._merge(stored), changes)
         self._batches.publish(batch_id, rows=changes)
@@ -70,15 +72,21 @@ def for_each_batch(
     writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def append_rows(stream: DataFrame, output: str) -> DataFrame:
+def append_rows(stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append all rows that have arrived to the table under ``output``, and return that table."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{output}/table").awaitTermination()
+    writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{output}/table").awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/table")
 
 
-def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
-    """Upsert the groups of a streaming aggregate that changed into the table under ``output``; return that table."""
+def upsert_aggregate(
+    aggregate: DataFrame, keys: Sequence[str], output: str, delete_when: Column | None = None
+) -> DataFrame:
+    """Upsert the groups of a streaming aggregate that changed into the table under ``output``; return that table.
+
+    A group for which ``delete_when`` holds is removed from the table instead.
+    """
     table = UpsertTable(aggregate.sparkSession, f"{output}/table", keys)
-    for_each_batch(aggregate, output, lambda changed, batch_id: table.apply(batch_id, changed), "update")
+    changes = aggregate.withColumn(_REMOVED, F.lit(False) if delete_when is None else delete_when)
+    for_each_batch(changes, output, lambda batch, batch_id: table.store_changes(batch_id, batch), "update")
     return table.read()
