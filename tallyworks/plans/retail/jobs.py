@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -36,7 +37,7 @@ REPORTS = {
 }
 
 
-def ingest_dumps(spark: SparkSession, dumps: list[str], output: str) -> DataFrame:
+def ingest_dumps(spark: SparkSession, dumps: Sequence[str], output: str) -> DataFrame:
     """Load CSV dumps of the sales table into one typed Parquet table. An unreadable value fails the job."""
     sales = read_sales_dumps(spark, dumps)
     sales.write.parquet(f"{output}/sales", mode="overwrite")

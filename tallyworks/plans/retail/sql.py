@@ -39,6 +39,7 @@ SELECT data_split, store, dept, week_date, CASE WHEN data_split <> 'test' THEN w
 FROM ({SALES_MERGE})
 """
 
+_SALES = f"(SELECT * FROM ({TYPED_SALES}) WHERE data_split = 'train')"
 _TRAIN = f"(SELECT * FROM ({SALES_FINALIZE}) WHERE data_split = 'train')"
 _TOTAL = "coalesce(sum(weekly_sales), 0) AS total_sales"
 _MEASURES = f"count(weekly_sales) AS sales_count, {_TOTAL}, avg(weekly_sales) AS avg_weekly_sales"
@@ -76,10 +77,10 @@ FROM ({_NULL_COUNTS})
 QUALIFY position <= 12
 """
 
-WEEKLY_TOTAL_SALES = f"SELECT week_date, {_TOTAL} FROM {_TRAIN} GROUP BY week_date"
+WEEKLY_TOTAL_SALES = f"SELECT week_date, {_TOTAL} FROM {_SALES} GROUP BY week_date"
 
 STORE_DEPT_WEEKLY = f"""
-SELECT store, dept, week_date, {_TOTAL} FROM {_TRAIN} WHERE store IS NOT NULL AND dept IS NOT NULL GROUP BY ALL
+SELECT store, dept, week_date, {_TOTAL} FROM {_SALES} WHERE store IS NOT NULL AND dept IS NOT NULL GROUP BY ALL
 """
 
 HOLIDAY_VS_REGULAR = f"SELECT is_holiday, {_MEASURES} FROM {_TRAIN} GROUP BY ALL"
@@ -88,12 +89,12 @@ PROMO_IMPACT = f"SELECT promo_intensity > 0 AS has_promo, {_MEASURES} FROM {_TRA
 
 STORE_TOTALS = f"""
 SELECT *, row_number() OVER (ORDER BY round(total_sales, 2) DESC, store) AS position
-FROM (SELECT store, {_TOTAL} FROM {_TRAIN} WHERE store IS NOT NULL GROUP BY store)
+FROM (SELECT store, {_TOTAL} FROM {_SALES} WHERE store IS NOT NULL GROUP BY store)
 """
 
 DEPARTMENT_TOTALS = f"""
 SELECT *, row_number() OVER (ORDER BY round(total_sales, 2) DESC, dept) AS position
-FROM (SELECT dept, {_TOTAL} FROM {_TRAIN} WHERE dept IS NOT NULL GROUP BY dept)
+FROM (SELECT dept, {_TOTAL} FROM {_SALES} WHERE dept IS NOT NULL GROUP BY dept)
 """
 
 AVG_SALES_BY_TYPE = f"""
@@ -113,7 +114,7 @@ SELECT *, coalesce(1.6448536269514722 * demand_std * sqrt(2), 0) AS safety_stock
        2 * demand_avg + safety_stock AS reorder_point
 FROM (
     SELECT store, dept, avg(weekly_sales) AS demand_avg, stddev_samp(weekly_sales) AS demand_std
-    FROM {_TRAIN} WHERE store IS NOT NULL AND dept IS NOT NULL GROUP BY ALL
+    FROM {_SALES} WHERE store IS NOT NULL AND dept IS NOT NULL GROUP BY ALL
 )
 """
 

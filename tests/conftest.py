@@ -6,6 +6,7 @@ import pytest
 
 from tallyworks.operators.running import MIN_SLICE_ROWS_SETTING
 from tallyworks.session import build_session
+from tests import odd_rows
 from tests.support import settings
 
 
@@ -26,6 +27,11 @@ def tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return odd_rows.write_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def split_everything(spark):
     """Treat a handful of rows as a hot key and keep tiny ranges apart, as a large cluster run would."""
