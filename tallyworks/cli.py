@@ -44,6 +44,8 @@ COMMANDS: dict[str, Callable] = {
     "gestures-evaluate": gestures.evaluate,
     "gestures-transcribe": gestures.transcribe,
     "sentences-prepare": sentences.prepare_pairs,
+    "sentences-train": sentences.train,
+    "sentences-generate": sentences.generate,
     "sentences-evaluate": sentences.evaluate,
     "users-register": attendance.register_users,
     "users-delete": attendance.delete_users,

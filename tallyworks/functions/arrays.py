@@ -20,10 +20,9 @@ def is_complete(numbers: Column, length: int) -> Column:
     return F.coalesce((F.size(numbers) == length) & ~has_nan, F.lit(False))
 
 
-def flatten_points(points: Column, count: int) -> Column:
-    """``count`` (x, y, z) structs as one flat array, point by point; null for any other number of points."""
-    coordinates = [points[index][axis] for index in range(count) for axis in "xyz"]
-    return F.when(F.size(points) == count, F.array(*coordinates))
+def flatten_points(points: Column) -> Column:
+    """An array of (x, y, z) structs as one flat array, point by point."""
+    return F.flatten(F.transform(points, lambda point: F.array(point["x"], point["y"], point["z"])))
 
 
 def argmax_label(scores: Column, classes: Sequence[str]) -> Column:
@@ -39,9 +38,8 @@ def index_in(value: Column, values: Sequence[str]) -> Column:
 
 def one_hot(index: Column, size: int) -> Column:
     """``size`` integers: 1 at ``index`` and 0 elsewhere. A null index gives all zeros."""
-    zero = F.lit(0)
-    marked = F.concat(F.array_repeat(zero, index), F.array(F.lit(1)), F.array_repeat(zero, size - 1 - index))
-    return F.when(index.isNotNull(), marked).otherwise(F.array_repeat(zero, size))
+    zeros = F.array_repeat(F.lit(0), size)
+    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), size + 1 - F.coalesce(index, F.lit(-1)), size)
 
 
 def pad(values: Column, length: int) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.running import count_where, running
-from tallyworks.sources.workspace import materialize
 
 
 def after_last_removal(rows: DataFrame, removals: DataFrame, key: str) -> DataFrame:
@@ -20,7 +19,7 @@ def after_last_removal(rows: DataFrame, removals: DataFrame, key: str) -> DataFr
 def removed_counts(rows: DataFrame, removals: DataFrame, key: str, name: str) -> DataFrame:
     """``at`` of every removal with a key, and under ``name`` the number of rows that it is the first to wipe."""
     affected = rows.join(removals, key, "left_semi").select(key, "at", F.lit(False).alias("is_removal"))
-    timeline = materialize(union_all([affected, removals.select(key, "at", F.lit(True).alias("is_removal")).dropna()]))
+    timeline = union_all([affected, removals.select(key, "at", F.lit(True).alias("is_removal")).dropna()])
     is_removal = F.col("is_removal")
     return (
         running(timeline, [key], ["at"], earlier_removals=count_where(is_removal, before=True))

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tallyworks.sources.workspace import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.tallyworks.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # There are about this many cuts at most, whatever the size of the input. That bounds the sample they are
 # drawn from and both broadcasts below, which hold one entry per cut.
 MAX_SLICES = 65_536
-_SLICES_PER_PARTITION = 4
+
+# Slices are this many times smaller than a task's fair share, and only a key above that share is cut.
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
 _KEY, _SLICE, _CUTS = "_window_key", "_window_slice", "_window_cuts"
@@ -98,10 +100,10 @@ class SplitWindow:
         for instance a log before its repeats are removed. Without an oversized key this is a plain window.
         """
         spark = rows.sparkSession
-        slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
+        slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_TASK, MAX_SLICES)
         count = rows.count()
         slice_rows = max(min_slice_rows(spark), count // slices)
-        if count < 2 * slice_rows:
+        if count < 2 * _SLICES_PER_TASK * slice_rows:
             return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -111,12 +113,17 @@ class SplitWindow:
             .where(F.col("place") % step == 0)
             .groupBy(_KEY)
             .agg(F.sort_array(F.collect_list("point")).alias(_CUTS))
+            .where(F.size(_CUTS) >= _SLICES_PER_TASK)
         )
         most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0]
         return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
 
     def running(self, df: DataFrame, *steps: dict[str, Total | Latest]) -> DataFrame:
         """Add one column per named aggregate. A step may use the columns of earlier steps; all share one shuffle."""
+        # With cuts, every step takes a further look at the rows of the oversized keys.
+        return self._run(df if self.cuts is None else materialize(df), *steps)
+
+    def _run(self, df: DataFrame, *steps: dict[str, Total | Latest]) -> DataFrame:
         if self.cuts is None:
             in_order = Window.partitionBy(*self.keys).orderBy(*self.order)
             for step in steps:
@@ -160,8 +167,9 @@ class SplitWindow:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Total | Latest) -> DataFrame:
-    """Add running aggregates over a :class:`SplitWindow` fitted to ``df`` itself."""
-    return SplitWindow.fit(df, keys, order).running(df, aggregates)
+    """Add running aggregates over a :class:`SplitWindow` fitted to ``df`` itself, which is computed only once."""
+    stored = materialize(df)
+    return SplitWindow.fit(stored, keys, order)._run(stored, aggregates)
 
 
 def _so_far(aggregate: Total | Latest, in_order: WindowSpec) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.running import Total, running
-from tallyworks.sources.workspace import materialize
 
 # Quantile sketches are off by at most one row in this many.
 SKETCH_ACCURACY = 10_000
@@ -63,7 +62,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.struct(F.lit(name).alias("column"), F.lit(size).cast("long").alias("size"), value.alias("value"))
 
     cells = F.array(*(clamped(name, *sketch) for name, sketch in zip(columns, sketches, strict=True)))
-    counts = materialize(numbers.select(F.inline(cells)).dropna().groupBy("column", "size", "value").count())
+    counts = numbers.select(F.inline(cells)).dropna().groupBy("column", "size", "value").count()
     ranked = running(counts, ["column"], ["value"], smaller=Total(F.col("count"), before=True))
     larger = F.col("size") - F.col("smaller") - F.col("count")
     middle = ranked.where(2 * F.greatest("smaller", larger) <= F.col("size"))

@@ -14,6 +14,9 @@ from tallyworks.functions.text import normalize, tokens
 
 BLEU_ORDERS = 4
 
+# Few enough for the hash table of n-grams to stay in the processor's cache.
+_TOKENS_AT_ONCE = 20_000
+
 
 def text_scores(pairs: DataFrame, prediction: str, target: str) -> DataFrame:
     """One row: the number of ``pairs`` and of ``matches``, and ``exact_match`` and ``bleu`` in percent.
@@ -47,6 +50,13 @@ def text_scores(pairs: DataFrame, prediction: str, target: str) -> DataFrame:
 
 @F.arrow_udf(ArrayType(LongType()))
 def _shared_ngrams(guessed: pa.Array, wanted: pa.Array) -> pa.Array:
+    token_count = len(guessed.flatten()) + len(wanted.flatten())
+    step = 1 + len(guessed) * _TOKENS_AT_ONCE // (1 + token_count)
+    parts = [slice(start, start + step) for start in range(0, len(guessed), step)]
+    return to_lists(np.vstack([_clipped_matches(guessed[part], wanted[part]) for part in parts]))
+
+
+def _clipped_matches(guessed: pa.Array, wanted: pa.Array) -> np.ndarray:
     """Per pair and order, how many guessed n-grams the target has, each counted at most as often as it is there."""
     rows = len(guessed)
     both = pa.concat_arrays([guessed, wanted])
@@ -65,4 +75,4 @@ def _shared_ngrams(guessed: pa.Array, wanted: pa.Array) -> pa.Array:
         pair_of = np.empty(len(distinct), dtype=np.int64)
         pair_of[code] = owner % rows
         shared[:, order] = np.bincount(pair_of, weights=np.minimum(*counts), minlength=rows)
-    return to_lists(shared)
+    return shared

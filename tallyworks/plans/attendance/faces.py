@@ -12,7 +12,6 @@ from tallyworks.operators.removals import after_last_removal
 from tallyworks.operators.running import row_number, running
 from tallyworks.plans.attendance.requests import of_type
 from tallyworks.plans.attendance.users import current_users, is_current_at
-from tallyworks.sources.workspace import materialize
 
 IMAGE_BYTES = 64
 MIN_CONFIDENCE = 0.85
@@ -50,8 +49,7 @@ def remaining_samples(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def numbered_samples(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The samples left at the end, with their ``sample_no``, from 0 per label in request order."""
-    samples = materialize(remaining_samples(requests, accounts))
-    numbered = running(samples, ["label"], ["at"], sample_no=row_number(first=0))
+    numbered = running(remaining_samples(requests, accounts), ["label"], ["at"], sample_no=row_number(first=0))
     return numbered.select("request_id", "label", "sample_no", "image")
 
 
@@ -74,7 +72,7 @@ def resolve_scans(requests: DataFrame, accounts: DataFrame, min_confidence: floa
     )
     holders = smallest_active(accounts, ["user_name"], "created", "ended", "user_id")
     matches = (
-        asof_join(candidates, materialize(holders), ["user_name"], "at", "since", ["user_id"])
+        asof_join(candidates, holders, ["user_name"], "at", "since", ["user_id"])
         .dropna(subset=["user_id"])
         .groupBy("request_id")
         .agg(F.min(F.struct("face_no", "user_id", "user_name")).alias("match"))

@@ -44,8 +44,8 @@ def order_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_delay_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's late rate over the orders purchased before each of its orders."""
-    purchases = sellers.delivered_purchases(read_table(spark, folder, "shop_orders"), _order_sellers(spark, folder))
-    return sellers.with_delay_history(purchases).select("order_id", "seller_id", "prior_orders", "delay_rate")
+    history = sellers.with_delay_history(_purchases(spark, folder))
+    return history.select("order_id", "seller_id", "prior_orders", "delay_rate")
 
 
 def seller_delay_known(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +60,12 @@ def seller_review_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_reviews_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The review standing that each delivered order's sellers had at purchase time."""
-    tables = (read_table(spark, folder, name) for name in ("shop_orders", "order_lines", "order_reviews"))
-    return sellers.order_track_record(*tables).drop("seller_delay_rate_hist")
+    standing = sellers.with_review_standing(_purchases(spark, folder), seller_review_history(spark, folder))
+    return sellers.mean_over_sellers(standing)
+
+
+def _purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return sellers.delivered_purchases(read_table(spark, folder, "shop_orders"), _order_sellers(spark, folder))
 
 
 def _order_sellers(spark: SparkSession, folder: str) -> DataFrame:

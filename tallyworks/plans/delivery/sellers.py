@@ -12,10 +12,17 @@ from tallyworks.functions.numbers import indicator, ratio_or_zero
 from tallyworks.operators.joins import asof_join
 from tallyworks.operators.running import Total, count_where, row_number, running
 from tallyworks.plans.delivery.orders import DELIVERED, PURCHASED, is_delivered, late_delivery, time_of
+from tallyworks.sources.workspace import materialize
 
 REVIEWED = "review_creation_date"
 WORST_GOOD_SCORE = 3
 
+_ORDER_FEATURES = {
+    "delay_rate": "seller_delay_rate_hist",
+    "prior_avg_score": "avg_review_score_hist",
+    "prior_bad_rate": "bad_review_rate_hist",
+}
+
 
 def order_sellers(lines: DataFrame) -> DataFrame:
     """Each order's distinct sellers."""
@@ -105,16 +112,14 @@ def with_review_standing(purchases: DataFrame, history: DataFrame) -> DataFrame:
     return matched.fillna(0.0, standing)
 
 
+def mean_over_sellers(purchases: DataFrame) -> DataFrame:
+    """Per order, the plain mean over its sellers of each history figure that ``purchases`` has."""
+    means = [F.avg(figure).alias(name) for figure, name in _ORDER_FEATURES.items() if figure in purchases.columns]
+    return purchases.groupBy("order_id").agg(*means)
+
+
 def order_track_record(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per delivered order that has a seller: the plain means of its sellers' late rate and review standing."""
-    sellers_by_order = order_sellers(lines)
-    purchases = with_delay_history(delivered_purchases(orders, sellers_by_order))
-    return (
-        with_review_standing(purchases, review_history(reviews, sellers_by_order))
-        .groupBy("order_id")
-        .agg(
-            F.avg("delay_rate").alias("seller_delay_rate_hist"),
-            F.avg("prior_avg_score").alias("avg_review_score_hist"),
-            F.avg("prior_bad_rate").alias("bad_review_rate_hist"),
-        )
-    )
+    """Per delivered order that has a seller: its sellers' mean late rate and review standing at purchase time."""
+    sellers_by_order = materialize(order_sellers(lines))
+    purchases = with_delay_history(delivered_purchases(orders, sellers_by_order)).drop("late", "prior_orders")
+    return mean_over_sellers(with_review_standing(purchases, review_history(reviews, sellers_by_order)))

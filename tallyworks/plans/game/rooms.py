@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.running import Latest, Total, row_number, running
 from tallyworks.plans.game.events import EVENT_ORDER, in_event_order
-from tallyworks.sources.workspace import materialize
 
 SEAT = ["room", "player"]
 WAITING, STARTED = "waiting", "started"
@@ -27,7 +26,7 @@ def latest_scores(events: DataFrame) -> DataFrame:
 def leaderboard(scores: DataFrame) -> DataFrame:
     """The players still in each room with their ``position``: highest score first, ties by name."""
     # The complement reverses the order of all integers; negation would overflow for the smallest.
-    present = materialize(scores.dropna(subset=["score"]).withColumn("behind", F.bitwise_not("score")))
+    present = scores.dropna(subset=["score"]).withColumn("behind", F.bitwise_not("score"))
     return running(present, ["room"], ["behind", "player"], position=row_number()).drop("behind")
 
 

@@ -26,7 +26,7 @@ def per_camera(frames: DataFrame) -> SplitWindow:
 
 def distinct_frames(frames: DataFrame, *columns: Column | str) -> DataFrame:
     """Camera, time, id and the given columns, with re-sent frames counted once."""
-    return frames.select(CAMERA, *FRAME_ORDER, *columns).dropDuplicates([CAMERA, *FRAME_ORDER])
+    return frames.select(CAMERA, *FRAME_ORDER, *columns).distinct()
 
 
 def has_hand() -> Column:
@@ -37,7 +37,7 @@ def has_hand() -> Column:
 
 def hand() -> Column:
     """The hand's coordinates, x, y and z point by point; null for a gap."""
-    return F.when(has_hand(), flatten_points(F.col("landmarks"), HAND_POINTS)).alias("hand")
+    return F.when(has_hand(), flatten_points(F.col("landmarks"))).alias("hand")
 
 
 def device_prediction() -> Column:

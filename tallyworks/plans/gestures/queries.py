@@ -14,6 +14,7 @@ from tallyworks.plans.gestures.classifier import clip_examples, fit_classifier
 from tallyworks.plans.gestures.clips import encoded_split
 from tallyworks.plans.gestures.frames import device_prediction, distinct_frames
 from tallyworks.plans.gestures.windows import frame_windows
+from tallyworks.plans.sentences import jobs as sentences
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.workspace import new_folder
 from tallyworks.streaming import gestures as streams
@@ -79,6 +80,14 @@ def gesture_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.phrases(_predicted_frames(spark, folder))
 
 
+def sentence_generate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flushed phrase with its sentence, worded by a phrase table learned from ``conversations``."""
+    output = new_folder(spark, "sentences")
+    gesture_phrases(spark, folder).write.parquet(f"{output}/phrases")
+    sentences.train(spark, folder, f"{output}/model")
+    return sentences.generate(spark, f"{output}/phrases", f"{output}/model")
+
+
 def gesture_live_words(spark: SparkSession, folder: str) -> DataFrame:
     """Each camera's last ten words that are not yet flushed."""
     return phrases.live_words(_predicted_frames(spark, folder))

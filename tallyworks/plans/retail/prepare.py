@@ -15,6 +15,7 @@ from tallyworks.operators.cleaning import (
     sum_of_prefixed,
     without_nans,
 )
+from tallyworks.operators.partitions import spread
 from tallyworks.operators.quality import key_counts
 from tallyworks.plans.retail.inputs import SalesInputs
 
@@ -61,7 +62,7 @@ def merge_sales(inputs: SalesInputs) -> DataFrame:
     weeks = with_store_conditions(inputs.sales.select(*week_key).distinct(), inputs.stores, inputs.features)
     weeks = fill_gaps(weeks, ["store", "data_split"], "week_date", INDICATORS)
     return (
-        without_nans(inputs.sales)
+        without_nans(spread(inputs.sales))
         .withColumn("sales_holiday", parse_flag(F.col("is_holiday")))
         .join(weeks, week_key, "left")
         .fillna({"feature_holiday": False, **dict.fromkeys(MARKDOWNS, 0.0)})

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import SUNDAY, week_start
 from tallyworks.functions.numbers import bucket_label, nan_to_null
-from tallyworks.functions.text import parse_flag
 from tallyworks.operators.ranking import first_rows, with_position
 from tallyworks.operators.statistics import aggregate_rows
 from tallyworks.plans.retail.inputs import SalesInputs
@@ -35,8 +34,7 @@ def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
 
 def store_week_totals(inputs: SalesInputs) -> DataFrame:
     """Train sales summed per store and week, with everything the reports compare them by."""
-    own_flag = parse_flag(F.col("is_holiday")).alias("sales_holiday")
-    totals = totals_by(train_rows(inputs.sales), *STORE_WEEK, own_flag)
+    totals = totals_by(train_rows(inputs.sales), *STORE_WEEK, "is_holiday")
     return with_analysis_columns(with_store_conditions(totals, inputs.stores, inputs.features))
 
 

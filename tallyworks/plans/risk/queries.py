@@ -13,7 +13,7 @@ from tallyworks.models.preparation import Preparation, feature_roles, fill_value
 from tallyworks.operators import metrics
 from tallyworks.operators.ranking import sample_rows
 from tallyworks.operators.statistics import approx_medians
-from tallyworks.plans.delivery.features import LABEL, delivery_features
+from tallyworks.plans.delivery.features import LABEL, order_details
 from tallyworks.plans.delivery.inputs import read_marketplace
 from tallyworks.plans.delivery.jobs import build_features, feature_table_path
 from tallyworks.plans.delivery.orders import order_timing
@@ -96,7 +96,7 @@ def feature_medians_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_facet_values(spark: SparkSession, folder: str) -> DataFrame:
     """The values offered by the three filters of the triage."""
-    return facet_values(delivery_features(read_marketplace(spark, folder)))
+    return facet_values(order_details(read_marketplace(spark, folder)))
 
 
 def orders_sample(spark: SparkSession, folder: str) -> DataFrame:

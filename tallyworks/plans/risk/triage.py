@@ -15,7 +15,6 @@ from tallyworks.operators.running import row_number, running
 from tallyworks.operators.statistics import aggregate_rows, approx_cutoffs, value_counts
 from tallyworks.plans.delivery.orders import PURCHASED
 from tallyworks.plans.risk.training import RISK
-from tallyworks.sources.workspace import materialize
 
 Selection = Mapping[str, Sequence[str]]
 
@@ -105,7 +104,7 @@ def capacity_cutoffs(scored: DataFrame, percents: Sequence[int] = range(5, 55, 5
 
 def facet_values(orders: DataFrame) -> DataFrame:
     """The values that each filter offers, with their ``position`` in code point order."""
-    values = materialize(value_counts(orders, FACETS).dropna().select(F.col("column").alias("facet"), "value"))
+    values = value_counts(orders, FACETS).dropna().select(F.col("column").alias("facet"), "value")
     return running(values, ["facet"], ["value"], position=row_number())
 
 

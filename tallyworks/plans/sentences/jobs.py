@@ -5,30 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.models.wording import fit_wordings, with_sentence
 from tallyworks.operators.partitions import spread
 from tallyworks.operators.text_metrics import text_scores
-from tallyworks.plans.sentences.pairs import conversation_pairs, encode_pairs, pair_vocabulary, tokenize_pairs
-from tallyworks.sources.csv import apply_schemas, read_csv_text, write_csv
+from tallyworks.plans.sentences.pairs import (
+    PROMPT_PREFIX,
+    conversation_pairs,
+    encode_pairs,
+    pair_vocabulary,
+    tokenize_pairs,
+)
+from tallyworks.sources.csv import apply_schemas, is_csv, read_csv_text, write_csv
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 
 
 def read_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Pairs from a ``.csv`` with the columns ``input`` and ``target``, or from a folder holding ``conversations``."""
-    if not source.rstrip("/").endswith(".csv"):
-        return conversation_pairs(read_table(spark, source, "conversations"))
-    (pairs,) = apply_schemas({source: (read_csv_text(spark, source, multiline=True), "input string, target string")})
-    return pairs.dropna().withColumn("copies", F.lit(1))
+    if is_csv(source):
+        (rows,) = apply_schemas({source: (read_csv_text(spark, source, multiline=True), "input string, target string")})
+        pairs = rows.dropna().withColumn("copies", F.lit(1))
+    else:
+        pairs = conversation_pairs(read_table(spark, source, "conversations"))
+    return spread(materialize(pairs))
 
 
 def prepare_pairs(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Encode text pairs as fixed-length token ids and masks, and save the vocabulary."""
-    tokenized = tokenize_pairs(spread(materialize(read_pairs(spark, source))))
+    tokenized = tokenize_pairs(read_pairs(spark, source))
     vocabulary = pair_vocabulary(tokenized)
     vocabulary.write.parquet(f"{output}/vocabulary", mode="overwrite")
     return encode_pairs(tokenized, vocabulary)
 
 
+def train(spark: SparkSession, source: str, model: str) -> DataFrame:
+    """Learn from text pairs how bare words are worded in a sentence, and save that phrase table."""
+    store = VersionedFolder(spark, model)
+    store.publish(wordings=fit_wordings(read_pairs(spark, source)))
+    return store.read("wordings")
+
+
+def generate(spark: SparkSession, prompts: str, model: str) -> DataFrame:
+    """Add a sentence from the saved phrase table to every row of a Parquet table with the column prompt."""
+    words = F.regexp_replace("prompt", f"^{PROMPT_PREFIX}", "")
+    return with_sentence(spark.read.parquet(prompts), words, VersionedFolder(spark, model).read("wordings"))
+
+
 def evaluate(spark: SparkSession, predictions: str, output: str) -> DataFrame:
     """Score a Parquet table with the columns target and prediction by exact match and BLEU."""
     return write_evaluation(spread(spark.read.parquet(predictions)), output)

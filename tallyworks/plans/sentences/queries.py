@@ -11,3 +11,8 @@ from tallyworks.sources.workspace import new_folder
 def text_pairs_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Every exchange of ``conversations`` as fixed-length token ids and a mask."""
     return jobs.prepare_pairs(spark, folder, new_folder(spark, "text-pairs"))
+
+
+def sentence_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved phrase table: how the answers in ``conversations`` word each word of the questions."""
+    return jobs.train(spark, folder, new_folder(spark, "sentence-model"))

@@ -13,7 +13,12 @@ from tallyworks.operators.quality import require_columns
 from tallyworks.sources.tables import column_names
 
 # How spreadsheets and statistics packages spell a missing number, date or time.
-MISSING_SPELLINGS = ("", "na", "n/a", "nan", "nat", "null")
+_MISSING = r"(?i)\A\s*(na|n/a|nan|nat|null)?\s*\z"
+
+
+def is_csv(path: str) -> bool:
+    """Whether ``path`` names a CSV file, or a folder of them, by ending in ``.csv``."""
+    return path.rstrip("/").endswith(".csv")
 
 
 def read_csv_text(
@@ -58,12 +63,11 @@ def _convert(field: StructField, strict: bool) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, StringType):
         return text
-    value = F.when(~F.lower(F.trim(text)).isin(*MISSING_SPELLINGS), F.trim(text))
+    attempts = [text.try_cast(field.dataType)]
     if isinstance(field.dataType, IntegralType):
         # Exports often write the whole numbers of a column with missing values as "3.0".
-        value = F.regexp_replace(value, r"\.0*\z", "")
-    typed = value.try_cast(field.dataType)
-    if not strict:
-        return typed
-    complaint = F.concat(F.lit(f"Unreadable {field.dataType.simpleString()} in column {field.name}: "), text)
-    return F.coalesce(typed, F.when(value.isNotNull(), F.raise_error(complaint)))
+        attempts.append(F.regexp_replace(text, r"\.0*\s*\z", "").try_cast(field.dataType))
+    if strict:
+        complaint = F.concat(F.lit(f"Unreadable {field.dataType.simpleString()} in column {field.name}: "), text)
+        attempts.append(F.when(~text.rlike(_MISSING), F.raise_error(complaint)))
+    return F.coalesce(*attempts)

@@ -18,6 +18,7 @@ from tallyworks.sources import files
 
 # An array file is a short header and at most this many bytes per value; anything larger is not even opened.
 _MAX_HEADER_BYTES, _MAX_VALUE_BYTES = 65_536, 16
+_PLANNED_TASKS_PER_TASK = 32
 
 
 def folder_name(label: Column) -> Column:
@@ -69,7 +70,8 @@ def scan_labelled_files(spark: SparkSession, root: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     parts = F.split("path", "/+")
     root_depth = len([part for part in files.qualified(spark, root).split("/") if part])
-    return found.where(F.size(parts) == root_depth + 2).withColumn("label", label_of_folder(F.element_at(parts, -2)))
+    labelled = found.where(F.size(parts) == root_depth + 2)
+    return labelled.withColumn("label", label_of_folder(F.element_at(parts, -2)))
 
 
 def load_array_files(spark: SparkSession, root: str, shape: tuple[int, int]) -> DataFrame:
@@ -88,7 +90,9 @@ def load_array_files(spark: SparkSession, root: str, shape: tuple[int, int]) ->
     sequence = F.when(F.col("decoded.problem").isNull(), F.col("decoded.sequence")).alias("sequence")
     too_large = found.where(~fits).select("path", "label", "sample_no", F.lit("file is too large").alias("problem"))
     loaded = decoded.select("path", "label", "sample_no", sequence, "decoded.problem")
-    return loaded.unionByName(too_large, allowMissingColumns=True)
+    # Spark plans a task for every few dozen files, however small they are.
+    tasks = max(spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // _PLANNED_TASKS_PER_TASK)
+    return loaded.coalesce(tasks).unionByName(too_large.coalesce(tasks), allowMissingColumns=True)
 
 
 def _read_array(content: bytes, target: np.ndarray) -> str | None:

@@ -28,6 +28,22 @@ def test_rare_tokens_are_encoded_beyond_the_broadcast(spark):
         assert_rows(encode_tokens(df, ["words"], vocabulary, common_tokens), [([1, 2, 1, 4, 3, 2, 1],), ([],)])
 
 
+def test_held_out_phrases_become_sentences(spark, tmp_path):
+    pairs = ["we go park,We are going to the park.", "dog go home,The dog is going home.", "we go,We went!"]
+    pairs += ["park at 9,The park opens at 9.", "we go home,We are going home.", ",No words", "unrelated,Something else"]
+    (tmp_path / "pairs.csv").write_text("\n".join(["input,target", *pairs]))
+    jobs.train(spark, str(tmp_path / "pairs.csv"), str(tmp_path / "model"))
+    expected = [
+        ("fix: dog go park", "The dog is going to the park."),
+        ("fix: dog go park", "The dog is going to the park."),
+        ("fix: they go home", "They go home."),
+        ("fix: ", ""),
+        (None, ""),
+    ]
+    spark.createDataFrame([row[:1] for row in expected], "prompt string").write.parquet(str(tmp_path / "prompts"))
+    assert_rows(jobs.generate(spark, str(tmp_path / "prompts"), str(tmp_path / "model")), expected)
+
+
 def test_evaluation_writes_every_pair(spark, tmp_path):
     pairs = [("1", "We go to the park.", "we go to the park. "), ("2", "a b", "c")]
     spark.createDataFrame(pairs, ["id", "target", "prediction"]).write.parquet(str(tmp_path / "pairs"))
