@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MONDAY, SATURDAY, SUNDAY = 0, 5, 6
 SECONDS_PER_DAY = 86400
 
+_SECONDS = "decimal(18,6)"
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
@@ -16,10 +17,14 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_EXACT_TIME), text.try_cast("timestamp_ntz"))
 
 
+def epoch_seconds(time: Column) -> Column:
+    """Seconds since 1970 as an exact decimal, so that times can be summed without rounding."""
+    return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast(_SECONDS)
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Signed fractional days of 86,400 seconds from ``start`` to ``end``."""
-    seconds = (end - start).cast("decimal(18,6)")
-    return seconds.cast("double") / SECONDS_PER_DAY
+    return (end - start).cast(_SECONDS).cast("double") / SECONDS_PER_DAY
 
 
 def week_start(date: Column, first_day: int = SUNDAY) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tallyworks.functions.arrays import collect_in_order
 from tallyworks.functions.text import tokens
+from tallyworks.operators.joins import lookup
 
 # The word before the first and after the last word of a sentence.
 EDGE = ""
@@ -72,7 +73,7 @@ def with_sentence(df: DataFrame, words: Column, table: DataFrame) -> DataFrame:
         .groupBy("_words")
         .agg(F.overlay(text, F.upper(F.left(text, F.lit(1))), 1, 1).alias("sentence"))
     )
-    return phrases.join(sentences, "_words", "left").drop("_words").fillna("", ["sentence"])
+    return lookup(phrases, sentences, ["_words"]).drop("_words").fillna("", ["sentence"])
 
 
 def _stems(words: list[str]) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyworks.functions.arrays import collect_in_order
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.running import count_where, min_slice_rows, row_number, running
 from tallyworks.sources.workspace import materialize
 
@@ -28,7 +29,7 @@ def admit_in_order(claims: DataFrame, keys: Sequence[str], start: str, end: str)
     crowded = claims.groupBy(*keys).count().where(F.col("count") > limit)
     if crowded.isEmpty():
         return _admit_by_folding(claims, keys, start, end)
-    few, many = (claims.join(crowded, list(keys), how) for how in ("left_anti", "left_semi"))
+    few, many = (lookup(claims, crowded, keys, how) for how in ("left_anti", "left_semi"))
     return _admit_by_folding(few, keys, start, end).unionByName(_admit_by_doubling(many, keys, start, end))
 
 
@@ -42,7 +43,7 @@ def smallest_active(intervals: DataFrame, keys: Sequence[str], start: str, end:
     bounds = intervals.select(*keys, value, start, F.posexplode(F.array(start, end)).alias("is_end", "since"))
     bounds = bounds.dropna(subset=["since"])
     sizes = bounds.groupBy(*keys).agg(F.count("*").alias("changes"))
-    changes = materialize(running(bounds, keys, ["since"], change=row_number()).join(sizes, list(keys)))
+    changes = materialize(lookup(running(bounds, keys, ["since"], change=row_number()), sizes, keys))
 
     levels = F.explode(F.sequence(F.lit(0), F.length(F.bin("changes")) - 1)).alias("level")
     spans = changes.groupBy(*keys, start, value, "changes").agg(
@@ -59,13 +60,8 @@ def smallest_active(intervals: DataFrame, keys: Sequence[str], start: str, end:
         .groupBy(*keys, "level", "block")
         .agg(F.min(value).alias(value))
     )
-    return (
-        changes.select(*keys, "since", "change", levels)
-        .withColumn("block", F.expr("change >> level"))
-        .join(blocks, [*keys, "level", "block"], "left")
-        .groupBy(*keys, "since")
-        .agg(F.min(value).alias(value))
-    )
+    probes = changes.select(*keys, "since", "change", levels).withColumn("block", F.expr("change >> level"))
+    return lookup(probes, blocks, [*keys, "level", "block"]).groupBy(*keys, "since").agg(F.min(value).alias(value))
 
 
 def _admit_by_folding(claims: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that Spark has no single operator for."""
+"""Joins that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -11,6 +11,17 @@ from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.running import Latest, running
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key. Null keys match nothing.
+
+    Adaptive execution splits a hot key over several tasks only if both sides are shuffled for that join alone.
+    It gives up when ``table`` has just been grouped by the same keys, or the result is about to be. Joining on
+    a struct of the keys gives the join a partitioning of its own, and costs nothing if ``table`` is broadcast.
+    """
+    keyed = table.dropna(subset=keys).withColumn("_lookup_key", F.struct(*keys)).drop(*keys)
+    return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -41,4 +52,4 @@ def asof_join(
 def flag_exists(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: whether ``other`` has a row with the same ``keys``. Never null."""
     present = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return df.join(present, list(keys), "left").select(*df.columns, F.col(name).isNotNull().alias(name))
+    return lookup(df, present, keys).withColumn(name, F.col(name).isNotNull())

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import union_all
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.running import count_where, running
 
 
 def after_last_removal(rows: DataFrame, removals: DataFrame, key: str) -> DataFrame:
     """The rows that no removal of their key follows. A null key is never removed."""
     last = removals.groupBy(key).agg(F.max("at").alias("_removed"))
-    kept = rows.join(last, key, "left").where(F.col("_removed").isNull() | (F.col("at") > F.col("_removed")))
-    return kept.select(*rows.columns)
+    is_kept = F.col("_removed").isNull() | (F.col("at") > F.col("_removed"))
+    return lookup(rows, last, [key]).where(is_kept).drop("_removed")
 
 
 def removed_counts(rows: DataFrame, removals: DataFrame, key: str, name: str) -> DataFrame:
     """``at`` of every removal with a key, and under ``name`` the number of rows that it is the first to wipe."""
-    affected = rows.join(removals, key, "left_semi").select(key, "at", F.lit(False).alias("is_removal"))
-    timeline = union_all([affected, removals.select(key, "at", F.lit(True).alias("is_removal")).dropna()])
+    affected = lookup(rows.select(key, "at"), removals.select(key).distinct(), [key], "left_semi")
+    keyed = removals.select(key, "at").dropna()
+    timeline = union_all([affected.withColumn("is_removal", F.lit(False)), keyed.withColumn("is_removal", F.lit(True))])
     is_removal = F.col("is_removal")
     return (
         running(timeline, [key], ["at"], earlier_removals=count_where(is_removal, before=True))

@@ -12,7 +12,7 @@ from tallyworks.plans.attendance import logs, users
 from tallyworks.plans.attendance.deletions import apply_deletes
 from tallyworks.plans.attendance.faces import IMAGE_BYTES, enrolments, numbered_samples
 from tallyworks.sources import files
-from tallyworks.sources.tables import empty_table, read_table
+from tallyworks.sources.tables import local_table, read_table
 from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 
@@ -26,7 +26,7 @@ def register_users(spark: SparkSession, source: str, output: str) -> DataFrame:
     if store.numbers():
         known, refused = store.read("users"), store.read("refused")
     else:
-        known, refused = (empty_table(spark, schema) for schema in (users.USERS_SCHEMA, users.REFUSED_SCHEMA))
+        known, refused = (local_table(spark, schema) for schema in (users.USERS_SCHEMA, users.REFUSED_SCHEMA))
     known, refused = users.merge_registrations(_requests(spark, source), known, refused)
     store.publish(users=known, refused=refused)
     return users.registration_outcomes(store.read("users"), store.read("refused"))
@@ -54,7 +54,7 @@ def train_recogniser(spark: SparkSession, source: str, model: str) -> DataFrame:
     if samples.isEmpty():
         # A version without templates withdraws the earlier model, which would still name deleted users.
         store.publish()
-        return empty_table(spark, "request_id bigint, label string, predicted string, probability double")
+        return local_table(spark, "request_id bigint, label string, predicted string, probability double")
     store.publish(templates=fit_templates(samples.where(~is_held_out), IMAGE_BYTES))
     return recognise(samples.where(is_held_out), load_recogniser(spark, model), IMAGE_BYTES).drop("sample_no", "image")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import clock_time
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.quality import domain_violations, in_domain
 from tallyworks.operators.ranking import with_position
 from tallyworks.operators.removals import after_last_removal
@@ -57,7 +58,7 @@ def history(
         records = records.where(F.col("log_date") == date)
     if user_id is not None:
         records = records.where(F.col("user_id") == user_id)
-    named = records.join(current_users(accounts).select("user_id", "user_name"), "user_id")
+    named = lookup(records, current_users(accounts).select("user_id", "user_name"), ["user_id"], "inner")
     return with_position(named, [F.desc("logged_at"), F.desc("log_id")]).select(
         "log_id",
         "user_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.intervals import admit_in_order
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import with_position
 from tallyworks.plans.attendance.requests import of_type
 from tallyworks.sources.workspace import materialize
@@ -90,9 +91,11 @@ def _claims(registrations: DataFrame) -> DataFrame:
 def _with_end(some_accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """End each account that is still open at the first later request to delete it."""
     deletes = of_type(requests, "delete", "user_id").select("user_id", "at")
-    first_delete = F.min(F.when(F.col("at") > F.col("created"), F.col("at")))
-    return (
-        some_accounts.join(deletes, "user_id", "left")
-        .groupBy(*some_accounts.drop("ended").columns)
-        .agg(F.coalesce(F.min("ended"), first_delete).alias("ended"))
+    ends = (
+        lookup(deletes, some_accounts.select("user_id", "created"), ["user_id"], "inner")
+        .where(F.col("at") > F.col("created"))
+        .groupBy("user_id")
+        .agg(F.min("at").alias("deleted"))
     )
+    ended = some_accounts.join(ends, "user_id", "left").withColumn("ended", F.coalesce("ended", "deleted"))
+    return ended.drop("deleted")

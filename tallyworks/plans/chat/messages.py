@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.chat import reply_text, request_json
 from tallyworks.functions.text import contains_any, strip
+from tallyworks.operators.joins import lookup
 
 # The topics that the assistant refuses, and its refusal.
 BLOCKED_KEYWORDS = ("politics", "religion", "election", "god", "president", "vote")
@@ -47,8 +48,7 @@ def answer(moderated: DataFrame, responses: DataFrame) -> DataFrame:
     """
     turn = F.struct("conv_id", "turn")
     outcome = F.struct("status", reply_text(F.col("status"), F.col("body")).alias("reply"))
-    replies = responses.groupBy(turn.alias("answers")).agg(F.min(outcome).alias("outcome"))
+    replies = responses.groupBy(turn.alias("asked")).agg(F.min(outcome).alias("outcome"))
+    answered = lookup(moderated.withColumn("asked", F.when(~F.col("blocked"), turn)), replies, ["asked"])
     response = F.coalesce("refusal", "outcome.reply").alias("response")
-    return moderated.join(replies, (turn == F.col("answers")) & ~F.col("blocked"), "left").select(
-        "conv_id", "turn", "message", "blocked", "outcome.status", response
-    )
+    return answered.select("conv_id", "turn", "message", "blocked", "outcome.status", response)

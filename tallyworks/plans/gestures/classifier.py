@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.models.perceptron import Perceptron, successive_fits
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.labels import class_list
 from tallyworks.plans.gestures.clips import captured_frames, split_clips, with_sequence
 from tallyworks.plans.gestures.frames import HAND_POINTS, SEQUENCE_FRAMES, SEQUENCE_SHAPE
@@ -66,4 +67,4 @@ def fit_classifier(examples: Examples) -> Perceptron:
 def classify_frames(frames: DataFrame, model: Perceptron) -> DataFrame:
     """Add ``predicted`` to the frames: the best class of the window that the frame ends, or null."""
     predictions = model.predict(map_windows(frames, summarize, "inputs")).select("frame_id", "predicted")
-    return frames.join(materialize(predictions), "frame_id", "left")
+    return lookup(frames, materialize(predictions), ["frame_id"])

@@ -17,7 +17,7 @@ from tallyworks.plans.gestures.frames import SEQUENCE_SHAPE
 from tallyworks.plans.gestures.phrases import traced_phrases
 from tallyworks.sources.csv import write_csv
 from tallyworks.sources.labelled import load_array_files, write_array_files, write_by_label
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import local_table, read_table
 from tallyworks.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def train_by_epochs(spark: SparkSession, source: str, model: str) -> DataFrame:
     best = max(history, key=lambda entry: entry.val_accuracy)
     sizes = examples.train.count(), examples.test.count()
     rows = [(number, *sizes, *measures, number == best.epoch) for number, *measures in history]
-    return spark.createDataFrame(rows, _HISTORY_SCHEMA)
+    return local_table(spark, _HISTORY_SCHEMA, rows)
 
 
 def evaluate(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:

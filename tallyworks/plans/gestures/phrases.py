@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arrays import collect_in_order, text_array
 from tallyworks.functions.text import canonical_phrase
 from tallyworks.operators.cleaning import ensure_columns
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.running import count_where, row_number
 from tallyworks.operators.sequences import debounce
 from tallyworks.operators.word_lists import edit_chunks, final_lists, list_tails
@@ -84,8 +85,8 @@ def traced_phrases(frames: DataFrame) -> DataFrame:
     """The :func:`phrases`, each with all the predictions made since the flush before it."""
     debounced = materialize(debounced_frames(frames))
     traces = (
-        debounced.dropna(subset=["predicted"])
-        .join(debounced.where(_pressed(FLUSH)), PHRASE, "left_semi")
+        lookup(debounced, debounced.where(_pressed(FLUSH)).select(*PHRASE), PHRASE, "left_semi")
+        .dropna(subset=["predicted"])
         .groupBy(*PHRASE)
         .agg(collect_in_order("predicted", "place").alias("labels"))
     )

@@ -20,6 +20,7 @@ from tallyworks.plans.retail import reports
 from tallyworks.plans.retail.inputs import load_checked_inputs, read_sales_dumps
 from tallyworks.plans.retail.prepare import finalize_sales, merge_sales, train_rows, with_analysis_columns
 from tallyworks.sources.csv import write_csv
+from tallyworks.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +55,13 @@ def merge(spark: SparkSession, source: str, output: str) -> DataFrame:
     stored = spark.read.schema(merged.schema).parquet(f"{output}/merged/parquet")
     write_csv(stored.drop("data_split"), f"{output}/merged/csv", partition_by=["table"])
 
+    after = stored.count()
+    if not after:
+        # A partitioned write of no rows leaves no file from which the next job could take the schema.
+        merged.drop("table").write.parquet(f"{output}/merged/parquet/table=train")
     keys = key_counts(inputs.sales, ["data_split", "store", "dept", "week_date"])
     before, duplicates = keys.agg(F.sum("rows"), F.sum("duplicates")).fillna(0).first()
-    log.info("%d rows before the merge, %d after, %d duplicate keys", before, stored.count(), duplicates)
+    log.info("%d rows before the merge, %d after, %d duplicate keys", before, after, duplicates)
     return stored.drop("table")
 
 
@@ -78,7 +83,7 @@ def write_reports(spark: SparkSession, output: str) -> DataFrame:
     # Most reports end in a few small tasks, so running them side by side keeps the cluster busy.
     with ThreadPoolExecutor(len(REPORTS)) as pool:
         manifest = list(pool.map(write, REPORTS))
-    return spark.createDataFrame(manifest, "report string, row_count bigint, total_sales double")
+    return local_table(spark, "report string, row_count bigint, total_sales double", manifest)
 
 
 def publish(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -13,6 +13,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state grows with the number of keys, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The longer jobs run more than the default 100 distinct generated classes, and micro-batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds code of its own, and a class loader per session would defeat that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
@@ -54,10 +57,11 @@ def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer recognises as such and removes from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).limit(0).select(*nulls)
+def local_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few rows, or none, as a table. Through Arrow they become part of the plan, and need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

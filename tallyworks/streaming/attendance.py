@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import union_all
+from tallyworks.operators.joins import lookup
 from tallyworks.plans.attendance.logs import is_accepted, log_columns, log_requests
 from tallyworks.plans.attendance.users import accounts, current_users
 from tallyworks.sources.tables import stream_table
@@ -51,8 +52,8 @@ def _affected(arrived: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFr
     is_registration = F.col("request_type") == "register"
     named_users = arrived.select(F.when(is_registration, F.col("request_id")).otherwise(F.col("user_id")).alias("id"))
     registrations = history.where(is_registration)
-    emails = registrations.join(named_users, F.col("request_id") == F.col("id"), "left_semi").select("email")
-    rivals = materialize(registrations.join(emails.distinct(), "email", "left_semi"))
+    emails = registrations.join(named_users.distinct(), F.col("request_id") == F.col("id"), "left_semi").select("email")
+    rivals = materialize(lookup(registrations, emails.distinct(), ["email"], "left_semi"))
     rival_ids = rivals.select(F.col("request_id").alias("user_id"))
     deletes = history.where(~is_registration).join(rival_ids, "user_id", "left_semi")
     return union_all([rivals, deletes]), rivals.select("email").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import union_all
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import last_rows_per_key
 from tallyworks.plans.game import logins, rooms, rounds
 from tallyworks.plans.game.events import EVENT_ORDER
@@ -55,7 +56,7 @@ def _advance_rounds(play: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Carries each player's last 60 seconds, which hold all of any round that is still open."""
     results = rounds.round_results(play).withColumn(SETTLED, rounds.deadline(F.col("started_at")))
     newest = play.groupBy("player").agg(F.max("event_ts").alias("newest"))
-    recent = play.join(newest, "player").where(rounds.deadline(F.col("event_ts")) > F.col("newest"))
+    recent = lookup(play, newest, ["player"]).where(rounds.deadline(F.col("event_ts")) > F.col("newest"))
     return results, recent.drop("newest").distinct()
 
 

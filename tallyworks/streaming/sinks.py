@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.ranking import last_rows_per_key
 from tallyworks.sources.versions import VersionedFolder
 
+TRIGGER_SETTING = "spark.tallyworks.triggerInterval"
+
 _REMOVED, _BATCH = "_removed", "_batch"
 
 
@@ -68,14 +71,13 @@ def for_each_batch(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
     """Pass all input that has arrived to ``handle``, batch by batch, keeping the checkpoint under ``output``."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    _run(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle), output)
 
 
 def append_rows(stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append all rows that have arrived to the table under ``output``, and return that table."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
-    writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{output}/table").awaitTermination()
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{output}/table")
+    _run(stream.sparkSession, writer, output)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/table")
 
 
@@ -90,3 +92,10 @@ def upsert_aggregate(
     changes = aggregate.withColumn(_REMOVED, F.lit(False) if delete_when is None else delete_when)
     for_each_batch(changes, output, lambda batch, batch_id: table.store_changes(batch_id, batch), "update")
     return table.read()
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
+    """Run until the input is used up or, if the session sets a trigger interval, until the query is stopped."""
+    interval = spark.conf.get(TRIGGER_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start().awaitTermination()
