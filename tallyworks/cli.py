@@ -6,9 +6,12 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from importlib import import_module
+from pkgutil import iter_modules
 from typing import get_args, get_origin
 
+from tallyworks import plans
 from tallyworks.plans.attendance import jobs as attendance
 from tallyworks.plans.chat import jobs as chat
 from tallyworks.plans.delivery import jobs as delivery
@@ -69,22 +72,28 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
+def find_queries() -> dict[str, Callable]:
+    """The public functions of every area's ``queries`` module, by name."""
+    modules = [import_module(f"{plans.__name__}.{area.name}.queries") for area in iter_modules(plans.__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyworks", description="Run one Spark job.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
-        for parameter in parameters:
-            _add_argument(command, parameter)
-        command.add_argument("--save-result", metavar="PATH", help="store the result as Parquet instead of showing it")
+    parser = argparse.ArgumentParser(prog="tallyworks", description="Run one Spark job or query.")
+    commands = _add_commands(parser, COMMANDS, "command")
+    query = commands.add_parser("query", help="Answer one named question about a folder of input tables.")
+    _add_commands(query, find_queries(), "name")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    job, result_path = COMMANDS[arguments.pop("command")], arguments.pop("save_result")
+    job, result_path = arguments.pop("job"), arguments.pop("save_result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
@@ -96,6 +105,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], title: str):
+    commands = parser.add_subparsers(required=True, metavar=title)
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(job=job)
+        _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+        for parameter in parameters:
+            _add_argument(command, parameter)
+        command.add_argument("--save-result", metavar="PATH", help="store the result as Parquet instead of showing it")
+    return commands
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A parameter without a default becomes a positional argument, any other an option."""
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)

@@ -45,10 +45,10 @@ def _wordings(words: pa.Array, sentences: pa.Array) -> pa.Array:
 
 
 def fit_wordings(pairs: DataFrame) -> DataFrame:
-    """From ``input``, ``target`` and ``copies``: each ``previous`` and ``word`` with its most frequent ``wording``."""
-    seen = pairs.select(F.explode(_wordings("input", "target")).alias("seen"), "copies")
+    """From ``input`` and ``target``: each ``previous`` and ``word`` with its most frequent ``wording``."""
+    seen = pairs.select(F.explode(_wordings("input", "target")).alias("seen"))
     parts = [F.col("seen")[index].alias(name) for index, name in enumerate(["previous", "word", "wording"])]
-    counts = seen.groupBy(*parts).agg(F.sum("copies").alias("examples"))
+    counts = seen.groupBy(*parts).agg(F.count("*").alias("examples"))
     return counts.groupBy("previous", "word").agg(
         F.min_by("wording", F.struct(-F.col("examples"), "wording")).alias("wording"),
         F.max("examples").alias("examples"),

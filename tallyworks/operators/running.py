@@ -27,7 +27,7 @@ MAX_SLICES = 65_536
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
-_KEY, _SLICE, _CUTS = "_window_key", "_window_slice", "_window_cuts"
+_KEY, _SLICE, _CUTS, _ROW = "_window_key", "_window_slice", "_window_cuts", "_window_row"
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -168,8 +168,9 @@ class SplitWindow:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Total | Latest) -> DataFrame:
     """Add running aggregates over a :class:`SplitWindow` fitted to ``df`` itself, which is computed only once."""
-    stored = materialize(df)
-    return SplitWindow.fit(stored, keys, order)._run(stored, aggregates)
+    # A stored row id breaks the remaining ties, so that even a mass of equal rows can be cut.
+    stored = materialize(df.withColumn(_ROW, F.monotonically_increasing_id()))
+    return SplitWindow.fit(stored, keys, [*order, _ROW])._run(stored, aggregates).drop(_ROW)
 
 
 def _so_far(aggregate: Total | Latest, in_order: WindowSpec) -> Column:

@@ -15,10 +15,9 @@ COMMON_TOKENS = 100_000
 _COMMON_LENGTH = 64
 
 
-def build_vocabulary(df: DataFrame, words: Column, weight: Column) -> DataFrame:
+def build_vocabulary(df: DataFrame, words: Column) -> DataFrame:
     """Every ``token`` in the arrays ``words`` with its ``frequency`` and its ``id``: from 1, most frequent first."""
-    occurrences = df.select(F.explode(words).alias("token"), weight.alias("weight"))
-    counts = occurrences.groupBy("token").agg(F.sum("weight").alias("frequency"))
+    counts = df.select(F.explode(words).alias("token")).groupBy("token").agg(F.count("*").alias("frequency"))
     return with_position(counts, [F.desc("frequency"), "token"], "id")
 
 

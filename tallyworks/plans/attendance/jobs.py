@@ -28,7 +28,7 @@ def register_users(spark: SparkSession, source: str, output: str) -> DataFrame:
     else:
         known, refused = (local_table(spark, schema) for schema in (users.USERS_SCHEMA, users.REFUSED_SCHEMA))
     known, refused = users.merge_registrations(_requests(spark, source), known, refused)
-    store.publish(users=known, refused=refused)
+    store.publish({"users": known, "refused": refused})
     return users.registration_outcomes(store.read("users"), store.read("refused"))
 
 
@@ -36,12 +36,11 @@ def enrol_faces(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the face samples grouped by label, set unusable enrols aside, and return the stored samples."""
     requests = _requests(spark, source)
     accounts = users.accounts(requests)
-    store = VersionedFolder(spark, f"{output}/faces")
     # There are far too many labels for a folder each; sorted files let readers skip to a label just as well.
-    store.publish(
-        samples=numbered_samples(requests, accounts).orderBy("label", "sample_no"),
-        rejected=enrolments(requests, accounts).dropna(subset=["problem"]).select("request_id", "user_id", "problem"),
-    )
+    samples = numbered_samples(requests, accounts).orderBy("label", "sample_no")
+    rejected = enrolments(requests, accounts).dropna(subset=["problem"]).select("request_id", "user_id", "problem")
+    store = VersionedFolder(spark, f"{output}/faces")
+    store.publish({"samples": samples, "rejected": rejected})
     return store.read("samples")
 
 
@@ -53,9 +52,9 @@ def train_recogniser(spark: SparkSession, source: str, model: str) -> DataFrame:
     store = VersionedFolder(spark, model)
     if samples.isEmpty():
         # A version without templates withdraws the earlier model, which would still name deleted users.
-        store.publish()
+        store.publish({})
         return local_table(spark, "request_id bigint, label string, predicted string, probability double")
-    store.publish(templates=fit_templates(samples.where(~is_held_out), IMAGE_BYTES))
+    store.publish({"templates": fit_templates(samples.where(~is_held_out), IMAGE_BYTES)})
     return recognise(samples.where(is_held_out), load_recogniser(spark, model), IMAGE_BYTES).drop("sample_no", "image")
 
 
@@ -71,7 +70,7 @@ def delete_users(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Publish the users, logs and samples that the deletes leave as one new version, and report on each delete."""
     remaining = apply_deletes(_requests(spark, source))
     store = VersionedFolder(spark, f"{output}/current")
-    store.publish(users=remaining.users, logs=remaining.logs, samples=remaining.samples)
+    store.publish({"users": remaining.users, "logs": remaining.logs, "samples": remaining.samples})
     return remaining.report
 
 

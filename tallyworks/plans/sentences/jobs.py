@@ -25,7 +25,7 @@ def read_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Pairs from a ``.csv`` with the columns ``input`` and ``target``, or from a folder holding ``conversations``."""
     if is_csv(source):
         (rows,) = apply_schemas({source: (read_csv_text(spark, source, multiline=True), "input string, target string")})
-        pairs = rows.dropna().withColumn("copies", F.lit(1))
+        pairs = rows.dropna()
     else:
         pairs = conversation_pairs(read_table(spark, source, "conversations"))
     return spread(materialize(pairs))
@@ -42,7 +42,7 @@ def prepare_pairs(spark: SparkSession, source: str, output: str) -> DataFrame:
 def train(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Learn from text pairs how bare words are worded in a sentence, and save that phrase table."""
     store = VersionedFolder(spark, model)
-    store.publish(wordings=fit_wordings(read_pairs(spark, source)))
+    store.publish({"wordings": fit_wordings(read_pairs(spark, source))})
     return store.read("wordings")
 
 

@@ -15,20 +15,13 @@ MAX_TOKENS = 64
 
 
 def conversation_pairs(conversations: DataFrame) -> DataFrame:
-    """Every user turn as ``input`` with the assistant's next turn as ``target``.
-
-    Repeated rows are not multiplied out: a pair comes once, with the number of ``copies`` that it stands for.
-    """
-    turns = conversations.dropna(subset=["turn", "text"]).groupBy("conv_id", "turn", "role", "text").count()
-    asked = turns.where(F.col("role") == "user").select(
-        "conv_id", "turn", F.col("text").alias("input"), F.col("count").alias("asked")
-    )
+    """Every user turn as ``input`` with the assistant's next turn as ``target``."""
+    turns = conversations.dropna(subset=["text"])
+    asked = turns.where(F.col("role") == "user").select("conv_id", "turn", F.col("text").alias("input"))
     answered = turns.where(F.col("role") == "assistant").select(
-        "conv_id", F.try_subtract("turn", F.lit(1)).alias("turn"), F.col("text").alias("target"), "count"
-    )
-    return asked.join(answered, ["conv_id", "turn"]).select(
-        "conv_id", "turn", "input", "target", (F.col("asked") * F.col("count")).alias("copies")
+        "conv_id", F.try_subtract("turn", F.lit(1)).alias("turn"), F.col("text").alias("target")
     )
+    return asked.join(answered, ["conv_id", "turn"])
 
 
 def tokenize_pairs(pairs: DataFrame, prefix: str = PROMPT_PREFIX) -> DataFrame:
@@ -38,15 +31,15 @@ def tokenize_pairs(pairs: DataFrame, prefix: str = PROMPT_PREFIX) -> DataFrame:
 
 def pair_vocabulary(tokenized: DataFrame) -> DataFrame:
     """``token`` and ``id`` for all tokens of all pairs, the most frequent first."""
-    return build_vocabulary(tokenized, F.concat("input", "target"), F.col("copies"))
+    return build_vocabulary(tokenized, F.concat("input", "target"))
 
 
 def encode_pairs(tokenized: DataFrame, vocabulary: DataFrame, length: int = MAX_TOKENS) -> DataFrame:
-    """One row per copy of a pair: ``input_ids``, ``attention_mask`` and ``target_ids``, cut or padded to ``length``."""
+    """Each pair's ``input_ids``, ``attention_mask`` and ``target_ids``, cut or padded to ``length``."""
     cut = tokenized.withColumns({side: F.slice(side, 1, length) for side in ("input", "target")})
     encoded = encode_tokens(cut, ["input", "target"], vocabulary)
-    return encoded.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *tokenized.drop("input", "target", "copies").columns,
+    return encoded.select(
+        *tokenized.drop("input", "target").columns,
         pad(F.col("input"), length).alias("input_ids"),
         pad(F.array_repeat(F.lit(1), F.size("input")), length).alias("attention_mask"),
         pad(F.col("target"), length).alias("target_ids"),

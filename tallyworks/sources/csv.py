@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tallyworks.operators.cleaning import clean_column_names
+from tallyworks.operators.cleaning import clean_column_names, without_nans
 from tallyworks.operators.quality import require_columns
 from tallyworks.sources.tables import column_names
 
@@ -38,7 +38,7 @@ def read_csv_text(
 def convert_columns(text: DataFrame, schema: str, strict: bool = True) -> DataFrame:
     """Convert the columns that ``schema`` declares. An unreadable value fails if ``strict``, else becomes null."""
     declared = [field for field in StructType.fromDDL(schema) if field.name in text.columns]
-    return text.withColumns({field.name: _convert(field, strict) for field in declared})
+    return without_nans(text.withColumns({field.name: _convert(field, strict) for field in declared}))
 
 
 def apply_schemas(inputs: Mapping[str, tuple[DataFrame, str]], strict: bool = True) -> list[DataFrame]:

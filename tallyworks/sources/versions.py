@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
 
 _MARKER = "_COMMITTED"
+_SCHEMA = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -18,7 +21,7 @@ class VersionedFolder:
     """A folder of versions ``root/000000``, ``root/000001`` and so on, each holding tables or a model.
 
     A version counts once its marker file exists, and the marker is written last. A job that stops half way
-    therefore leaves readers with the version before. One writer at a time is assumed; nothing is ever removed.
+    therefore leaves readers with the version before. One writer at a time is assumed, and old versions are kept.
     """
 
     spark: SparkSession
@@ -50,15 +53,20 @@ class VersionedFolder:
         yield self.path(number)
         files.write_text(self.spark, f"{self.path(number)}/{_MARKER}", "")
 
-    def publish(self, number: int | None = None, /, **tables: DataFrame) -> None:
+    def publish(
+        self, tables: Mapping[str, DataFrame], number: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Write the named Parquet tables as one version. A version that is already committed stays as it is."""
         if number is not None and self.has(number):
             return
         with self.new_version(number) as path:
             for name, table in tables.items():
-                table.write.parquet(f"{path}/{name}", mode="overwrite")
+                table.write.partitionBy(*partition_by).parquet(f"{path}/{name}", mode="overwrite")
+                # A partitioned table without rows has no file that a reader could take the schema from.
+                files.write_text(self.spark, f"{path}/{name}/{_SCHEMA}", table.schema.json())
 
     def read(self, table: str, *numbers: int) -> DataFrame:
         """One table of the newest version, or its rows in all the given versions."""
-        paths = [self.path(number) for number in numbers] or [self.latest()]
-        return self.spark.read.parquet(*(f"{path}/{table}" for path in paths))
+        paths = [f"{self.path(number)}/{table}" for number in numbers] or [f"{self.latest()}/{table}"]
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{paths[-1]}/{_SCHEMA}")))
+        return self.spark.read.schema(schema).parquet(*paths)

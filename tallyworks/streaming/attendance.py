@@ -10,7 +10,6 @@ from tallyworks.operators.joins import lookup
 from tallyworks.plans.attendance.logs import is_accepted, log_columns, log_requests
 from tallyworks.plans.attendance.users import accounts, current_users
 from tallyworks.sources.tables import stream_table
-from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 from tallyworks.streaming.sinks import UpsertTable, append_rows, for_each_batch
 
@@ -32,14 +31,14 @@ def maintain_users(spark: SparkSession, source: str, output: str, files_per_batc
     A late request can change who holds an email, so each email that a batch touches is decided afresh from the
     journal of its requests.
     """
-    journal = VersionedFolder(spark, f"{output}/journal")
+    journal = UpsertTable(spark, f"{output}/journal", ["request_id"])
     users = UpsertTable(spark, f"{output}/table", ["email"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        journal.publish(batch_id, requests=batch)
-        requests, emails = journal.read("requests", batch_id), None
+        requests, emails = materialize(batch.distinct()), None
+        journal.apply(batch_id, requests)
         if batch_id > 0:
-            requests, emails = _affected(requests, journal.read("requests", *range(batch_id + 1)))
+            requests, emails = _affected(requests, journal.read())
         users.apply(batch_id, current_users(accounts(requests)), deletes=emails)
 
     arrivals = stream_table(spark, source, "kiosk_requests", files_per_batch).drop("log_type", "faces", "image")
@@ -56,4 +55,4 @@ def _affected(arrived: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFr
     rivals = materialize(lookup(registrations, emails.distinct(), ["email"], "left_semi"))
     rival_ids = rivals.select(F.col("request_id").alias("user_id"))
     deletes = history.where(~is_registration).join(rival_ids, "user_id", "left_semi")
-    return union_all([rivals, deletes]), rivals.select("email").distinct()
+    return union_all([rivals, deletes]), rivals.select("email")

@@ -12,7 +12,7 @@ from tallyworks.plans.gestures.clips import START, captured_frames, complete_cli
 from tallyworks.plans.gestures.frames import CAMERA, FRAME_ORDER, SEQUENCE_FRAMES, device_prediction, distinct_frames
 from tallyworks.plans.gestures.phrases import HOLD_FRAMES, debounced_frames, flushed_phrases, phrase_chunks
 from tallyworks.plans.gestures.windows import frame_windows
-from tallyworks.sources.labelled import write_by_label
+from tallyworks.sources.labelled import folder_name
 from tallyworks.sources.tables import stream_table
 from tallyworks.sources.workspace import materialize
 from tallyworks.streaming.replay import SETTLED, OrderedRule, maintain
@@ -25,10 +25,10 @@ def maintain_windows(spark: SparkSession, source: str, output: str, files_per_ba
 
 
 def maintain_clips(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
-    """Store every triggered clip once it is complete, and lay the clips out in one folder per gesture."""
+    """Store every triggered clip once it is complete. Each batch files its clips in one folder per gesture."""
     frames = stream_table(spark, source, "hand_frames", files_per_batch).drop("scores")
-    clips = maintain(frames, OrderedRule(CAMERA, "captured_at", "clip_id", _advance_clips), output)
-    return write_by_label(clips, f"{output}/clips", "gesture")
+    rule = OrderedRule(CAMERA, "captured_at", "clip_id", _advance_clips)
+    return maintain(frames, rule, output, partition_by=["folder"]).drop("folder")
 
 
 def maintain_phrases(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,7 +47,8 @@ def _advance_windows(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _advance_clips(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Carries the last 30 frames, in which any open clip began, with only the starts that were not ignored."""
     captured = captured_frames(frames)
-    clips = with_sequence(complete_clips(captured), captured, frames).withColumnRenamed("completed_at", SETTLED)
+    complete = complete_clips(captured).withColumnRenamed("completed_at", SETTLED)
+    clips = with_sequence(complete, captured, frames).withColumn("folder", folder_name(F.col("gesture")))
     starts = captured.where(F.col("step") == 0).select("frame_id", F.lit(START).alias("key_press"))
     return clips, _last_frames(frames, SEQUENCE_FRAMES).drop("key_press").join(starts, "frame_id", "left")
 

@@ -4,12 +4,12 @@ A watermark would drop such rows, and per-key state functions would put a busy k
 micro-batch runs the rule's ordinary batch form over the new events, preceded by the few *carried* events that
 sum up each key's past. A key that receives a late event is rolled back: it restarts from the last batch that
 ended before that event, with its events since then read from a journal, and results that no longer hold are
-deleted. The work per batch follows the new and the replayed events, not the whole history.
+deleted. The rule therefore runs over the new and the replayed events, not over the whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,26 +47,28 @@ class OrderedRule:
     advance: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
-def maintain(events: DataFrame, rule: OrderedRule, output: str) -> DataFrame:
+def maintain(events: DataFrame, rule: OrderedRule, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Apply ``rule`` to all events that have arrived, keep its results under ``output``, and return them."""
-    replay = _Replay(events.sparkSession, rule, output)
+    replay = _Replay(events.sparkSession, rule, output, partition_by)
     for_each_batch(events, output, replay.handle)
     return replay.results.read().drop(SETTLED)
 
 
 class _Replay:
-    def __init__(self, spark: SparkSession, rule: OrderedRule, output: str):
+    """The stored state of one rule. A restart point is a batch that touched a key, and the key's newest time then."""
+
+    def __init__(self, spark: SparkSession, rule: OrderedRule, output: str, partition_by: Sequence[str]):
         self.rule = rule
         self.journal = VersionedFolder(spark, f"{output}/journal")
         self.carried = VersionedFolder(spark, f"{output}/carried")
-        self.results = UpsertTable(spark, f"{output}/table", [rule.result_id])
+        self.results = UpsertTable(spark, f"{output}/table", [rule.result_id], partition_by)
         self.points = UpsertTable(spark, f"{output}/restart_points", [rule.key])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Process one batch. Its restart points are stored last, so a retry starts from the same state."""
         if self.points.has(batch_id):
             return
-        self.journal.publish(batch_id, events=batch.withColumn(_BATCH, F.lit(batch_id)))
+        self.journal.publish({"events": batch.withColumn(_BATCH, F.lit(batch_id))}, batch_id)
         arrived = self.journal.read("events", batch_id)
         restarts = materialize(self._restarts(arrived, batch_id))
         bases, oldest_rollback = restarts.agg(
@@ -78,12 +80,12 @@ class _Replay:
         if bases:
             events.append(self._where(self.carried.read("events", *bases), restarts, F.col(_BATCH) == _base_batch()))
         if oldest_rollback is not None:
-            since = self.journal.read("events", *range(oldest_rollback + 1, batch_id))
-            events.append(self._where(since, restarts, F.col(_BATCH) > _base_batch()))
-            doubtful = self._where(self.results.read(), restarts.where("_is_late"), unsettled)
+            undone, late = range(oldest_rollback + 1, batch_id), restarts.where("_is_late")
+            events.append(self._where(self.journal.read("events", *undone), late, F.col(_BATCH) > _base_batch()))
+            doubtful = self._where(self.results.written_by(undone), late, unsettled)
 
         results, carried = self.rule.advance(union_all(events).drop(_BATCH))
-        self.carried.publish(batch_id, events=carried.withColumn(_BATCH, F.lit(batch_id)))
+        self.carried.publish({"events": carried.withColumn(_BATCH, F.lit(batch_id))}, batch_id)
         # Carried events lack their own past, so only what settles after them can be trusted.
         self.results.apply(batch_id, self._where(results, restarts, unsettled) if bases else results, doubtful)
         self.points.apply(batch_id, restarts.select(F.col("_key").alias(self.rule.key), "points"))

@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.ranking import last_rows_per_key
 from tallyworks.sources.versions import VersionedFolder
+from tallyworks.sources.workspace import materialize
 
 TRIGGER_SETTING = "spark.tallyworks.triggerInterval"
+SNAPSHOT_EVERY = 16
 
 _REMOVED, _BATCH = "_removed", "_batch"
 
@@ -21,13 +23,13 @@ class UpsertTable:
     """A keyed table that micro-batches upsert into and delete from, on plain Parquet.
 
     A batch writes only its changes, under its own number, so repeating it after a failure changes nothing.
-    Every ``snapshot_every``-th batch writes the whole table instead, which bounds what a reader has to merge.
+    One batch in ``SNAPSHOT_EVERY`` writes the whole table instead, which bounds what a reader has to merge.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
         self._batches = VersionedFolder(spark, root)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._partition_by = partition_by
 
     def has(self, batch_id: int) -> bool:
         """Whether the changes of that batch are stored."""
@@ -37,16 +39,16 @@ class UpsertTable:
         """Store one batch: ``upserts`` has one row per key, and the other keys in ``deletes`` are removed."""
         changes = upserts.withColumn(_REMOVED, F.lit(False))
         if deletes is not None:
-            gone = deletes.select(*self._keys).join(upserts, self._keys, "left_anti")
+            gone = deletes.select(*self._keys).distinct().join(upserts, self._keys, "left_anti")
             changes = union_all([changes, gone.withColumn(_REMOVED, F.lit(True))])
         self.store_changes(batch_id, changes)
 
     def store_changes(self, batch_id: int, changes: DataFrame) -> None:
         """Store one batch given as one row per key, whose column ``_removed`` tells deletes from upserts."""
         stored = self._batches.numbers()
-        if stored and len(stored) % self._snapshot_every == 0:
-            changes = self._overlay(self._merge(stored), changes)
-        self._batches.publish(batch_id, rows=changes)
+        if stored and len(stored) % SNAPSHOT_EVERY == 0:
+            changes = self._overlay(self._merge(stored), materialize(changes))
+        self._batches.publish({"rows": changes}, batch_id, self._partition_by)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -55,16 +57,22 @@ class UpsertTable:
             raise FileNotFoundError(f"No batch has reached {self._batches.root} yet")
         return self._merge(stored).drop(_REMOVED)
 
+    def written_by(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows that those batches wrote, whether or not they are still current."""
+        return self._changes(batch_ids).where(~F.col(_REMOVED)).drop(_REMOVED, _BATCH)
+
+    def _changes(self, batch_ids: Sequence[int]) -> DataFrame:
+        return union_all([self._batches.read("rows", number).withColumn(_BATCH, F.lit(number)) for number in batch_ids])
+
     def _merge(self, stored: list[int]) -> DataFrame:
-        last_snapshot = (len(stored) - 1) // self._snapshot_every * self._snapshot_every
-        snapshot, *later = (self._batches.read("rows", number) for number in stored[last_snapshot:])
+        snapshot, *later = stored[(len(stored) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
+        rows = self._batches.read("rows", snapshot).where(~F.col(_REMOVED))
         if not later:
-            return snapshot.where(~F.col(_REMOVED))
-        changes = union_all([rows.withColumn(_BATCH, F.lit(age)) for age, rows in enumerate(later)])
-        return self._overlay(snapshot, last_rows_per_key(changes, self._keys, [_BATCH], 1).drop(_BATCH))
+            return rows
+        return self._overlay(rows, last_rows_per_key(self._changes(later), self._keys, [_BATCH], 1).drop(_BATCH))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(rows.join(changes, self._keys, "left_anti")).where(~F.col(_REMOVED))
+        return changes.where(~F.col(_REMOVED)).unionByName(rows.join(changes, self._keys, "left_anti"))
 
 
 def for_each_batch(
@@ -89,8 +97,16 @@ def upsert_aggregate(
     A group for which ``delete_when`` holds is removed from the table instead.
     """
     table = UpsertTable(aggregate.sparkSession, f"{output}/table", keys)
-    changes = aggregate.withColumn(_REMOVED, F.lit(False) if delete_when is None else delete_when)
-    for_each_batch(changes, output, lambda batch, batch_id: table.store_changes(batch_id, batch), "update")
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # Spark commits a batch's state only when the batch is computed, so a repeat must be computed too.
+            changes.write.format("noop").mode("overwrite").save()
+        else:
+            table.store_changes(batch_id, changes)
+
+    is_removed = F.lit(False) if delete_when is None else delete_when
+    for_each_batch(aggregate.withColumn(_REMOVED, is_removed), output, store, "update")
     return table.read()
 
 

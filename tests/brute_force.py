@@ -108,7 +108,8 @@ def attendance_results(requests: list[dict]) -> dict[str, list[tuple]]:
             outcome = "missing_field" if None in (name, email) else "email_taken" if taken else "accepted"
             if outcome == "accepted":
                 users[request_id], numbered = (request_id, name, email, request["requested_at"]), numbered + 1
-            results["registrations"].append((request_id, name, email, outcome, numbered if request_id in users else None))
+            user_no = numbered if outcome == "accepted" else None
+            results["registrations"].append((request_id, name, email, outcome, user_no))
         elif kind == "enrol" and user_id in users and len(request["image"] or b"") == 64:
             samples[users[user_id][1]] += 1
         elif kind == "log" and user_id is not None and request["log_type"] in ("IN", "OUT", None):

@@ -200,7 +200,8 @@ def kiosk_requests(seed: int = 0, count: int = 400) -> list[dict]:
         }[kind]
         user_id = rng.choice([*nearby, *nearby, -1, None]) if kind in ("enrol", "log", "delete") else None
         at = START + dt.timedelta(seconds=40.25 * (place // 3))
-        requests.append({"request_id": ids[place], "requested_at": at, "request_type": kind, "user_id": user_id} | details)
+        common = {"request_id": ids[place], "requested_at": at, "request_type": kind, "user_id": user_id}
+        requests.append(common | details)
     return _with_repeats(rng, requests)
 
 

@@ -10,11 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.tables import SCHEMAS, table_path
+from tallyworks.streaming.sinks import UpsertTable
 
 
 @contextmanager
@@ -33,6 +36,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def outage_after_storing(batch_id: int) -> Iterator[None]:
+    """Expect the stream run in the block to fail right after that batch first reaches a table."""
+    store_changes = UpsertTable.store_changes
+
+    def store_then_fail(self: UpsertTable, number: int, changes: DataFrame) -> None:
+        store_changes(self, number, changes)
+        if number == batch_id:
+            raise OSError("made-up outage")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
+        patch.setattr(UpsertTable, "store_changes", store_then_fail)
+        yield
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table from dictionaries; columns that a row leaves out are null."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

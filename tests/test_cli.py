@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from tallyworks import cli
 from tallyworks.plans.game.sql import ROOM_LEADERBOARD
 from tests.support import assert_matches_sql
@@ -11,6 +13,13 @@ def test_every_command_is_listed():
     assert all(name in cli.build_parser().format_help() for name in cli.COMMANDS)
 
 
+def test_every_query_is_listed(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    listing = capsys.readouterr().out
+    assert "inventory_policy" in listing and all(name in listing for name in cli.find_queries())
+
+
 def test_options_are_typed():
     parse = cli.build_parser().parse_args
     triage = parse("risk-triage f m --seller-states QB MULTI --cutoff 0.7".split())

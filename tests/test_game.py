@@ -3,14 +3,13 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.game import queries, rounds, sql
 from tallyworks.streaming import game as streams
 from tallyworks.streaming import replay
-from tallyworks.streaming.sinks import UpsertTable
+from tallyworks.streaming.sinks import TRIGGER_SETTING
 from tests import brute_force, odd_rows
-from tests.support import add_file, assert_matches_sql, assert_rows, read_rows, table
+from tests.support import add_file, assert_matches_sql, assert_rows, outage_after_storing, read_rows, settings, table
 
 STATED = {
     queries.game_logins: sql.GAME_LOGINS,
@@ -84,15 +83,7 @@ def test_a_batch_that_fails_half_way_is_completed_on_restart(spark, tmp_path, mo
     events = odd_rows.game_events(seed=2)
     for part in (events[:300], events[300:]):
         add_file(tmp_path, "game_events", part)
-    apply = UpsertTable.apply
-
-    def fail_after_the_results(self, batch_id, *changes):
-        apply(self, batch_id, *changes)
-        if batch_id == 1:
-            raise OSError("made-up outage")
-
-    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="made-up outage"):
-        outage.setattr(UpsertTable, "apply", fail_after_the_results)
+    with outage_after_storing(batch_id=1), settings(spark, {TRIGGER_SETTING: "1 second"}):
         streams.maintain_logins(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
     stored = streams.maintain_logins(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
     assert_rows(stored, brute_force.game_results(events)["logins"])

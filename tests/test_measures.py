@@ -19,7 +19,8 @@ def test_exact_medians(spark, rows):
     value = F.col("id")
     columns = {"square": value * value, "flag": value % 2, "sparse": F.when(value % 3 == 0, -value)}
     df = spark.range(rows).withColumns({**columns, "absent": F.lit(None).cast("int")})
-    values = {"square": [n * n for n in range(rows)], "flag": [n % 2 for n in range(rows)], "sparse": range(0, -rows, -3)}
+    ids = range(rows)
+    values = {"square": [n * n for n in ids], "flag": [n % 2 for n in ids], "sparse": range(0, -rows, -3)}
     expected = [(name, float(statistics.median(column))) for name, column in values.items()]
     assert_rows(exact_medians(df, [*columns, "absent"]), expected)
 

@@ -17,10 +17,8 @@ from tests.support import assert_rows, settings
 
 def test_split_window_equals_a_plain_window(spark, split_everything):
     rng = random.Random(1)
-    rows = [
-        (rng.choice(["hot", "hot", None, f"cold{n % 40}"]), rng.choice([None, 1, 1, 2]), n, rng.choice([None] * 9 + [n]))
-        for n in range(600)
-    ]
+    keys, times = ["hot"] * 80 + [None] * 40 + [f"cold{n}" for n in range(40)], [None, 1, 1, 2]
+    rows = [(rng.choice(keys), rng.choice(times), n, rng.choice([None] * 9 + [n])) for n in range(600)]
     df = spark.createDataFrame(rows, "key string, time int, id int, value int")
     window = SplitWindow.fit(df, ["key"], ["time", "id"])
     assert window.most_cuts > 4

@@ -11,8 +11,9 @@ from tallyworks.plans.retail import jobs, queries, reports, sql
 from tallyworks.plans.retail.inputs import SalesInputs
 from tallyworks.plans.retail.prepare import FINAL_COLUMNS, finalize_sales, merge_sales
 from tallyworks.streaming import retail as streams
+from tallyworks.streaming import sinks
 from tests import odd_rows
-from tests.support import add_file, assert_matches_sql, assert_rows, table
+from tests.support import add_file, assert_matches_sql, assert_rows, outage_after_storing, table
 
 STATED = {
     queries.sales_merge: sql.SALES_MERGE,
@@ -31,6 +32,10 @@ STATED = {
     queries.avg_sales_by_size: sql.AVG_SALES_BY_SIZE,
     queries.inventory_policy: sql.INVENTORY_POLICY,
 }
+STREAMS = {
+    streams.maintain_weekly_series: sql.STORE_DEPT_WEEKLY,
+    streams.maintain_inventory_policy: sql.INVENTORY_POLICY,
+}
 WEEKS = [dt.date(2021, 1, day) for day in (1, 8, 15, 22)]
 EXPORTS = {
     "train": "Store, Dept ,Date,Weekly_Sales,IsHoliday\n2,1,2021-01-08,5.5,FALSE\n1,1,2021-01-01,10,0\n",
@@ -99,19 +104,26 @@ def test_the_merge_names_every_missing_column(spark, tmp_path):
 
 
 def test_dumps_with_different_headers_become_one_table(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("store,dept,week_date,weekly_sales,is_holiday,data_split\n1,2,2021-01-01,NaN,1,train")
+    (tmp_path / "a.csv").write_text("store,dept,date,weekly_sales,is_holiday,data_split\n1,2,2021-01-01,NaN,1,train")
     (tmp_path / "b.csv").write_text("data_split,IsHoliday,weekly_sales,Date,dept,store\ntest,?,2.5,2021-01-08,,3")
     typed = jobs.ingest_dumps(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], str(tmp_path))
     assert_rows(typed, [(1, 2, WEEKS[0], None, True, "train"), (3, None, WEEKS[1], 2.5, False, "test")])
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [(streams.maintain_weekly_series, sql.STORE_DEPT_WEEKLY), (streams.maintain_inventory_policy, sql.INVENTORY_POLICY)],
-    ids=["weekly series", "inventory policy"],
-)
-def test_stream_resumes_and_takes_late_rows(spark, tmp_path, job, statement):
+@pytest.mark.parametrize("job", STREAMS)
+def test_stream_resumes_and_takes_late_rows(spark, tmp_path, job):
     sales = odd_rows.retail()["dept_sales"]
     for rows in (sales[:100], sales[100:]):
         add_file(tmp_path, "dept_sales", rows)
-        assert_matches_sql(job(spark, str(tmp_path), str(tmp_path / "out")), statement, tmp_path)
+        assert_matches_sql(job(spark, str(tmp_path), str(tmp_path / "out")), STREAMS[job], tmp_path)
+
+
+def test_a_stream_that_fails_after_writing_counts_no_sale_twice(spark, tmp_path, monkeypatch):
+    sales = odd_rows.retail()["dept_sales"]
+    for start in range(3):
+        add_file(tmp_path, "dept_sales", sales[start::3])
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    with outage_after_storing(batch_id=1):
+        streams.maintain_weekly_series(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    stored = streams.maintain_weekly_series(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_matches_sql(stored, sql.STORE_DEPT_WEEKLY, tmp_path)

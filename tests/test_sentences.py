@@ -23,14 +23,14 @@ def test_pairs_from_csv_and_the_saved_vocabulary(spark, tmp_path):
 def test_rare_tokens_are_encoded_beyond_the_broadcast(spark):
     long_token = "x" * 100
     df = spark.createDataFrame([(["a", "b", "a", long_token, "c", "b", "a"],), ([],)], "words array<string>")
-    vocabulary = build_vocabulary(df, F.col("words"), F.lit(1))
+    vocabulary = build_vocabulary(df, F.col("words"))
     for common_tokens in (1, 10):
         assert_rows(encode_tokens(df, ["words"], vocabulary, common_tokens), [([1, 2, 1, 4, 3, 2, 1],), ([],)])
 
 
 def test_held_out_phrases_become_sentences(spark, tmp_path):
     pairs = ["we go park,We are going to the park.", "dog go home,The dog is going home.", "we go,We went!"]
-    pairs += ["park at 9,The park opens at 9.", "we go home,We are going home.", ",No words", "unrelated,Something else"]
+    pairs += ["park at 9,The park opens at 9.", "we go home,We are going home.", ",No words", "other,Unrelated"]
     (tmp_path / "pairs.csv").write_text("\n".join(["input,target", *pairs]))
     jobs.train(spark, str(tmp_path / "pairs.csv"), str(tmp_path / "model"))
     expected = [

@@ -12,7 +12,7 @@ from tallyworks.operators.quality import MissingColumnsError
 from tallyworks.sources import labelled, workspace
 from tallyworks.sources.csv import apply_schemas, convert_columns, read_csv_text, write_csv
 from tallyworks.sources.versions import VersionedFolder
-from tallyworks.streaming.sinks import UpsertTable
+from tallyworks.streaming import sinks
 from tests.support import assert_rows
 
 AWKWARD_LABELS = ["go", "Go", "12", "", "_hidden", "..", "a/b c+d", "100%", "é*"]
@@ -22,13 +22,15 @@ AWKWARD_LABELS = ["go", "Go", "12", "", "_hidden", "..", "a/b c+d", "100%", "é*
 def test_csv_is_read_by_cleaned_header_name(spark, tmp_path, line_end):
     lines = [" Amount ,day,\tNote", "3.0,2021-01-01, padded ", 'NA,,""', ",2021-01-02,"]
     (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
-    (table,) = apply_schemas({"t": (read_csv_text(spark, str(tmp_path / "t.csv")), "day date, amount int, note string")})
+    text = read_csv_text(spark, str(tmp_path / "t.csv"))
+    (table,) = apply_schemas({"t": (text, "day date, amount int, note string")})
     assert_rows(table, [(dt.date(2021, 1, 1), 3, " padded "), (None, None, ""), (dt.date(2021, 1, 2), None, None)])
 
 
 def test_csv_round_trip(spark, tmp_path):
     schema = "text string, time timestamp_ntz, number double"
-    rows = [(' a,"b"\n\\é ', dt.datetime(2021, 3, 14, 2, 30, 0, 123456), 0.1 + 0.2), ("", None, None), (None, None, 1.0)]
+    rows = [(' a,"b"\n\\é ', dt.datetime(2021, 3, 14, 2, 30, 0, 123456), 0.1 + 0.2)]
+    rows += [("", None, None), (None, None, 1.0)]
     write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "t"))
     assert_rows(convert_columns(read_csv_text(spark, str(tmp_path / "t"), multiline=True), schema), rows, tolerance=0)
 
@@ -93,16 +95,17 @@ def test_a_half_written_version_stays_invisible(spark, tmp_path):
     store = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         store.latest()
-    store.publish(first=spark.range(1), second=spark.range(1))
+    store.publish({"first": spark.range(1), "second": spark.range(1)})
     with pytest.raises(SparkRuntimeException):
-        store.publish(first=spark.range(2), second=spark.range(1).selectExpr("int(raise_error('stop')) AS id"))
+        store.publish({"first": spark.range(2), "second": spark.range(1).selectExpr("int(raise_error('stop')) AS id")})
     assert store.read("first").count() == 1
-    store.publish(first=spark.range(3), second=spark.range(3))
+    store.publish({"first": spark.range(3), "second": spark.range(3)})
     assert store.numbers() == [0, 1] and store.read("first").count() == 3
 
 
-def test_upserts_deletes_retries_and_snapshots(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), ["id"], snapshot_every=3), {}
+def test_upserts_deletes_retries_and_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 3)
+    table, expected = sinks.UpsertTable(spark, str(tmp_path), ["id"], partition_by=["value"]), {}
     for batch in range(5):
         upserts = spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS value")
         table.apply(batch, upserts, deletes=spark.range(batch - 2, batch + 1, 2))
@@ -110,7 +113,7 @@ def test_upserts_deletes_retries_and_snapshots(spark, tmp_path):
         expected.pop(batch - 2, None)
         expected |= dict.fromkeys(range(batch, batch + 3), batch)
         assert_rows(table.read(), expected.items())
-    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"000003", "000004"}
+    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"000003", "000004"}
 
 
 def cluster_session(configured):
