@@ -54,6 +54,7 @@ COMMANDS: dict[str, Callable] = {
     "users-delete": attendance.delete_users,
     "faces-enrol": attendance.enrol_faces,
     "faces-train": attendance.train_recogniser,
+    "faces-recognise": attendance.recognise_faces,
     "attendance-history": attendance.list_history,
     "chat-ask": chat.ask,
     "stream-weekly-series": retail_streams.maintain_weekly_series,

@@ -20,11 +20,15 @@ MIN_CONFIDENCE = 0.85
 UNKNOWN_FACE = "unknown"
 
 
+def is_readable() -> Column:
+    """Whether ``image`` holds 8 by 8 grey bytes. Never null."""
+    return F.length("image").eqNullSafe(IMAGE_BYTES)
+
+
 def enrolments(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every enrol request with its user's name as ``label``, and the ``problem`` if it stores no sample."""
     is_known = F.coalesce(is_current_at(F.col("at")), F.lit(False))
-    is_readable = F.length("image").eqNullSafe(IMAGE_BYTES)
-    problem = F.when(~is_known, "unknown_user").when(~is_readable, "unreadable_image")
+    problem = F.when(~is_known, "unknown_user").when(~is_readable(), "unreadable_image")
     return (
         of_type(requests, "enrol", "user_id", "image")
         .join(accounts, "user_id", "left")

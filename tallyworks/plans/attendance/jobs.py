@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.models.templates import fit_templates, recognise
+from tallyworks.operators.cleaning import union_all
 from tallyworks.plans.attendance import logs, users
 from tallyworks.plans.attendance.deletions import apply_deletes
-from tallyworks.plans.attendance.faces import IMAGE_BYTES, enrolments, numbered_samples
+from tallyworks.plans.attendance.faces import IMAGE_BYTES, enrolments, is_readable, numbered_samples
 from tallyworks.sources import files
 from tallyworks.sources.tables import local_table, read_table
 from tallyworks.sources.versions import VersionedFolder
@@ -58,6 +59,13 @@ def train_recogniser(spark: SparkSession, source: str, model: str) -> DataFrame:
     return recognise(samples.where(is_held_out), load_recogniser(spark, model), IMAGE_BYTES).drop("sample_no", "image")
 
 
+def recognise_faces(spark: SparkSession, images: str, model: str) -> DataFrame:
+    """Name the face in every row of a Parquet table with the column image. An unreadable image gets no name."""
+    faces = spark.read.parquet(images)
+    named = recognise(faces.where(is_readable()), load_recogniser(spark, model), IMAGE_BYTES)
+    return union_all([named, faces.where(~is_readable())])
+
+
 def load_recogniser(spark: SparkSession, model: str) -> DataFrame:
     """The templates of the saved face recogniser."""
     store = VersionedFolder(spark, model)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.delivery import baskets, orders, sellers
-from tallyworks.plans.delivery.inputs import read_marketplace
+from tallyworks.plans.delivery import baskets, orders, routes, sellers
 from tallyworks.plans.delivery.jobs import build_features
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_table, read_tables
 from tallyworks.sources.workspace import new_folder
 
 
@@ -28,18 +27,17 @@ def order_timing(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_features(spark: SparkSession, folder: str) -> DataFrame:
     """A summary of each order's lines."""
-    return baskets.basket_features(read_marketplace(spark, folder))
+    return baskets.basket_features(*read_tables(spark, folder, "shop_orders", "order_lines", "products", "sellers"))
 
 
 def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """One position per zip prefix."""
-    return baskets.zip_centroids(read_table(spark, folder, "geo_points"))
+    return routes.zip_centroids(read_table(spark, folder, "geo_points"))
 
 
 def order_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How far each delivered order travels, and whether it stays within one state."""
-    routes = baskets.order_routes(read_marketplace(spark, folder))
-    return routes.select("order_id", "customer_state", *baskets.route_columns())
+    return routes.order_distance(*read_tables(spark, folder, "shop_orders", "order_lines", "sellers", "geo_points"))
 
 
 def seller_delay_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.models.perceptron import Perceptron, successive_fits
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.labels import class_list
-from tallyworks.plans.gestures.clips import captured_frames, split_clips, with_sequence
+from tallyworks.plans.gestures.clips import captured_frames, complete_clips, split_clips, with_sequence
 from tallyworks.plans.gestures.frames import HAND_POINTS, SEQUENCE_FRAMES, SEQUENCE_SHAPE
 from tallyworks.plans.gestures.windows import map_windows
 from tallyworks.sources.workspace import materialize
@@ -53,10 +53,14 @@ def _summary(sequences: pa.Array) -> pa.Array:
 def clip_examples(frames: DataFrame) -> Examples:
     """Cut the clips out of a landmark log, split them and summarise them."""
     captured = captured_frames(frames)
-    clips = with_sequence(split_clips(captured), captured, frames)
-    examples = materialize(clips.withColumn("inputs", _summary("sequence")).drop("sequence"))
-    train, test = (examples.where(F.col("data_split") == side).drop("data_split") for side in ("train", "test"))
-    return Examples(train, test, class_list(examples, "gesture"))
+    return _examples(with_sequence(split_clips(complete_clips(captured)), captured, frames))
+
+
+def file_examples(loaded: DataFrame) -> Examples:
+    """Split and summarise the readable ones of loaded array files. A clip's id is its path within the tree."""
+    clip_id = F.substring_index("path", "/", -2).alias("clip_id")
+    clips = materialize(loaded.select(clip_id, F.col("label").alias("gesture"), "sequence").dropna())
+    return _examples(split_clips(clips).join(clips.drop("gesture"), "clip_id"))
 
 
 def fit_classifier(examples: Examples) -> Perceptron:
@@ -68,3 +72,9 @@ def classify_frames(frames: DataFrame, model: Perceptron) -> DataFrame:
     """Add ``predicted`` to the frames: the best class of the window that the frame ends, or null."""
     predictions = model.predict(map_windows(frames, summarize, "inputs")).select("frame_id", "predicted")
     return lookup(frames, materialize(predictions), ["frame_id"])
+
+
+def _examples(clips: DataFrame) -> Examples:
+    examples = materialize(clips.withColumn("inputs", _summary("sequence")).drop("sequence"))
+    train, test = (examples.where(F.col("data_split") == side).drop("data_split") for side in ("train", "test"))
+    return Examples(train, test, class_list(examples, "gesture"))

@@ -10,7 +10,7 @@ from tallyworks.operators.labels import class_list, encode_labels
 from tallyworks.operators.ranking import random_split
 from tallyworks.operators.running import row_number, running
 from tallyworks.operators.sequences import clip_members
-from tallyworks.plans.gestures.frames import CAMERA, SEQUENCE_FRAMES, distinct_frames, hand, has_hand, per_camera
+from tallyworks.plans.gestures.frames import CAMERA, SEQUENCE_FRAMES, distinct_frames, hands, has_hand, per_camera
 from tallyworks.sources.workspace import materialize
 
 START = "start"
@@ -37,13 +37,9 @@ def complete_clips(captured: DataFrame) -> DataFrame:
 def with_sequence(clips: DataFrame, captured: DataFrame, frames: DataFrame) -> DataFrame:
     """Add each clip's ``sequence``: the coordinates of its 30 frames."""
     steps = captured.where(F.col("step") > 0).select("frame_id", "clip_id", "step")
-    sequences = (
-        frames.select("frame_id", hand())
-        .join(steps, "frame_id")
-        .dropDuplicates(["clip_id", "step"])
-        .groupBy("clip_id")
-        .agg(collect_in_order("hand", "step").alias("sequence"))
-    )
+    # Spark sizes every array as one element, and without the hint might broadcast the coordinates.
+    members = hands(frames).join(steps.hint("merge"), "frame_id")
+    sequences = members.groupBy("clip_id").agg(collect_in_order("hand", "step").alias("sequence"))
     return clips.join(sequences, "clip_id")
 
 
@@ -54,13 +50,13 @@ def numbered_clips(frames: DataFrame) -> DataFrame:
     return with_sequence(clips.drop("completed_at"), captured, frames)
 
 
-def split_clips(captured: DataFrame) -> DataFrame:
-    """``clip_id``, ``gesture`` and ``data_split``: a repeatable 30% of the complete clips test, the rest train."""
-    return random_split(complete_clips(captured).select("clip_id", "gesture"), "clip_id", test_percent=30)
+def split_clips(clips: DataFrame) -> DataFrame:
+    """``clip_id``, ``gesture`` and ``data_split``: a repeatable 30% of the clips test, the rest train."""
+    return random_split(clips.select("clip_id", "gesture"), "clip_id", test_percent=30)
 
 
 def encoded_split(frames: DataFrame) -> DataFrame:
     """The :func:`split_clips` with each gesture as a class index and a one-hot array."""
-    split = split_clips(captured_frames(frames))
+    split = split_clips(complete_clips(captured_frames(frames)))
     encoded = encode_labels(split, "gesture", class_list(split, "gesture"))
     return encoded.select("clip_id", "gesture", "class_index", "one_hot", "data_split")

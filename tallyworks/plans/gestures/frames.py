@@ -35,9 +35,10 @@ def has_hand() -> Column:
     return x & y & z
 
 
-def hand() -> Column:
-    """The hand's coordinates, x, y and z point by point; null for a gap."""
-    return F.when(has_hand(), flatten_points(F.col("landmarks"))).alias("hand")
+def hands(frames: DataFrame) -> DataFrame:
+    """Every frame once, with its ``hand``: the coordinates x, y and z point by point, or null for a gap."""
+    hand = F.when(has_hand(), flatten_points(F.col("landmarks")))
+    return frames.select(CAMERA, *FRAME_ORDER, hand.alias("hand")).dropDuplicates(["frame_id"])
 
 
 def device_prediction() -> Column:

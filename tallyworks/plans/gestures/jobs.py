@@ -1,4 +1,7 @@
-"""The gesture jobs. ``source`` is a folder holding the ``hand_frames`` table."""
+"""The gesture jobs.
+
+``source`` is a folder holding the ``hand_frames`` table. Training and evaluation also take a tree of ``.npy`` clips.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +14,14 @@ from tallyworks.functions.arrays import index_in
 from tallyworks.models.perceptron import Perceptron, train_with_early_stopping
 from tallyworks.operators.labels import class_list
 from tallyworks.operators.metrics import classification_report, confusion_matrix
-from tallyworks.plans.gestures.classifier import Examples, classify_frames, clip_examples, fit_classifier
+from tallyworks.plans.gestures.classifier import Examples, classify_frames, clip_examples, file_examples, fit_classifier
 from tallyworks.plans.gestures.clips import numbered_clips
 from tallyworks.plans.gestures.frames import SEQUENCE_SHAPE
 from tallyworks.plans.gestures.phrases import traced_phrases
+from tallyworks.sources import files
 from tallyworks.sources.csv import write_csv
 from tallyworks.sources.labelled import load_array_files, write_array_files, write_by_label
-from tallyworks.sources.tables import local_table, read_table
+from tallyworks.sources.tables import local_table, read_table, table_path
 from tallyworks.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -49,14 +53,14 @@ def load_clips(spark: SparkSession, root: str, output: str) -> DataFrame:
 
 def train(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Train the gesture classifier, save it, and predict the held-out clips with the saved model."""
-    examples = clip_examples(_frames(spark, source))
+    examples = _examples(spark, source)
     fit_classifier(examples).save(spark, model)
     return Perceptron.load(spark, model).predict(examples.test).drop("probabilities")
 
 
 def train_by_epochs(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Train the gesture classifier with early stopping, keep the most accurate epoch, and return the history."""
-    examples = clip_examples(_frames(spark, source))
+    examples = _examples(spark, source)
     history = train_with_early_stopping(examples.train, examples.test, "gesture", examples.classes, model)
     best = max(history, key=lambda entry: entry.val_accuracy)
     sizes = examples.train.count(), examples.test.count()
@@ -66,7 +70,7 @@ def train_by_epochs(spark: SparkSession, source: str, model: str) -> DataFrame:
 
 def evaluate(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
     """Measure the saved classifier on the held-out clips; write report.csv and confusion_matrix.csv."""
-    return write_evaluation(Perceptron.load(spark, model), clip_examples(_frames(spark, source)), output)
+    return write_evaluation(Perceptron.load(spark, model), _examples(spark, source), output)
 
 
 def write_evaluation(model: Perceptron, examples: Examples, output: str) -> DataFrame:
@@ -85,3 +89,9 @@ def transcribe(spark: SparkSession, source: str, model: str) -> DataFrame:
 
 def _frames(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "hand_frames")
+
+
+def _examples(spark: SparkSession, source: str) -> Examples:
+    if files.exists(spark, table_path(source, "hand_frames")):
+        return clip_examples(_frames(spark, source))
+    return file_examples(load_array_files(spark, source, SEQUENCE_SHAPE))

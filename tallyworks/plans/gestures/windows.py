@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.models.perceptron import best_class
 from tallyworks.operators.sequences import map_sequences, sliding_sequences, stretches
-from tallyworks.plans.gestures.frames import CAMERA, FRAME_ORDER, SEQUENCE_FRAMES, SEQUENCE_SHAPE, hand, per_camera
+from tallyworks.plans.gestures.frames import CAMERA, SEQUENCE_FRAMES, SEQUENCE_SHAPE, hands, per_camera
 
 WindowFunction = Callable[[np.ndarray], np.ndarray]
 
@@ -35,5 +35,4 @@ def predict_windows(frames: DataFrame, model: WindowFunction, classes: Sequence[
 
 
 def _stretches(frames: DataFrame) -> DataFrame:
-    hands = frames.select(CAMERA, *FRAME_ORDER, hand()).dropDuplicates(["frame_id"])
-    return stretches(hands, per_camera(frames), "hand", SEQUENCE_FRAMES)
+    return stretches(hands(frames), per_camera(frames), "hand", SEQUENCE_FRAMES)

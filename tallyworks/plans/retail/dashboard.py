@@ -11,7 +11,7 @@ from tallyworks.plans.retail.inputs import SalesInputs
 from tallyworks.plans.retail.prepare import STORE_WEEK, train_rows
 from tallyworks.sources.workspace import materialize
 
-_DIMENSIONS = [*STORE_WEEK, "is_holiday", "promo_intensity", "store_type", "store_size"]
+_WEEK_COLUMNS = [*STORE_WEEK, "is_holiday", "promo_intensity", "sales_count", "total_sales"]
 
 
 def dashboard_panels(inputs: SalesInputs, top: int = 10) -> DataFrame:
@@ -20,8 +20,10 @@ def dashboard_panels(inputs: SalesInputs, top: int = 10) -> DataFrame:
     The panels are the weekly trend, the ``top`` stores and departments, and mean sales by holiday, promotion,
     store type and store size.
     """
-    weeks = materialize(reports.store_week_totals(inputs).select(*_DIMENSIONS, "sales_count", "total_sales"))
-    departments = reports.ranked_totals(train_rows(inputs.sales), "dept", top)
+    sales = train_rows(inputs.sales)
+    weeks = materialize(reports.totals_with_conditions(sales, inputs.features).select(*_WEEK_COLUMNS))
+    stores = reports.totals_with_attributes(weeks, inputs.stores)
+    departments = reports.ranked_totals(sales, "dept", top)
     panels = union_all(
         [
             _panel("trend", reports.week_trend(weeks), "week_start", "total_sales"),
@@ -29,8 +31,8 @@ def dashboard_panels(inputs: SalesInputs, top: int = 10) -> DataFrame:
             _panel("top_departments", departments, "dept", "total_sales"),
             _panel("holiday", reports.holiday_vs_regular(weeks), "is_holiday", "avg_weekly_sales"),
             _panel("promotion", reports.promo_impact(weeks), "has_promo", "avg_weekly_sales"),
-            _panel("store_type", reports.avg_sales_by_type(weeks), "store_type", "avg_weekly_sales"),
-            _panel("store_size", reports.avg_sales_by_size(weeks), "size_bin", "avg_weekly_sales"),
+            _panel("store_type", reports.avg_sales_by_type(stores), "store_type", "avg_weekly_sales"),
+            _panel("store_size", reports.avg_sales_by_size(stores), "size_bin", "avg_weekly_sales"),
         ]
     )
     # A panel has one row per mark of a chart; the longest, the trend, has one per calendar week.

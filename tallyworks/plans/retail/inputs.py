@@ -13,7 +13,7 @@ from tallyworks.operators.cleaning import clean_column_names, union_all
 from tallyworks.operators.quality import require_columns
 from tallyworks.sources import files
 from tallyworks.sources.csv import apply_schemas, read_csv_text
-from tallyworks.sources.tables import SCHEMAS, column_names, read_table, table_path
+from tallyworks.sources.tables import SCHEMAS, column_names, read_tables, table_path
 
 TABLES = ("dept_sales", "stores", "store_features")
 
@@ -38,7 +38,7 @@ class SalesInputs(NamedTuple):
 
 def read_inputs(spark: SparkSession, folder: str) -> SalesInputs:
     """The three Parquet tables, trusted to have their declared schemas."""
-    return SalesInputs(*(read_table(spark, folder, name) for name in TABLES))
+    return SalesInputs(*read_tables(spark, folder, *TABLES))
 
 
 def load_checked_inputs(spark: SparkSession, folder: str) -> SalesInputs:

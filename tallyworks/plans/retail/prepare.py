@@ -24,6 +24,7 @@ MARKDOWNS = [f"markdown{number}" for number in range(1, 6)]
 INDICATORS = ["cpi", "unemployment"]
 HOLIDAY_FLAGS = ["sales_holiday", "feature_holiday", "is_holiday"]
 
+_WHERE_MISSING = {"feature_holiday": False, **dict.fromkeys(MARKDOWNS, 0.0)}
 _SALE = ["data_split", "store", "dept", "week_date", "weekly_sales"]
 _SETTING = ["store_type", "store_size", "temperature", "fuel_price"]
 MERGED_COLUMNS = [*_SALE, "sales_holiday", *_SETTING, *MARKDOWNS, *INDICATORS, "feature_holiday", "year", "week"]
@@ -35,20 +36,20 @@ def train_rows(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("data_split") == "train")
 
 
-def with_store_conditions(rows: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
-    """Add each store's attributes and its conditions in the row's week. No row is added or lost."""
+def with_conditions(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Add the conditions of each row's store and week. No row is added or lost."""
     conditions = (
         without_nans(features)
         .withColumn("feature_holiday", parse_flag(F.col("is_holiday")))
         .drop("is_holiday")
         .dropDuplicates(STORE_WEEK)
     )
-    # Both sides are visibly unique on their keys, so Spark skips a join whose columns a report does not use.
-    return (
-        rows.join(conditions, STORE_WEEK, "left")
-        .join(stores.dropDuplicates(["store"]), "store", "left")
-        .fillna({"feature_holiday": False, **dict.fromkeys(MARKDOWNS, 0.0)})
-    )
+    return rows.join(conditions, STORE_WEEK, "left").fillna(_WHERE_MISSING)
+
+
+def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the type and size of each row's store."""
+    return rows.join(stores, "store", "left")
 
 
 def merge_sales(inputs: SalesInputs) -> DataFrame:
@@ -59,13 +60,13 @@ def merge_sales(inputs: SalesInputs) -> DataFrame:
     row per store and week, so a store with very many departments weighs no more than any other.
     """
     week_key = ["data_split", *STORE_WEEK]
-    weeks = with_store_conditions(inputs.sales.select(*week_key).distinct(), inputs.stores, inputs.features)
-    weeks = fill_gaps(weeks, ["store", "data_split"], "week_date", INDICATORS)
+    weeks = with_conditions(inputs.sales.select(*week_key).distinct(), inputs.features)
+    weeks = fill_gaps(with_store_attributes(weeks, inputs.stores), ["store", "data_split"], "week_date", INDICATORS)
     return (
         without_nans(spread(inputs.sales))
         .withColumn("sales_holiday", parse_flag(F.col("is_holiday")))
         .join(weeks, week_key, "left")
-        .fillna({"feature_holiday": False, **dict.fromkeys(MARKDOWNS, 0.0)})
+        .fillna(_WHERE_MISSING)
         .withColumns(year_and_week(F.col("week_date")))
         .select(*MERGED_COLUMNS)
     )

@@ -78,12 +78,12 @@ def department_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_sales_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean weekly sales of each store type."""
-    return reports.avg_sales_by_type(_store_weeks(spark, folder))
+    return reports.avg_sales_by_type(_stores(spark, folder))
 
 
 def avg_sales_by_size(spark: SparkSession, folder: str) -> DataFrame:
     """Mean weekly sales of small, medium and large stores."""
-    return reports.avg_sales_by_size(_store_weeks(spark, folder))
+    return reports.avg_sales_by_size(_stores(spark, folder))
 
 
 def inventory_policy(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,4 +106,8 @@ def _train_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_week_totals(read_inputs(spark, folder))
+    return reports.totals_with_conditions(_train_sales(spark, folder), read_table(spark, folder, "store_features"))
+
+
+def _stores(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.totals_with_attributes(_train_sales(spark, folder), read_table(spark, folder, "stores"))

@@ -16,8 +16,7 @@ from tallyworks.functions.dates import SUNDAY, week_start
 from tallyworks.functions.numbers import bucket_label, nan_to_null
 from tallyworks.operators.ranking import first_rows, with_position
 from tallyworks.operators.statistics import aggregate_rows
-from tallyworks.plans.retail.inputs import SalesInputs
-from tallyworks.plans.retail.prepare import STORE_WEEK, train_rows, with_analysis_columns, with_store_conditions
+from tallyworks.plans.retail.prepare import STORE_WEEK, with_analysis_columns, with_conditions, with_store_attributes
 
 # The largest floor area of each store size class.
 SIZE_BINS = {"Small": 80_000, "Medium": 140_000, "Large": 300_000}
@@ -32,10 +31,14 @@ def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.groupBy(*keys).agg(count.alias("sales_count"), F.coalesce(total, F.lit(0.0)).alias("total_sales"))
 
 
-def store_week_totals(inputs: SalesInputs) -> DataFrame:
-    """Train sales summed per store and week, with everything the reports compare them by."""
-    totals = totals_by(train_rows(inputs.sales), *STORE_WEEK, "is_holiday")
-    return with_analysis_columns(with_store_conditions(totals, inputs.stores, inputs.features))
+def totals_with_conditions(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Raw sales summed per store and week, with that week's holiday flag and promotion intensity."""
+    return with_analysis_columns(with_conditions(totals_by(sales, *STORE_WEEK, "is_holiday"), features))
+
+
+def totals_with_attributes(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales summed per store, with the store's type and size."""
+    return with_store_attributes(totals_by(sales, "store"), stores)
 
 
 def weekly_total_sales(sales: DataFrame) -> DataFrame:

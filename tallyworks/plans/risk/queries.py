@@ -13,14 +13,15 @@ from tallyworks.models.preparation import Preparation, feature_roles, fill_value
 from tallyworks.operators import metrics
 from tallyworks.operators.ranking import sample_rows
 from tallyworks.operators.statistics import approx_medians
-from tallyworks.plans.delivery.features import LABEL, order_details
-from tallyworks.plans.delivery.inputs import read_marketplace
+from tallyworks.plans.delivery.baskets import summarize_baskets
+from tallyworks.plans.delivery.features import LABEL
 from tallyworks.plans.delivery.jobs import build_features, feature_table_path
 from tallyworks.plans.delivery.orders import order_timing
+from tallyworks.plans.delivery.routes import delivered_with_states, origin_state
 from tallyworks.plans.risk import jobs
 from tallyworks.plans.risk.training import IDENTIFIERS, NOT_FEATURES, RISK, fit_model, one_side, split_by_time
 from tallyworks.plans.risk.triage import facet_values
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_table, read_tables
 from tallyworks.sources.workspace import new_folder
 from tallyworks.streaming.risk import score_arrivals
 
@@ -96,7 +97,8 @@ def feature_medians_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_facet_values(spark: SparkSession, folder: str) -> DataFrame:
     """The values offered by the three filters of the triage."""
-    return facet_values(order_details(read_marketplace(spark, folder)))
+    orders, *contents = read_tables(spark, folder, "shop_orders", "order_lines", "products", "sellers")
+    return facet_values(delivered_with_states(orders, summarize_baskets(*contents, *origin_state())))
 
 
 def orders_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.models.templates import fit_templates, recognise
 from tallyworks.plans.attendance import jobs, queries, sql
+from tallyworks.sources.tables import table_path
 from tallyworks.sources.versions import VersionedFolder
 from tallyworks.streaming import attendance as streams
 from tests import brute_force, odd_rows
@@ -86,6 +87,10 @@ def test_the_recogniser_names_held_out_faces_until_its_users_are_gone(spark, tab
     named = jobs.train_recogniser(spark, tables, model).collect()
     assert np.mean([row.predicted == row.label for row in named]) >= 0.7
     assert all(0 < row.probability <= 1 for row in named)
+    every_request = jobs.recognise_faces(spark, table_path(tables, "kiosk_requests"), model)
+    again = {row.request_id: row for row in every_request.collect()}
+    assert all(again[row.request_id].predicted == row.predicted for row in named)
+    assert all((row.predicted is None) == (len(row.image or b"") != 64) for row in again.values())
 
     user = request(1, "register", user_name="Ann", email="a")
     visit = [user, request(2, "enrol", user_id=1, image=bytes(64)), request(3, "delete", user_id=1)]

@@ -88,6 +88,18 @@ def test_held_out_accuracy_and_report(spark, tables, training, tmp_path):
     assert spark.read.csv(str(tmp_path / "confusion_matrix.csv"), header=True).count() == (len(report) - 2) ** 2
 
 
+def test_clips_exported_as_files_can_be_loaded_and_learned_from(spark, tables, tmp_path):
+    tree = str(tmp_path / "tree")
+    jobs.export_clips(spark, tables, tree)
+    (tmp_path / "tree" / "go" / "notes.txt").write_text("not a clip")
+    recorded = f"SELECT gesture, sample_no, sequence FROM ({sql.GESTURE_CLIPS_RECORD})"
+    assert_matches_sql(jobs.load_clips(spark, tree, str(tmp_path)).drop("class_index"), recorded, tables)
+    (rejected,) = spark.read.csv(str(tmp_path / "rejected.csv"), header=True).collect()
+    assert rejected.path.endswith("go/notes.txt")
+    predictions = jobs.train(spark, tree, str(tmp_path / "model")).collect()
+    assert np.mean([row.predicted == row.gesture for row in predictions]) >= 0.7
+
+
 def test_early_stopping_keeps_the_most_accurate_epoch(spark, tables, tmp_path):
     history = jobs.train_by_epochs(spark, tables, str(tmp_path / "model")).collect()
     losses, accuracies = [row.val_loss for row in history], [row.val_accuracy for row in history]

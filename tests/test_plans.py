@@ -28,7 +28,7 @@ def test_a_report_reads_only_its_columns_and_rows(spark, small_tables, plan_of):
     assert "ReadSchema: struct<week_date:date,weekly_sales:double,data_split:string>" in plan
 
 
-def test_a_report_skips_the_joins_it_does_not_need(spark, small_tables, plan_of):
+def test_a_report_reads_no_table_that_it_does_not_need(spark, small_tables, plan_of):
     assert "store_features" not in plan_of(retail.avg_sales_by_type(spark, small_tables))
     assert "stores.parquet" not in plan_of(retail.promo_impact(spark, small_tables))
 
