@@ -8,9 +8,9 @@ is the integral of a polynomial (Owen, 1972), which Gauss-Legendre quadrature gi
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +23,8 @@ from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.models.boosting import BoostedModel
 from tallyworks.operators.ranking import first_rows
 
-# Rows handled at once; small enough for one tree's intermediate arrays to stay in the processor's cache.
-_CHUNK_ROWS = 512
 
-
-class _Condition(NamedTuple):
+class Condition(NamedTuple):
     """What a path asks of one input, ``low < value <= high``, and the share of cover that meets it."""
 
     low: float = -np.inf
@@ -35,68 +32,57 @@ class _Condition(NamedTuple):
     share: float = 1.0
 
 
-@dataclass(frozen=True)
-class LeafPaths:
-    """One tree as arrays with a row per leaf. Short paths are padded with conditions that always hold."""
-
-    values: np.ndarray
-    inputs: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    share: np.ndarray
-
-    @classmethod
-    def of(cls, nodes: Mapping[int, Row]) -> LeafPaths:
-        leaves = list(_leaves(nodes, nodes[0], {}))
-        depth = max(1, *(len(path) for _, path in leaves))
-        inputs = [[*path, *[0] * (depth - len(path))] for _, path in leaves]
-        conditions = [[*path.values(), *[_Condition()] * (depth - len(path))] for _, path in leaves]
-        return cls(np.array([value for value, _ in leaves]), np.array(inputs), *np.moveaxis(conditions, -1, 0))
-
-    @property
-    def expected_value(self) -> float:
-        return float(self.values @ self.share.prod(axis=1))
-
-    def add_contributions(self, rows: np.ndarray, totals: np.ndarray) -> None:
-        """Add this tree's Shapley values for ``rows`` to ``totals``; both have one column per model input."""
-        leaves, depth = self.inputs.shape
-        used, slots = np.unique(self.inputs.ravel(), return_inverse=True)
-        to_inputs = np.eye(len(used))[slots]
-        bits = 2 ** np.arange(depth)
-        # A path can be met in only 2 ** depth ways, so with more rows than that, look the credits up.
-        tabulate = 2**depth <= min(len(rows), _CHUNK_ROWS)
-        table = self._credits(np.arange(2**depth)[:, None, None] & bits > 0) if tabulate else None
-        for start in range(0, len(rows), _CHUNK_ROWS):
-            chunk = slice(start, start + _CHUNK_ROWS)
-            values = rows[chunk][:, self.inputs]
-            met = (values > self.low) & (values <= self.high)
-            credits = table[met @ bits, np.arange(leaves)] if tabulate else self._credits(met)
-            totals[chunk, used] += credits.reshape(len(values), -1) @ to_inputs
-
-    def _credits(self, met: np.ndarray) -> np.ndarray:
-        """The Shapley value of every condition of every leaf, given which of them are met."""
-        points, weights = np.polynomial.legendre.leggauss((self.inputs.shape[1] + 1) // 2)
-        integral = 0
-        for presence, weight in zip((points + 1) / 2, weights / 2, strict=True):
-            factors = presence * met + (1 - presence) * self.share
-            integral = integral + weight * factors.prod(axis=-1, keepdims=True) / factors
-        return self.values[:, None] * (met - self.share) * integral
-
-
-def leaf_paths(spark: SparkSession, model: BoostedModel) -> list[LeafPaths]:
-    """The model's trees. Their size follows from the number of trees and the depth, not from the data."""
+class Leaf(NamedTuple):
+    """A leaf's log-odds, and the conditions on the way to it by model input."""
+
+    value: float
+    path: dict[int, Condition]
+
+
+def tree_leaves(nodes: Mapping[int, Row], number: int = 0, path: dict[int, Condition] | None = None) -> Iterator[Leaf]:
+    """The leaves under node ``number`` of one tree."""
+    node, path = nodes[number], path or {}
+    if node.left < 0:
+        yield Leaf(node.log_odds, path)
+        return
+    low, high, share = path.get(node.input, Condition())
+    for child, *bounds in (node.left, low, min(high, node.threshold)), (node.right, max(low, node.threshold), high):
+        condition = Condition(*bounds, share * nodes[child].cover / node.cover)
+        yield from tree_leaves(nodes, child, {**path, node.input: condition})
+
+
+def model_leaves(spark: SparkSession, model: BoostedModel) -> list[Leaf]:
+    """All leaves of the model. Their number follows from the number of trees and the depth, not from the data."""
     trees = defaultdict(dict)
     for node in model.nodes(spark).collect():
         trees[node.tree][node.id] = node
-    return [LeafPaths.of(trees[number]) for number in sorted(trees)]
+    return [leaf for number in sorted(trees) for leaf in tree_leaves(trees[number])]
+
 
+def base_value(leaves: Sequence[Leaf]) -> float:
+    """The expected log-odds when no input is known."""
+    return sum(leaf.value * math.prod(condition.share for condition in leaf.path.values()) for leaf in leaves)
 
-def contributions(trees: Sequence[LeafPaths], rows: np.ndarray) -> np.ndarray:
+
+def contributions(leaves: Sequence[Leaf], rows: np.ndarray) -> np.ndarray:
     """The Shapley value of every input of every row."""
-    finite, totals = np.nan_to_num(rows), np.zeros(rows.shape)
-    for tree in trees:
-        tree.add_contributions(finite, totals)
-    return totals
+    columns = np.ascontiguousarray(np.nan_to_num(rows).T)
+    totals = np.zeros(columns.shape)
+    for value, path in leaves:
+        if not path:
+            continue
+        met = np.array([(columns[index] > low) & (columns[index] <= high) for index, (low, high, _) in path.items()])
+        shares = np.array([[condition.share] for condition in path.values()])
+        if 2 ** len(path) < len(rows):
+            # There are fewer ways to meet the path than rows, so work out each way once and look it up.
+            bits = 1 << np.arange(len(path), dtype=np.int32)[:, None]
+            table = value * _unit_credits(np.arange(2 ** len(path)) & bits > 0, shares)
+            credits = table.take((met * bits).sum(axis=0), axis=1)
+        else:
+            credits = value * _unit_credits(met, shares)
+        for index, credit in zip(path, credits, strict=True):
+            totals[index] += credit
+    return totals.T
 
 
 def explain_rows(model: BoostedModel, df: DataFrame, keep: Sequence[str], top: int = 12) -> DataFrame:
@@ -106,11 +92,11 @@ def explain_rows(model: BoostedModel, df: DataFrame, keep: Sequence[str], top: i
     """
     names = model.preparation.input_names
     by_name = np.array(sorted(range(len(names)), key=names.__getitem__))
-    trees = leaf_paths(df.sparkSession, model)
+    leaves = model_leaves(df.sparkSession, model)
 
     @F.arrow_udf("inputs array<bigint>, values array<double>, other double")
     def largest(inputs: pa.Array) -> pa.Array:
-        values = contributions(trees, to_tensor(inputs, len(names)))
+        values = contributions(leaves, to_tensor(inputs, len(names)))
         ranking = by_name[np.argsort(-np.abs(values[:, by_name]), axis=1, kind="stable")]
         ranked = np.take_along_axis(values, ranking, axis=1)
         parts = [to_lists(ranking[:, :top]), to_lists(ranked[:, :top]), pa.array(ranked[:, top:].sum(axis=1))]
@@ -123,18 +109,18 @@ def explain_rows(model: BoostedModel, df: DataFrame, keep: Sequence[str], top: i
         text_array(names)[F.col("largest.inputs")[F.col("index")]].alias("feature"),
         "contribution",
         F.col("largest.other").alias("other_contribution"),
-        F.lit(sum(tree.expected_value for tree in trees)).alias("base_value"),
+        F.lit(base_value(leaves)).alias("base_value"),
     )
 
 
 def global_importance(model: BoostedModel, df: DataFrame, top: int = 15) -> DataFrame:
     """The ``top`` inputs by their mean absolute contribution over all ``rows`` of ``df``, ties by name."""
     names = model.preparation.input_names
-    trees = leaf_paths(df.sparkSession, model)
+    leaves = model_leaves(df.sparkSession, model)
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.abs(contributions(trees, to_tensor(batch[0], len(names)))).sum(axis=0)
+            sums = np.abs(contributions(leaves, to_tensor(batch[0], len(names)))).sum(axis=0)
             yield pa.record_batch({"feature": names, "total": sums, "rows": [len(batch)] * len(names)})
 
     means = (
@@ -146,15 +132,10 @@ def global_importance(model: BoostedModel, df: DataFrame, top: int = 15) -> Data
     return first_rows(means, [-F.col("mean_abs_contribution"), "feature"], top)
 
 
-def _leaves(
-    nodes: Mapping[int, Row], node: Row, path: dict[int, _Condition]
-) -> Iterator[tuple[float, dict[int, _Condition]]]:
-    """Each leaf under ``node`` with the conditions that lead to it, merged into one per input."""
-    if node.left < 0:
-        yield node.log_odds, path
-        return
-    low, high, share = path.get(node.input, _Condition())
-    branches = (nodes[node.left], low, min(high, node.threshold)), (nodes[node.right], max(low, node.threshold), high)
-    for child, *bounds in branches:
-        condition = _Condition(*bounds, share * child.cover / node.cover)
-        yield from _leaves(nodes, child, {**path, node.input: condition})
+def _unit_credits(met: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """For a leaf of value 1, the Shapley value of each condition (row) in each case (column) of ``met``."""
+    points, weights = np.polynomial.legendre.leggauss((len(met) + 1) // 2)
+    presence = (points[:, None, None] + 1) / 2
+    factors = presence * met + (1 - presence) * shares
+    others = factors.prod(axis=1, keepdims=True) / factors
+    return (met - shares) * np.tensordot(weights / 2, others, axes=1)

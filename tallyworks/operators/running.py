@@ -120,17 +120,15 @@ class SplitWindow:
 
     def running(self, df: DataFrame, *steps: dict[str, Total | Latest]) -> DataFrame:
         """Add one column per named aggregate. A step may use the columns of earlier steps; all share one shuffle."""
-        # With cuts, every step takes a further look at the rows of the oversized keys.
-        return self._run(df if self.cuts is None else materialize(df), *steps)
-
-    def _run(self, df: DataFrame, *steps: dict[str, Total | Latest]) -> DataFrame:
         if self.cuts is None:
             in_order = Window.partitionBy(*self.keys).orderBy(*self.order)
             for step in steps:
                 df = df.withColumns({name: _so_far(aggregate, in_order) for name, aggregate in step.items()})
             return df
 
-        df = self._with_slice(df)
+        # Every step reads the sliced rows again. Storing them also keeps filters on the slice from being pushed
+        # into the search, whose expression would double in size with each of its levels.
+        df = materialize(self._with_slice(df))
         for step in steps:
             df = self._run_in_slices(df, step)
         return df.drop(_SLICE)
@@ -170,7 +168,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregat
     """Add running aggregates over a :class:`SplitWindow` fitted to ``df`` itself, which is computed only once."""
     # A stored row id breaks the remaining ties, so that even a mass of equal rows can be cut.
     stored = materialize(df.withColumn(_ROW, F.monotonically_increasing_id()))
-    return SplitWindow.fit(stored, keys, [*order, _ROW])._run(stored, aggregates).drop(_ROW)
+    return SplitWindow.fit(stored, keys, [*order, _ROW]).running(stored, aggregates).drop(_ROW)
 
 
 def _so_far(aggregate: Total | Latest, in_order: WindowSpec) -> Column:

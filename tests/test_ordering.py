@@ -43,6 +43,16 @@ def test_a_hot_key_is_spread_over_tasks_even_if_all_its_times_tie(spark, split_e
     assert max(right for _, right in tasks) < 20_000 / 3
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark, split_everything):
+    df = spark.range(60_000).select("id", F.lit("hot").alias("key"))
+    large_cluster = {"spark.sql.shuffle.partitions": "5000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, large_cluster):
+        window = SplitWindow.fit(df, ["key"], ["id"])
+    assert window.most_cuts > 16_384
+    numbered = window.running(df, {"place": row_number()}, {"previous": Latest(F.col("place"), before=True)})
+    assert numbered.where("previous = id").count() == 59_999
+
+
 def test_positions_and_cumulative_counts(spark, either_layout):
     rows = [(n, n % 7, n % 3) for n in range(200)]
     df = spark.createDataFrame(rows, "id int, score int, weight int")

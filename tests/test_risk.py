@@ -175,6 +175,6 @@ def test_contributions_equal_shapley_values_by_enumeration(spark, features, mode
         for number, order in itertools.product(range(3), orders):
             reached = [reach(steps, rows[number], order[:count]) for count in range(len(order) + 1)]
             expected[number, list(order)] += value * np.diff(reached) / len(orders)
-    tree = shapley.LeafPaths.of(nodes)
-    np.testing.assert_allclose(shapley.contributions([tree], rows[:3]), expected, atol=1e-12)
-    np.testing.assert_allclose(shapley.contributions([tree], rows)[:3], expected, atol=1e-12)
+    leaves = list(shapley.tree_leaves(nodes))
+    np.testing.assert_allclose(shapley.contributions(leaves, rows[:3]), expected, atol=1e-12)
+    np.testing.assert_allclose(shapley.contributions(leaves, rows)[:3], expected, atol=1e-12)
