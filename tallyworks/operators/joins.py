@@ -15,11 +15,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key. Null keys match nothing.
 
     Adaptive execution splits a hot key over several tasks only if both sides are shuffled for that join alone.
-    It gives up when ``table`` has just been grouped by the same keys, or the result is about to be. Joining on
-    a struct of the keys gives the join a partitioning of its own, and costs nothing if ``table`` is broadcast.
+    It gives up when a neighbouring aggregation or join shares the partitioning. The keys are therefore wrapped in
+    a struct whose fields are named after this table's columns, which no other step partitions by.
     """
-    keyed = table.dropna(subset=keys).withColumn("_lookup_key", F.struct(*keys)).drop(*keys)
-    return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+    key = F.struct(*(F.col(name).alias("_".join([name, *table.columns])) for name in keys))
+    keyed = table.dropna(subset=keys).withColumn("_lookup_key", key).drop(*keys)
+    return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
 def asof_join(

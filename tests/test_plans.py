@@ -47,7 +47,7 @@ def test_row_wise_queries_neither_shuffle_nor_call_python(spark, small_tables, p
     assert "Exchange" not in plan and "EvalPython" not in plan
 
 
-def test_a_hot_key_is_split_in_a_lookup_between_two_aggregations(spark, plan_of):
+def test_a_hot_key_is_split_in_lookups_between_aggregations(spark, plan_of):
     rows = spark.range(30_000, numPartitions=8).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     rows = rows.fillna(0)
     large_inputs = {
@@ -59,6 +59,8 @@ def test_a_hot_key_is_split_in_a_lookup_between_two_aggregations(spark, plan_of)
     }
     with settings(spark, large_inputs):
         joined = lookup(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
-        behind = joined.groupBy("key").agg(F.count_if(F.col("id") < F.col("last")).alias("n")).where("n > 0")
-        assert_rows(behind, [(0, 9_999)])
-        assert "skew=true" in plan_of(behind)
+        joined = lookup(joined, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])
+        inner = joined.groupBy("key").agg(F.count_if(F.expr("first < id AND id < last")).alias("n")).where("n > 0")
+        assert_rows(inner, [(0, 9_998)])
+        final_plan = plan_of(inner).split("== Initial Plan ==")[0]
+        assert final_plan.count("skew=true") == 2
