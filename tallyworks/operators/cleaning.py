@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import nan_to_null
 from tallyworks.functions.text import parse_flag
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def clean_column_names(df: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Strip and lower-case every column name, then replace those found in ``aliases``."""
-    names = [name.strip().lower() for name in df.columns]
+    names = [name.removeprefix(_BYTE_ORDER_MARK).strip().lower() for name in df.columns]
     return df.toDF(*((aliases or {}).get(name, name) for name in names))
 
 

@@ -15,7 +15,6 @@ from tallyworks.plans.delivery.orders import DELIVERED, PURCHASED, is_delivered,
 from tallyworks.sources.workspace import materialize
 
 REVIEWED = "review_creation_date"
-WORST_GOOD_SCORE = 3
 
 _ORDER_FEATURES = {
     "delay_rate": "seller_delay_rate_hist",
@@ -79,7 +78,7 @@ def known_delays(orders: DataFrame, sellers_by_order: DataFrame) -> DataFrame:
     )
 
 
-def review_history(reviews: DataFrame, sellers_by_order: DataFrame) -> DataFrame:
+def review_history(reviews: DataFrame, sellers_by_order: DataFrame, highest_bad_score: int = 2) -> DataFrame:
     """Every review once per seller of its order, numbered, with the seller's standing just before it."""
     score = F.col("review_score")
     history = running(
@@ -88,7 +87,7 @@ def review_history(reviews: DataFrame, sellers_by_order: DataFrame) -> DataFrame
         [REVIEWED, "review_id", "order_id"],
         review_no=row_number(),
         scored=count_where(score.isNotNull(), before=True),
-        bad=count_where(score < WORST_GOOD_SCORE, before=True),
+        bad=count_where(score <= highest_bad_score, before=True),
         points=Total(score, before=True),
     )
     return history.select(

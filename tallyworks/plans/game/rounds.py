@@ -15,9 +15,9 @@ POINTS_PER_WORD = 10
 MEDIUM_FROM, HARD_FROM = 50, 100
 
 
-def deadline(started_at: Column) -> Column:
+def deadline(started_at: Column, seconds: int = ROUND_SECONDS) -> Column:
     """The first instant that no longer belongs to a round."""
-    return started_at + F.expr(f"INTERVAL {ROUND_SECONDS} SECONDS")
+    return started_at + F.expr(f"INTERVAL {seconds} SECONDS")
 
 
 def level(score: Column) -> Column:
@@ -33,24 +33,24 @@ def play_events(events: DataFrame) -> DataFrame:
     )
 
 
-def running_scores(play: DataFrame) -> DataFrame:
+def running_scores(play: DataFrame, seconds: int = ROUND_SECONDS, points: int = POINTS_PER_WORD) -> DataFrame:
     """Every answer given within a round, with the round's ``score`` and ``level`` after it."""
-    score = POINTS_PER_WORD * (F.col("solved") - F.col("start.solved"))
+    score = points * (F.col("solved") - F.col("start.solved"))
     return (
-        _with_previous_start(play)
+        _with_previous_start(play, seconds)
         .where(~F.col("is_start") & F.col("in_time"))
         .select("event_id", "player", F.col("start.event_id").alias("round_id"), "correct", score.alias("score"))
         .withColumn("level", level(F.col("score")))
     )
 
 
-def round_results(play: DataFrame) -> DataFrame:
+def round_results(play: DataFrame, seconds: int = ROUND_SECONDS, points: int = POINTS_PER_WORD) -> DataFrame:
     """Every round with its answers, final score and level, and whether a new start cut it short."""
     own_round = F.when(F.col("is_start"), F.struct(*EVENT_ORDER))
     running_round = F.when(F.col("in_time"), F.struct("start.event_ts", "start.event_id"))
-    score = POINTS_PER_WORD * F.count_if("correct")
+    score = points * F.count_if("correct")
     return (
-        _with_previous_start(play)
+        _with_previous_start(play, seconds)
         # A start within a round belongs to two rounds: it ends that one and opens its own.
         .withColumn("of", F.explode(F.array(own_round, running_round)))
         .dropna(subset=["of"])
@@ -76,10 +76,10 @@ def recent_results(rounds: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _with_previous_start(play: DataFrame) -> DataFrame:
+def _with_previous_start(play: DataFrame, seconds: int) -> DataFrame:
     """Add the words ``solved`` by the player so far, the player's last earlier ``start``, and ``in_time``."""
     start = F.when(F.col("is_start"), F.struct(*EVENT_ORDER, "solved"))
     events = in_event_order(play, "player").running(
         play.distinct(), {"solved": count_where(F.col("correct"))}, {"start": Latest(start, before=True)}
     )
-    return events.withColumn("in_time", F.col("event_ts") < deadline(F.col("start.event_ts")))
+    return events.withColumn("in_time", F.col("event_ts") < deadline(F.col("start.event_ts"), seconds))

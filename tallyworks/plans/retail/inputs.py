@@ -60,12 +60,12 @@ def load_checked_inputs(spark: SparkSession, folder: str) -> SalesInputs:
     return SalesInputs(sales, stores, features)
 
 
-def read_sales_dumps(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_sales_dumps(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
     """CSV dumps of the sales table as one typed table. Each path may have its own header layout."""
-    dumps = _read_exports(spark, dict.fromkeys(paths, SCHEMAS["dept_sales"]))
+    dumps = _read_exports(spark, dict.fromkeys(paths, SCHEMAS["dept_sales"]), multiline)
     return union_all(dumps).withColumn("is_holiday", parse_flag(F.col("is_holiday")))
 
 
-def _read_exports(spark: SparkSession, schemas: Mapping[str, str]) -> list[DataFrame]:
-    texts = {path: (read_csv_text(spark, path, HEADER_ALIASES), schema) for path, schema in schemas.items()}
+def _read_exports(spark: SparkSession, schemas: Mapping[str, str], multiline: bool = False) -> list[DataFrame]:
+    texts = {path: (read_csv_text(spark, path, HEADER_ALIASES, multiline), schema) for path, schema in schemas.items()}
     return apply_schemas(texts)

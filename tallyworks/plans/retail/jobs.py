@@ -38,9 +38,12 @@ REPORTS = {
 }
 
 
-def ingest_dumps(spark: SparkSession, dumps: Sequence[str], output: str) -> DataFrame:
-    """Load CSV dumps of the sales table into one typed Parquet table. An unreadable value fails the job."""
-    sales = read_sales_dumps(spark, dumps)
+def ingest_dumps(spark: SparkSession, dumps: Sequence[str], output: str, multiline: bool = False) -> DataFrame:
+    """Load CSV dumps of the sales table into one typed Parquet table. An unreadable value fails the job.
+
+    With multiline, quoted values may hold line breaks, but each file is read by a single task.
+    """
+    sales = read_sales_dumps(spark, dumps, multiline)
     sales.write.parquet(f"{output}/sales", mode="overwrite")
     return spark.read.schema(sales.schema).parquet(f"{output}/sales")
 

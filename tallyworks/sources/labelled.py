@@ -45,7 +45,8 @@ def write_by_label(samples: DataFrame, path: str, label: str) -> DataFrame:
 def write_array_files(samples: DataFrame, root: str, label: str, shape: tuple[int, ...]) -> int:
     """Write each ``sequence`` to ``root/<label>/sample_<sample_no>.npy``, and return the number of files.
 
-    Executors write the files. Names follow from the rows, so a task that runs again writes the same files again.
+    Executors write the files through PyArrow, so ``root`` must be on a file system that it knows. Names follow from
+    the rows, so a task that runs again writes the same files again.
     """
     location = files.qualified(samples.sparkSession, root)
 

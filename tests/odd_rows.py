@@ -38,7 +38,7 @@ def in_arrival_batches(rows: list[dict], time: str, batches: int, seed: int = 0)
 def retail(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     weeks = [dt.date(2020, 12, 18) + dt.timedelta(days=days) for days in (0, 7, 14, 16, 21, 28)]
-    flags = ["TRUE", " true ", "False", "1", "0", "-3", "+00", "1.0", "yes", "", None]
+    flags = ["TRUE", " true ", "False", "1", "0", "-3", "+00", "1.0", '1\n"2",', "\r1", "", None]
     sales = [
         {
             "store": rng.choice([1, 1, 1, 2, 3, 4, 5, 9, None]),

@@ -52,9 +52,10 @@ def test_split_keys_match_a_plain_loop(spark, odd_tables, split_everything, quer
 
 def test_a_round_lasts_just_under_sixty_seconds(spark):
     answers = [event(second, "answer", word="Sun", guess=" sUN") for second in range(50, 61)]
-    scores = rounds.running_scores(rounds.play_events(table(spark, "game_events", [event(0, "start"), *answers])))
+    play = rounds.play_events(table(spark, "game_events", [event(0, "start"), *answers]))
     levels = ["Easy"] * 4 + ["Medium"] * 5 + ["Hard"]
-    assert_rows(scores.select("score", "level"), zip(range(10, 110, 10), levels, strict=True))
+    assert_rows(rounds.running_scores(play).select("score", "level"), zip(range(10, 110, 10), levels, strict=True))
+    assert_rows(rounds.round_results(play, seconds=53, points=25).select("answers", "score"), [(3, 75)])
 
 
 @pytest.mark.parametrize("job", STREAMS)

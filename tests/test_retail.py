@@ -8,7 +8,7 @@ import pytest
 
 from tallyworks.operators.quality import MissingColumnsError
 from tallyworks.plans.retail import jobs, queries, reports, sql
-from tallyworks.plans.retail.inputs import SalesInputs
+from tallyworks.plans.retail.inputs import TABLES, SalesInputs
 from tallyworks.plans.retail.prepare import FINAL_COLUMNS, finalize_sales, merge_sales
 from tallyworks.streaming import retail as streams
 from tallyworks.streaming import sinks
@@ -95,6 +95,12 @@ def test_publishing_from_csv_exports_can_be_repeated(spark, tmp_path, caplog):
     assert holidays == [("false", "5.5"), ("true", "10.0")]
 
 
+def test_tables_without_rows_give_empty_reports(spark, tmp_path):
+    for name in TABLES:
+        add_file(tmp_path, name, [])
+    assert_matches_sql(queries.sales_reports_publish(spark, str(tmp_path)), sql.SALES_REPORTS_MANIFEST, tmp_path)
+
+
 def test_the_merge_names_every_missing_column(spark, tmp_path):
     for name, text in EXPORTS.items():
         (tmp_path / f"{name}.csv").write_text(text.replace("Dept", "Aisle").replace("CPI", "Index"))
