@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.chat.messages import BLOCKED_KEYWORDS, answer, model_requests, moderate
+from tallyworks.sources.outputs import write_parquet
 from tallyworks.sources.tables import read_table
 
 RESPONSES_SCHEMA = "conv_id bigint, turn bigint, status int, body string"
@@ -17,5 +18,5 @@ def ask(
 ) -> DataFrame:
     """Write the model request of each allowed message, and answer all messages from a table of stored responses."""
     moderated = moderate(read_table(spark, source, "conversations"), keywords)
-    model_requests(moderated).write.parquet(f"{output}/requests", mode="overwrite")
+    write_parquet(model_requests(moderated), f"{output}/requests")
     return answer(moderated, spark.read.schema(RESPONSES_SCHEMA).parquet(responses))

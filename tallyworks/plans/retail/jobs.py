@@ -20,6 +20,7 @@ from tallyworks.plans.retail import reports
 from tallyworks.plans.retail.inputs import load_checked_inputs, read_sales_dumps
 from tallyworks.plans.retail.prepare import finalize_sales, merge_sales, train_rows, with_analysis_columns
 from tallyworks.sources.csv import write_csv
+from tallyworks.sources.outputs import write_parquet
 from tallyworks.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,7 @@ def ingest_dumps(spark: SparkSession, dumps: Sequence[str], output: str, multili
 
     With multiline, quoted values may hold line breaks, but each file is read by a single task.
     """
-    sales = read_sales_dumps(spark, dumps, multiline)
-    sales.write.parquet(f"{output}/sales", mode="overwrite")
-    return spark.read.schema(sales.schema).parquet(f"{output}/sales")
+    return write_parquet(read_sales_dumps(spark, dumps, multiline), f"{output}/sales")
 
 
 def merge(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -54,8 +53,7 @@ def merge(spark: SparkSession, source: str, output: str) -> DataFrame:
     split = F.col("data_split")
     table = F.when(split.isin("train", "test"), split).otherwise("other")
     merged = merge_sales(inputs).withColumn("table", table)
-    merged.write.parquet(f"{output}/merged/parquet", mode="overwrite", partitionBy="table")
-    stored = spark.read.schema(merged.schema).parquet(f"{output}/merged/parquet")
+    stored = write_parquet(merged, f"{output}/merged/parquet", partition_by=["table"])
     write_csv(stored.drop("data_split"), f"{output}/merged/csv", partition_by=["table"])
 
     after = stored.count()
@@ -71,8 +69,7 @@ def merge(spark: SparkSession, source: str, output: str) -> DataFrame:
 def finalize(spark: SparkSession, output: str) -> DataFrame:
     """Turn the stored merged tables into the final table, and export its train and test rows as CSV."""
     final = finalize_sales(spark.read.parquet(f"{output}/merged/parquet"))
-    final.write.parquet(f"{output}/final/parquet", mode="overwrite")
-    stored = spark.read.schema(final.schema).parquet(f"{output}/final/parquet")
+    stored = write_parquet(final, f"{output}/final/parquet")
     test = stored.where(F.col("data_split") == "test")
     write_csv(train_rows(stored).drop("data_split"), f"{output}/final/train")
     write_csv(test.drop("data_split", "weekly_sales"), f"{output}/final/test")

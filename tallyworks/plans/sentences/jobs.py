@@ -16,6 +16,7 @@ from tallyworks.plans.sentences.pairs import (
     tokenize_pairs,
 )
 from tallyworks.sources.csv import apply_schemas, is_csv, read_csv_text, write_csv
+from tallyworks.sources.outputs import write_parquet
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
@@ -34,9 +35,7 @@ def read_pairs(spark: SparkSession, source: str) -> DataFrame:
 def prepare_pairs(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Encode text pairs as fixed-length token ids and masks, and save the vocabulary."""
     tokenized = tokenize_pairs(read_pairs(spark, source))
-    vocabulary = pair_vocabulary(tokenized)
-    vocabulary.write.parquet(f"{output}/vocabulary", mode="overwrite")
-    return encode_pairs(tokenized, vocabulary)
+    return encode_pairs(tokenized, write_parquet(pair_vocabulary(tokenized), f"{output}/vocabulary"))
 
 
 def train(spark: SparkSession, source: str, model: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tallyworks.operators.cleaning import clean_column_names, without_nans
 from tallyworks.operators.quality import require_columns
+from tallyworks.sources.outputs import replacing_writer
 from tallyworks.sources.tables import column_names
 
 # How spreadsheets and statistics packages spell a missing number, date or time.
@@ -49,13 +50,8 @@ def apply_schemas(inputs: Mapping[str, tuple[DataFrame, str]], strict: bool = Tr
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a folder of headered files. If it is sorted, the files keep that order by name."""
-    df.write.partitionBy(*partition_by).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    replacing_writer(df, path, partition_by).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.sources import files
+from tallyworks.sources.outputs import write_parquet
 
 # An array file is a short header and at most this many bytes per value; anything larger is not even opened.
 _MAX_HEADER_BYTES, _MAX_VALUE_BYTES = 65_536, 16
@@ -38,8 +39,7 @@ def write_by_label(samples: DataFrame, path: str, label: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``samples``, in one folder per label, and return it."""
     # Rebalancing keeps the files of a label few, yet splits a label that is too large for one task.
     foldered = samples.withColumn("folder", folder_name(F.col(label))).hint("rebalance", "folder")
-    foldered.write.parquet(path, mode="overwrite", partitionBy="folder")
-    return samples.sparkSession.read.schema(foldered.schema).parquet(path).drop("folder")
+    return write_parquet(foldered, path, partition_by=["folder"]).drop("folder")
 
 
 def write_array_files(samples: DataFrame, root: str, label: str, shape: tuple[int, ...]) -> int:

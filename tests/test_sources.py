@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from tallyworks.operators.quality import MissingColumnsError
 from tallyworks.sources import labelled, workspace
 from tallyworks.sources.csv import apply_schemas, convert_columns, read_csv_text, write_csv
+from tallyworks.sources.outputs import write_parquet
 from tallyworks.sources.versions import VersionedFolder
 from tallyworks.streaming import sinks
 from tests.support import assert_rows
@@ -48,6 +49,15 @@ def test_missing_columns_of_all_inputs_are_reported_together(spark):
     assert failure.value.missing == {"one": ["a", "b"], "two": ["c"]}
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    for rows in (3, 2):
+        assert write_parquet(spark.range(rows), str(tmp_path / "table")).count() == rows
+    (tmp_path / "features.csv").write_text("somebody's input")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / "features.csv"))
+    assert (tmp_path / "features.csv").read_text() == "somebody's input"
+
+
 def test_any_label_survives_as_a_folder(spark, tmp_path):
     rows = [(label, number, [[float(number), 0.5]]) for number, label in enumerate(AWKWARD_LABELS)]
     samples = spark.createDataFrame(rows, "label string, sample_no bigint, sequence array<array<float>>")
