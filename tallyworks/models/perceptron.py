@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import argmax_label, index_in
+from tallyworks.functions.arrays import best_class, index_in
 from tallyworks.operators.partitions import training_partitions
 from tallyworks.sources import files
 from tallyworks.sources.versions import VersionedFolder
@@ -63,11 +63,6 @@ class Perceptron:
         return kept.withColumns(best_class(F.col("probabilities"), self.classes))
 
 
-def best_class(probabilities: Column, classes: Sequence[str]) -> dict[str, Column]:
-    """The ``predicted`` class, the first on ties, and its ``probability``."""
-    return {"predicted": argmax_label(probabilities, classes), "probability": F.array_max(probabilities)}
-
-
 def successive_fits(train: DataFrame, label: str, classes: Sequence[str], steps: int) -> Iterator[Perceptron]:
     """An endless series of models, each ``steps`` L-BFGS steps over all of ``train`` beyond the one before."""
     rows, width = train.agg(F.count("*"), F.max(F.size("inputs"))).first()

@@ -12,7 +12,6 @@ from difflib import SequenceMatcher
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from tallyworks.functions.arrays import collect_in_order
 from tallyworks.functions.text import tokens
@@ -39,14 +38,14 @@ def wordings(words: str, sentence: str) -> list[list[str]]:
     ]
 
 
-@F.arrow_udf(ArrayType(ArrayType(StringType())))
-def _wordings(words: pa.Array, sentences: pa.Array) -> pa.Array:
-    return pa.array(map(wordings, words.to_pylist(), sentences.to_pylist()), pa.list_(pa.list_(pa.string())))
-
-
 def fit_wordings(pairs: DataFrame) -> DataFrame:
     """From ``input`` and ``target``: each ``previous`` and ``word`` with its most frequent ``wording``."""
-    seen = pairs.select(F.explode(_wordings("input", "target")).alias("seen"))
+
+    @F.arrow_udf("array<array<string>>")
+    def align(words: pa.Array, sentences: pa.Array) -> pa.Array:
+        return pa.array(map(wordings, words.to_pylist(), sentences.to_pylist()), pa.list_(pa.list_(pa.string())))
+
+    seen = pairs.select(F.explode(align("input", "target")).alias("seen"))
     parts = [F.col("seen")[index].alias(name) for index, name in enumerate(["previous", "word", "wording"])]
     counts = seen.groupBy(*parts).agg(F.count("*").alias("examples"))
     return counts.groupBy("previous", "word").agg(

@@ -35,6 +35,10 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+# A running aggregate says how to compute it ``over`` a window frame, how to sum up the rows ``of_slice``, and how
+# to ``combine`` the result of the earlier slices with a row's result within its own.
+
+
 @dataclass(frozen=True)
 class Total:
     """The sum of ``value`` so far, 0 if there is none. With ``before``, the current row is left out."""
@@ -107,7 +111,9 @@ class SplitWindow:
             return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(_key_of(keys).alias(_KEY), F.struct(*order).alias("point")).sample(step / slice_rows, 0)
+        # Sampling by hash picks the same rows when a task is run again, in whatever order it then reads them.
+        is_sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(slice_rows)) < step
+        sample = rows.where(is_sampled).select(_key_of(keys).alias(_KEY), F.struct(*order).alias("point")).distinct()
         cuts = materialize(
             sample.withColumn("place", F.row_number().over(Window.partitionBy(_KEY).orderBy("point")))
             .where(F.col("place") % step == 0)

@@ -7,7 +7,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from tallyworks.functions.tensors import to_lists
 from tallyworks.functions.text import normalize, tokens
@@ -29,7 +28,7 @@ def text_scores(pairs: DataFrame, prediction: str, target: str) -> DataFrame:
         (normalize(guessed) == normalize(wanted)).alias("is_match"),
         tokens(guessed).alias("guessed"),
         tokens(wanted).alias("wanted"),
-    ).withColumn("shared", _shared_ngrams("guessed", "wanted"))
+    ).withColumn("shared", F.arrow_udf(_shared_ngrams, "array<bigint>")("guessed", "wanted"))
 
     guessed_tokens = F.size("guessed")
     precisions = [
@@ -48,7 +47,6 @@ def text_scores(pairs: DataFrame, prediction: str, target: str) -> DataFrame:
     )
 
 
-@F.arrow_udf(ArrayType(LongType()))
 def _shared_ngrams(guessed: pa.Array, wanted: pa.Array) -> pa.Array:
     token_count = len(guessed.flatten()) + len(wanted.flatten())
     step = 1 + len(guessed) * _TOKENS_AT_ONCE // (1 + token_count)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from tallyworks.functions.arrays import collect_in_order, last_elements
 from tallyworks.operators.running import min_slice_rows
@@ -32,11 +31,6 @@ def shorten(edits: Sequence[str | None]) -> list[str | None]:
     return kept
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def _shortened(edits: pa.Array) -> pa.Array:
-    return pa.array(map(shorten, edits.to_pylist()), pa.list_(pa.string()))
-
-
 def edit_chunks(rows: DataFrame, keys: Sequence[str], place: str, edits: Column, *also: Column) -> DataFrame:
     """The shortened ``edits`` per list and ``chunk``, a bounded range of the row number ``place``.
 
@@ -69,3 +63,11 @@ def list_tails(chunks: DataFrame, keys: Sequence[str], shown: int) -> DataFrame:
     return final_lists(short, keys, F.sum("hidden").alias("hidden")).select(
         *keys, (F.size("words") + F.col("hidden")).alias("length"), last_elements(F.col("words"), shown).alias("words")
     )
+
+
+def _shortened(edits: Column) -> Column:
+    @F.arrow_udf("array<string>")
+    def shorten_each(lists: pa.Array) -> pa.Array:
+        return pa.array(map(shorten, lists.to_pylist()), pa.list_(pa.string()))
+
+    return shorten_each(edits)

@@ -49,7 +49,7 @@ def merge_registrations(requests: DataFrame, users: DataFrame, refused: DataFram
     stored = _with_end(users, requests)
     held = stored.groupBy("email").agg(F.bool_or(F.isnull("ended")).alias("in_use"), F.max("ended").alias("freed"))
     is_free = F.col("in_use").isNull() | (~F.col("in_use") & (F.col("freed") < F.col("created")))
-    claims = _with_end(_claims(undecided), requests).join(held, "email", "left").where(is_free).drop("in_use", "freed")
+    claims = lookup(_with_end(_claims(undecided), requests), held, ["email"]).where(is_free).drop("in_use", "freed")
 
     accepted = with_position(admit_in_order(claims, ["email"], "created", "ended"), ["created"], "user_no")
     numbers_used = users.agg(F.max("user_no")).first()[0] or 0

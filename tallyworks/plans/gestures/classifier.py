@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.models.perceptron import Perceptron, successive_fits
@@ -45,11 +44,6 @@ def summarize(sequences: np.ndarray) -> np.ndarray:
     return np.hstack([shape, path, wrist.std(axis=1)]) / np.where(hand_size > 0, hand_size, 1)
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
-def _summary(sequences: pa.Array) -> pa.Array:
-    return to_lists(summarize(to_tensor(sequences, *SEQUENCE_SHAPE)))
-
-
 def clip_examples(frames: DataFrame) -> Examples:
     """Cut the clips out of a landmark log, split them and summarise them."""
     captured = captured_frames(frames)
@@ -75,6 +69,10 @@ def classify_frames(frames: DataFrame, model: Perceptron) -> DataFrame:
 
 
 def _examples(clips: DataFrame) -> Examples:
-    examples = materialize(clips.withColumn("inputs", _summary("sequence")).drop("sequence"))
+    @F.arrow_udf("array<double>")
+    def summary(sequences: pa.Array) -> pa.Array:
+        return to_lists(summarize(to_tensor(sequences, *SEQUENCE_SHAPE)))
+
+    examples = materialize(clips.withColumn("inputs", summary("sequence")).drop("sequence"))
     train, test = (examples.where(F.col("data_split") == side).drop("data_split") for side in ("train", "test"))
     return Examples(train, test, class_list(examples, "gesture"))

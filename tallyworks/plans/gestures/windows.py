@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.models.perceptron import best_class
+from tallyworks.functions.arrays import best_class
 from tallyworks.operators.sequences import map_sequences, sliding_sequences, stretches
 from tallyworks.plans.gestures.frames import CAMERA, SEQUENCE_FRAMES, SEQUENCE_SHAPE, hands, per_camera
 

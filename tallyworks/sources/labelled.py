@@ -67,7 +67,10 @@ def write_array_files(samples: DataFrame, root: str, label: str, shape: tuple[in
 
 
 def scan_labelled_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``length``, ``content`` and ``label`` of every file in a folder directly under ``root``."""
+    """``path``, ``length``, ``content`` and ``label`` of every file in a folder directly under ``root``.
+
+    Spark passes over empty files, and over those whose name starts with a dot or an underscore.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     parts = F.split("path", "/+")
     root_depth = len([part for part in files.qualified(spark, root).split("/") if part])

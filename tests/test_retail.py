@@ -90,7 +90,7 @@ def test_publishing_from_csv_exports_can_be_repeated(spark, tmp_path, caplog):
     assert [len(read_csv(output / f"merged/csv/table={side}")) for side in ("train", "test")] == [2, 1]
     assert list(read_csv(output / "final/train")[0]) == FINAL_COLUMNS[1:]
     assert list(read_csv(output / "final/test")[0]) == [name for name in FINAL_COLUMNS[1:] if name != "weekly_sales"]
-    assert {row.report: row.row_count for row in first} == {r.name: len(read_csv(r)) for r in output.glob("reports/*")}
+    assert {row.report: row.row_count for row in first} == {r.name: len(read_csv(r)) for r in output.glob("reports/*/")}
     holidays = [(row["is_holiday"], row["total_sales"]) for row in read_csv(output / "reports/holiday_vs_regular")]
     assert holidays == [("false", "5.5"), ("true", "10.0")]
 
