@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,9 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import best_class, index_in
+from tallyworks.operators.labels import with_class_index, with_label
 from tallyworks.operators.partitions import training_partitions
-from tallyworks.sources import files
 from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 
@@ -38,44 +36,52 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Perceptron:
-    """A fitted network and the sorted classes that its outputs stand for."""
+    """A fitted network and the table of the classes that its outputs stand for."""
 
-    classes: list[str]
+    classes: DataFrame
     network: MultilayerPerceptronClassificationModel
 
     @classmethod
     def load(cls, spark: SparkSession, source: str) -> Perceptron:
         """The newest model saved under ``source``."""
         path = VersionedFolder(spark, source).latest()
-        classes = json.loads(files.read_text(spark, f"{path}/classes.json"))
+        classes = spark.read.parquet(f"{path}/classes")
         return cls(classes, MultilayerPerceptronClassificationModel.load(f"{path}/network"))
 
     def save(self, spark: SparkSession, destination: str) -> None:
         """Save as the newest version; until that is complete, the one before stays in force."""
         with VersionedFolder(spark, destination).new_version() as path:
-            files.write_text(spark, f"{path}/classes.json", json.dumps(self.classes))
+            self.classes.write.parquet(f"{path}/classes", mode="overwrite")
             self.network.write().overwrite().save(f"{path}/network")
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Replace ``inputs`` by all class ``probabilities``, the ``predicted`` class and its ``probability``."""
+    def probabilities(self, examples: DataFrame) -> DataFrame:
+        """Replace ``inputs`` by the ``probabilities`` of all classes."""
         output = self.network.transform(examples.withColumn("features", array_to_vector("inputs")))
-        kept = output.select(*examples.drop("inputs").columns, vector_to_array("probability").alias("probabilities"))
-        return kept.withColumns(best_class(F.col("probabilities"), self.classes))
+        return output.select(*examples.drop("inputs").columns, vector_to_array("probability").alias("probabilities"))
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Replace ``inputs`` by the ``predicted`` class, the first on ties, and its ``probability``."""
+        highest = F.array_max("probabilities")
+        best = (F.array_position("probabilities", highest) - 1).cast("int")
+        named = with_label(self.probabilities(examples).withColumn("best", best), "best", self.classes, "predicted")
+        return named.withColumn("probability", highest).drop("probabilities")
 
 
-def successive_fits(train: DataFrame, label: str, classes: Sequence[str], steps: int) -> Iterator[Perceptron]:
+def successive_fits(train: DataFrame, label: str, classes: DataFrame, steps: int) -> Iterator[Perceptron]:
     """An endless series of models, each ``steps`` L-BFGS steps over all of ``train`` beyond the one before."""
     rows, width = train.agg(F.count("*"), F.max(F.size("inputs"))).first()
     if not rows:
         raise ValueError("There are no examples to train on")
-    examples = train.select(array_to_vector("inputs").alias("features"), index_in(F.col(label), classes).alias("label"))
-    examples = materialize(examples.repartition(training_partitions(train, rows, _ROWS_PER_TASK)))
-    trainer = MultilayerPerceptronClassifier(layers=[width, HIDDEN_UNITS, len(classes)], maxIter=steps, seed=SEED)
+    indexed = with_class_index(train, label, classes)
+    examples = indexed.select(array_to_vector("inputs").alias("features"), F.col("class_index").alias("label"))
+    examples = materialize(examples.repartition(training_partitions(rows, _ROWS_PER_TASK)))
+    layers = [width, HIDDEN_UNITS, classes.count()]
+    trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=SEED)
     while True:
         network = trainer.fit(examples)
         # The starting point would otherwise be saved with the model, as text.
         network.clear(network.initialWeights)
-        yield Perceptron(list(classes), network)
+        yield Perceptron(classes, network)
         trainer.setInitialWeights(network.weights)
 
 
@@ -83,7 +89,7 @@ def train_with_early_stopping(
     train: DataFrame,
     validation: DataFrame,
     label: str,
-    classes: Sequence[str],
+    classes: DataFrame,
     destination: str,
     max_epochs: int = 50,
     patience: int = 5,
@@ -94,14 +100,17 @@ def train_with_early_stopping(
     The model is saved whenever its validation accuracy improves, so a stop at any time keeps the best so far.
     """
     both = train.withColumn("is_train", F.lit(True)).unionByName(validation.withColumn("is_train", F.lit(False)))
-    truth = F.get("probabilities", index_in(F.col(label), classes))
+    both = materialize(with_class_index(both, label, classes))
+    truth = F.get("probabilities", F.col("class_index"))
+    best = F.array_position("probabilities", F.array_max("probabilities")) - 1
     loss = F.avg(-F.log(F.greatest(truth, F.lit(_MIN_PROBABILITY)))).alias("loss")
-    accuracy = F.avg((F.col("predicted") == F.col(label)).cast("int")).alias("accuracy")
+    accuracy = F.avg((best == F.col("class_index")).cast("int")).alias("accuracy")
 
     history: list[Epoch] = []
     models = successive_fits(train, label, classes, steps_per_epoch)
     for number, model in zip(range(1, max_epochs + 1), models, strict=False):
-        sides = {row.is_train: row for row in model.predict(both).groupBy("is_train").agg(loss, accuracy).collect()}
+        measures = model.probabilities(both).groupBy("is_train").agg(loss, accuracy)
+        sides = {row.is_train: row for row in measures.collect()}
         epoch = Epoch(number, sides[True].loss, sides[False].loss, sides[False].accuracy)
         if epoch.val_accuracy > max((earlier.val_accuracy for earlier in history), default=-math.inf):
             model.save(train.sparkSession, destination)

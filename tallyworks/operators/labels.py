@@ -1,32 +1,31 @@
-"""Class labels as the short, sorted lists that models and reports are built on."""
+"""Class labels as a numbered table, so that there may be any number of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import index_in, one_hot
+from tallyworks.functions.arrays import one_hot
+from tallyworks.operators.joins import lookup
+from tallyworks.operators.ranking import with_position
+
 
-# Every label becomes an element of a dense vector, so a column with more of them is an id rather than a class.
-MAX_LABELS = 10_000
+def class_table(df: DataFrame, *columns: str) -> DataFrame:
+    """Each non-null ``label`` of the ``columns`` with its ``class_index``, from 0 in code point order."""
+    labels = df.select(F.explode(F.array(*columns)).alias("label")).dropna().distinct()
+    return with_position(labels, ["label"]).select("label", (F.col("position") - 1).cast("int").alias("class_index"))
 
 
-def collect_labels(labels: DataFrame) -> list[Row]:
-    """The distinct complete rows of ``labels`` in code point order. Fails rather than fetch too many."""
-    rows = labels.dropna().distinct().orderBy(*labels.columns).limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"More than {MAX_LABELS} distinct values in {', '.join(labels.columns)}")
-    return rows
+def with_class_index(df: DataFrame, label: str, classes: DataFrame) -> DataFrame:
+    """Add the ``class_index`` of the column ``label``; null for a value that is not among the ``classes``."""
+    return lookup(df, classes.withColumnRenamed("label", label), [label])
 
 
-def class_list(df: DataFrame, label: str) -> list[str]:
-    """The distinct non-null values of ``label`` in code point order."""
-    return [value for (value,) in collect_labels(df.select(label))]
+def with_label(df: DataFrame, index: str, classes: DataFrame, name: str) -> DataFrame:
+    """Replace the column ``index`` by the label of that class, as ``name``."""
+    return lookup(df, classes.select("label", "class_index").toDF(name, index), [index]).drop(index)
 
 
-def encode_labels(df: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
-    """Add ``class_index``, the label's place in ``classes`` from 0, and its ``one_hot`` array."""
-    indexed = df.withColumn("class_index", index_in(F.col(label), classes))
-    return indexed.withColumn("one_hot", one_hot(F.col("class_index"), len(classes)))
+def encode_labels(df: DataFrame, label: str, classes: DataFrame) -> DataFrame:
+    """Add the label's ``class_index`` and its ``one_hot`` array."""
+    return with_class_index(df, label, classes).withColumn("one_hot", one_hot(F.col("class_index"), classes.count()))

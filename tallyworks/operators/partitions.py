@@ -6,6 +6,9 @@ import math
 
 from pyspark.sql import DataFrame
 
+# From this many tasks on, a fit makes them larger, by up to this factor, before it adds more.
+_SMALL_TASKS, _TASK_GROWTH = 64, 50
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Give every core some rows before a costly step. An input with enough partitions is left as it is.
@@ -16,9 +19,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
-def training_partitions(df: DataFrame, rows: int, rows_per_task: int) -> int:
-    """Tasks for a fit that passes over ``rows`` rows many times: enough to use the cores, but none nearly empty."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
+def training_partitions(rows: int, rows_per_task: int) -> int:
+    """Tasks for a fit that passes over ``rows`` rows many times.
+
+    MLlib samples rows per task, so the number follows from the data alone and any cluster fits the same model.
+    """
     wanted = math.ceil(rows / rows_per_task)
-    # Beyond one task per core, only add tasks to keep each one's cached rows within memory.
-    return max(1, min(wanted, cores), wanted // 50)
+    return max(1, min(wanted, _SMALL_TASKS), wanted // _TASK_GROWTH)

@@ -87,6 +87,19 @@ def ordered_split(df: DataFrame, order: Sequence[Column | str], train_percent: f
     return ranked.withColumn("data_split", F.when(is_train, "train").otherwise("test")).drop("_total")
 
 
+def in_first_share(df: DataFrame, order: Sequence[str], percent: float) -> Column:
+    """A condition for the first ``percent`` of the rows, rounded down. Only the ``order`` columns are sorted for it."""
+    keys = df.select(*order)
+    ranked = with_position(keys, order, total="_total")
+    last = ranked.where(F.col("position") == F.floor(percent_of(F.col("_total"), percent)))
+    # As text, the values make the round trip without passing through a time zone.
+    boundary = last.select(*(F.col(name).cast("string") for name in order)).collect()
+    if not boundary:
+        return F.lit(False)
+    values = zip(boundary[0], keys.schema, strict=True)
+    return F.struct(*order) <= F.struct(*(F.lit(text).cast(field.dataType).alias(field.name) for text, field in values))
+
+
 def random_split(df: DataFrame, id_column: str, test_percent: float = 30, seed: int = 42) -> DataFrame:
     """Add ``data_split``: a repeatable random ``test_percent`` of the rows, rounded up, test and the rest train."""
     ranked = with_position(df, [seeded_digest(F.col(id_column), seed), id_column], "_draw", total="_total")

@@ -124,30 +124,32 @@ class SplitWindow:
         most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0]
         return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
 
-    def running(self, df: DataFrame, *steps: dict[str, Total | Latest]) -> DataFrame:
-        """Add one column per named aggregate. A step may use the columns of earlier steps; all share one shuffle."""
+    def running(self, df: DataFrame, *steps: dict[str, Total | Latest], is_stored: bool = False) -> DataFrame:
+        """Add one column per named aggregate. A step may use the columns of earlier steps; all share one shuffle.
+
+        If a key is cut, every step reads the rows again, so they are stored first unless ``is_stored`` says they are.
+        """
         if self.cuts is None:
             in_order = Window.partitionBy(*self.keys).orderBy(*self.order)
             for step in steps:
                 df = df.withColumns({name: _so_far(aggregate, in_order) for name, aggregate in step.items()})
             return df
 
-        # Every step reads the sliced rows again. Storing them also keeps filters on the slice from being pushed
-        # into the search, whose expression would double in size with each of its levels.
-        df = materialize(self._with_slice(df))
+        df = self._with_slice(df) if is_stored else materialize(self._with_slice(df))
         for step in steps:
             df = self._run_in_slices(df, step)
         return df.drop(_SLICE)
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
         """Number each row by the cuts at or before it, found by binary search; null for a key without cuts."""
-        cuts, below = F.col(_CUTS), F.col(_SLICE)
-        df = df.join(F.broadcast(self.cuts), _key_of(self.keys) == F.col(_KEY), "left")
-        df = df.withColumn(_SLICE, F.when(cuts.isNotNull(), 0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get(cuts, below + (2**bit - 1)) <= F.struct(*self.order)
-            df = df.withColumn(_SLICE, below + F.when(passed, 2**bit).otherwise(0))
-        return df.drop(_KEY, _CUTS)
+
+        def advance(below: Column, stride: Column) -> Column:
+            return F.when(F.get(_CUTS, below + stride - 1) <= F.struct(*self.order), below + stride).otherwise(below)
+
+        strides = F.lit([2**bit for bit in reversed(range(self.most_cuts.bit_length()))])
+        own_slice = F.when(F.col(_CUTS).isNotNull(), F.aggregate(strides, F.lit(0), advance))
+        with_cuts = df.join(F.broadcast(self.cuts), _key_of(self.keys) == F.col(_KEY), "left")
+        return with_cuts.withColumn(_SLICE, own_slice).drop(_KEY, _CUTS)
 
     def _run_in_slices(self, df: DataFrame, step: dict[str, Total | Latest]) -> DataFrame:
         slice_totals = (
@@ -171,10 +173,10 @@ class SplitWindow:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Total | Latest) -> DataFrame:
-    """Add running aggregates over a :class:`SplitWindow` fitted to ``df`` itself, which is computed only once."""
+    """Add running aggregates over a :class:`SplitWindow` fitted to ``df`` itself, which is stored just once."""
     # A stored row id breaks the remaining ties, so that even a mass of equal rows can be cut.
     stored = materialize(df.withColumn(_ROW, F.monotonically_increasing_id()))
-    return SplitWindow.fit(stored, keys, [*order, _ROW]).running(stored, aggregates).drop(_ROW)
+    return SplitWindow.fit(stored, keys, [*order, _ROW]).running(stored, aggregates, is_stored=True).drop(_ROW)
 
 
 def _so_far(aggregate: Total | Latest, in_order: WindowSpec) -> Column:

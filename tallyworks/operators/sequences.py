@@ -29,12 +29,18 @@ def stretches(rows: DataFrame, window: SplitWindow, value: str, size: int) -> Da
 
     A null ``value`` is a gap. Every ``size`` consecutive rows without a gap lie in exactly one stretch. Windows
     are expanded from stretches after the shuffle, which therefore moves about one copy of the data, not ``size``.
+    Rows that tie in the window's order are repeats, and are dropped within that same shuffle.
     """
-    numbered = window.running(rows, {"_place": row_number(), "_gaps": count_where(F.col(value).isNull())})
+    is_new = ~F.struct(*window.order).eqNullSafe(F.col("_previous"))
+    numbered = window.running(
+        rows,
+        {"_previous": Latest(F.struct(*window.order), before=True), "_gaps": count_where(F.col(value).isNull())},
+        {"_place": count_where(is_new)},
+    )
     length = size * _SIZES_PER_STRETCH
     blocks = F.sequence(F.expr(f"_place div {length}"), F.expr(f"(_place + {size - 1}) div {length}"))
     return (
-        numbered.dropna(subset=[value])
+        numbered.where(is_new & F.col(value).isNotNull())
         .withColumn("_block", F.explode(blocks))
         .groupBy(*window.keys, "_gaps", "_block")
         .agg(collect_in_order(F.struct(F.struct(*window.order).alias("id"), value), "_place").alias("rows"))

@@ -8,27 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import collect_in_order, last_elements
+from tallyworks.functions.arrays import collect_in_order, last_elements, text_array
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.running import min_slice_rows
 
 # Stands for words that are counted but not needed. No word is white space.
 _ELLIPSIS = " "
 
 
-def shorten(edits: Sequence[str | None]) -> list[str | None]:
-    """Edits with the same effect on any list. On an empty list they leave just the words after the last undo."""
-    kept = []
-    for edit in edits:
-        if edit is None and len(kept) >= 2 and None not in kept[-2:]:
-            # The second of two different words is certain to be appended, so the undo cancels exactly that word.
-            kept.pop()
-        elif edit is None or kept[-1:] != [edit]:
-            kept.append(edit)
-    return kept
+def shortened(edits: Column) -> Column:
+    """Edits with the same effect on any list. Neighbouring words in the result always differ."""
+
+    def add(kept: Column, edit: Column) -> Column:
+        # The second of two different words is certain to be appended, so an undo cancels exactly that word.
+        cancels = edit.isNull() & _from_end(kept, 1).isNotNull() & _from_end(kept, 2).isNotNull()
+        return F.when(cancels, _without_last(kept)).otherwise(_appended(kept, edit))
+
+    return F.aggregate(edits, text_array([]), add)
 
 
 def edit_chunks(rows: DataFrame, keys: Sequence[str], place: str, edits: Column, *also: Column) -> DataFrame:
@@ -37,27 +36,24 @@ def edit_chunks(rows: DataFrame, keys: Sequence[str], place: str, edits: Column,
     ``keys`` identify a list, ``edits`` is each row's array of edits, and ``also`` are further aggregates.
     """
     chunk = F.expr(f"{place} div {min_slice_rows(rows.sparkSession)}").alias("chunk")
-    return rows.groupBy(*keys, chunk).agg(_shortened(F.flatten(collect_in_order(edits, place))).alias("edits"), *also)
+    return rows.groupBy(*keys, chunk).agg(shortened(F.flatten(collect_in_order(edits, place))).alias("edits"), *also)
 
 
 def final_lists(chunks: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """The ``words`` that each list holds after all its :func:`edit_chunks`, and the further aggregates ``also``."""
-    joined = _shortened(F.flatten(collect_in_order("edits", "chunk"))).alias("edits")
-    edits = F.col("edits")
-    words_at_end = F.array_position(F.reverse(F.transform(edits, F.isnull)), True).cast("int") - 1
-    words = F.when(words_at_end < 0, edits).otherwise(F.slice(edits, F.size(edits) - words_at_end + 1, words_at_end))
-    return chunks.groupBy(*keys).agg(joined, *also).withColumn("words", words).drop("edits")
+    words = F.aggregate(collect_in_order("edits", "chunk"), text_array([]), _after_chunk)
+    return chunks.groupBy(*keys).agg(*also, words.alias("words"))
 
 
 def list_tails(chunks: DataFrame, keys: Sequence[str], shown: int) -> DataFrame:
     """Each list's final ``length`` and last ``shown`` ``words``, without putting a long list together."""
-    edits = F.col("edits")
-    undos = F.sum(F.size(edits) - F.size(F.array_compact(edits))).over(Window.partitionBy(*keys))
+    edits, margin = F.col("edits"), F.col("margin")
+    undos = F.sum(F.size(edits) - F.size(F.array_compact(edits)))
     # Words further than this from both ends of their chunk are out of reach of every undo and are never shown.
-    margin = F.col("margin")
+    margins = chunks.groupBy(*keys).agg((2 * undos + shown + 1).cast("int").alias("margin"))
     hidden = F.greatest(F.size(edits) - 2 * margin - 1, F.lit(0))
     abridged = F.concat(F.slice(edits, 1, margin), F.array(F.lit(_ELLIPSIS)), F.slice(edits, -margin, margin))
-    short = chunks.withColumn("margin", (2 * undos + shown + 1).cast("int")).withColumns(
+    short = lookup(chunks, margins, keys).withColumns(
         {"hidden": hidden, "edits": F.when(hidden > 0, abridged).otherwise(edits)}
     )
     return final_lists(short, keys, F.sum("hidden").alias("hidden")).select(
@@ -65,9 +61,24 @@ def list_tails(chunks: DataFrame, keys: Sequence[str], shown: int) -> DataFrame:
     )
 
 
-def _shortened(edits: Column) -> Column:
-    @F.arrow_udf("array<string>")
-    def shorten_each(lists: pa.Array) -> pa.Array:
-        return pa.array(map(shorten, lists.to_pylist()), pa.list_(pa.string()))
+def _after_chunk(words: Column, edits: Column) -> Column:
+    """Apply shortened edits. Beyond the first word after the last undo, they are appended all at once."""
+
+    def apply(so_far: Column, edit: Column) -> Column:
+        return F.when(edit.isNull(), _without_last(so_far)).otherwise(_appended(so_far, edit))
+
+    undo_places = F.transform(edits, lambda edit, index: F.when(edit.isNull(), index + 1))
+    doubtful = F.coalesce(F.array_max(undo_places), F.lit(0)) + 1
+    return F.concat(F.aggregate(F.slice(edits, 1, doubtful), words, apply), F.slice(edits, doubtful + 1, F.size(edits)))
+
+
+def _appended(words: Column, word: Column) -> Column:
+    return F.when(word == _from_end(words, 1), words).otherwise(F.array_append(words, word))
+
+
+def _without_last(words: Column) -> Column:
+    return F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+
 
-    return shorten_each(edits)
+def _from_end(words: Column, place: int) -> Column:
+    return F.try_element_at(words, F.lit(-place))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,18 @@ DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
 TIME_TEXTS = (APPROVED, SHIPPED, DELIVERED, PROMISED)
 
+DELIVERED_STATUSES = ("delivered",)
+OPEN_STATUSES = ("invoiced", "processing", "shipped")
+
 HOLIDAY_MONTH = 12
 
 
+def has_status(statuses: Sequence[str]) -> Column:
+    return F.col("order_status").isin(*statuses)
+
+
 def is_delivered() -> Column:
-    return F.col("order_status") == "delivered"
+    return has_status(DELIVERED_STATUSES)
 
 
 def time_of(name: str) -> Column:

@@ -63,7 +63,7 @@ def seller_reviews_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return sellers.delivered_purchases(read_table(spark, folder, "shop_orders"), _order_sellers(spark, folder))
+    return sellers.seller_purchases(read_table(spark, folder, "shop_orders"), _order_sellers(spark, folder))
 
 
 def _order_sellers(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,11 +47,11 @@ def origin_position() -> list[Column]:
     return [F.avg("seller_lat").alias("origin_lat"), F.avg("seller_lng").alias("origin_lng")]
 
 
-def delivered_with_states(orders: DataFrame, origins: DataFrame) -> DataFrame:
-    """The delivered orders with their ``origins``, which hold :func:`origin_state`, and with both ends compared."""
+def with_states(orders: DataFrame, origins: DataFrame) -> DataFrame:
+    """The orders with their ``origins``, which hold :func:`origin_state`, and with both ends compared."""
     seller_state = F.when(F.col("has_one_seller"), F.col("origin_state")).otherwise(SEVERAL_SELLERS)
     states = {"seller_state": seller_state, "same_state": indicator(seller_state == F.col("customer_state"))}
-    return orders.where(is_delivered()).join(origins, "order_id", "left").withColumns(states)
+    return orders.join(origins, "order_id", "left").withColumns(states)
 
 
 def distance_km() -> Column:
@@ -63,7 +63,7 @@ def distance_km() -> Column:
 def order_states(orders: DataFrame, lines: DataFrame, sellers: DataFrame, *also: Column) -> DataFrame:
     """The delivered orders with ``seller_state``, ``same_state`` and the aggregates ``also`` over their lines."""
     origins = lines.join(sellers, "seller_id", "left").groupBy("order_id").agg(*origin_state(), *also)
-    return delivered_with_states(orders, origins)
+    return with_states(orders.where(is_delivered()), origins)
 
 
 def order_distance(orders: DataFrame, lines: DataFrame, sellers: DataFrame, geo_points: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ One seller may fill a large share of all orders, so every history runs over a sp
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import indicator, ratio_or_zero
 from tallyworks.operators.joins import asof_join
 from tallyworks.operators.running import Total, count_where, row_number, running
-from tallyworks.plans.delivery.orders import DELIVERED, PURCHASED, is_delivered, late_delivery, time_of
+from tallyworks.plans.delivery.orders import DELIVERED, PURCHASED, has_status, is_delivered, late_delivery, time_of
 from tallyworks.sources.workspace import materialize
 
 REVIEWED = "review_creation_date"
@@ -28,14 +30,15 @@ def order_sellers(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "seller_id").dropna().distinct()
 
 
-def delivered_purchases(orders: DataFrame, sellers_by_order: DataFrame) -> DataFrame:
-    """One row per delivered order and seller, with the purchase time and the late label."""
-    purchases = orders.where(is_delivered()).select("order_id", PURCHASED, late_delivery().alias("late"))
+def seller_purchases(orders: DataFrame, sellers_by_order: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per seller and order that is delivered or has a status in ``also``. ``late`` is null until delivery."""
+    late = F.when(is_delivered(), late_delivery()).alias("late")
+    purchases = orders.where(is_delivered() | has_status(also)).select("order_id", PURCHASED, late)
     return purchases.join(sellers_by_order, "order_id")
 
 
 def with_delay_history(purchases: DataFrame) -> DataFrame:
-    """Add ``prior_orders`` and ``delay_rate``: the number and late share of the seller's earlier purchases.
+    """Add ``prior_orders`` and ``delay_rate``: the number and late share of the seller's earlier delivered ones.
 
     An earlier purchase counts even if it was still under way at the time, so the rate looks slightly ahead.
     :func:`known_delays` is the variant that does not.
@@ -44,7 +47,7 @@ def with_delay_history(purchases: DataFrame) -> DataFrame:
         purchases,
         ["seller_id"],
         [PURCHASED, "order_id"],
-        prior_orders=row_number(first=0),
+        prior_orders=count_where(F.col("late").isNotNull(), before=True),
         prior_late=Total(F.col("late"), before=True),
     )
     delay_rate = ratio_or_zero(F.col("prior_late"), F.col("prior_orders"))
@@ -117,8 +120,8 @@ def mean_over_sellers(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("order_id").agg(*means)
 
 
-def order_track_record(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per delivered order that has a seller: its sellers' mean late rate and review standing at purchase time."""
+def order_track_record(orders: DataFrame, lines: DataFrame, reviews: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Per order of the :func:`seller_purchases`: its sellers' mean late rate and review standing at purchase time."""
     sellers_by_order = materialize(order_sellers(lines))
-    purchases = with_delay_history(delivered_purchases(orders, sellers_by_order)).drop("late", "prior_orders")
+    purchases = with_delay_history(seller_purchases(orders, sellers_by_order, also)).drop("late", "prior_orders")
     return mean_over_sellers(with_review_standing(purchases, review_history(reviews, sellers_by_order)))

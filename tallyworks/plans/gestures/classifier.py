@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.models.perceptron import Perceptron, successive_fits
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.labels import class_list
+from tallyworks.operators.labels import class_table
 from tallyworks.plans.gestures.clips import captured_frames, complete_clips, split_clips, with_sequence
 from tallyworks.plans.gestures.frames import HAND_POINTS, SEQUENCE_FRAMES, SEQUENCE_SHAPE
 from tallyworks.plans.gestures.windows import map_windows
@@ -29,7 +29,7 @@ class Examples(NamedTuple):
 
     train: DataFrame
     test: DataFrame
-    classes: list[str]
+    classes: DataFrame
 
 
 def summarize(sequences: np.ndarray) -> np.ndarray:
@@ -75,4 +75,4 @@ def _examples(clips: DataFrame) -> Examples:
 
     examples = materialize(clips.withColumn("inputs", summary("sequence")).drop("sequence"))
     train, test = (examples.where(F.col("data_split") == side).drop("data_split") for side in ("train", "test"))
-    return Examples(train, test, class_list(examples, "gesture"))
+    return Examples(train, test, class_table(examples, "gesture"))

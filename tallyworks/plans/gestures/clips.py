@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import collect_in_order
-from tallyworks.operators.labels import class_list, encode_labels
+from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.labels import class_table, encode_labels
 from tallyworks.operators.ranking import random_split
 from tallyworks.operators.running import row_number, running
 from tallyworks.operators.sequences import clip_members
@@ -37,10 +37,10 @@ def complete_clips(captured: DataFrame) -> DataFrame:
 def with_sequence(clips: DataFrame, captured: DataFrame, frames: DataFrame) -> DataFrame:
     """Add each clip's ``sequence``: the coordinates of its 30 frames."""
     steps = captured.where(F.col("step") > 0).select("frame_id", "clip_id", "step")
+    members = hands(frames).join(broadcast_if_small(steps), "frame_id")
+    by_step = F.sort_array(F.collect_set(F.struct("step", "hand")))
     # Spark sizes every array as one element, and without the hint might broadcast the coordinates.
-    members = hands(frames).join(steps.hint("merge"), "frame_id")
-    sequences = members.groupBy("clip_id").agg(collect_in_order("hand", "step").alias("sequence"))
-    return clips.join(sequences, "clip_id")
+    return clips.join(members.groupBy("clip_id").agg(by_step["hand"].alias("sequence")).hint("merge"), "clip_id")
 
 
 def numbered_clips(frames: DataFrame) -> DataFrame:
@@ -58,5 +58,5 @@ def split_clips(clips: DataFrame) -> DataFrame:
 def encoded_split(frames: DataFrame) -> DataFrame:
     """The :func:`split_clips` with each gesture as a class index and a one-hot array."""
     split = split_clips(complete_clips(captured_frames(frames)))
-    encoded = encode_labels(split, "gesture", class_list(split, "gesture"))
+    encoded = encode_labels(split, "gesture", class_table(split, "gesture"))
     return encoded.select("clip_id", "gesture", "class_index", "one_hot", "data_split")

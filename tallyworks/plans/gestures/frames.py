@@ -36,9 +36,9 @@ def has_hand() -> Column:
 
 
 def hands(frames: DataFrame) -> DataFrame:
-    """Every frame once, with its ``hand``: the coordinates x, y and z point by point, or null for a gap."""
+    """Every row with its ``hand``: the coordinates x, y and z point by point, or null for a gap."""
     hand = F.when(has_hand(), flatten_points(F.col("landmarks")))
-    return frames.select(CAMERA, *FRAME_ORDER, hand.alias("hand")).dropDuplicates(["frame_id"])
+    return frames.select(CAMERA, *FRAME_ORDER, hand.alias("hand"))
 
 
 def device_prediction() -> Column:

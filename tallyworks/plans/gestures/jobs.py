@@ -10,14 +10,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import index_in
 from tallyworks.models.perceptron import Perceptron, train_with_early_stopping
-from tallyworks.operators.labels import class_list
-from tallyworks.operators.metrics import classification_report, confusion_matrix
+from tallyworks.operators.labels import class_table, with_class_index
+from tallyworks.operators.metrics import classification_report, confusion_matrix, outcome_counts
 from tallyworks.plans.gestures.classifier import Examples, classify_frames, clip_examples, file_examples, fit_classifier
 from tallyworks.plans.gestures.clips import numbered_clips
 from tallyworks.plans.gestures.frames import SEQUENCE_SHAPE
-from tallyworks.plans.gestures.phrases import traced_phrases
+from tallyworks.plans.gestures.phrases import phrases
 from tallyworks.sources import files
 from tallyworks.sources.csv import write_csv
 from tallyworks.sources.labelled import load_array_files, write_array_files, write_by_label
@@ -37,7 +36,10 @@ def record_clips(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def export_clips(spark: SparkSession, source: str, root: str) -> None:
-    """Cut the labelled clips out of the landmark log, and store each as <gesture>/sample_<number>.npy."""
+    """Cut the labelled clips out of the landmark log, and store each as <gesture>/sample_<number>.npy.
+
+    Every export is a new numbered version under the root, and loading the root reads the newest complete one.
+    """
     written = write_array_files(numbered_clips(_frames(spark, source)), root, "gesture", SEQUENCE_SHAPE)
     log.info("Wrote %d array files", written)
 
@@ -47,15 +49,15 @@ def load_clips(spark: SparkSession, root: str, output: str) -> DataFrame:
     loaded = materialize(load_array_files(spark, root, SEQUENCE_SHAPE))
     write_csv(loaded.select("path", F.col("problem").alias("reason")).dropna(), f"{output}/rejected.csv")
     clips = loaded.where(F.col("problem").isNull())
-    class_index = index_in(F.col("label"), class_list(clips, "label")).alias("class_index")
-    return clips.select(F.col("label").alias("gesture"), "sample_no", class_index, "sequence")
+    indexed = with_class_index(clips, "label", class_table(clips, "label"))
+    return indexed.select(F.col("label").alias("gesture"), "sample_no", "class_index", "sequence")
 
 
 def train(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Train the gesture classifier, save it, and predict the held-out clips with the saved model."""
     examples = _examples(spark, source)
     fit_classifier(examples).save(spark, model)
-    return Perceptron.load(spark, model).predict(examples.test).drop("probabilities")
+    return Perceptron.load(spark, model).predict(examples.test)
 
 
 def train_by_epochs(spark: SparkSession, source: str, model: str) -> DataFrame:
@@ -75,7 +77,7 @@ def evaluate(spark: SparkSession, source: str, model: str, output: str) -> DataF
 
 def write_evaluation(model: Perceptron, examples: Examples, output: str) -> DataFrame:
     """The work of :func:`evaluate`, for a caller that already has the model and the clips."""
-    matrix = confusion_matrix(model.predict(examples.test), "gesture", "predicted", examples.classes)
+    matrix = confusion_matrix(outcome_counts(model.predict(examples.test), "gesture", "predicted"), examples.classes)
     report = materialize(classification_report(matrix))
     write_csv(report, f"{output}/report.csv")
     write_csv(matrix.orderBy("truth", "predicted"), f"{output}/confusion_matrix.csv")
@@ -84,7 +86,7 @@ def write_evaluation(model: Perceptron, examples: Examples, output: str) -> Data
 
 def transcribe(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Turn raw frames into phrases with the saved classifier: window, classify, debounce, edit and flush."""
-    return traced_phrases(classify_frames(_frames(spark, source), Perceptron.load(spark, model)))
+    return phrases(classify_frames(_frames(spark, source), Perceptron.load(spark, model)), traced=True)
 
 
 def _frames(spark: SparkSession, source: str) -> DataFrame:

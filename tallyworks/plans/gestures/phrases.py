@@ -6,14 +6,13 @@ to the camera's word list. After that the frame's key press acts: undo removes a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import collect_in_order, text_array
 from tallyworks.functions.text import canonical_phrase
-from tallyworks.operators.cleaning import ensure_columns
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.running import count_where, row_number
+from tallyworks.operators.running import Latest, Total, count_where, row_number
 from tallyworks.operators.sequences import debounce
 from tallyworks.operators.word_lists import edit_chunks, final_lists, list_tails
 from tallyworks.plans.gestures.frames import CAMERA, distinct_frames, per_camera
@@ -28,20 +27,19 @@ PHRASE = [CAMERA, "phrase"]
 PROMPT_WORDS = ("i", "you", "my", "friend", "go", "school", "at", "12")
 
 
-def debounced_frames(frames: DataFrame) -> DataFrame:
-    """Each frame with its ``place``, its ``phrase`` number, its ``run_position`` and the word ``held`` there.
+def pressed(key: str) -> Column:
+    return F.col("key_press") == key
 
-    A row may bring an array of ``earlier_words``, which is how a stream hands an unfinished phrase on.
-    """
-    frames = ensure_columns(frames, {"earlier_words": F.lit(None).cast("array<string>")})
-    return debounce(
-        distinct_frames(frames, "predicted", "key_press", "earlier_words"),
-        per_camera(frames),
-        "predicted",
-        HOLD_FRAMES,
-        place=row_number(),
-        phrase=count_where(_pressed(FLUSH), before=True),
-    )
+
+def numbering() -> dict[str, Total]:
+    """A frame's ``place`` among those of its camera, and the number of its ``phrase``."""
+    return {"place": row_number(), "phrase": count_where(pressed(FLUSH), before=True)}
+
+
+def debounced_frames(frames: DataFrame, also: dict[str, Total | Latest] | None = None) -> DataFrame:
+    """Each frame with its ``run_position``, the word ``held`` there, and ``also``, by default its :func:`numbering`."""
+    once = distinct_frames(frames, "predicted", "key_press")
+    return debounce(once, per_camera(frames), "predicted", HOLD_FRAMES, **(also or numbering()))
 
 
 def held_words(debounced: DataFrame) -> DataFrame:
@@ -50,60 +48,48 @@ def held_words(debounced: DataFrame) -> DataFrame:
     return held.select("frame_id", CAMERA, "captured_at", F.col("held").alias("word"), "run_position")
 
 
-def phrase_chunks(debounced: DataFrame) -> DataFrame:
-    """The edits of each phrase in chunks, with the ``flush`` frame that ends the phrase, or null if none has."""
-    nothing = text_array([])
-    edits = F.concat(
-        F.coalesce("earlier_words", nothing),
-        F.when(F.col("held").isNotNull(), F.array("held")).otherwise(nothing),
-        F.when(_pressed(UNDO), F.array(F.lit(None))).otherwise(nothing),
-    )
-    flush = F.max(F.when(_pressed(FLUSH), F.struct("frame_id", "captured_at"))).alias("flush")
-    # A camera's first frame is kept even if nothing happens at it, so that every camera has a chunk.
-    relevant = debounced.where((F.size(edits) > 0) | _pressed(FLUSH) | (F.col("place") == 1))
-    chunks = edit_chunks(relevant, PHRASE, "place", edits, flush)
-    return chunks.withColumn("flush", F.max("flush").over(Window.partitionBy(*PHRASE)))
-
+def flushed_phrases(debounced: DataFrame, traced: bool = False) -> DataFrame:
+    """One row per flush frame, with the ``words`` that it emits and the ``prompt`` for the sentence model.
 
-def flushed_phrases(chunks: DataFrame) -> DataFrame:
-    """One row per flush frame, with the ``words`` that it emits and the ``prompt`` for the sentence model."""
-    return final_lists(chunks.dropna(subset=["flush"]), [*PHRASE, "flush"]).select(
-        "flush.frame_id",
-        *PHRASE,
-        "flush.captured_at",
+    If ``traced``, ``window_labels`` lists all predictions since the flush before, and ``window_count`` counts them.
+    """
+    gathered, trace = [], []
+    if traced:
+        gathered = [F.array_compact(collect_in_order("predicted", "place")).alias("labels")]
+        labels = F.flatten(collect_in_order("labels", "chunk"))
+        trace = [F.sum(F.size("labels")).alias("window_count"), labels.alias("window_labels")]
+    lists = final_lists(_phrase_chunks(debounced, *gathered).dropna(subset=["flush"]), [CAMERA, "flush"], *trace)
+    return lists.select(
+        F.col("flush").alias("frame_id"),
+        *lists.drop("flush", "words").columns,
         F.array_join("words", " ").alias("words"),
         canonical_phrase(F.col("words"), PROMPT_WORDS, PROMPT_PREFIX).alias("prompt"),
     )
 
 
-def phrases(frames: DataFrame) -> DataFrame:
-    """``frame_id``, ``camera_id``, ``words`` and ``prompt`` of every flush."""
-    return flushed_phrases(phrase_chunks(debounced_frames(frames))).drop("phrase", "captured_at")
-
-
-def traced_phrases(frames: DataFrame) -> DataFrame:
-    """The :func:`phrases`, each with all the predictions made since the flush before it."""
-    debounced = materialize(debounced_frames(frames))
-    traces = (
-        lookup(debounced, debounced.where(_pressed(FLUSH)).select(*PHRASE), PHRASE, "left_semi")
-        .dropna(subset=["predicted"])
-        .groupBy(*PHRASE)
-        .agg(collect_in_order("predicted", "place").alias("labels"))
-    )
-    labels = F.coalesce("labels", text_array([]))
-    trace = [F.size(labels).cast("long").alias("window_count"), labels.alias("window_labels")]
-    traced = flushed_phrases(phrase_chunks(debounced)).join(traces, PHRASE, "left")
-    return traced.select("frame_id", CAMERA, *trace, "words", "prompt")
+def phrases(frames: DataFrame, traced: bool = False) -> DataFrame:
+    """The :func:`flushed_phrases` of a landmark log."""
+    return flushed_phrases(debounced_frames(frames), traced)
 
 
 def live_words(frames: DataFrame, shown: int = 10) -> DataFrame:
     """Per camera: how many words await a flush, and the last ``shown`` of them."""
     pending = F.when(F.col("flush").isNull(), F.col("edits")).otherwise(text_array([]))
-    tails = list_tails(phrase_chunks(debounced_frames(frames)).withColumn("edits", pending), PHRASE, shown)
+    tails = list_tails(_phrase_chunks(debounced_frames(frames)).withColumn("edits", pending), PHRASE, shown)
     return tails.groupBy(CAMERA).agg(
         F.max("length").alias("pending_words"), F.max(F.array_join("words", " ")).alias("shown_words")
     )
 
 
-def _pressed(key: str) -> Column:
-    return F.col("key_press") == key
+def _phrase_chunks(debounced: DataFrame, *also: Column) -> DataFrame:
+    """The edits of each phrase in chunks, with the ``flush`` frame that ends the phrase, or null if none has."""
+    nothing = text_array([])
+    edits = F.concat(
+        F.when(F.col("held").isNotNull(), F.array("held")).otherwise(nothing),
+        F.when(pressed(UNDO), F.array(F.lit(None))).otherwise(nothing),
+    )
+    flush = F.max(F.when(pressed(FLUSH), F.col("frame_id"))).alias("flush")
+    # A camera's first frame is kept even if nothing happens at it, so that every camera has a chunk.
+    relevant = debounced if also else debounced.where((F.size(edits) > 0) | pressed(FLUSH) | (F.col("place") == 1))
+    chunks = materialize(edit_chunks(relevant, PHRASE, "place", edits, flush, *also))
+    return lookup(chunks.drop("flush"), chunks.select(*PHRASE, "flush").dropna(), PHRASE)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,22 @@ def outage_after_storing(batch_id: int) -> Iterator[None]:
         yield
 
 
+def checkpoints_during(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[DataFrame]:
+    """A list that receives every table which is stored as a checkpoint from now on."""
+    kind, stored = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    return stored
+
+
+def keyed_rows(result: DataFrame, schema: str, *key: str) -> list[Row]:
+    """The rows of ``result``, after checking that it has exactly these columns and no ``key`` twice."""
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+    rows = result.collect()
+    assert len({tuple(row[name] for name in key) for row in rows}) == len(rows) > 0
+    return rows
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table from dictionaries; columns that a row leaves out are null."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

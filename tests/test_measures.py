@@ -39,9 +39,14 @@ def test_the_mode_is_the_smallest_of_the_most_frequent(spark):
     assert_rows(modes(df, ["text"]), [("text", "a")])
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="distinct values in id"):
-        labels.class_list(spark.range(labels.MAX_LABELS + 1), "id")
+def test_any_number_of_labels_is_encoded_and_reported(spark):
+    df = spark.range(20_000).select("id", F.format_string("%05d", "id").alias("truth"))
+    indexed = labels.with_class_index(df, "truth", labels.class_table(df, "truth"))
+    assert indexed.where("class_index = id").count() == 20_000
+    guessed = df.withColumn("guess", F.when(F.col("id") % 4 == 0, "00001").otherwise(F.col("truth")))
+    report = metrics.classification_report(metrics.outcome_counts(guessed, "truth", "guess"))
+    assert report.count() == 20_002
+    assert_rows(report.where("row_type = 'macro avg'").select("recall", "overall_accuracy"), [(0.75, 0.75)])
 
 
 @pytest.mark.parametrize(("negatives", "positives", "weight"), [(8, 2, 4), (2, 8, 1), (5, 0, 5), (0, 0, 1)])
@@ -74,7 +79,7 @@ def test_ranking_metrics_with_ties_across_ranges(spark, split_everything):
 def test_classification_report(spark):
     outcomes = [("a", "a"), ("a", "a"), ("a", "b"), ("c", "a"), ("c", None), (None, "d")]
     df = spark.createDataFrame(outcomes, "truth string, guess string")
-    matrix = metrics.confusion_matrix(df, "truth", "guess")
+    matrix = metrics.confusion_matrix(metrics.outcome_counts(df, "truth", "guess"))
     assert_rows(matrix, [(truth, guess, outcomes.count((truth, guess))) for truth in "abc" for guess in "abc"])
     expected = [
         ("class", "a", 2 / 3, 2 / 3, 2 / 3, 3, 0.5),
@@ -84,7 +89,7 @@ def test_classification_report(spark):
         ("weighted avg", "weighted avg", 0.5, 0.5, 0.5, 4, 0.5),
     ]
     assert_rows(metrics.classification_report(matrix), expected)
-    assert_rows(metrics.classification_report(metrics.confusion_matrix(df.limit(0), "truth", "guess")), [])
+    assert_rows(metrics.classification_report(metrics.confusion_matrix(matrix.limit(0))), [])
 
 
 def scores_of(spark, pairs):

@@ -12,7 +12,7 @@ from tallyworks.operators import ranking, word_lists
 from tallyworks.operators.intervals import admit_in_order, smallest_active
 from tallyworks.operators.joins import asof_join
 from tallyworks.operators.running import MIN_SLICE_ROWS_SETTING, Latest, SplitWindow, Total, row_number, running
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, checkpoints_during, settings
 
 
 def test_split_window_equals_a_plain_window(spark, split_everything):
@@ -43,6 +43,12 @@ def test_a_hot_key_is_spread_over_tasks_even_if_all_its_times_tie(spark, split_e
     assert max(right for _, right in tasks) < 20_000 / 3
 
 
+def test_a_running_total_stores_its_input_once(spark, split_everything, monkeypatch):
+    stored = checkpoints_during(monkeypatch, spark)
+    running(spark.range(1000).selectExpr("id", "0 AS key", "'wide' AS payload"), ["key"], ["id"], place=row_number())
+    assert len(stored) > 1 and sum("payload" in table.columns for table in stored) == 1
+
+
 def test_thousands_of_cuts_keep_the_plan_small(spark, split_everything):
     df = spark.range(60_000).select("id", F.lit("hot").alias("key"))
     large_cluster = {"spark.sql.shuffle.partitions": "5000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
@@ -77,6 +83,7 @@ def test_samples_and_splits_ignore_the_layout(spark):
     assert_rows(ranking.random_split(df, "id"), [(n, "test" if n in drawn[:15] else "train") for n in range(50)])
     newest = ranking.ordered_split(df, [F.desc("id")]).where("data_split = 'test'")
     assert sorted(row.id for row in newest.collect()) == list(range(10))
+    assert [df.where(ranking.in_first_share(df, ["id"], percent)).count() for percent in (1, 81)] == [0, 40]
 
 
 def test_asof_join(spark, either_layout):
@@ -131,10 +138,12 @@ def apply_edits(words, edits):
     return words
 
 
-def test_shortened_edits_have_the_same_effect_on_every_list():
-    for edits in itertools.product(["a", "b", None], repeat=7):
+def test_shortened_edits_have_the_same_effect_on_every_list(spark):
+    histories = [(edits,) for edits in itertools.product(["a", "b", None], repeat=7)]
+    table = spark.createDataFrame(histories, "edits array<string>")
+    for edits, short in table.withColumn("short", word_lists.shortened(F.col("edits"))).collect():
         for words in ([], ["a"], ["b", "a"], ["a", "c", "b"]):
-            assert apply_edits(words, word_lists.shorten(edits)) == apply_edits(words, edits)
+            assert apply_edits(words, short) == apply_edits(words, edits)
 
 
 def test_long_word_lists_are_put_together_from_chunks(spark):

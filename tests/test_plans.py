@@ -9,7 +9,7 @@ from tallyworks.plans.delivery import queries as delivery
 from tallyworks.plans.game import queries as game
 from tallyworks.plans.gestures import queries as gestures
 from tallyworks.plans.retail import queries as retail
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, checkpoints_during, settings
 
 
 @pytest.fixture
@@ -33,8 +33,19 @@ def test_a_report_reads_no_table_that_it_does_not_need(spark, small_tables, plan
     assert "stores.parquet" not in plan_of(retail.promo_impact(spark, small_tables))
 
 
-def test_words_are_found_without_reading_landmarks(spark, small_tables, plan_of):
-    assert "landmarks" not in plan_of(gestures.gesture_phrases(spark, small_tables))
+@pytest.mark.parametrize("query", [gestures.gesture_phrases, gestures.gesture_live_words])
+def test_words_are_found_without_landmarks_or_python(spark, small_tables, plan_of, monkeypatch, query):
+    stored = checkpoints_during(monkeypatch, spark)
+    plan = plan_of(query(spark, small_tables)) + "".join(map(plan_of, stored))
+    assert "hand_frames" in plan and "landmarks" not in plan and "EvalPython" not in plan
+
+
+def test_windows_shuffle_the_coordinates_once(spark, small_tables, plan_of):
+    assert plan_of(gestures.gesture_windows(spark, small_tables)).count("hashpartitioning") == 1
+
+
+def test_baskets_are_aggregated_in_one_shuffle(spark, small_tables, plan_of):
+    assert plan_of(delivery.basket_features(spark, small_tables)).count("hashpartitioning") == 1
 
 
 def test_recent_results_are_limited_before_the_shuffle(spark, small_tables, split_everything, plan_of):
