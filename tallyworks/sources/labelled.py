@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.sources import files
 from tallyworks.sources.outputs import write_parquet
+from tallyworks.sources.tables import local_table
+from tallyworks.sources.versions import VersionedFolder
 
 # An array file is a short header and at most this many bytes per value; anything larger is not even opened.
 _MAX_HEADER_BYTES, _MAX_VALUE_BYTES = 65_536, 16
-_PLANNED_TASKS_PER_TASK = 32
+_ENTRY_COLUMNS = "path string, is_file boolean, length bigint"
 
 
 def folder_name(label: Column) -> Column:
@@ -43,12 +45,14 @@ def write_by_label(samples: DataFrame, path: str, label: str) -> DataFrame:
 
 
 def write_array_files(samples: DataFrame, root: str, label: str, shape: tuple[int, ...]) -> int:
-    """Write each ``sequence`` to ``root/<label>/sample_<sample_no>.npy``, and return the number of files.
+    """Write each ``sequence`` as ``<label>/sample_<sample_no>.npy`` in a new version under ``root``; count them.
 
     Executors write the files through PyArrow, so ``root`` must be on a file system that it knows. Names follow from
     the rows, so a task that runs again writes the same files again.
     """
-    location = files.qualified(samples.sparkSession, root)
+    versions = VersionedFolder(samples.sparkSession, root)
+    version = versions.unused_number()
+    location = files.qualified(samples.sparkSession, versions.path(version))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = fs.FileSystem.from_uri(location)
@@ -63,45 +67,64 @@ def write_array_files(samples: DataFrame, root: str, label: str, shape: tuple[in
             yield pa.record_batch({"files": [len(batch)]})
 
     rows = samples.select(folder_name(F.col(label)).alias("folder"), "sample_no", "sequence")
-    return rows.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    with versions.new_version(version):
+        return rows.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def scan_labelled_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``length``, ``content`` and ``label`` of every file in a folder directly under ``root``.
+def current_tree(spark: SparkSession, root: str) -> str:
+    """The newest version that :func:`write_array_files` put under ``root``, or else ``root`` itself."""
+    versions = VersionedFolder(spark, root)
+    return versions.latest() if versions.numbers() else root
 
-    Spark passes over empty files, and over those whose name starts with a dot or an underscore.
+
+def scan_labelled_files(spark: SparkSession, tree: str) -> DataFrame:
+    """``path``, ``is_file``, ``length`` and ``label`` of every entry of the folders directly under ``tree``.
+
+    Tasks list the folders through PyArrow, because Spark's readers pass over empty files and hidden names.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    parts = F.split("path", "/+")
-    root_depth = len([part for part in files.qualified(spark, root).split("/") if part])
-    labelled = found.where(F.size(parts) == root_depth + 2)
-    return labelled.withColumn("label", label_of_folder(F.element_at(parts, -2)))
+    location = files.qualified(spark, tree)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = fs.FileSystem.from_uri(location)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            if entries := file_system.get_file_info(fs.FileSelector(folder)):
+                rows = [{"path": entry.path, "is_file": entry.is_file, "length": entry.size or 0} for entry in entries]
+                yield pa.RecordBatch.from_pylist(rows)
+
+    def entries_of(folders: DataFrame) -> DataFrame:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return folders.mapInArrow(list_folders, _ENTRY_COLUMNS).repartition(tasks, "path")
+
+    top = entries_of(local_table(spark, "path string", [fs.FileSystem.from_uri(location)[1:]]))
+    label = label_of_folder(F.element_at(F.split("path", "/"), -2))
+    return entries_of(top.where(~F.col("is_file"))).withColumn("label", label)
 
 
 def load_array_files(spark: SparkSession, root: str, shape: tuple[int, int]) -> DataFrame:
-    """Every labelled file as ``path``, ``label``, ``sample_no``, and either a ``sequence`` or a ``problem``."""
+    """Every labelled entry as ``path``, ``label``, ``sample_no``, and either a ``sequence`` or a ``problem``."""
+    tree = current_tree(spark, root)
+    location = files.qualified(spark, tree)
 
     @F.arrow_udf("sequence array<array<float>>, problem string")
-    def decode(contents: pa.Array) -> pa.Array:
-        arrays = np.zeros((len(contents), *shape), dtype=np.float32)
-        problems = [_read_array(content.as_py(), array) for content, array in zip(contents, arrays, strict=True)]
+    def decode(paths: pa.Array, known_problems: pa.Array) -> pa.Array:
+        file_system, _ = fs.FileSystem.from_uri(location)
+        arrays = np.zeros((len(paths), *shape), dtype=np.float32)
+        entries = zip(paths.to_pylist(), known_problems.to_pylist(), arrays, strict=True)
+        problems = [known or _read_array(file_system, path, array) for path, known, array in entries]
         return pa.StructArray.from_arrays([to_lists(arrays), pa.array(problems, pa.string())], ["sequence", "problem"])
 
-    number = F.regexp_extract("path", r"(\d+)(\.\w+)?\z", 1).try_cast("bigint")
-    found = scan_labelled_files(spark, root).withColumn("sample_no", number)
-    fits = F.col("length") <= _MAX_HEADER_BYTES + _MAX_VALUE_BYTES * math.prod(shape)
-    decoded = found.where(fits).withColumn("decoded", decode("content"))
+    is_too_large = F.col("length") > _MAX_HEADER_BYTES + _MAX_VALUE_BYTES * math.prod(shape)
+    known_problem = F.when(~F.col("is_file"), "not a file").when(is_too_large, "file is too large")
+    decoded = scan_labelled_files(spark, tree).withColumn("decoded", decode("path", known_problem))
+    number = F.regexp_extract("path", r"(\d+)(\.\w+)?\z", 1).try_cast("bigint").alias("sample_no")
     sequence = F.when(F.col("decoded.problem").isNull(), F.col("decoded.sequence")).alias("sequence")
-    too_large = found.where(~fits).select("path", "label", "sample_no", F.lit("file is too large").alias("problem"))
-    loaded = decoded.select("path", "label", "sample_no", sequence, "decoded.problem")
-    # Spark plans a task for every few dozen files, however small they are.
-    tasks = max(spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // _PLANNED_TASKS_PER_TASK)
-    return loaded.coalesce(tasks).unionByName(too_large.coalesce(tasks), allowMissingColumns=True)
+    return decoded.select("path", "label", number, sequence, "decoded.problem")
 
 
-def _read_array(content: bytes, target: np.ndarray) -> str | None:
+def _read_array(file_system: fs.FileSystem, path: str, target: np.ndarray) -> str | None:
     """Fill ``target`` from an ``.npy`` file, or say why not. Only numbers are read, so no stored code can run."""
-    file, npy = io.BytesIO(content), np.lib.format
+    with file_system.open_input_stream(path, compression=None) as stream:
+        file, npy = io.BytesIO(stream.read()), np.lib.format
     try:
         read_header = npy.read_array_header_1_0 if npy.read_magic(file) == (1, 0) else npy.read_array_header_2_0
         shape, column_major, kind = read_header(file)

@@ -43,6 +43,7 @@ SCHEMAS = {
     "kiosk_requests": """
         request_id bigint, requested_at timestamp_ntz, request_type string, user_id bigint, user_name string,
         email string, log_type string, faces array<struct<name: string, prob: double>>, image binary""",
+    "sign_pairs": "pair_id bigint, input string, target string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": "doc_id bigint, text string",
 }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
 
+_NAME = "[0-9]" * 6 + "*"
 _MARKER = "_COMMITTED"
 _SCHEMA = "_schema.json"
 
@@ -30,10 +31,15 @@ class VersionedFolder:
     def path(self, number: int) -> str:
         return f"{self.root}/{number:06d}"
 
-    def numbers(self) -> list[int]:
-        """The committed versions, oldest first."""
-        markers = files.glob(self.spark, f"{self.root}/[0-9]*/{_MARKER}")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
+    def numbers(self, holding: str = _MARKER) -> list[int]:
+        """The committed versions, oldest first; optionally only those ``holding`` a table or file of that name."""
+        found = [files.glob(self.spark, f"{self.root}/{_NAME}/{name}") for name in {holding, _MARKER}]
+        return sorted(set.intersection(*({int(path.split("/")[-2]) for path in paths} for paths in found)))
+
+    def unused_number(self) -> int:
+        """A number beyond all versions, also those that were left half written."""
+        paths = files.glob(self.spark, f"{self.root}/{_NAME}")
+        return max((int(path.split("/")[-1]) for path in paths), default=-1) + 1
 
     def has(self, number: int) -> bool:
         return files.exists(self.spark, f"{self.path(number)}/{_MARKER}")
@@ -68,5 +74,13 @@ class VersionedFolder:
     def read(self, table: str, *numbers: int) -> DataFrame:
         """One table of the newest version, or its rows in all the given versions."""
         paths = [f"{self.path(number)}/{table}" for number in numbers] or [f"{self.latest()}/{table}"]
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{paths[-1]}/{_SCHEMA}")))
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(self._schema(paths[-1])).parquet(*paths)
+
+    def read_partitions(self, table: str, column: str, parts: Iterable[tuple[int, int]]) -> DataFrame:
+        """The rows of the given pairs of version and value of the partition ``column``, without it, in one scan."""
+        paths = [f"{self.path(number)}/{table}/{column}={value}" for number, value in sorted(set(parts))]
+        schema = StructType([field for field in self._schema(f"{self.path(0)}/{table}") if field.name != column])
+        return self.spark.read.schema(schema).parquet(*(path for path in paths if files.exists(self.spark, path)))
+
+    def _schema(self, table_path: str) -> StructType:
+        return StructType.fromJson(json.loads(files.read_text(self.spark, f"{table_path}/{_SCHEMA}")))
