@@ -1,80 +1,208 @@
-"""A phrase table that expands bare words into a sentence, learned by counting over pairs of words and sentence.
+"""Wording bare words as a sentence, learned by counting over pairs of words and sentence.
 
-From "we go park" and "We are going to the park." it learns that "go" after "we" is worded "are going", and "park"
-after "go" is worded "to the park". It is no language model: a word in a context that it has not seen is copied.
+Words that were seen as a whole get their most frequent sentence. Any others are worded step by step. Training finds
+each word in its sentence, and so sees which words are left out, which change places, and what stands at each joint
+between two of them: an ending, further words, and a capital. Decision lists learn those choices from the words
+around, and from each word's kind, which is the usual number of added words before and after it.
 """
 
 from __future__ import annotations
 
-import re
-from difflib import SequenceMatcher
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import collect_in_order
 from tallyworks.functions.text import tokens
+from tallyworks.models.decisions import clues_of, decide, learn_rules, telling_clue
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.partitions import spread
+from tallyworks.sources.versions import VersionedFolder
+from tallyworks.sources.workspace import materialize
+
+# A word can be moved behind any of this many words that follow it.
+REACH = 4
 
-# The word before the first and after the last word of a sentence.
-EDGE = ""
+# A word is also found with up to this many letters added, if it has at least two itself.
+ENDING_LETTERS = 3
 
-# A longer stretch of a sentence between two of the words is content of its own, not a way to word the second.
-MAX_WORDING_TOKENS = 5
-
-
-def wordings(words: str, sentence: str) -> list[list[str]]:
-    """``[previous, word, wording]`` for every two neighbouring words that the sentence has in the same order."""
-    bare = [EDGE, *words.lower().split(), EDGE]
-    written = [EDGE, *re.findall(r"\w+(?:'\w+)?|[^\w\s]", sentence), EDGE]
-    matcher = SequenceMatcher(None, _stems(bare[1:-1]), _stems(written[1:-1]), autojunk=False)
-    places = {a + step: b + step for a, b, size in matcher.get_matching_blocks() for step in range(1, size + 1)}
-    places |= {0: 0, len(bare) - 1: len(written) - 1}
-    return [
-        [bare[index - 1], bare[index], " ".join(written[places[index - 1] + 1 : place + 1]).strip()]
-        for index, place in sorted(places.items())
-        if index - 1 in places and place - places[index - 1] <= MAX_WORDING_TOKENS
-    ]
-
-
-def fit_wordings(pairs: DataFrame) -> DataFrame:
-    """From ``input`` and ``target``: each ``previous`` and ``word`` with its most frequent ``wording``."""
-
-    @F.arrow_udf("array<array<string>>")
-    def align(words: pa.Array, sentences: pa.Array) -> pa.Array:
-        return pa.array(map(wordings, words.to_pylist(), sentences.to_pylist()), pa.list_(pa.list_(pa.string())))
-
-    seen = pairs.select(F.explode(align("input", "target")).alias("seen"))
-    parts = [F.col("seen")[index].alias(name) for index, name in enumerate(["previous", "word", "wording"])]
-    counts = seen.groupBy(*parts).agg(F.count("*").alias("examples"))
-    return counts.groupBy("previous", "word").agg(
-        F.min_by("wording", F.struct(-F.col("examples"), "wording")).alias("wording"),
-        F.max("examples").alias("examples"),
+_WORD = r"[\p{L}\p{M}\p{N}']+"
+_YES = "true"
+
+
+class WordingModel(NamedTuple):
+    """The ``sentences`` of whole phrases, the ``kinds`` of words, and the ``rules`` of the decision lists."""
+
+    sentences: DataFrame
+    kinds: DataFrame
+    rules: DataFrame
+
+    @classmethod
+    def fit(cls, pairs: DataFrame) -> WordingModel:
+        """Learn from the columns ``input`` and ``target``, of any length."""
+        phrases = _numbered(pairs.select(_phrase(F.col("input")), _single_spaced(F.col("target")).alias("sentence")))
+        counts = phrases.groupBy("phrase", "sentence").count()
+        commonest = F.min_by("sentence", F.struct(-F.col("count"), "sentence")).alias("sentence")
+
+        aligned = materialize(_align(phrases))
+        written = aligned.where(F.col("rank").isNotNull())
+        gaps = written.withColumn("next_gap", F.lead("gap").over(Window.partitionBy("id").orderBy("rank")))
+        usual = (F.least(F.round(F.avg(F.size(gap))), F.lit(2)).cast("int") for gap in ("gap", "next_gap"))
+        kinds = materialize(gaps.groupBy("word").agg(F.concat_ws("-", *usual).alias("kind")))
+
+        kinded = lookup(aligned, kinds, ["word"])
+        orders = _order_cases(kinded.where(F.col("word") != ""), taught=True)
+        joints = _joint_cases(kinded.where(F.col("rank").isNotNull()), taught=True)
+        cases = orders.unionByName(joints, allowMissingColumns=True).dropna(subset=["answer"])
+        return cls(counts.groupBy("phrase").agg(commonest), kinds, learn_rules(cases))
+
+    @classmethod
+    def load(cls, spark: SparkSession, source: str) -> WordingModel:
+        """The newest model saved under ``source``."""
+        return cls(*map(VersionedFolder(spark, source).read, cls._fields))
+
+    def save(self, destination: str) -> None:
+        VersionedFolder(self.rules.sparkSession, destination).publish(self._asdict())
+
+    def with_sentence(self, df: DataFrame, words: Column) -> DataFrame:
+        """Add the ``sentence`` for the text ``words``, whose case and spacing play no part; empty for no words."""
+        asked = materialize(df.select(F.struct("*").alias("row"), _phrase(words)))
+        # The same few phrases come again and again, so each is worded only once.
+        recalled = asked.select("phrase").distinct().join(self.sentences, "phrase", "left")
+        phrases = _numbered(recalled)
+        composed = self._compose(phrases.where(F.col("sentence").isNull()))
+        sentence = F.coalesce("sentence", F.nullif("composed", F.lit("")), "phrase").alias("sentence")
+        worded = phrases.join(composed, "id", "left").select("phrase", sentence)
+        return lookup(asked, worded, ["phrase"]).select("row.*", "sentence")
+
+    def _compose(self, phrases: DataFrame) -> DataFrame:
+        """The sentence ``composed`` for each ``id`` that has words."""
+        is_yes = F.col("answer") == _YES
+        orders = decide(_order_cases(lookup(_bare_words(phrases), self.kinds, ["word"])), self.rules)
+        placed = orders.groupBy("id", "place", "word", "kind").agg(
+            F.count_if((F.col("question") == "kept") & ~is_yes).alias("dropped"),
+            F.max(F.when((F.col("question") == "passes") & is_yes, F.col("distance") + 0.5).otherwise(0)).alias("move"),
+        )
+        rank = F.struct(F.col("place") + F.col("move"), "place").cast("struct<to: double, place: int>").alias("rank")
+        end = F.struct(F.lit(float("inf")).alias("to"), F.lit(0).alias("place")).alias("rank")
+        entries = F.array(
+            F.when(F.col("dropped") == 0, F.struct("word", rank)),
+            F.when(F.col("place") == 0, F.struct(F.lit("").alias("word"), end)),
+        )
+        ordered = lookup(placed.select("id", F.inline(F.array_compact(entries))), self.kinds, ["word"])
+
+        joints = decide(_joint_cases(ordered), self.rules).groupBy("id", "rank", "word")
+        answers = joints.agg(F.map_from_entries(F.collect_list(F.struct("question", "answer"))).alias("answers"))
+        word = F.when(F.col("answers.capital") == _YES, F.initcap("word")).otherwise(F.col("word"))
+        piece = F.concat_ws("", "answers.ending", "answers.between", "answers.lead", F.lit(" "), word)
+        text = F.trim(F.array_join(collect_in_order(piece, "rank"), ""))
+        opening = F.min_by("answers.opening", "rank") == _YES
+        capitalised = F.overlay(text, F.upper(F.left(text, F.lit(1))), 1, 1)
+        return answers.groupBy("id").agg(F.when(opening, capitalised).otherwise(text).alias("composed"))
+
+
+def _single_spaced(text: Column) -> Column:
+    return F.array_join(tokens(F.coalesce(text, F.lit(""))), " ")
+
+
+def _phrase(words: Column) -> Column:
+    return _single_spaced(F.lower(words)).alias("phrase")
+
+
+def _numbered(phrases: DataFrame) -> DataFrame:
+    return spread(materialize(phrases.withColumn("id", F.monotonically_increasing_id())))
+
+
+def _words_of_phrase() -> Column:
+    return F.regexp_extract_all("phrase", F.lit(_WORD), 0)
+
+
+def _bare_words(phrases: DataFrame) -> DataFrame:
+    return phrases.select("id", F.posexplode(_words_of_phrase()).alias("place", "word"))
+
+
+def _align(phrases: DataFrame) -> DataFrame:
+    """Each bare word and, if the sentence has it, its ``rank``, ``ending``, ``capital`` and the ``gap`` before it.
+
+    The n-th use of a word in the sentence stands for its n-th use in the phrase. The empty word ends every sentence.
+    """
+    pieces = F.regexp_extract_all(F.concat(F.lit(" "), "sentence"), F.lit(rf" ?({_WORD}|\S)|\z"), 0)
+    spelled, lowered = F.ltrim("piece"), F.lower(F.ltrim("piece"))
+    cut = (F.left(lowered, F.greatest(F.length(lowered) - letters, F.lit(2))) for letters in range(ENDING_LETTERS + 1))
+    stems = phrases.select("id", F.posexplode(pieces).alias("rank", "piece"))
+    stems = stems.withColumn("word", F.explode(F.array_distinct(F.array(*cut))))
+
+    bare = phrases.select("id", F.posexplode(F.array_append(_words_of_phrase(), "")).alias("place", "word"))
+    listed = bare.select("id", "word", F.col("word").alias("found")).distinct()
+    longest = F.max("found").alias("word")
+    matched = stems.join(listed, ["id", "word"], "left").groupBy("id", "rank", "piece").agg(longest)
+
+    def by_use(rows: DataFrame, order: str) -> DataFrame:
+        return rows.withColumn("use", F.row_number().over(Window.partitionBy("id", "word").orderBy(order)))
+
+    both = by_use(matched, "rank").join(by_use(bare, "place"), ["id", "word", "use"], "full")
+    from_end = Window.partitionBy("id").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, 0)
+    is_word = F.col("place").isNotNull()
+    ending = F.substr(lowered, F.length("word") + 1).alias("ending")
+    own = F.struct("word", "rank", ending, (spelled != lowered).cast("string").alias("capital"))
+    gap = F.sort_array(F.collect_list(F.when(~is_word, F.struct("rank", "piece"))))["piece"].alias("gap")
+    joints = both.withColumn("joint", F.last("place", ignorenulls=True).over(from_end)).groupBy("id", "joint")
+    words = joints.agg(F.max(F.when(is_word, own)).alias("own"), gap)
+    return words.select("id", F.col("joint").alias("place"), "own.*", "gap")
+
+
+def _order_cases(words: DataFrame, taught: bool = False) -> DataFrame:
+    """For each bare word: is it ``kept``, and does it come after the word at each ``distance``, which it ``passes``?"""
+    in_phrase = Window.partitionBy("id").orderBy("place")
+    own = F.struct("word", "kind", F.col("rank") if taught else F.lit(None).cast("int").alias("rank"))
+    following = F.array(*(F.lead(own, distance).over(in_phrase) for distance in range(REACH + 1)))
+    context = words.withColumns({"ahead": following, "first": F.first("word").over(in_phrase)})
+    ahead = [F.col("ahead")[distance] for distance in range(REACH + 1)]
+
+    def case(question: str, distance: int, clues: Column, answer: Column) -> Column:
+        asked = F.lit(question).alias("question"), F.lit(distance).alias("distance")
+        return F.when(ahead[distance].isNotNull(), F.struct(*asked, clues, answer.cast("string").alias("answer")))
+
+    clues = clues_of([], ["word"], ["word", ahead[1].word], ["word", "first"])
+    cases = [case("kept", 0, clues, ahead[0].rank.isNotNull())]
+    for distance in range(1, REACH + 1):
+        between, other = [entry.word for entry in ahead[:distance]], ahead[distance]
+        clues = clues_of([], ["word", other.word], [*between, other.word], [*between, other.kind])
+        cases.append(case("passes", distance, clues, ahead[0].rank > other.rank))
+    listed = context.select("id", "place", "word", "kind", F.inline(F.array_compact(F.array(*cases))))
+    return listed if taught else listed.drop("answer")
+
+
+def _joint_cases(words: DataFrame, taught: bool = False) -> DataFrame:
+    """Before each written word: the ``ending`` of the last one, the text ``between``, its ``lead`` and ``capital``.
+
+    Whether the sentence has an ``opening`` capital is asked apart, since that may fall on an added word.
+    """
+    in_sentence = Window.partitionBy("id").orderBy("rank")
+    context = words.withColumns(
+        {
+            "last": F.lag("word", 1, "").over(in_sentence),
+            "last_kind": F.lag("kind", 1, "").over(in_sentence),
+            "second_last": F.lag("word", 2, "").over(in_sentence),
+            "first": F.first("word").over(in_sentence),
+        }
     )
-
-
-def with_sentence(df: DataFrame, words: Column, table: DataFrame) -> DataFrame:
-    """Add the ``sentence`` for the text ``words``; it is empty where there are no words."""
-    phrases = df.withColumn("_words", tokens(F.lower(words)))
-    edge = F.array(F.lit(EDGE))
-    neighbours = F.arrays_zip(F.concat(edge, "_words").alias("previous"), F.concat("_words", edge).alias("word"))
-    wording = F.coalesce("wording", F.when(F.col("word") == EDGE, ".").otherwise(F.col("word")))
-    text = F.trim(F.regexp_replace(F.array_join(collect_in_order(wording, "place"), " "), r" ([.,;:!?])", "$1"))
-    # The same few phrases come again and again, so each is worded only once.
-    sentences = (
-        phrases.where(F.size("_words") > 0)
-        .select("_words")
-        .distinct()
-        .select("_words", F.posexplode(neighbours).alias("place", "pair"))
-        .select("_words", "place", "pair.*")
-        .join(table, ["previous", "word"], "left")
-        .groupBy("_words")
-        .agg(F.overlay(text, F.upper(F.left(text, F.lit(1))), 1, 1).alias("sentence"))
-    )
-    return lookup(phrases, sentences, ["_words"]).drop("_words").fillna("", ["sentence"])
-
-
-def _stems(words: list[str]) -> list[str]:
-    """The words without case and common English endings, so that "go" finds "going"."""
-    return [re.sub(r"(?<=\w\w)(ing|ed|es|e|s)$", "", word.lower()) for word in words]
+    both_sides = [[left, right] for left in ("last", "last_kind") for right in ("word", "kind")]
+    wider = [["first", *pair] for pair in both_sides[1:]]
+    wider += [["second_last", "last_kind", other] for other in ("kind", "first")]
+    clues = clues_of([], ["last"], ["word"], *both_sides, *wider)
+    answers = {
+        "ending": F.lag("ending", 1, "").over(in_sentence),
+        "between": F.array_join(F.slice("gap", 1, F.greatest(F.size("gap") - 1, F.lit(0))), ""),
+        "lead": F.coalesce(F.try_element_at("gap", F.lit(-1)), F.lit("")),
+        "capital": F.when((F.col("last") != "") | (F.size("gap") > 0), F.col("capital")),
+        "opening": F.when(F.col("last") == "", F.coalesce(F.get("gap", 0).rlike(r"\p{Lu}").cast("string"), "capital")),
+    }
+    if taught:
+        known = context.withColumn("answers", F.map_from_arrays(F.lit(list(answers)), F.array(*answers.values())))
+        cases, kept = known.select("*", F.explode("answers").alias("question", "answer")), ["answer"]
+    else:
+        cases, kept = context.withColumn("question", F.explode(F.lit(list(answers)))), ["id", "rank", "word"]
+    neighbours = F.when(F.col("question").isin("between", "lead"), telling_clue("last", "word"))
+    return cases.select(*kept, "question", F.array_compact(F.array_append(clues, neighbours)).alias("clues"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.models.perceptron import Perceptron
-from tallyworks.operators.metrics import classification_report, confusion_matrix
+from tallyworks.operators.metrics import classification_report, confusion_matrix, outcome_counts
 from tallyworks.plans.gestures import jobs, phrases
 from tallyworks.plans.gestures.classifier import clip_examples, fit_classifier
 from tallyworks.plans.gestures.clips import encoded_split
@@ -50,19 +50,17 @@ def gesture_classifier_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 def gesture_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How often the cameras' own model takes each recorded gesture for each other one."""
-    return _device_confusion(spark, folder).toDF("gesture", "predicted", "frames")
+    return confusion_matrix(_device_outcomes(spark, folder)).toDF("gesture", "predicted", "frames")
 
 
 def gesture_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of the cameras' own model."""
-    return classification_report(_device_confusion(spark, folder))
+    return classification_report(_device_outcomes(spark, folder))
 
 
 def gesture_to_phrase(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases that the trained classifier reads from the raw frames."""
-    model = new_folder(spark, "gesture-model")
-    fit_classifier(clip_examples(_frames(spark, folder))).save(spark, model)
-    return jobs.transcribe(spark, folder, model)
+    return jobs.transcribe(spark, folder, _saved_classifier(spark, folder))
 
 
 def gesture_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +79,10 @@ def gesture_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_generate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every flushed phrase with its sentence, worded by a phrase table learned from ``conversations``."""
+    """A sentence for every flushed phrase and held-out pair, by a model learned from the other ``sign_pairs``."""
     output = new_folder(spark, "sentences")
-    gesture_phrases(spark, folder).write.parquet(f"{output}/phrases")
     sentences.train(spark, folder, f"{output}/model")
-    return sentences.generate(spark, f"{output}/phrases", f"{output}/model")
+    return sentences.word_and_score(spark, gesture_phrases(spark, folder), folder, f"{output}/model", output)
 
 
 def gesture_live_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +105,19 @@ def gesture_phrases_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.maintain_phrases(spark, folder, new_folder(spark, "phrases"))
 
 
+def gesture_translate_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sentences that the two trained models read from the raw frames, once all have been streamed."""
+    output = new_folder(spark, "translation")
+    sentences.train(spark, folder, f"{output}/model")
+    return streams.translate(spark, folder, _saved_classifier(spark, folder), f"{output}/model", output)
+
+
+def _saved_classifier(spark: SparkSession, folder: str) -> str:
+    model = new_folder(spark, "gesture-model")
+    fit_classifier(clip_examples(_frames(spark, folder))).save(spark, model)
+    return model
+
+
 def _frames(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "hand_frames")
 
@@ -116,6 +126,6 @@ def _predicted_frames(spark: SparkSession, folder: str) -> DataFrame:
     return _frames(spark, folder).select("*", device_prediction())
 
 
-def _device_confusion(spark: SparkSession, folder: str) -> DataFrame:
+def _device_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     recorded = distinct_frames(_frames(spark, folder).dropna(subset=["gesture"]), "gesture", device_prediction())
-    return confusion_matrix(recorded, "gesture", "predicted")
+    return outcome_counts(recorded, "gesture", "predicted")

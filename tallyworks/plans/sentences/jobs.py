@@ -1,54 +1,68 @@
-"""The sentence jobs."""
+"""The sentence jobs.
+
+``source`` is a folder of tables, or a ``.csv`` with the columns ``input`` and ``target``. Turn ``multiline`` off if
+such a file holds no line breaks, so that it is read in parallel.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.models.wording import fit_wordings, with_sentence
+from tallyworks.models.wording import WordingModel
+from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.partitions import spread
 from tallyworks.operators.text_metrics import text_scores
 from tallyworks.plans.sentences.pairs import (
     PROMPT_PREFIX,
     conversation_pairs,
     encode_pairs,
+    is_held_out,
     pair_vocabulary,
+    prompted_words,
     tokenize_pairs,
+    usable_pairs,
 )
 from tallyworks.sources.csv import apply_schemas, is_csv, read_csv_text, write_csv
 from tallyworks.sources.outputs import write_parquet
 from tallyworks.sources.tables import read_table
-from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 
 
-def read_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """Pairs from a ``.csv`` with the columns ``input`` and ``target``, or from a folder holding ``conversations``."""
+def prepare_pairs(spark: SparkSession, source: str, output: str, multiline: bool = True) -> DataFrame:
+    """Encode text pairs as fixed-length token ids and masks, and save the vocabulary."""
     if is_csv(source):
-        (rows,) = apply_schemas({source: (read_csv_text(spark, source, multiline=True), "input string, target string")})
-        pairs = rows.dropna()
+        pairs = _csv_pairs(spark, source, multiline)
     else:
         pairs = conversation_pairs(read_table(spark, source, "conversations"))
-    return spread(materialize(pairs))
-
-
-def prepare_pairs(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Encode text pairs as fixed-length token ids and masks, and save the vocabulary."""
-    tokenized = tokenize_pairs(read_pairs(spark, source))
+    tokenized = tokenize_pairs(spread(materialize(pairs)))
     return encode_pairs(tokenized, write_parquet(pair_vocabulary(tokenized), f"{output}/vocabulary"))
 
 
-def train(spark: SparkSession, source: str, model: str) -> DataFrame:
-    """Learn from text pairs how bare words are worded in a sentence, and save that phrase table."""
-    store = VersionedFolder(spark, model)
-    store.publish({"wordings": fit_wordings(read_pairs(spark, source))})
-    return store.read("wordings")
+def train(spark: SparkSession, source: str, model: str, multiline: bool = True) -> DataFrame:
+    """Learn how bare words are worded, from all pairs but the held-out ones; save the model and return its rules."""
+    pairs = _csv_pairs(spark, source, multiline) if is_csv(source) else _sign_pairs(spark, source).where(~is_held_out())
+    WordingModel.fit(usable_pairs(pairs)).save(model)
+    return WordingModel.load(spark, model).rules
 
 
 def generate(spark: SparkSession, prompts: str, model: str) -> DataFrame:
-    """Add a sentence from the saved phrase table to every row of a Parquet table with the column prompt."""
-    words = F.regexp_replace("prompt", f"^{PROMPT_PREFIX}", "")
-    return with_sentence(spark.read.parquet(prompts), words, VersionedFolder(spark, model).read("wordings"))
+    """Add a sentence from the saved model to every row of a Parquet table with the column prompt."""
+    return WordingModel.load(spark, model).with_sentence(spark.read.parquet(prompts), prompted_words())
+
+
+def word_and_score(spark: SparkSession, phrases: DataFrame, source: str, model: str, output: str) -> DataFrame:
+    """Word the flushed ``phrases`` and the held-out pairs. Every row carries the pairs' exact match and BLEU."""
+    held_out = usable_pairs(_sign_pairs(spark, source)).where(is_held_out())
+    prompt = F.concat(F.lit(PROMPT_PREFIX), "input").alias("prompt")
+    prompts = [
+        held_out.select(F.lit("pair").alias("source"), F.col("pair_id").alias("source_id"), prompt, "input", "target"),
+        phrases.select(F.lit("phrase").alias("source"), F.col("frame_id").alias("source_id"), "prompt"),
+    ]
+    worded = materialize(WordingModel.load(spark, model).with_sentence(union_all(prompts), prompted_words()))
+    pairs = worded.where(F.col("source") == "pair").select("input", "target", F.col("sentence").alias("prediction"))
+    scores = write_evaluation(pairs, output).select("exact_match", "bleu").first().asDict()
+    return worded.drop("input").withColumns({name: F.lit(value).cast("double") for name, value in scores.items()})
 
 
 def evaluate(spark: SparkSession, predictions: str, output: str) -> DataFrame:
@@ -60,3 +74,12 @@ def write_evaluation(predictions: DataFrame, output: str) -> DataFrame:
     """Write all pairs to predictions.csv for inspection, and return their scores."""
     write_csv(predictions, f"{output}/predictions.csv")
     return text_scores(predictions, "prediction", "target")
+
+
+def _sign_pairs(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "sign_pairs").distinct()
+
+
+def _csv_pairs(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    (rows,) = apply_schemas({path: (read_csv_text(spark, path, multiline=multiline), "input string, target string")})
+    return rows.dropna()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import pad
@@ -13,6 +13,23 @@ from tallyworks.operators.vocabulary import build_vocabulary, encode_tokens
 PROMPT_PREFIX = "fix: "
 MAX_TOKENS = 64
 
+# One pair in this many is kept out of training, to measure the sentence model.
+HOLDOUT_EVERY = 5
+
+
+def usable_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs that have a token on both sides."""
+    return pairs.where((F.size(tokens(F.col("input"))) > 0) & (F.size(tokens(F.col("target"))) > 0))
+
+
+def is_held_out() -> Column:
+    return F.pmod("pair_id", F.lit(HOLDOUT_EVERY)) == HOLDOUT_EVERY - 1
+
+
+def prompted_words() -> Column:
+    """The column ``prompt`` without its prefix."""
+    return F.regexp_replace("prompt", f"^{PROMPT_PREFIX}", "")
+
 
 def conversation_pairs(conversations: DataFrame) -> DataFrame:
     """Every user turn as ``input`` with the assistant's next turn as ``target``."""

@@ -14,5 +14,5 @@ def text_pairs_prepare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_model_train(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved phrase table: how the answers in ``conversations`` word each word of the questions."""
+    """The saved rules by which the writers of ``sign_pairs`` order, inflect and join signed words."""
     return jobs.train(spark, folder, new_folder(spark, "sentence-model"))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from tallyworks.operators.text_metrics import text_scores
 from tallyworks.operators.vocabulary import build_vocabulary, encode_tokens
+from tallyworks.plans.gestures.queries import sentence_generate
 from tallyworks.plans.sentences import jobs, queries, sql
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, keyed_rows, read_rows
 
 
 def test_prepared_pairs_match_their_sql(spark, odd_tables, tables):
@@ -36,7 +38,8 @@ def test_held_out_phrases_become_sentences(spark, tmp_path):
     expected = [
         ("fix: dog go park", "The dog is going to the park."),
         ("fix: dog go park", "The dog is going to the park."),
-        ("fix: they go home", "They go home."),
+        ("fix: they go home", "They are going home."),
+        ("fix: WE  go", "We went!"),
         ("fix: ", ""),
         (None, ""),
     ]
@@ -49,3 +52,30 @@ def test_evaluation_writes_every_pair(spark, tmp_path):
     spark.createDataFrame(pairs, ["id", "target", "prediction"]).write.parquet(str(tmp_path / "pairs"))
     assert jobs.evaluate(spark, str(tmp_path / "pairs"), str(tmp_path)).first().exact_match == 50
     assert_rows(spark.read.csv(str(tmp_path / "predictions.csv"), header=True), pairs)
+
+
+def test_held_out_pairs_are_worded_well_also_if_their_words_are_new(spark, tables):
+    columns = """
+        source string, source_id bigint, prompt string, target string, sentence string, exact_match double,
+        bleu double"""
+    rows = keyed_rows(sentence_generate(spark, tables), columns, "source", "source_id")
+    pairs = [p for p in read_rows(tables, "sign_pairs") if all((p[s] or "").split() for s in ("input", "target"))]
+    assert {row.source_id for row in rows if row.target} == {p["pair_id"] for p in pairs if p["pair_id"] % 5 == 4}
+    assert all(bool(row.sentence) == bool(row.prompt[5:].split()) and row.bleu >= 50 for row in rows)
+
+    def words(text):
+        return tuple(text.removeprefix("fix: ").lower().split())
+
+    taught = {words(pair["input"]) for pair in pairs if pair["pair_id"] % 5 != 4}
+    new = [(row.sentence, row.target) for row in rows if row.target and words(row.prompt) not in taught]
+    assert text_scores(spark.createDataFrame(new, ["sentence", "target"]), "sentence", "target").first().bleu >= 55
+    written = {(words(pair["input"]), pair["target"]) for pair in pairs}
+    phrases = [(words(row.prompt), row.sentence) for row in rows if row.source == "phrase" and row.sentence]
+    assert sum(phrase in written for phrase in phrases) > 0.8 * len(phrases)
+
+
+def test_the_rules_are_learned_from_the_sign_pairs(spark, small_tables):
+    columns = "question string, clue string, answer string, trust double"
+    rules = keyed_rows(queries.sentence_model_train(spark, small_tables), columns, "question", "clue")
+    assert all(0 < rule.trust < 1 for rule in rules)
+    assert {("ending", "es"), ("lead", " the"), ("passes", "true")} <= {(rule.question, rule.answer) for rule in rules}
