@@ -15,14 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.functions.arrays import text_array
-from tallyworks.functions.tensors import to_lists, to_tensor
 from tallyworks.models.boosting import BoostedModel
+from tallyworks.models.preparation import INPUTS
 from tallyworks.operators.ranking import first_rows
 
+_CELLS_AT_ONCE = 2_000_000
+_EXPLANATION_COLUMNS = """
+    position int, feature string, feature_value double, contribution double, other_contribution double"""
+
 
 class Condition(NamedTuple):
     """What a path asks of one input, ``low < value <= high``, and the share of cover that meets it."""
@@ -85,51 +89,98 @@ def contributions(leaves: Sequence[Leaf], rows: np.ndarray) -> np.ndarray:
     return totals.T
 
 
-def explain_rows(model: BoostedModel, df: DataFrame, keep: Sequence[str], top: int = 12) -> DataFrame:
+class Explainer(NamedTuple):
+    """A model's leaves over just the inputs that can be listed, whose number the size of the trees bounds.
+
+    Those are the inputs that some tree uses, and the first others by name, which fill a list up with zeros.
+    They are kept in the order of their ``names``, and the leaves refer to them by their place in it.
+    """
+
+    inputs: np.ndarray
+    names: pa.Array
+    leaves: list[Leaf]
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: BoostedModel, listed: int) -> Explainer:
+        leaves = model_leaves(spark, model)
+        used = {index for leaf in leaves for index in leaf.path}
+        is_used = F.array_contains(F.lit(np.array(sorted(used), np.int32)), F.col("input"))
+        chosen = model.preparation.input_names().orderBy(~is_used, "name").take(len(used) + listed)
+        inputs, names = zip(*sorted(chosen, key=lambda row: row.name), strict=True)
+        places = {index: place for place, index in enumerate(inputs)}
+        leaves = [Leaf(value, {places[index]: needed for index, needed in path.items()}) for value, path in leaves]
+        return cls(np.array(inputs), pa.array(names), leaves)
+
+    def explain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Some rows at a time, with the values of their inputs and with the contributions of those."""
+        by_index, step = np.argsort(self.inputs), max(1, _CELLS_AT_ONCE // len(self.inputs))
+        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            lists, numbers = rows[INPUTS].flatten()
+            indices, owners = lists.flatten().to_numpy(), np.repeat(np.arange(len(rows)), lists.value_lengths())
+            places = by_index.take(np.searchsorted(self.inputs, indices, sorter=by_index), mode="clip")
+            known, values = self.inputs[places] == indices, np.zeros((len(rows), len(self.inputs)))
+            values[owners[known], places[known]] = numbers.flatten().to_numpy()[known]
+            yield rows, values, contributions(self.leaves, values)
+
+
+def explain_rows(
+    model: BoostedModel,
+    df: DataFrame,
+    keep: Sequence[str],
+    top: int = 12,
+    ranked: Column | None = None,
+    always: Sequence[str] = (),
+) -> DataFrame:
     """Per row of ``df``, the ``top`` inputs by absolute ``contribution``, ties by name, with their ``position``.
 
+    Given the condition ``ranked``, only the rows that meet it get those. The inputs named in ``always``, a ranking of
+    :func:`global_importance`, are listed for every row, without a position unless they have earned one.
     ``base_value``, the listed contributions and ``other_contribution`` add up to the row's log-odds.
     """
-    names = model.preparation.input_names
-    by_name = np.array(sorted(range(len(names)), key=names.__getitem__))
-    leaves = model_leaves(df.sparkSession, model)
-
-    @F.arrow_udf("inputs array<bigint>, values array<double>, other double")
-    def largest(inputs: pa.Array) -> pa.Array:
-        values = contributions(leaves, to_tensor(inputs, len(names)))
-        ranking = by_name[np.argsort(-np.abs(values[:, by_name]), axis=1, kind="stable")]
-        ranked = np.take_along_axis(values, ranking, axis=1)
-        parts = [to_lists(ranking[:, :top]), to_lists(ranked[:, :top]), pa.array(ranked[:, top:].sum(axis=1))]
-        return pa.StructArray.from_arrays(parts, ["inputs", "values", "other"])
-
-    explained = df.select(*keep, largest.asNondeterministic()(model.preparation.inputs()).alias("largest"))
-    return explained.select("*", F.posexplode("largest.values").alias("index", "contribution")).select(
-        *keep,
-        (F.col("index") + 1).alias("position"),
-        text_array(names)[F.col("largest.inputs")[F.col("index")]].alias("feature"),
-        "contribution",
-        F.col("largest.other").alias("other_contribution"),
-        F.lit(base_value(leaves)).alias("base_value"),
-    )
+    explainer = Explainer.of(df.sparkSession, model, max(top, len(always)))
+    is_fixed = np.isin(explainer.names.to_pylist(), always)
+
+    def list_inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, values, credits in explainer.explain(batches):
+            positions = np.argsort(-np.abs(credits), axis=1, kind="stable").argsort(axis=1) + 1
+            is_top = (positions <= top) & rows["_ranked"].to_numpy(zero_copy_only=False)[:, None]
+            owners, places = listed = np.nonzero(is_top | is_fixed)
+            explanation = {
+                "position": pa.array(positions[listed], pa.int32(), mask=~is_top[listed]),
+                "feature": explainer.names.take(places),
+                "feature_value": values[listed],
+                "contribution": credits[listed],
+                "other_contribution": credits.sum(axis=1, where=~(is_top | is_fixed))[owners],
+            }
+            yield pa.record_batch({name: rows[name].take(owners) for name in keep} | explanation)
+
+    is_ranked = F.lit(True) if ranked is None else ranked
+    prepared = model.preparation.with_inputs(df).select(*keep, INPUTS, is_ranked.alias("_ranked"))
+    schema = StructType([*df.select(*keep).schema, *StructType.fromDDL(_EXPLANATION_COLUMNS)]).toNullable()
+    return prepared.mapInArrow(list_inputs, schema).withColumn("base_value", F.lit(base_value(explainer.leaves)))
 
 
 def global_importance(model: BoostedModel, df: DataFrame, top: int = 15) -> DataFrame:
-    """The ``top`` inputs by their mean absolute contribution over all ``rows`` of ``df``, ties by name."""
-    names = model.preparation.input_names
-    leaves = model_leaves(df.sparkSession, model)
+    """The ``top`` inputs by their :func:`mean_contributions`, ties by name, with their ``position``."""
+    return first_rows(mean_contributions(model, df, top), [-F.col("mean_abs_contribution"), "feature"], top)
+
+
+def mean_contributions(model: BoostedModel, df: DataFrame, listed: int) -> DataFrame:
+    """The mean absolute contribution over all ``rows`` of ``df``, of each ``feature`` that can be ``listed``."""
+    explainer = Explainer.of(df.sparkSession, model, listed)
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = np.abs(contributions(leaves, to_tensor(batch[0], len(names)))).sum(axis=0)
-            yield pa.record_batch({"feature": names, "total": sums, "rows": [len(batch)] * len(names)})
+        for rows, _, credits in explainer.explain(batches):
+            sums = np.abs(credits).sum(axis=0)
+            yield pa.record_batch({"feature": explainer.names, "total": sums, "rows": [len(rows)] * len(sums)})
 
-    means = (
-        df.select(model.preparation.inputs().alias("inputs"))
+    return (
+        model.preparation.with_inputs(df)
+        .select(INPUTS)
         .mapInArrow(sum_batches, "feature string, total double, rows bigint")
         .groupBy("feature")
         .agg((F.sum("total") / F.sum("rows")).alias("mean_abs_contribution"), F.sum("rows").alias("rows"))
     )
-    return first_rows(means, [-F.col("mean_abs_contribution"), "feature"], top)
 
 
 def _unit_credits(met: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.models.boosting import BoostingSettings
 from tallyworks.models.preparation import Preparation, feature_roles, fill_values
 from tallyworks.operators import metrics
-from tallyworks.operators.ranking import sample_rows
+from tallyworks.operators.ranking import ordered_split, sample_rows
 from tallyworks.operators.statistics import approx_medians
 from tallyworks.plans.delivery.baskets import summarize_baskets
 from tallyworks.plans.delivery.features import LABEL
 from tallyworks.plans.delivery.jobs import build_features, feature_table_path
-from tallyworks.plans.delivery.orders import order_timing
-from tallyworks.plans.delivery.routes import delivered_with_states, origin_state
-from tallyworks.plans.risk import jobs
+from tallyworks.plans.delivery.orders import is_delivered, order_timing
+from tallyworks.plans.delivery.routes import origin_state, with_states
+from tallyworks.plans.risk import jobs, training
 from tallyworks.plans.risk.training import IDENTIFIERS, NOT_FEATURES, RISK, fit_model, one_side, split_by_time
 from tallyworks.plans.risk.triage import facet_values
 from tallyworks.sources.tables import read_table, read_tables
@@ -60,6 +60,18 @@ def late_risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rank_factors(spark, *_features_and_model(spark, folder))
 
 
+def late_risk_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The drivers of the standing review list, and the main reasons of each flagged order, with the inputs' values."""
+    paths = *_features_and_model(spark, folder), new_folder(spark, "review")
+    return jobs.review(spark, *paths, REVIEWED_SELLER_STATES, REVIEWED_CUSTOMER_STATES)
+
+
+def late_risk_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders still under way with their features and their risk, the riskiest fifth flagged."""
+    _, model = _features_and_model(spark, folder)
+    return jobs.warn(spark, folder, model, new_folder(spark, "open-orders"))
+
+
 def late_risk_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stored scores and alerts, once the whole feature table has been streamed through the model."""
     return score_arrivals(spark, *_features_and_model(spark, folder), new_folder(spark, "alerts"))
@@ -67,7 +79,8 @@ def late_risk_score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_time_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered order's place in time, and whether it is a train or a test order."""
-    return split_by_time(_timing(spark, folder).select(*IDENTIFIERS)).select("order_id", "position", "data_split")
+    split = ordered_split(_timing(spark, folder).select(*IDENTIFIERS), training.TIME_ORDER, training.TRAIN_PERCENT)
+    return split.select("order_id", "position", "data_split")
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +111,7 @@ def feature_medians_approx(spark: SparkSession, folder: str) -> DataFrame:
 def risk_facet_values(spark: SparkSession, folder: str) -> DataFrame:
     """The values offered by the three filters of the triage."""
     orders, *contents = read_tables(spark, folder, "shop_orders", "order_lines", "products", "sellers")
-    return facet_values(delivered_with_states(orders, summarize_baskets(*contents, *origin_state())))
+    return facet_values(with_states(orders.where(is_delivered()), summarize_baskets(*contents, *origin_state())))
 
 
 def orders_sample(spark: SparkSession, folder: str) -> DataFrame:

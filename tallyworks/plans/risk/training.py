@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.models.boosting import BoostedModel, BoostingSettings
 from tallyworks.operators.metrics import class_balance, ranking_metrics
 from tallyworks.operators.quality import domain_violations, require_columns
-from tallyworks.operators.ranking import ordered_split
+from tallyworks.operators.ranking import in_first_share
 from tallyworks.plans.delivery.features import LABEL
 from tallyworks.plans.delivery.orders import PURCHASED
 from tallyworks.sources.workspace import materialize
@@ -20,16 +20,19 @@ log = logging.getLogger(__name__)
 RISK = "late_risk"
 IDENTIFIERS = ["order_id", PURCHASED]
 NOT_FEATURES = [*IDENTIFIERS, LABEL]
+TIME_ORDER = [PURCHASED, "order_id"]
+TRAIN_PERCENT = 80
 
 
 def split_by_time(orders: DataFrame) -> DataFrame:
-    """Add ``position`` by purchase time and ``data_split``: the older four fifths train, the rest test."""
-    return ordered_split(orders, [PURCHASED, "order_id"], train_percent=80)
+    """Add ``data_split``: by purchase time, the older four fifths train and the rest test."""
+    is_train = in_first_share(orders, TIME_ORDER, TRAIN_PERCENT)
+    return orders.withColumn("data_split", F.when(is_train, "train").otherwise("test"))
 
 
 def one_side(split: DataFrame, side: str) -> DataFrame:
     """The ``train`` or the ``test`` orders of :func:`split_by_time`, with their original columns."""
-    return split.where(F.col("data_split") == side).drop("position", "data_split")
+    return split.where(F.col("data_split") == side).drop("data_split")
 
 
 def check_label(features: DataFrame) -> None:

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.models import shapley
-from tallyworks.models.boosting import BoostedModel
-from tallyworks.models.preparation import Preparation
-from tallyworks.plans.delivery.features import LABEL
+from tallyworks.models.boosting import BoostedModel, BoostingSettings
+from tallyworks.models.preparation import INPUTS, Preparation
+from tallyworks.plans.delivery.features import LABEL, UNLABELLED_SCHEMA, delivery_features
+from tallyworks.plans.delivery.inputs import read_marketplace
 from tallyworks.plans.delivery.jobs import build_features, feature_table_path
 from tallyworks.plans.risk import jobs, queries, sql, triage
 from tallyworks.plans.risk.training import RISK, check_label
 from tallyworks.streaming.risk import score_arrivals
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, keyed_rows, read_rows, settings
 
 STATED = {
     queries.orders_time_split: sql.ORDERS_TIME_SPLIT,
@@ -59,13 +60,26 @@ def test_query_matches_its_sql(spark, odd_tables, query):
     assert_matches_sql(query(spark, odd_tables), STATED[query], odd_tables)
 
 
-def test_preparation_learns_from_train_rows_only(spark):
+def dense_inputs(preparation, df):
+    return [row[INPUTS].toArray().tolist() for row in preparation.with_vector(df).collect()]
+
+
+def test_preparation_learns_from_train_rows_only(spark, tmp_path):
     schema = "id int, size double, state string, never double"
     train = spark.createDataFrame([(1, 1.0, "b", None), (2, 4.0, "a", None), (3, math.nan, None, None)], schema)
-    preparation = Preparation.from_json(Preparation.fit(train, ["id"]).to_json())
-    assert preparation.input_names == ["size", "state=a", "state=b"]
-    unseen = spark.createDataFrame([(4, None, "z", 9.0), (5, 0.0, None, 9.0)], schema)
-    assert_rows(unseen.select(preparation.inputs()), [([2.5, 0.0, 0.0],), ([0.0, 1.0, 0.0],)])
+    Preparation.fit(train, ["id"]).save(str(tmp_path))
+    preparation = Preparation.load(spark, str(tmp_path))
+    assert_rows(preparation.input_names(), enumerate(["size", "state=a", "state=b"]))
+    unseen = spark.createDataFrame([(4, None, "z", 9.0), (5, 0.0, None, 9.0), (6, math.inf, "b", 9.0)], schema)
+    assert sorted(dense_inputs(preparation, unseen)) == [[0.0, 1.0, 0.0], [2.5, 0.0, 0.0], [math.inf, 0.0, 1.0]]
+
+
+def test_a_model_takes_any_number_of_categories(spark):
+    columns = "id", "double(id % 7) AS size", "format_string('%05d', id) AS shop", "int(id % 7 > 3) AS late"
+    train = spark.range(20_000).selectExpr(*columns)
+    preparation = Preparation.fit(train, ["id", "late"])
+    assert preparation.size == 20_001 and preparation.sparse_rows(train, ["id"]).count() == 40_000
+    assert preparation.with_vector(train.where("id = 19999")).first()[INPUTS].indices.tolist() == [0, 20_000]
 
 
 @pytest.mark.parametrize("label", [None, 2])
@@ -84,15 +98,26 @@ def test_the_model_beats_chance_on_newer_orders(training):
     assert holdout[0].roc_auc == pytest.approx(auc) and auc >= 0.6
 
 
-def test_test_labels_do_not_reach_the_model(spark, features, training, tmp_path):
+def test_neither_test_labels_nor_the_cluster_reach_the_model(spark, features, training, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     _, holdout = training
     is_test = F.col("order_id").isin([row.order_id for row in holdout])
     flipped = spark.read.parquet(features).withColumn(LABEL, F.when(is_test, 1 - F.col(LABEL)).otherwise(F.col(LABEL)))
     flipped.repartition(3).write.parquet(str(tmp_path / "features"))
-    again = jobs.train(spark, str(tmp_path / "features"), str(tmp_path / "model"), trees=TREES)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = jobs.train(spark, str(tmp_path / "features"), str(tmp_path / "model"), trees=TREES)
     assert_rows(again.select("order_id", RISK), [(row.order_id, row.late_risk) for row in holdout])
 
 
+def test_a_fit_over_several_tasks_is_the_same_for_any_number_of_cores(spark, tmp_path, monkeypatch):
+    train = spark.range(16_000).selectExpr("id", "double(id % 97) AS size", "int(abs(hash(id)) % 97 < size) AS late")
+    models = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        models.append(BoostedModel.train(train, str(tmp_path), "late", ["id"], 1.0, BoostingSettings(trees=2, depth=2)))
+    assert_rows(models[0].nodes(spark), models[1].nodes(spark).collect())
+
+
 def test_scores_survive_saving_and_need_no_label(training, risks):
     assert all(risks[row.order_id] == row.late_risk for row in training[1])
     assert all(0 < risk < 1 for risk in risks.values())
@@ -154,7 +179,7 @@ def test_factors_are_the_mean_absolute_contributions(spark, features, model, ris
 def test_contributions_equal_shapley_values_by_enumeration(spark, features, model):
     saved = BoostedModel.load(spark, model)
     nodes = {node.id: node for node in saved.nodes(spark).where("tree = 1").collect()}
-    rows = np.array([row[0] for row in spark.read.parquet(features).select(saved.preparation.inputs()).take(70)])
+    rows = np.array(dense_inputs(saved.preparation, spark.read.parquet(features).limit(70)))
 
     def paths(node, steps):
         if node.left < 0:
@@ -178,3 +203,120 @@ def test_contributions_equal_shapley_values_by_enumeration(spark, features, mode
     leaves = list(shapley.tree_leaves(nodes))
     np.testing.assert_allclose(shapley.contributions(leaves, rows[:3]), expected, atol=1e-12)
     np.testing.assert_allclose(shapley.contributions(leaves, rows)[:3], expected, atol=1e-12)
+
+
+def test_a_review_is_the_matching_part_of_the_full_explanation(spark, features, model, tmp_path):
+    flags = dict(jobs.triage(spark, features, model, customer_states=["QD"]).select("order_id", "flagged").collect())
+    chosen = sorted(order for order, flagged in flags.items() if flagged)[1:]
+    full = jobs.explain(spark, features, model, top=1000).where(F.col("order_id").isin(*flags)).collect()
+    drivers = {row.feature: row for row in jobs.rank_factors(spark, features, model, 1000, None, (), ["QD"]).collect()}
+    matrix = BoostedModel.load(spark, model).preparation.sparse_rows(spark.read.parquet(features), ["order_id"])
+    values = {(order, feature): value for order, feature, value in matrix.collect()}
+    expected = []
+    for order, position, feature, contribution, *_ in full:
+        driver = drivers[feature]
+        is_reason = order in chosen and position <= 12
+        places = driver.position if driver.position <= 15 else None, position if is_reason else None
+        if any(places):
+            value = values.get((order, feature), 0.0)
+            expected.append((order, feature, value, contribution, driver.mean_abs_contribution, *places))
+
+    not_flagged = min(order for order, flagged in flags.items() if not flagged)
+    reviewed = jobs.review(spark, features, model, str(tmp_path), customer_states=["QD"], orders=[*chosen, not_flagged])
+    assert_rows([row[:7] for row in reviewed.collect()], expected)
+    reports = (spark.read.csv(str(tmp_path / name), header=True) for name in ("drivers.csv", "explained_orders.csv"))
+    assert [report.count() for report in reports] == [15, len(chosen)]
+    assert jobs.review(spark, features, model, str(tmp_path), customer_states=["none"]).isEmpty()
+
+
+def test_an_open_order_has_the_features_that_it_alone_would_get_if_delivered(spark, odd_tables):
+    market = read_marketplace(spark, odd_tables)
+    rows = delivery_features(market, ["canceled", "Delivered"]).drop(LABEL).collect()
+    latest = max(rows, key=lambda row: (bool(row.seller_delay_rate_hist), row.order_purchase_timestamp))
+    is_latest = F.col("order_id") == latest.order_id
+    orders = market.orders.withColumn("order_status", F.when(is_latest, "delivered").otherwise(F.col("order_status")))
+    assert_rows(delivery_features(market._replace(orders=orders)).where(is_latest).drop(LABEL), [latest])
+
+
+@pytest.fixture(scope="module")
+def scores(spark, tables):
+    """The scores under one small model, which from here on serves all the queries that would train their own."""
+    paths = queries._features_and_model(spark, tables)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(queries, "_features_and_model", lambda spark, folder: paths)
+        columns = "order_id string, order_purchase_timestamp timestamp_ntz, late_risk double, position bigint"
+        rows = keyed_rows(queries.late_risk_score(spark, tables), columns, "order_id")
+        yield {row.order_id: row.late_risk for row in rows}
+
+
+def test_triage_and_review_cover_the_standing_selection(spark, tables, features, scores):
+    selected = "seller_state IN ('QB', 'MULTI') AND customer_state IN ('QB', 'QD', 'QF')"
+    orders = [row.order_id for row in spark.read.parquet(features).where(selected).collect()]
+    orders.sort(key=lambda order: (-scores[order], order))
+    flags = [(order, place < len(orders) // 5) for place, order in enumerate(orders)]
+    kept = queries.late_risk_triage(spark, tables)
+    assert kept.columns == [*triage.REVIEW_COLUMNS, "position", "flagged"]
+    assert_rows(kept.select("order_id", "flagged"), flags)
+
+    columns = """
+        order_id string, feature string, feature_value double, contribution double, mean_abs_contribution double,
+        driver_position int, reason_position int, other_contribution double, base_value double, late_risk double,
+        flagged boolean"""
+    totals = {}
+    for row in keyed_rows(queries.late_risk_review(spark, tables), columns, "order_id", "feature"):
+        key = row.order_id, row.flagged
+        totals[key] = totals.get(key, row.base_value + row.other_contribution) + row.contribution
+    assert totals == pytest.approx({key: math.log(scores[key[0]] / (1 - scores[key[0]])) for key in flags})
+
+
+def test_explanations_and_drivers_cover_all_orders(spark, tables, scores):
+    columns = """
+        order_id string, position int, feature string, contribution double, other_contribution double,
+        base_value double, late_risk double"""
+    reasons = keyed_rows(queries.late_risk_explain(spark, tables), columns, "order_id", "position")
+    assert len(reasons) == 12 * len(scores) and all(row.late_risk == scores[row.order_id] for row in reasons)
+    columns = "position int, feature string, mean_abs_contribution double, orders_used bigint"
+    drivers = keyed_rows(queries.late_risk_drivers(spark, tables), columns, "feature")
+    assert [(row.position, row.orders_used) for row in drivers] == [(n, len(scores)) for n in range(1, 16)]
+
+
+def test_the_stream_scores_every_order(spark, tables, scores):
+    columns = "order_id string, order_purchase_timestamp timestamp_ntz, late_risk double, flagged boolean"
+    rows = keyed_rows(queries.late_risk_score_stream(spark, tables), columns, "order_id")
+    assert {row.order_id: row.late_risk for row in rows} == scores
+
+
+def test_open_orders_with_short_promises_are_flagged(spark, tables, scores):
+    columns = UNLABELLED_SCHEMA.replace("order_id string", "order_id string, order_status string")
+    columns += ", late_risk double, position bigint, flagged boolean"
+    rows = keyed_rows(queries.late_risk_open_orders(spark, tables), columns, "order_id")
+    statuses = {order["order_id"]: order["order_status"] for order in read_rows(tables, "shop_orders")}
+    assert {row[:2] for row in rows} == {o for o in statuses.items() if o[1] in ("invoiced", "processing", "shipped")}
+    rows.sort(key=lambda row: (-row.late_risk, row.order_id))
+    flagged = len(rows) // 5
+    assert [row[-2:] for row in rows] == [(place + 1, place < flagged) for place in range(len(rows))]
+    promises = np.array([row.sla_days for row in rows], float)
+    assert np.nanmean(promises[:flagged]) < np.nanmean(promises[flagged:])
+
+
+def test_estimated_medians_are_middle_values(spark, odd_tables):
+    columns = "feature string, value_count bigint, approx_median double"
+    train = queries._split_features(spark, odd_tables).where("data_split = 'train'").collect()
+    for feature, count, median in keyed_rows(queries.feature_medians_approx(spark, odd_tables), columns, "feature"):
+        values = sorted(row[feature] for row in train if row[feature] is not None)
+        assert count == len(values) and values[(count - 1) // 2] - 1e-9 <= median <= values[count // 2] + 1e-9
+
+
+def test_the_training_query_asks_for_the_full_model(spark, tables, training, monkeypatch):
+    asked, train = [], jobs.train_and_evaluate
+
+    def with_fewer_trees(features, destination, wanted):
+        asked.append(wanted)
+        return train(features, destination, BoostingSettings(trees=TREES))
+
+    monkeypatch.setattr(jobs, "train_and_evaluate", with_fewer_trees)
+    columns = """
+        order_id string, late_delivery int, late_risk double, positive_weight double, roc_auc double,
+        average_precision double, precision_at_20 double"""
+    assert_rows(keyed_rows(queries.late_risk_train(spark, tables), columns, "order_id"), training[1])
+    assert asked == [BoostingSettings(400, learning_rate=0.05, depth=6, row_sampling=0.9, column_sampling=0.9, seed=42)]
