@@ -1,7 +1,8 @@
 """An image recogniser that keeps one template per label: the mean of that label's normalised images.
 
-Labels are people, so their number grows with the data. The model is therefore a table, fitted by one
-aggregation, rather than a network with an output per label.
+Labels are people, so their number grows with the data. The model is therefore a table, and it decides on two levels.
+Random hyperplanes cut the space of images into cells of a few hundred templates, in several independent grids. A face
+is joined to the templates of its cell in each grid, and the softmax runs over the closest of those.
 """
 
 from __future__ import annotations
@@ -10,19 +11,28 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.tensors import to_lists, to_tensor
+from tallyworks.operators.cleaning import union_all
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import with_position
 from tallyworks.sources.workspace import materialize
 
-# Correlations lie between -1 and 1; this factor turns them into the logits of a softmax over all labels.
+# Correlations lie between -1 and 1; this factor turns them into the logits of the softmax.
 SHARPNESS = 40.0
 
-# The templates held in memory at once. For 64 pixels that is about 130 MB.
-MAX_SHARD_LABELS = 250_000
-_SIMILARITIES_AT_ONCE = 1_000_000
+CELL_LABELS = 256
+SEED = 42
+
+# A face and its template fall on the same side of a hyperplane about this often, which sets the number of grids.
+_SAME_SIDE = 0.85
+_EXPECTED_MEETINGS = 4
+
+# A fuller cell is cut into tiles of about this many templates and faces. Each tile names a face's closest few.
+_TILE_ROWS = 2_000
+_CANDIDATES = 4
 
 
 def normalised_pixels(images: pa.Array, pixels: int) -> np.ndarray:
@@ -33,54 +43,96 @@ def normalised_pixels(images: pa.Array, pixels: int) -> np.ndarray:
 
 def fit_templates(samples: DataFrame, pixels: int) -> DataFrame:
     """From ``label`` and ``image``: each ``label`` with its ``template`` and its ``class_index`` in sorted order."""
+    images = samples.select("label", _normalised(pixels).alias("values"))
+    templates = with_position(images.groupBy("label").agg(_mean_of("values", pixels).alias("template")), ["label"])
+    return templates.select((F.col("position") - 1).alias("class_index"), "label", "template")
+
+
+def recognise(images: DataFrame, templates: DataFrame, pixels: int, cell_labels: int = CELL_LABELS) -> DataFrame:
+    """Add the ``predicted`` label of each ``image``, the first in sorted order on ties, and its ``probability``.
+
+    An image that shares no cell with any template gets the first label, with the probability of a blind guess.
+    """
+    labels, first_label, centre = templates.agg(F.count("*"), F.min("label"), _mean_of("template", pixels)).first()
+    faces = images.select("image").distinct().withColumn("values", _normalised(pixels))
+    known = templates.select("label", F.col("template").alias("values"))
+    planes = _hyperplanes(labels / cell_labels, pixels)
+    tiles = _tiled(*(materialize(_with_cells(side, np.array(centre), planes)) for side in (faces, known)))
+
+    def closest(tile: pa.Table) -> pa.Table:
+        own_faces, own_templates = tile.filter(tile["image"].is_valid()), tile.filter(tile["label"].is_valid())
+        own_templates = own_templates.sort_by("label")
+        asked, stored = (to_tensor(side["values"].combine_chunks(), pixels) for side in (own_faces, own_templates))
+        similarities = (asked @ _unit_rows(stored).T).round(9)
+        best = np.argsort(-similarities, axis=1, kind="stable")[:, :_CANDIDATES]
+        rows, columns = np.repeat(np.arange(len(asked)), best.shape[1]), best.ravel()
+        image, label = own_faces["image"].take(rows), own_templates["label"].take(columns)
+        return pa.table({"image": image, "label": label, "weight": np.exp(SHARPNESS * similarities[rows, columns])})
+
+    grouped = tiles.groupBy("cell", "face_tile", "template_tile")
+    candidates = grouped.applyInArrow(closest, "image binary, label string, weight double")
+    named = (
+        candidates.groupBy("image", "label")
+        .agg(F.max("weight").alias("weight"))
+        .groupBy("image")
+        .agg(
+            F.min_by("label", F.struct(-F.col("weight"), "label")).alias("predicted"),
+            (F.max("weight") / F.sum("weight")).alias("probability"),
+        )
+    )
+    return lookup(images, named, ["image"]).fillna({"predicted": first_label, "probability": 1 / labels})
+
+
+def _hyperplanes(cells: float, pixels: int) -> np.ndarray:
+    """The normals for each grid. Finer grids part a face from its template more often, so there are more of them."""
+    cuts = max(math.ceil(math.log2(cells)), 0)
+    grids = math.ceil(_EXPECTED_MEETINGS / _SAME_SIDE**cuts) if cuts else 1
+    return np.random.default_rng(SEED).normal(size=(grids, cuts, pixels))
+
+
+def _with_cells(rows: DataFrame, centre: np.ndarray, planes: np.ndarray) -> DataFrame:
+    """Add the ``cells`` of the ``values``, one per grid. The hyperplanes pass through the mean template."""
+    grids, cuts, pixels = planes.shape
 
+    @F.arrow_udf("array<bigint>")
+    def cells_of(values: pa.Array) -> pa.Array:
+        centred = to_tensor(values, pixels) - centre
+        sides = [(centred @ normals.T > 0) @ (1 << np.arange(cuts)) for normals in planes]
+        return to_lists(np.column_stack(sides) + (np.arange(grids) << cuts))
+
+    return rows.withColumn("cells", cells_of("values"))
+
+
+def _tiled(faces: DataFrame, templates: DataFrame) -> DataFrame:
+    """Both sides by ``cell`` and tile, such that each face meets each template of its cell in exactly one tile."""
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cell", F.explode("cells")).drop("cells")
+
+    def tile_counts(rows: DataFrame, name: str) -> DataFrame:
+        return by_cell(rows).groupBy("cell").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(f"{name}s"))
+
+    counts = tile_counts(faces, "face_tile").join(tile_counts(templates, "template_tile"), "cell")
+
+    def dealt(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64(identity), F.col(f"{own}s"))
+        placed = lookup(by_cell(rows), counts, ["cell"], "inner").withColumn(own, own_tile)
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+
+    asked = dealt(faces, "image", "face_tile", "template_tile")
+    return union_all([asked, dealt(templates, "label", "template_tile", "face_tile")])
+
+
+def _normalised(pixels: int) -> Column:
     @F.arrow_udf("array<double>")
     def normalised(images: pa.Array) -> pa.Array:
         return to_lists(normalised_pixels(images, pixels))
 
-    mean_image = F.array(*(F.avg(F.col("values")[index]) for index in range(pixels)))
-    images = samples.select("label", normalised("image").alias("values"))
-    templates = with_position(images.groupBy("label").agg(mean_image.alias("template")), ["label"])
-    return templates.select((F.col("position") - 1).alias("class_index"), "label", "template")
+    return normalised("image")
 
 
-def recognise(images: DataFrame, templates: DataFrame, pixels: int, shard_labels: int = MAX_SHARD_LABELS) -> DataFrame:
-    """Add the ``predicted`` label of each ``image``, the first in sorted order on ties, and its ``probability``.
-
-    Templates are broadcast in shards of at most ``shard_labels``. The images pass each shard in turn, taking
-    along their best match so far, so the result is exact for any number of labels.
-    """
-    nothing_yet = F.struct(F.lit("").alias("label"), F.lit(0.0).alias("best"), F.lit(0.0).alias("total"))
-    matched = images.withColumn("_match", nothing_yet)
-    for shard in range(math.ceil(templates.count() / shard_labels)):
-        members = templates.where(F.col("class_index").between(shard * shard_labels, (shard + 1) * shard_labels - 1))
-        matched = _match_shard(matched, members.toArrow().sort_by("class_index"), pixels)
-    probability = F.try_divide("_match.best", "_match.total")
-    predicted = F.when(probability.isNotNull(), F.col("_match.label"))
-    return matched.withColumns({"predicted": predicted, "probability": probability}).drop("_match")
-
-
-def _match_shard(matched: DataFrame, shard: pa.Table, pixels: int) -> DataFrame:
-    """Update every row's best label, that label's weight, and the total weight of all labels seen so far."""
-    patterns = _unit_rows(to_tensor(shard["template"].combine_chunks(), pixels))
-    shared = matched.sparkSession.sparkContext.broadcast((shard["label"].to_numpy(), patterns))
-
-    @F.arrow_udf("label string, best double, total double")
-    def update(images: pa.Array, so_far: pa.Array) -> pa.Array:
-        labels, templates = shared.value
-        label, best, total = (np.array(field) for field in so_far.flatten())
-        faces, step = normalised_pixels(images, pixels), max(16, _SIMILARITIES_AT_ONCE // len(labels))
-        for start in range(0, len(faces), step):
-            rows = slice(start, start + step)
-            weights = np.exp(SHARPNESS * faces[rows] @ templates.T)
-            label[rows] = np.where(weights.max(axis=1) > best[rows], labels[weights.argmax(axis=1)], label[rows])
-            best[rows] = np.maximum(best[rows], weights.max(axis=1))
-            total[rows] += weights.sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(label, pa.string()), best, total], ["label", "best", "total"])
-
-    updated = materialize(matched.withColumn("_match", update("image", "_match")))
-    shared.unpersist()
-    return updated
+def _mean_of(arrays: str, pixels: int) -> Column:
+    return F.array(*(F.expr(f"avg({arrays}[{index}])") for index in range(pixels)))
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:

@@ -2,38 +2,21 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.removals import removed_counts
-from tallyworks.plans.attendance.faces import enrolments, ever_stored, remaining_samples, sample_removals
-from tallyworks.plans.attendance.logs import accepted_logs, remaining_logs
-from tallyworks.plans.attendance.requests import of_type
-from tallyworks.plans.attendance.users import accounts, current_users
-
-
-class AfterDeletes(NamedTuple):
-    """The three tables as the deletes leave them, and one row per delete on what it removed."""
+from tallyworks.plans.attendance.faces import sample_removals
 
-    users: DataFrame
-    logs: DataFrame
-    samples: DataFrame
-    report: DataFrame
 
+def deletion_report(deletes: DataFrame, accounts: DataFrame, logs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add to each of the ``deletes`` whether it ended an account, and how many ``logs`` and ``samples`` it removes.
 
-def apply_deletes(requests: DataFrame) -> AfterDeletes:
-    """A delete removes the earlier logs of its user id and, if that is a current user, the samples of that name."""
-    everyone = accounts(requests)
-    deletes = of_type(requests, "delete", "user_id")
-    samples = ever_stored(enrolments(requests, everyone))
-    report = (
-        deletes.join(removed_counts(accepted_logs(requests), deletes, "user_id", "logs_removed"), "at", "left")
-        .join(removed_counts(samples, sample_removals(everyone), "label", "samples_removed"), "at", "left")
+    A delete removes the earlier logs of its user id and, if that is a current user, the samples of that name.
+    """
+    return (
+        deletes.join(removed_counts(logs, deletes, "user_id", "logs_removed"), "at", "left")
+        .join(removed_counts(samples, sample_removals(accounts), "label", "samples_removed"), "at", "left")
         .withColumn("user_found", F.col("samples_removed").isNotNull())
         .fillna(0, ["logs_removed", "samples_removed"])
-        .select("request_id", "user_id", "user_found", "logs_removed", "samples_removed")
     )
-    samples_left = remaining_samples(requests, everyone).drop("at")
-    return AfterDeletes(current_users(everyone), remaining_logs(requests), samples_left, report)

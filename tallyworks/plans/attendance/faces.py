@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import nan_to_null
 from tallyworks.operators.intervals import smallest_active
-from tallyworks.operators.joins import asof_join, flag_exists
+from tallyworks.operators.joins import asof_join, flag_exists, lookup
 from tallyworks.operators.removals import after_last_removal
 from tallyworks.operators.running import row_number, running
 from tallyworks.plans.attendance.requests import of_type
@@ -46,20 +46,33 @@ def sample_removals(accounts: DataFrame) -> DataFrame:
     return accounts.dropna(subset=["ended"]).select(F.col("user_name").alias("label"), F.col("ended").alias("at"))
 
 
-def remaining_samples(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The samples left at the end."""
-    return after_last_removal(ever_stored(enrolments(requests, accounts)), sample_removals(accounts), "label")
+def remaining_samples(samples: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Those of the samples :func:`ever_stored` that are left at the end."""
+    return after_last_removal(samples, sample_removals(accounts), "label")
 
 
-def numbered_samples(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+def numbered_samples(samples: DataFrame, accounts: DataFrame) -> DataFrame:
     """The samples left at the end, with their ``sample_no``, from 0 per label in request order."""
-    numbered = running(remaining_samples(requests, accounts), ["label"], ["at"], sample_no=row_number(first=0))
-    return numbered.select("request_id", "label", "sample_no", "image")
+    return running(remaining_samples(samples, accounts), ["label"], ["at"], sample_no=row_number(first=0))
+
+
+def identify(named: DataFrame, users: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Add ``status``, ``user_id`` and ``user_name`` to faces that have a ``predicted`` name and its ``probability``.
+
+    A face is ``recognized`` if it is confidently the name of one of the ``users``; of namesakes, the smallest id.
+    """
+    holders = users.groupBy("user_name").agg(F.min("user_id").alias("user_id"))
+    is_confident = (F.col("probability") >= min_confidence) & (F.col("predicted") != UNKNOWN_FACE)
+    matched = lookup(named.withColumn("user_name", F.when(is_confident, F.col("predicted"))), holders, ["user_name"])
+    is_known = F.col("user_id").isNotNull()
+    status = F.when(is_known, "recognized").otherwise("unrecognized").alias("status")
+    return matched.select(*named.columns, status, "user_id", F.when(is_known, F.col("user_name")).alias("user_name"))
 
 
 def profiles(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The current users, and whether any sample is stored under their name."""
-    names = remaining_samples(requests, accounts).select(F.col("label").alias("user_name"))
+    samples = remaining_samples(ever_stored(enrolments(requests, accounts)), accounts)
+    names = samples.select(F.col("label").alias("user_name"))
     return flag_exists(current_users(accounts), names, ["user_name"], "has_face_data")
 
 

@@ -1,17 +1,23 @@
-"""The attendance jobs. ``source`` is a folder holding the ``kiosk_requests`` table."""
+"""The attendance jobs. ``source`` is a folder holding the ``kiosk_requests`` table.
+
+Jobs that are given the same ``output`` work on one store of users, logs and samples. A source may hold new requests
+only, or requests that were applied before.
+"""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.models.templates import fit_templates, recognise
 from tallyworks.operators.cleaning import union_all
-from tallyworks.plans.attendance import logs, users
-from tallyworks.plans.attendance.deletions import apply_deletes
-from tallyworks.plans.attendance.faces import IMAGE_BYTES, enrolments, is_readable, numbered_samples
+from tallyworks.plans.attendance import faces, logs, users
+from tallyworks.plans.attendance.deletions import deletion_report
+from tallyworks.plans.attendance.faces import IMAGE_BYTES, enrolments, ever_stored, is_readable, numbered_samples
+from tallyworks.plans.attendance.requests import of_type
+from tallyworks.plans.attendance.store import AttendanceStore, user_tables
 from tallyworks.sources import files
 from tallyworks.sources.tables import local_table, read_table
 from tallyworks.sources.versions import VersionedFolder
@@ -23,63 +29,106 @@ HOLDOUT_EVERY = 5
 
 def register_users(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge registrations into the stored user table, set refused ones aside, and return all decisions."""
-    store = VersionedFolder(spark, f"{output}/registrations")
-    if store.numbers():
-        known, refused = store.read("users"), store.read("refused")
-    else:
-        known, refused = (local_table(spark, schema) for schema in (users.USERS_SCHEMA, users.REFUSED_SCHEMA))
-    known, refused = users.merge_registrations(_requests(spark, source), known, refused)
-    store.publish({"users": known, "refused": refused})
-    return users.registration_outcomes(store.read("users"), store.read("refused"))
+    store = AttendanceStore(spark, output)
+    store.commit(user_tables(*_merged_users(store, _requests(spark, source))))
+    return users.registration_outcomes(store.accounts(), store.read("refused_users"))
 
 
 def enrol_faces(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store the face samples grouped by label, set unusable enrols aside, and return the stored samples."""
-    requests = _requests(spark, source)
-    accounts = users.accounts(requests)
-    # There are far too many labels for a folder each; sorted files let readers skip to a label just as well.
-    samples = numbered_samples(requests, accounts).orderBy("label", "sample_no")
-    rejected = enrolments(requests, accounts).dropna(subset=["problem"]).select("request_id", "user_id", "problem")
-    store = VersionedFolder(spark, f"{output}/faces")
-    store.publish({"samples": samples, "rejected": rejected})
-    return store.read("samples")
+    """Add face samples to the stored ones, grouped by label; set unusable enrols aside, and return all samples."""
+    store, requests = AttendanceStore(spark, output), _requests(spark, source)
+    accounts, refused = _merged_users(store, requests)
+    enrolled = enrolments(requests, accounts)
+    set_aside = store.read("rejected_samples").join(enrolled, "request_id", "left_anti")
+    tables = {
+        "samples": _filed(_all_samples(store, enrolled), accounts),
+        "rejected_samples": union_all([set_aside, enrolled.dropna(subset=["problem"])]),
+    }
+    store.commit(user_tables(accounts, refused) | tables)
+    return store.read("samples").drop("at")
+
+
+def delete_users(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Remove users with their logs and samples from the store, in one new version, and report on each delete."""
+    store, requests = AttendanceStore(spark, output), _requests(spark, source)
+    accounts, refused = _merged_users(store, requests)
+    samples = materialize(_all_samples(store, enrolments(requests, accounts)))
+    entries = materialize(logs.as_requests(store.read("logs")).union(logs.accepted_logs(requests)).distinct())
+
+    deletes, done = of_type(requests, "delete", "user_id"), store.read("deletions")
+    report = deletion_report(deletes.join(done, "request_id", "left_anti"), accounts, entries, samples)
+    deletions = materialize(done.unionByName(report))
+    left = {"samples": _filed(samples, accounts), "logs": logs.remaining_logs(entries, deletions)}
+    store.commit(user_tables(accounts, refused) | left | {"deletions": deletions})
+    return deletions.join(deletes, "request_id", "left_semi").drop("at")
 
 
 def train_recogniser(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Train the face recogniser, save it in place of the earlier one, and name the held-out samples with it."""
     requests = _requests(spark, source)
-    samples = materialize(numbered_samples(requests, users.accounts(requests)))
-    is_held_out = F.col("sample_no") % HOLDOUT_EVERY == HOLDOUT_EVERY - 1
-    store = VersionedFolder(spark, model)
+    samples = save_recogniser(requests, users.accounts(requests), model)
     if samples.isEmpty():
-        # A version without templates withdraws the earlier model, which would still name deleted users.
-        store.publish({})
         return local_table(spark, "request_id bigint, label string, predicted string, probability double")
-    store.publish({"templates": fit_templates(samples.where(~is_held_out), IMAGE_BYTES)})
-    return recognise(samples.where(is_held_out), load_recogniser(spark, model), IMAGE_BYTES).drop("sample_no", "image")
+    held_out = samples.where(is_held_out()).select("request_id", "label", "image")
+    return recognise(held_out, load_recogniser(spark, model), IMAGE_BYTES).drop("image")
+
+
+def is_held_out() -> Column:
+    return F.col("sample_no") % HOLDOUT_EVERY == HOLDOUT_EVERY - 1
+
+
+def save_recogniser(requests: DataFrame, accounts: DataFrame, model: str) -> DataFrame:
+    """Fit and save the recogniser, and return all samples, the held-out ones included."""
+    samples = materialize(numbered_samples(ever_stored(enrolments(requests, accounts)), accounts))
+    # A version without templates withdraws the earlier model, which would still name deleted users.
+    tables = {} if samples.isEmpty() else {"templates": fit_templates(samples.where(~is_held_out()), IMAGE_BYTES)}
+    VersionedFolder(requests.sparkSession, model).publish(tables)
+    return samples
+
+
+def identify_faces(
+    spark: SparkSession, scans: str, model: str, user_table: str, min_confidence: float = faces.MIN_CONFIDENCE
+) -> DataFrame:
+    """Find the registered user in each scan of a Parquet table with request_id and an image, or an array of images.
+
+    The users are a Parquet table with user_id and user_name, or the output folder of the other attendance jobs.
+    """
+    is_store = files.exists(spark, f"{user_table}/store")
+    known = AttendanceStore(spark, user_table).read("users") if is_store else spark.read.parquet(user_table)
+    return identify_scans(spark.read.parquet(scans), model, known, min_confidence)
+
+
+def identify_scans(
+    scans: DataFrame, model: str, known: DataFrame, min_confidence: float = faces.MIN_CONFIDENCE
+) -> DataFrame:
+    """Per ``request_id``, its first recognized face in detection order, or else its first face.
+
+    Without a saved model or a readable image, a face is ``unknown`` with probability 0.
+    """
+    images = "images" if "images" in scans.columns else F.array("image")
+    seen = materialize(scans.select("request_id", F.posexplode_outer(images).alias("face", "image")))
+    named = seen.withColumns({"predicted": F.lit(faces.UNKNOWN_FACE), "probability": F.lit(0.0)})
+    if _has_recogniser(scans.sparkSession, model):
+        templates = load_recogniser(scans.sparkSession, model)
+        named = named.where(~is_readable()).unionByName(recognise(seen.where(is_readable()), templates, IMAGE_BYTES))
+    verdicts = faces.identify(named.drop("image"), known, min_confidence)
+    verdict = F.struct(*verdicts.drop("request_id", "face").columns)
+    deciding = F.min_by(verdict, F.struct(F.col("user_id").isNull(), "face")).alias("verdict")
+    return verdicts.groupBy("request_id").agg(deciding).select("request_id", "verdict.*")
 
 
 def recognise_faces(spark: SparkSession, images: str, model: str) -> DataFrame:
     """Name the face in every row of a Parquet table with the column image. An unreadable image gets no name."""
-    faces = spark.read.parquet(images)
-    named = recognise(faces.where(is_readable()), load_recogniser(spark, model), IMAGE_BYTES)
-    return union_all([named, faces.where(~is_readable())])
+    rows = spark.read.parquet(images)
+    named = recognise(rows.where(is_readable()), load_recogniser(spark, model), IMAGE_BYTES)
+    return union_all([named, rows.where(~is_readable())])
 
 
 def load_recogniser(spark: SparkSession, model: str) -> DataFrame:
     """The templates of the saved face recogniser."""
-    store = VersionedFolder(spark, model)
-    if not files.exists(spark, f"{store.latest()}/templates"):
+    if not _has_recogniser(spark, model):
         raise FileNotFoundError(f"There is no recogniser under {model}, because no faces are enrolled")
-    return store.read("templates")
-
-
-def delete_users(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Publish the users, logs and samples that the deletes leave as one new version, and report on each delete."""
-    remaining = apply_deletes(_requests(spark, source))
-    store = VersionedFolder(spark, f"{output}/current")
-    store.publish({"users": remaining.users, "logs": remaining.logs, "samples": remaining.samples})
-    return remaining.report
+    return VersionedFolder(spark, model).read("templates")
 
 
 def list_history(
@@ -92,3 +141,22 @@ def list_history(
 
 def _requests(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "kiosk_requests")
+
+
+def _has_recogniser(spark: SparkSession, model: str) -> bool:
+    store = VersionedFolder(spark, model)
+    return bool(store.numbers()) and files.exists(spark, f"{store.latest()}/templates")
+
+
+def _merged_users(store: AttendanceStore, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return users.merge_registrations(requests, store.accounts(), store.read("refused_users"))
+
+
+def _all_samples(store: AttendanceStore, enrolled: DataFrame) -> DataFrame:
+    stored = store.read("samples").drop("sample_no")
+    return stored.unionByName(ever_stored(enrolled).join(stored, "request_id", "left_anti"))
+
+
+def _filed(samples: DataFrame, accounts: DataFrame) -> DataFrame:
+    # There are far too many labels for a folder each; sorted files let readers skip to a label just as well.
+    return numbered_samples(samples, accounts).orderBy("label", "sample_no")

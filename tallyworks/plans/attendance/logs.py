@@ -29,6 +29,13 @@ def log_columns() -> list[Column | str]:
     return [F.col("request_id").alias("log_id"), "user_id", "log_type", F.col("at.requested_at").alias("logged_at")]
 
 
+def as_requests(stored: DataFrame) -> DataFrame:
+    """Rows of the attendance log as the :func:`log_requests` that they came from."""
+    request_id = F.col("log_id").alias("request_id")
+    at = F.struct(F.col("logged_at").alias("requested_at"), request_id).alias("at")
+    return stored.select(request_id, at, "user_id", "log_type")
+
+
 def is_accepted() -> Column:
     """Whether a log request's type is allowed or null. Whether its user exists is not checked."""
     return in_domain(F.col("log_type"), LOG_TYPES, allow_null=True)
@@ -43,17 +50,17 @@ def refused_logs(requests: DataFrame) -> DataFrame:
     return refused.select("request_id", "at.requested_at", "user_id", "log_type")
 
 
-def remaining_logs(requests: DataFrame) -> DataFrame:
-    """The attendance log without the rows that a later delete of their user removed."""
-    deletes = of_type(requests, "delete", "user_id")
-    return after_last_removal(accepted_logs(requests), deletes, "user_id").select(*log_columns())
+def remaining_logs(accepted: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The attendance log of the ``accepted`` requests, without those that a later delete of their user removes."""
+    return after_last_removal(accepted, deletes, "user_id").select(*log_columns())
 
 
 def history(
     requests: DataFrame, accounts: DataFrame, date: datetime.date | None = None, user_id: int | None = None
 ) -> DataFrame:
     """The records of current users with their names, newest first; optionally of one date or one user."""
-    records = remaining_logs(requests).withColumn("log_date", F.col("logged_at").cast("date"))
+    records = remaining_logs(accepted_logs(requests), of_type(requests, "delete", "user_id"))
+    records = records.withColumn("log_date", F.col("logged_at").cast("date"))
     if date is not None:
         records = records.where(F.col("log_date") == date)
     if user_id is not None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.attendance import faces, jobs, logs
-from tallyworks.plans.attendance.users import accounts
+from tallyworks.plans.attendance.requests import of_type
+from tallyworks.plans.attendance.users import accounts, current_users
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.workspace import new_folder
 from tallyworks.streaming import attendance as streams
@@ -28,6 +29,15 @@ def face_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.train_recogniser(spark, folder, new_folder(spark, "face-model"))
 
 
+def attendance_identify_faces(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered user, if any, whom the saved recogniser finds in each enrolled image that it did not train on."""
+    requests, model = read_table(spark, folder, "kiosk_requests"), new_folder(spark, "face-model")
+    everyone = accounts(requests)
+    trained_on = jobs.save_recogniser(requests, everyone, model).where(~jobs.is_held_out())
+    unseen = of_type(requests, "enrol", "image").join(trained_on, "request_id", "left_anti")
+    return jobs.identify_scans(unseen, model, current_users(everyone))
+
+
 def attendance_resolve_scans(spark: SparkSession, folder: str) -> DataFrame:
     """The user, if any, whom each scan recognises."""
     requests = read_table(spark, folder, "kiosk_requests")

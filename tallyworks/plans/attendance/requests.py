@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOMENT = "struct<requested_at: timestamp_ntz, request_id: bigint>"
+
 
 def of_type(requests: DataFrame, request_type: str, *columns: str) -> DataFrame:
     """The requests of one type, re-sent ones counted once: ``request_id``, ``at`` and the given columns.

@@ -13,11 +13,10 @@ from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.intervals import admit_in_order
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import with_position
-from tallyworks.plans.attendance.requests import of_type
+from tallyworks.plans.attendance.requests import MOMENT, of_type
 from tallyworks.sources.workspace import materialize
 
-_MOMENT = "struct<requested_at: timestamp_ntz, request_id: bigint>"
-USERS_SCHEMA = f"user_id bigint, user_name string, email string, created {_MOMENT}, ended {_MOMENT}, user_no bigint"
+USERS_SCHEMA = f"user_id bigint, user_name string, email string, created {MOMENT}, ended {MOMENT}, user_no bigint"
 REFUSED_SCHEMA = "request_id bigint, user_name string, email string, outcome string"
 
 
@@ -56,7 +55,7 @@ def merge_registrations(requests: DataFrame, users: DataFrame, refused: DataFram
     reason = F.when(_is_complete(), "email_taken").otherwise("missing_field").alias("outcome")
     turned_down = undecided.join(accepted, F.col("request_id") == F.col("user_id"), "left_anti")
     return (
-        stored.unionByName(accepted.withColumn("user_no", F.col("user_no") + numbers_used)),
+        materialize(stored.unionByName(accepted.withColumn("user_no", F.col("user_no") + numbers_used))),
         refused.unionByName(turned_down.select("request_id", "user_name", "email", reason)),
     )
 
@@ -84,7 +83,7 @@ def _claims(registrations: DataFrame) -> DataFrame:
         "user_name",
         "email",
         F.col("at").alias("created"),
-        F.lit(None).cast(_MOMENT).alias("ended"),
+        F.lit(None).cast(MOMENT).alias("ended"),
     )
 
 

@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.models import templates as recogniser
 from tallyworks.models.templates import fit_templates, recognise
 from tallyworks.plans.attendance import jobs, queries, sql
-from tallyworks.sources.tables import table_path
-from tallyworks.sources.versions import VersionedFolder
+from tallyworks.plans.attendance.store import AttendanceStore
+from tallyworks.plans.attendance.users import current_users
+from tallyworks.sources.tables import local_table, table_path
 from tallyworks.streaming import attendance as streams
 from tests import brute_force, odd_rows
-from tests.support import add_file, assert_matches_sql, assert_rows, read_rows
+from tests.support import add_file, assert_matches_sql, assert_rows, keyed_rows, read_rows
 
 STATED = {
     queries.attendance_register_users: sql.ATTENDANCE_REGISTER_USERS,
@@ -53,13 +55,28 @@ def test_registrations_merge_into_the_stored_users(spark, tmp_path):
 
 
 def test_deletes_publish_the_three_tables_together(spark, odd_tables, tmp_path):
-    for _ in range(2):
-        jobs.delete_users(spark, odd_tables, str(tmp_path))
-    store = VersionedFolder(spark, str(tmp_path / "current"))
-    assert_matches_sql(store.read("users"), sql.CURRENT_USERS, odd_tables)
-    samples = f"SELECT request_id, label FROM ({sql.ATTENDANCE_ENROL_FACES})"
-    assert_matches_sql(store.read("samples").drop("image"), samples, odd_tables)
-    assert_rows(store.read("logs"), store.read("logs", 0).collect())
+    store = AttendanceStore(spark, str(tmp_path))
+    report, logs = jobs.delete_users(spark, odd_tables, str(tmp_path)).collect(), store.read("logs").collect()
+    assert_rows(jobs.delete_users(spark, odd_tables, str(tmp_path)), report)
+    assert_matches_sql(current_users(store.read("users")), sql.CURRENT_USERS, odd_tables)
+    samples = f"SELECT request_id, label, sample_no FROM ({sql.ATTENDANCE_ENROL_FACES})"
+    assert_matches_sql(store.read("samples").drop("at", "image"), samples, odd_tables)
+    assert_rows(streams.append_logs(spark, odd_tables, str(tmp_path)), logs)
+
+
+def test_a_delete_acts_on_what_separate_runs_stored(spark, tmp_path):
+    runs = {
+        jobs.register_users: [request(n, "register", user_name=f"User {n}", email=str(n)) for n in (1, 2)],
+        jobs.enrol_faces: [request(n + 2, "enrol", user_id=n, image=bytes(64)) for n in (1, 2)],
+        streams.append_logs: [request(n + 4, "log", user_id=n, log_type="IN") for n in (1, 2)],
+        jobs.delete_users: [request(7, "delete", user_id=1)],
+    }
+    for job, requests in runs.items():
+        add_file(tmp_path / job.__name__, "kiosk_requests", requests)
+        job(spark, str(tmp_path / job.__name__), str(tmp_path))
+    assert_rows(jobs.delete_users(spark, str(tmp_path / "delete_users"), str(tmp_path)), [(7, 1, True, 1, 1)])
+    store = AttendanceStore(spark, str(tmp_path))
+    assert [[row[0] for row in store.read(name).collect()] for name in ("users", "samples", "logs")] == [[2], [4], [6]]
 
 
 def test_history_filters(spark, tmp_path):
@@ -100,11 +117,53 @@ def test_the_recogniser_names_held_out_faces_until_its_users_are_gone(spark, tab
         jobs.load_recogniser(spark, model)
 
 
-def test_sharding_the_templates_changes_no_prediction(spark):
-    faces = np.random.default_rng(0).integers(0, 256, (20, 4), dtype=np.uint8)
-    rows = [(f"person {number % 5}", face.tobytes()) for number, face in enumerate(faces)] + [("flat", bytes(4))]
-    samples = spark.createDataFrame(rows, "label string, image binary")
-    templates = fit_templates(samples, 4)
-    whole = recognise(samples, templates, 4)
-    assert_rows(recognise(samples, templates, 4, shard_labels=4), whole.collect())
-    assert_rows(whole.where(F.col("label") == "flat").select("predicted", "probability"), [("flat", 1 / 6)])
+def test_cells_find_the_right_label_and_tiles_change_no_prediction(spark, monkeypatch):
+    # Made-up faces: a random pattern for each person, with noise.
+    rng = np.random.default_rng(0)
+    shots = (rng.normal(128, 30, (400, 64)) + rng.normal(0, 15, (4, 400, 64))).clip(0, 255).astype(np.uint8)
+    rows = [(f"person {number}", face.tobytes()) for faces in shots for number, face in enumerate(faces)]
+    schema = "label string, image binary"
+    templates = fit_templates(local_table(spark, schema, rows[400:]), 64)
+    faces = local_table(spark, schema, [*rows[:400], ("flat", bytes(64)), ("flat", bytes(64))])
+    named = recognise(faces, templates, 64, cell_labels=8).collect()
+    assert np.mean([row.predicted == row.label for row in named]) > 0.95
+    assert all(row.predicted and 0 < row.probability <= 1 for row in named)
+    monkeypatch.setattr(recogniser, "_TILE_ROWS", 8)
+    tiled = recognise(faces, templates, 64, cell_labels=8)
+    assert_rows(tiled.select("label", "predicted"), [(row.label, row.predicted) for row in named])
+
+
+def test_faces_are_identified_as_registered_users(spark, tables):
+    columns = "request_id bigint, label string, predicted string, probability double"
+    trained = keyed_rows(queries.face_classifier_train(spark, tables), columns, "request_id")
+    labels = {row.request_id: row.label for row in trained}
+    columns = "request_id bigint, predicted string, probability double, status string, user_id bigint, user_name string"
+    rows = keyed_rows(queries.attendance_identify_faces(spark, tables), columns, "request_id")
+    holders = dict(queries.attendance_profiles(spark, tables).groupBy("user_name").agg(F.min("user_id")).collect())
+    images = {row["request_id"]: row["image"] or b"" for row in read_rows(tables, "kiosk_requests")}
+    for row in rows:
+        user_id = holders.get(row.predicted) if row.probability >= 0.85 and row.predicted != "unknown" else None
+        assert row[3:] == (("unrecognized", None, None) if user_id is None else ("recognized", user_id, row.predicted))
+        assert (row[1:3] == ("unknown", 0)) == (len(images[row.request_id]) != 64)
+
+    held_out = [row for row in rows if row.request_id in labels]
+    right = np.mean([row.user_name == labels[row.request_id] for row in held_out])
+    assert len(held_out) == len(labels) and right >= 0.6
+    assert np.mean([row.status == "recognized" for row in held_out]) - right <= 0.05
+    assert np.mean([row.status == "recognized" for row in rows if row.probability and row not in held_out]) < right
+
+
+def test_the_first_recognized_face_of_a_scan_decides(spark, tmp_path):
+    ann, bo, gone = (np.random.default_rng(seed).bytes(64) for seed in range(3))
+    people = {1: ("Ann", ann), 2: ("Bo", bo), 3: ("Gone", gone)}
+    requests = [request(n, "register", user_name=name, email=name) for n, (name, _) in people.items()]
+    requests += [request(n + 3, "enrol", user_id=n, image=face) for n, (_, face) in people.items()]
+    add_file(tmp_path, "kiosk_requests", requests)
+    scans, users, model = (str(tmp_path / name) for name in ("scans", "users", "model"))
+    faces = [(1, [None, gone, bo, ann]), (2, [gone]), (3, None)]
+    local_table(spark, "request_id bigint, images array<binary>", faces).write.parquet(scans)
+    local_table(spark, "user_id bigint, user_name string", [(1, "Ann"), (9, "Bo"), (2, "Bo")]).write.parquet(users)
+    assert_rows(jobs.identify_faces(spark, scans, model, users).select("predicted"), [("unknown",)] * 3)
+    jobs.train_recogniser(spark, str(tmp_path), model)
+    found = jobs.identify_faces(spark, scans, model, users).select("request_id", "predicted", "user_id")
+    assert_rows(found, [(1, "Bo", 2), (2, "Gone", None), (3, "unknown", None)])
