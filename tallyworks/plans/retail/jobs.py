@@ -15,13 +15,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.quality import key_counts
-from tallyworks.plans.retail import reports
+from tallyworks.plans.retail import forecasts, reports
 from tallyworks.plans.retail.inputs import load_checked_inputs, read_sales_dumps
 from tallyworks.plans.retail.prepare import finalize_sales, merge_sales, train_rows, with_analysis_columns
 from tallyworks.sources.csv import write_csv
 from tallyworks.sources.outputs import write_parquet
 from tallyworks.sources.tables import local_table
+from tallyworks.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +81,14 @@ def finalize(spark: SparkSession, output: str) -> DataFrame:
 def write_reports(spark: SparkSession, output: str) -> DataFrame:
     """Write the nine reports on the stored final table as sorted CSV, and return their manifest."""
     sales = with_analysis_columns(train_rows(spark.read.parquet(f"{output}/final/parquet")))
-    write = inheritable_thread_target(spark)(lambda name: _write_report(sales, name, f"{output}/reports/{name}"))
-    # Most reports end in a few small tasks, so running them side by side keeps the cluster busy.
+    # Most reports end in a few small tasks, so running them side by side keeps the cluster busy. Each thread needs
+    # its own wrapper, because a wrapper holds one set of Spark properties that running a query changes.
     with ThreadPoolExecutor(len(REPORTS)) as pool:
-        manifest = list(pool.map(write, REPORTS))
+        running = [
+            pool.submit(inheritable_thread_target(spark)(_write_report), sales, name, f"{output}/reports/{name}")
+            for name in REPORTS
+        ]
+        manifest = [report.result() for report in running]
     return local_table(spark, "report string, row_count bigint, total_sales double", manifest)
 
 
@@ -93,6 +99,17 @@ def publish(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_reports(spark, output)
 
 
+def forecast(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Forecast the test weeks and write them as a table; return them with a backtest, whose errors are reported."""
+    sales = load_checked_inputs(spark, source).sales
+    history = materialize(reports.store_dept_weekly(train_rows(sales)))
+    future = write_parquet(forecasts.forecast(history, forecasts.future_weeks(sales)), f"{output}/forecast")
+    tested = materialize(forecasts.backtest(history))
+    log.info("Mean absolute error of the backtest: %s", forecasts.mean_errors(tested).first().asDict())
+    both = union_all([tested.withColumn("period", F.lit("backtest")), future.withColumn("period", F.lit("future"))])
+    return both.select("period", *tested.columns)
+
+
 def _write_report(sales: DataFrame, name: str, path: str) -> tuple[str, int, float | None]:
     """Write one report; return its name, its number of rows and, if it has that column, its total sales."""
     build, order = REPORTS[name]

@@ -31,6 +31,11 @@ def sales_reports_publish(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish(spark, folder, new_folder(spark, "sales"))
 
 
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store and department's forecast for the test weeks, and a backtest on the last 26 known weeks."""
+    return jobs.forecast(spark, folder, new_folder(spark, "sales"))
+
+
 def sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The seven panels of the sales dashboard."""
     return dashboard_panels(read_inputs(spark, folder))

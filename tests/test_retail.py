@@ -13,7 +13,7 @@ from tallyworks.plans.retail.prepare import FINAL_COLUMNS, finalize_sales, merge
 from tallyworks.streaming import retail as streams
 from tallyworks.streaming import sinks
 from tests import odd_rows
-from tests.support import add_file, assert_matches_sql, assert_rows, outage_after_storing, table
+from tests.support import add_file, assert_matches_sql, assert_rows, keyed_rows, outage_after_storing, table
 
 STATED = {
     queries.sales_merge: sql.SALES_MERGE,
@@ -128,8 +128,32 @@ def test_a_stream_that_fails_after_writing_counts_no_sale_twice(spark, tmp_path,
     sales = odd_rows.retail()["dept_sales"]
     for start in range(3):
         add_file(tmp_path, "dept_sales", sales[start::3])
-    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(sinks, "MERGED_RUNS", 2)
     with outage_after_storing(batch_id=1):
         streams.maintain_weekly_series(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
     stored = streams.maintain_weekly_series(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
     assert_matches_sql(stored, sql.STORE_DEPT_WEEKLY, tmp_path)
+
+
+def test_the_forecast_beats_the_mean_in_the_backtest(spark, tables):
+    schema = "period string, store bigint, dept bigint, week_date date, actual double, baseline double, forecast double"
+    rows = keyed_rows(queries.sales_forecast(spark, tables), schema, "period", "store", "dept", "week_date")
+    assert all(abs(row.forecast) < 1e9 and (row.actual is None) == (row.period == "future") for row in rows)
+    tested = [row for row in rows if row.period == "backtest" and row.baseline is not None]
+    forecast, baseline = (sum(abs(row[name] - row.actual) for row in tested) for name in ("forecast", "baseline"))
+    assert len(tested) > 5000 and forecast < 0.95 * baseline
+
+
+def test_the_backtest_sees_no_later_week_and_a_new_series_gets_a_forecast(spark, tmp_path):
+    cutoff, last, future = (WEEKS[0] + dt.timedelta(days=days) for days in (0, 182, 189))
+    sales = [(1, cutoff, 10.0, "train"), (1, last, 10.0, "train"), (2, last, 900.0, "train")]
+    sales += [(store, future, amount, "test") for store, amount in [(1, 1e6), (1, None), (3, 1.0), (None, 1.0)]]
+    names = ("store", "week_date", "weekly_sales", "data_split")
+    add_file(tmp_path, "dept_sales", [dict(zip(names, row, strict=True), dept=5) for row in sales])
+    for name in TABLES[1:]:
+        add_file(tmp_path, name, [])
+    tested = [("backtest", 1, 5, last, 10.0, 10.0, 10.0), ("backtest", 2, 5, last, 900.0, None, 10.0)]
+    ahead = [(1, 5, future, 10.0, 10.0), (3, 5, future, None, 455.0)]
+    result = jobs.forecast(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(result, tested + [("future", *row[:3], None, *row[3:]) for row in ahead])
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "forecast")), ahead)
