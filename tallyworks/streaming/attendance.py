@@ -5,54 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.joins import lookup
-from tallyworks.plans.attendance.logs import is_accepted, log_columns, log_requests
+from tallyworks.plans.attendance.logs import is_accepted, log_columns, log_requests, remaining_logs
+from tallyworks.plans.attendance.store import AttendanceStore
 from tallyworks.plans.attendance.users import accounts, current_users
-from tallyworks.sources.tables import stream_table
+from tallyworks.sources.tables import local_table, stream_table
 from tallyworks.sources.workspace import materialize
-from tallyworks.streaming.sinks import UpsertTable, append_rows, for_each_batch
+from tallyworks.streaming.sinks import UpsertTable, for_each_batch
 
 
 def append_logs(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
-    """Append arriving clock-ins and clock-outs to the log; those of an invalid type go to a folder of their own.
+    """Append arriving clock-ins and clock-outs to the store's log; those of an invalid type are set aside.
 
-    A request may be re-sent at any later time, so the state store remembers every request seen.
+    A request may be re-sent at any later time, so the state store remembers every request seen. One that an applied
+    delete covers, or that the delete job has stored already, is not appended.
     """
+    store = AttendanceStore(spark, output)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Spark commits a batch's state only when the batch is computed, so a repeat must be computed too.
+        requests = materialize(batch)
+        if store.last_copy("log_batch").collect() == [(batch_id,)]:
+            return
+        since = F.lit(requests.agg(F.min("at.requested_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        stored = store.last_copy("logs").where(F.col("logged_at") >= since)
+        accepted = remaining_logs(requests.where(is_accepted()), store.last_copy("deletions"))
+        refused = requests.where(~is_accepted()).select(*log_columns())
+        appended = {"logs": accepted.join(stored, "log_id", "left_anti"), "refused_logs": refused}
+        store.commit({"log_batch": local_table(spark, "batch_id bigint", [(batch_id,)])}, appended)
+
     requests = log_requests(stream_table(spark, source, "kiosk_requests", files_per_batch))
-    verdict = F.when(is_accepted(), "accepted").otherwise("refused")
-    stored = append_rows(requests.select(*log_columns(), verdict.alias("verdict")), output, partition_by=["verdict"])
-    return stored.where(F.col("verdict") == "accepted").drop("verdict")
+    for_each_batch(requests, f"{output}/log_stream", append)
+    return store.read("logs")
 
 
 def maintain_users(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge arriving registrations and deletions into the stored user table.
 
-    A late request can change who holds an email, so each email that a batch touches is decided afresh from the
-    journal of its requests.
+    A late request can change who holds an email, so each email that a batch touches is decided afresh. Requests are
+    journalled by user, where a delete finds its email, and by email, where a registration finds its rivals.
     """
-    journal = UpsertTable(spark, f"{output}/journal", ["request_id"])
+    by_user = UpsertTable(spark, f"{output}/journal_by_user", ["user_id", "request_id"])
+    by_email = UpsertTable(spark, f"{output}/journal_by_email", ["email", "request_id"])
     users = UpsertTable(spark, f"{output}/table", ["email"])
+    is_registration = F.col("request_type") == "register"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        requests, emails = materialize(batch.distinct()), None
-        journal.apply(batch_id, requests)
-        if batch_id > 0:
-            requests, emails = _affected(requests, journal.read())
-        users.apply(batch_id, current_users(accounts(requests)), deletes=emails)
+        def with_earlier(journal: UpsertTable, arrived: DataFrame, key: str) -> DataFrame:
+            journal.apply(batch_id, arrived.dropna(subset=[key]))
+            new = journal.changed_by(batch_id)
+            if batch_id == 0:
+                return new
+            return materialize(lookup(journal.read(batch_id, near=new), new.select(key).distinct(), [key], "left_semi"))
+
+        own = with_earlier(by_user, batch.distinct(), "user_id")
+        addressed = lookup(own.drop("email"), own.where(is_registration).select("user_id", "email"), ["user_id"])
+        rivals = with_earlier(by_email, addressed, "email")
+        users.apply(batch_id, current_users(accounts(rivals)), deletes=rivals if batch_id else None)
 
     arrivals = stream_table(spark, source, "kiosk_requests", files_per_batch).drop("log_type", "faces", "image")
+    arrivals = arrivals.withColumn("user_id", F.when(is_registration, F.col("request_id")).otherwise(F.col("user_id")))
     for_each_batch(arrivals.where(F.col("request_type").isin("register", "delete")), output, merge)
     return users.read()
-
-
-def _affected(arrived: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All requests that bear on the emails which the ``arrived`` ones touch, and those emails."""
-    is_registration = F.col("request_type") == "register"
-    named_users = arrived.select(F.when(is_registration, F.col("request_id")).otherwise(F.col("user_id")).alias("id"))
-    registrations = history.where(is_registration)
-    emails = registrations.join(named_users.distinct(), F.col("request_id") == F.col("id"), "left_semi").select("email")
-    rivals = materialize(lookup(registrations, emails.distinct(), ["email"], "left_semi"))
-    rival_ids = rivals.select(F.col("request_id").alias("user_id"))
-    deletes = history.where(~is_registration).join(rival_ids, "user_id", "left_semi")
-    return union_all([rivals, deletes]), rivals.select("email")

@@ -12,7 +12,7 @@ from tallyworks.plans.game import logins, rooms, rounds
 from tallyworks.plans.game.events import EVENT_ORDER
 from tallyworks.sources.tables import stream_table
 from tallyworks.sources.workspace import materialize
-from tallyworks.streaming.replay import SETTLED, OrderedRule, maintain
+from tallyworks.streaming.replay import SETTLED, OrderedRule, Replay
 from tallyworks.streaming.sinks import upsert_aggregate
 
 _AFTER_EVERY_ID = 2**63 - 1
@@ -21,13 +21,22 @@ _AFTER_EVERY_ID = 2**63 - 1
 def maintain_logins(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
     """Accept or refuse logins as they arrive, and store the decisions."""
     presence = logins.presence_events(stream_table(spark, source, "game_events", files_per_batch))
-    return maintain(presence, OrderedRule("name", "event_ts", "event_id", _advance_logins), output)
+    return Replay(spark, OrderedRule("name", "event_ts", ["event_id"], _advance_logins), output).run(presence)
 
 
 def maintain_rounds(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
-    """Store each round's result so far. It is final 60 seconds after the start, with no further event needed."""
+    """Store each round's result from its start, and revise it when answers, also late ones, change it."""
     play = rounds.play_events(stream_table(spark, source, "game_events", files_per_batch))
-    return maintain(play, OrderedRule("player", "event_ts", "round_id", _advance_rounds), output)
+    return _round_replay(spark, output).run(play)
+
+
+def stored_rounds(spark: SparkSession, output: str) -> DataFrame:
+    """Read the table of rounds, also while its stream runs, with is_open marking those that have not closed.
+
+    A round closes at its player's next start, once anyone's event is 60 seconds later, or at the end of the input.
+    """
+    replay = _round_replay(spark, output)
+    return replay.results.read().withColumn("is_open", replay.is_open() & ~F.col("cut_short")).drop(SETTLED)
 
 
 def maintain_leaderboards(
@@ -43,7 +52,11 @@ def maintain_room_status(
 ) -> DataFrame:
     """Start and reset rooms as players join, get ready and leave, and store the changes."""
     lobby = rooms.lobby_events(stream_table(spark, source, "game_events", files_per_batch))
-    return maintain(lobby, OrderedRule("room", "event_ts", "event_id", _advance_rooms), output)
+    return Replay(spark, OrderedRule("room", "event_ts", ["event_id"], _advance_rooms), output).run(lobby)
+
+
+def _round_replay(spark: SparkSession, output: str) -> Replay:
+    return Replay(spark, OrderedRule("player", "event_ts", ["round_id"], _advance_rounds), output)
 
 
 def _advance_logins(presence: DataFrame) -> tuple[DataFrame, DataFrame]:

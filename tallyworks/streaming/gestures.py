@@ -1,41 +1,112 @@
-"""Windows, clips and phrases from many cameras, as their frames arrive."""
+"""Windows, clips, phrases and sentences from many cameras, as their frames arrive."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cleaning import union_all
+from tallyworks.models.perceptron import Perceptron
+from tallyworks.models.wording import WordingModel
+from tallyworks.operators.cleaning import ensure_columns, union_all
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import last_rows_per_key
-from tallyworks.operators.word_lists import final_lists
+from tallyworks.operators.running import Latest, running
+from tallyworks.plans.gestures.classifier import classify_frames
 from tallyworks.plans.gestures.clips import START, captured_frames, complete_clips, with_sequence
 from tallyworks.plans.gestures.frames import CAMERA, FRAME_ORDER, SEQUENCE_FRAMES, device_prediction, distinct_frames
-from tallyworks.plans.gestures.phrases import HOLD_FRAMES, debounced_frames, flushed_phrases, phrase_chunks
+from tallyworks.plans.gestures.phrases import FLUSH, HOLD_FRAMES, debounced_frames, flushed_phrases, numbering, pressed
 from tallyworks.plans.gestures.windows import frame_windows
+from tallyworks.plans.sentences.pairs import prompted_words
 from tallyworks.sources.labelled import folder_name
 from tallyworks.sources.tables import stream_table
 from tallyworks.sources.workspace import materialize
-from tallyworks.streaming.replay import SETTLED, OrderedRule, maintain
+from tallyworks.streaming.replay import SETTLED, OrderedRule, Replay
+from tallyworks.streaming.sinks import PartitionedCopy, UpsertTable
+
+_BEFORE_EVERY_ID = -(2**63)
 
 
 def maintain_windows(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
     """Store every sliding 30-frame sequence as soon as its last frame has arrived."""
     frames = stream_table(spark, source, "hand_frames", files_per_batch).select(CAMERA, *FRAME_ORDER, "landmarks")
-    return maintain(frames, OrderedRule(CAMERA, "captured_at", "frame_id", _advance_windows), output)
+    return Replay(spark, OrderedRule(CAMERA, "captured_at", ["frame_id"], _advance_windows), output).run(frames)
 
 
 def maintain_clips(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
-    """Store every triggered clip once it is complete. Each batch files its clips in one folder per gesture."""
+    """Store every triggered clip once it is complete.
+
+    The newest version under clips/ is plain Parquet with one folder per gesture, and holds each current clip once.
+    """
     frames = stream_table(spark, source, "hand_frames", files_per_batch).drop("scores")
-    rule = OrderedRule(CAMERA, "captured_at", "clip_id", _advance_clips)
-    return maintain(frames, rule, output, partition_by=["folder"]).drop("folder")
+    replay = Replay(spark, OrderedRule(CAMERA, "captured_at", ["folder", "day", "clip_id"], _advance_clips), output)
+    by_gesture = PartitionedCopy(spark, replay.results, f"{output}/clips", ["folder", "day"])
+    return replay.run(frames, then=by_gesture.refresh).drop("folder", "day")
 
 
 def maintain_phrases(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
     """Debounce the cameras' own predictions, and store a phrase for every flush."""
+
+    def advance(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
+        steps, carried = _advance_debouncing(frames)
+        return steps.dropna(how="all", subset=["held", "key_press"]), carried
+
     frames = stream_table(spark, source, "hand_frames", files_per_batch)
     predicted = frames.select(CAMERA, *FRAME_ORDER, "key_press", device_prediction())
-    return maintain(predicted, OrderedRule(CAMERA, "captured_at", "frame_id", _advance_phrases), output)
+    return _assemble_on_flush(predicted, advance, flushed_phrases, output)
+
+
+def translate(
+    spark: SparkSession,
+    source: str,
+    classifier: str,
+    sentence_model: str,
+    output: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Classify arriving frames and word each flushed phrase with the two saved models, and store the sentences."""
+    network, wording = Perceptron.load(spark, classifier), WordingModel.load(spark, sentence_model)
+
+    def advance(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Carries the debouncing, and the 29 frames that the next window would begin with, without their keys."""
+        events = ensure_columns(events, {"is_classified": F.lit(None).cast("boolean")})
+        raw = events.where(F.col("is_classified").isNull()).drop("predicted")
+        steps, carried = _advance_debouncing(union_all([classify_frames(raw, network), events.where("is_classified")]))
+        context = _last_frames(raw, SEQUENCE_FRAMES - 1).drop("key_press")
+        carried = union_all([carried.withColumn("is_classified", F.lit(True)), context])
+        return steps.dropna(how="all", subset=["predicted", "key_press"]), carried
+
+    def word(steps: DataFrame) -> DataFrame:
+        return wording.with_sentence(flushed_phrases(steps, traced=True), prompted_words())
+
+    frames = stream_table(spark, source, "hand_frames", files_per_batch).drop("scores", "gesture")
+    return _assemble_on_flush(frames, advance, word, output)
+
+
+def _assemble_on_flush(
+    frames: DataFrame,
+    advance: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    assemble: Callable[[DataFrame], DataFrame],
+    output: str,
+) -> DataFrame:
+    """Keep the debounced steps in one table, and put a phrase together from them when its flush arrives or changes.
+
+    An unflushed phrase is therefore never carried or read, however long it grows.
+    """
+    replay = Replay(frames.sparkSession, OrderedRule(CAMERA, "captured_at", FRAME_ORDER, advance), output)
+    phrases = UpsertTable(frames.sparkSession, f"{output}/phrases", [CAMERA, "frame_id"])
+
+    def store_phrases(batch_id: int) -> None:
+        moment, flushes = F.struct(*FRAME_ORDER), replay.results.changed_by(batch_id).where(pressed(FLUSH))
+        spans = flushes.groupBy(CAMERA).agg(F.min("last_flush").alias("after"), F.max(moment).alias("through"))
+        since = F.lit(flushes.agg(F.min("last_flush.captured_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        recent = replay.results.read(batch_id, near=flushes).where(F.col("captured_at") >= since)
+        steps = lookup(recent, spans, [CAMERA], "inner").where((moment > F.col("after")) & (moment <= F.col("through")))
+        phrases.apply(batch_id, assemble(running(steps, [CAMERA], FRAME_ORDER, **numbering())))
+
+    replay.run(frames, then=store_phrases)
+    return phrases.read()
 
 
 def _advance_windows(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,24 +119,27 @@ def _advance_clips(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Carries the last 30 frames, in which any open clip began, with only the starts that were not ignored."""
     captured = captured_frames(frames)
     complete = complete_clips(captured).withColumnRenamed("completed_at", SETTLED)
-    clips = with_sequence(complete, captured, frames).withColumn("folder", folder_name(F.col("gesture")))
+    filing = {"folder": folder_name(F.col("gesture")), "day": F.to_date("started_at")}
+    clips = with_sequence(complete, captured, frames).withColumns(filing)
     starts = captured.where(F.col("step") == 0).select("frame_id", F.lit(START).alias("key_press"))
     return clips, _last_frames(frames, SEQUENCE_FRAMES).drop("key_press").join(starts, "frame_id", "left")
 
 
-def _advance_phrases(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Carries the unflushed words, and the frames of the current run that count towards its next word."""
-    debounced = materialize(debounced_frames(frames))
-    chunks = materialize(phrase_chunks(debounced))
-    phrases = flushed_phrases(chunks).drop("phrase").withColumnRenamed("captured_at", SETTLED)
+def _advance_debouncing(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Gives each frame its ``last_flush``. Carries that, and the frames of the run that count towards its next word."""
+    # A flush before a camera's first frame gives its first phrase a beginning too.
+    beginning = F.min("captured_at").alias("captured_at"), F.lit(_BEFORE_EVERY_ID).alias("frame_id")
+    opened = union_all([frames, frames.groupBy(CAMERA).agg(*beginning, F.lit(FLUSH).alias("key_press"))])
+    last_flush = Latest(F.when(pressed(FLUSH), F.struct(*FRAME_ORDER)), before=True)
+    debounced = materialize(debounced_frames(opened, {"last_flush": last_flush}))
+    steps = debounced.where(F.col("frame_id") != _BEFORE_EVERY_ID).withColumn(SETTLED, F.col("captured_at"))
 
-    # Having no time, this row sorts before all frames of its camera.
-    unflushed = final_lists(chunks.where(F.col("flush").isNull()), [CAMERA]).toDF(CAMERA, "earlier_words")
+    flushes = last_rows_per_key(debounced.where(pressed(FLUSH)), [CAMERA], FRAME_ORDER, 1)
     recent = last_rows_per_key(debounced.dropna(subset=["predicted"]), [CAMERA], FRAME_ORDER, HOLD_FRAMES)
-    count_restarts = F.when((F.col("run_position") - 1) % HOLD_FRAMES == 0, F.col("place"))
+    count_restarts = F.when((F.col("run_position") - 1) % HOLD_FRAMES == 0, F.struct(*FRAME_ORDER))
     counting = recent.withColumn("since", F.max(count_restarts).over(Window.partitionBy(CAMERA)))
-    run = counting.where(F.col("place") >= F.col("since")).select(CAMERA, *FRAME_ORDER, "predicted")
-    return phrases, union_all([run, unflushed])
+    run = counting.where(F.struct(*FRAME_ORDER) >= F.col("since")).select(CAMERA, *FRAME_ORDER, "predicted")
+    return steps.drop("run_position"), union_all([run, flushes.select(CAMERA, *FRAME_ORDER, "key_press")])
 
 
 def _last_frames(frames: DataFrame, count: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 A watermark would drop such rows, and per-key state functions would put a busy key in one task. Instead, every
 micro-batch runs the rule's ordinary batch form over the new events, preceded by the few *carried* events that
-sum up each key's past. A key that receives a late event is rolled back: it restarts from the last batch that
-ended before that event, with its events since then read from a journal, and results that no longer hold are
-deleted. The rule therefore runs over the new and the replayed events, not over the whole history.
+sum up each key's past. A key that receives a late event is rolled back: it restarts from its last restart point
+before that event, with its events since then read from a journal, and results that no longer hold are deleted.
+
+Each key remembers the batches that visited it, so a rollback reads only those, and only the key's bucket of them.
+Restart points and visits are thinned out with age, which adds about an eighth to the length of a rollback.
 """
 
 from __future__ import annotations
@@ -15,19 +17,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import last_elements
 from tallyworks.operators.cleaning import union_all
-from tallyworks.sources.versions import VersionedFolder
+from tallyworks.sources import files
 from tallyworks.sources.workspace import materialize
-from tallyworks.streaming.sinks import UpsertTable, for_each_batch
+from tallyworks.streaming.sinks import BATCH, BatchLog, UpsertTable, for_each_batch
 
 SETTLED = "settled_at"
 
-# An event older than this many of a key's batches has that key replayed from its beginning.
-RESTART_POINTS = 32
+# Batches are told apart to this many binary digits of their age.
+AGE_DIGITS = 4
 
-_BATCH = "_batch"
-_POINTS_TYPE = "array<struct<batch: bigint, through: timestamp_ntz>>"
+_MIDWAY = "_midway"
+_POINTS_TYPE = "array<struct<batch: int, midway: boolean, through: timestamp_ntz>>"
+_VISITS_TYPE = "array<struct<first: int, batch: int, newest: timestamp_ntz>>"
 
 
 @dataclass(frozen=True)
@@ -36,81 +38,133 @@ class OrderedRule:
 
     ``advance`` takes events, which may hold repeats, and returns two frames:
 
-    * the results, each with a unique ``result_id``, its ``key`` and ``settled_at``, the time after which no event
-      can change it;
+    * the results, each with its ``key``, the further columns that make up its ``identity``, and ``settled_at``, the
+      time after which no event can change it;
     * the events to carry. In place of all events so far, they must lead to the same results that settle later.
     """
 
     key: str
     time: str
-    result_id: str
+    identity: Sequence[str]
     advance: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
-def maintain(events: DataFrame, rule: OrderedRule, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Apply ``rule`` to all events that have arrived, keep its results under ``output``, and return them."""
-    replay = _Replay(events.sparkSession, rule, output, partition_by)
-    for_each_batch(events, output, replay.handle)
-    return replay.results.read().drop(SETTLED)
+class Replay:
+    """The ``results`` of one rule and the state behind them, stored under ``output``."""
+
+    def __init__(self, spark: SparkSession, rule: OrderedRule, output: str):
+        self._spark, self._rule, self._output = spark, rule, output
+        self._journal = BatchLog(spark, f"{output}/journal", rule.key)
+        self._carried = BatchLog(spark, f"{output}/carried", rule.key)
+        self._histories = UpsertTable(spark, f"{output}/histories", [rule.key])
+        self.results = UpsertTable(spark, f"{output}/table", [rule.key, *rule.identity])
 
+    def run(self, events: DataFrame, then: Callable[[int], None] | None = None) -> DataFrame:
+        """Work off the events that have arrived, calling ``then`` when a batch's results are stored; return all."""
+        for_each_batch(events, self._output, lambda batch, batch_id: self._handle(batch, batch_id, then))
+        files.write_text(self._spark, self._end_marker(), "")
+        return self.results.read().drop(SETTLED)
 
-class _Replay:
-    """The stored state of one rule. A restart point is a batch that touched a key, and the key's newest time then."""
+    def is_open(self) -> Column:
+        """Whether a result is not yet due: the input has not ended, and no event of any key has reached its time."""
+        if files.exists(self._spark, self._end_marker()):
+            return F.lit(False)
+        return F.col(SETTLED) > self._histories.read().agg(F.max(F.array_max("visits.newest"))).scalar()
 
-    def __init__(self, spark: SparkSession, rule: OrderedRule, output: str, partition_by: Sequence[str]):
-        self.rule = rule
-        self.journal = VersionedFolder(spark, f"{output}/journal")
-        self.carried = VersionedFolder(spark, f"{output}/carried")
-        self.results = UpsertTable(spark, f"{output}/table", [rule.result_id], partition_by)
-        self.points = UpsertTable(spark, f"{output}/restart_points", [rule.key])
+    def _end_marker(self) -> str:
+        return f"{self._output}/input_ended/{self.results.last_batch()}"
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one batch. Its restart points are stored last, so a retry starts from the same state."""
-        if self.points.has(batch_id):
+    def _handle(self, batch: DataFrame, batch_id: int, then: Callable[[int], None] | None) -> None:
+        """Process one batch. The histories are stored last, so a retry starts from the same state."""
+        if self._histories.has(batch_id):
             return
-        self.journal.publish({"events": batch.withColumn(_BATCH, F.lit(batch_id))}, batch_id)
-        arrived = self.journal.read("events", batch_id)
-        restarts = materialize(self._restarts(arrived, batch_id))
-        bases, oldest_rollback = restarts.agg(
-            F.collect_set("_base.batch"), F.min(F.when(F.col("_is_late"), _base_batch()))
-        ).first()
-
-        events, doubtful = [arrived], None
-        unsettled = F.col("_base").isNull() | (F.col(SETTLED) > F.col("_base.through"))
+        self._journal.write(batch_id, batch)
+        events = self._journal.read_batch(batch_id)
+        restarts = self._restarts(events, batch_id)
+        time, bases, undone, doubtful = F.col(self._rule.time), [], [], None
+        if batch_id:
+            restarts = materialize(restarts)
+            bases = self._carried.parts_of(restarts, F.array_compact(F.array("_base.batch")))
+            undone = self._journal.parts_of(restarts, F.col("_undone"))
         if bases:
-            events.append(self._where(self.carried.read("events", *bases), restarts, F.col(_BATCH) == _base_batch()))
-        if oldest_rollback is not None:
-            undone, late = range(oldest_rollback + 1, batch_id), restarts.where("_is_late")
-            events.append(self._where(self.journal.read("events", *undone), late, F.col(_BATCH) > _base_batch()))
-            doubtful = self._where(self.results.written_by(undone), late, unsettled)
-
-        results, carried = self.rule.advance(union_all(events).drop(_BATCH))
-        self.carried.publish({"events": carried.withColumn(_BATCH, F.lit(batch_id))}, batch_id)
+            at_base = (F.col(BATCH) == F.col("_base.batch")) & (F.col(_MIDWAY) == F.col("_base.midway"))
+            events = union_all([events, self._where(self._carried.read(bases), restarts, at_base).drop(BATCH, _MIDWAY)])
+        if undone:
+            late = restarts.dropna(subset=["_undone"])
+            events = materialize(union_all([events, self._where(self._journal.read(undone), late, _after_base(time))]))
+            doubtful = self._where(self.results.written_for(late, F.col("_undone")), late, _after_base(F.col(SETTLED)))
+
+        results, carried = self._rule.advance(events)
+        carried = carried.withColumn(_MIDWAY, F.lit(False))
+        if undone:
+            # Without a restart point just before the late event, a key that is always late would never get one to keep.
+            _, midway = self._rule.advance(self._where(events, restarts, time <= F.col("_before_late")))
+            carried = carried.unionByName(midway.withColumn(_MIDWAY, F.lit(True)))
+        self._carried.write(batch_id, carried.withColumn(BATCH, F.lit(batch_id)))
         # Carried events lack their own past, so only what settles after them can be trusted.
-        self.results.apply(batch_id, self._where(results, restarts, unsettled) if bases else results, doubtful)
-        self.points.apply(batch_id, restarts.select(F.col("_key").alias(self.rule.key), "points"))
+        trusted = self._where(results, restarts, _after_base(F.col(SETTLED))) if bases else results
+        self.results.apply(batch_id, trusted, doubtful)
+        if then:
+            then(batch_id)
+        self._histories.apply(batch_id, restarts.select(self._rule.key, "points", "visits"))
 
     def _restarts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Per key in the batch: the restart point ``_base``, whether it ``_is_late``, and its new ``points``."""
-        key, time = self.rule.key, self.rule.time
-        touched = arrived.groupBy(key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        none = F.array().cast(_POINTS_TYPE)
-        known = touched.join(self.points.read(), key, "left") if batch_id else touched.withColumn("points", none)
-        points = F.coalesce("points", none)
-        usable = F.filter(points, lambda point: point["through"] < F.col("first"))
-        through = F.greatest("last", F.array_max(points["through"]))
-        newest = F.array(F.struct(F.lit(batch_id), through)).cast(_POINTS_TYPE)
-        return known.select(
-            F.col(key).alias("_key"),
-            F.try_element_at(usable, F.lit(-1)).alias("_base"),
-            (F.size(usable) < F.size(points)).alias("_is_late"),
-            last_elements(F.concat(usable, newest), RESTART_POINTS).alias("points"),
+        """Per key in the batch: its restart point ``_base``, and its new ``points`` and ``visits``.
+
+        A late key also has the batches ``_undone``, and the last moment ``_before_late`` unless its base ends there.
+        """
+        key, time = self._rule.key, self._rule.time
+        known = arrived.groupBy(key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        points, visits = F.array().cast(_POINTS_TYPE), F.array().cast(_VISITS_TYPE)
+        if batch_id:
+            known = known.join(self._histories.read(batch_id - 1, near=arrived), key, "left")
+            points, visits = F.coalesce("points", points), F.coalesce("visits", visits)
+        usable = F.filter(points, lambda point: point.through < F.col("first"))
+        known = known.withColumns({"points": usable, "visits": visits, "_base": F.try_element_at(usable, F.lit(-1))})
+
+        seen, number = F.array_max("visits.newest"), F.lit(batch_id)
+        is_late, newest = seen >= F.col("first"), F.greatest("last", seen)
+        just_before = F.col("first") - F.expr("INTERVAL 1 MICROSECOND")
+        before_late = F.when(is_late & _after_base(just_before), just_before)
+        replayed = F.filter("visits", lambda visit: _after_base(visit.newest))
+        undone = F.flatten(F.transform(replayed, lambda visit: F.sequence(visit.first, visit.batch)))
+        added = F.array(F.struct(number, F.lit(True), before_late), F.struct(number, F.lit(False), newest))
+        added = F.filter(added.cast(_POINTS_TYPE), lambda point: point.through.isNotNull())
+        grown = known.select(
+            key,
+            "_base",
+            F.when(is_late, undone).alias("_undone"),
+            before_late.alias("_before_late"),
+            F.concat("points", added).alias("points"),
+            F.concat("visits", F.array(F.struct(number, number, newest)).cast(_VISITS_TYPE)).alias("visits"),
+        )
+        spans = F.zip_with(
+            _thinned("visits", batch_id, neighbour=-1),
+            _thinned("visits", batch_id, neighbour=1),
+            lambda opening, closing: closing.withField("first", opening.first),
         )
+        return grown.withColumns({"points": _thinned("points", batch_id, neighbour=1), "visits": spans})
 
     def _where(self, rows: DataFrame, restarts: DataFrame, condition: Column) -> DataFrame:
         """The rows of the keys in ``restarts`` for which ``condition``, over columns of both, holds."""
-        return rows.join(restarts, (F.col(self.rule.key) == F.col("_key")) & condition, "left_semi")
+        keyed = restarts.select(F.col(self._rule.key).alias("_key"), "_base", "_before_late")
+        return rows.join(keyed, (F.col(self._rule.key) == F.col("_key")) & condition, "left_semi")
+
+
+def _after_base(time: Column) -> Column:
+    return F.col("_base").isNull() | (time > F.col("_base.through"))
+
+
+def _thinned(entries: str, batch_id: int, neighbour: int) -> Column:
+    """The recent entries, and of the older ones those whose ``neighbour`` is in another period of batches."""
+
+    def blur(entry: Column) -> Column:
+        return F.greatest(F.length(F.bin(batch_id - entry.batch)) - AGE_DIGITS, F.lit(0))
+
+    def period(entry: Column) -> Column:
+        return F.array(blur(entry), F.call_function("shiftright", entry.batch, blur(entry)))
 
+    def stands_out(entry: Column, index: Column) -> Column:
+        return (blur(entry) == 0) | ~period(entry).eqNullSafe(period(F.get(entries, index + neighbour)))
 
-def _base_batch() -> Column:
-    return F.coalesce("_base.batch", F.lit(-1))
+    return F.filter(entries, stands_out)

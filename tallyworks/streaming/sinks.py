@@ -2,77 +2,154 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.ranking import last_rows_per_key
+from tallyworks.sources import files
 from tallyworks.sources.versions import VersionedFolder
-from tallyworks.sources.workspace import materialize
 
 TRIGGER_SETTING = "spark.tallyworks.triggerInterval"
-SNAPSHOT_EVERY = 16
+BUCKETS_SETTING = "spark.tallyworks.streamBuckets"
+DEFAULT_BUCKETS = 4
+MERGED_RUNS = 8
 
-_REMOVED, _BATCH = "_removed", "_batch"
+BATCH = "_batch"
+
+_REMOVED, _BUCKET = "_removed", "bucket"
+
+
+class BatchLog:
+    """The rows that micro-batches store, filed by batch and by a hash bucket of ``key``.
+
+    A batch is stored once, so repeating it after a failure changes nothing. The first one fixes the bucket count.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.batches = VersionedFolder(spark, root)
+        if not self.batches.has(0):
+            files.write_text(spark, f"{root}/_buckets", spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.buckets = range(int(files.read_text(spark, f"{root}/_buckets")))
+        self.bucket = F.pmod(F.hash(key), F.lit(len(self.buckets)))
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        self.batches.publish({"rows": rows.withColumn(_BUCKET, self.bucket)}, batch_id, [_BUCKET])
+
+    def read(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
+        """The rows of the given pairs of batch and bucket, in one scan."""
+        return self.batches.read_partitions("rows", _BUCKET, parts)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.read((batch_id, bucket) for bucket in self.buckets)
+
+    def parts_of(self, rows: DataFrame, batch_ids: Column) -> list[tuple[int, int]]:
+        """The pairs of batch and bucket that the ``rows`` name by their key and an array of ``batch_ids``."""
+        return [tuple(part) for part in rows.select(F.explode(batch_ids), self.bucket).distinct().collect()]
 
 
 class UpsertTable:
-    """A keyed table that micro-batches upsert into and delete from, on plain Parquet.
+    """A table that micro-batches upsert into and delete from, on plain Parquet, bucketed by the first of its ``keys``.
 
-    A batch writes only its changes, under its own number, so repeating it after a failure changes nothing.
-    One batch in ``SNAPSHOT_EVERY`` writes the whole table instead, which bounds what a reader has to merge.
+    A batch writes its changes as one run per bucket. Once a bucket has ``MERGED_RUNS`` runs of one length, a batch
+    merges them, and buckets take turns at that. So the runs to read, and the times that a row is rewritten, grow with
+    the logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
-        self._batches = VersionedFolder(spark, root)
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self._log = BatchLog(spark, root, keys[0])
         self._keys = list(keys)
-        self._partition_by = partition_by
 
     def has(self, batch_id: int) -> bool:
         """Whether the changes of that batch are stored."""
-        return self._batches.has(batch_id)
+        return self._log.batches.has(batch_id)
+
+    def last_batch(self) -> int:
+        stored = self._log.batches.numbers()
+        if not stored:
+            raise FileNotFoundError(f"No batch has reached {self._log.batches.root} yet")
+        return stored[-1]
 
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store one batch: ``upserts`` has one row per key, and the other keys in ``deletes`` are removed."""
         changes = upserts.withColumn(_REMOVED, F.lit(False))
         if deletes is not None:
-            gone = deletes.select(*self._keys).distinct().join(upserts, self._keys, "left_anti")
-            changes = union_all([changes, gone.withColumn(_REMOVED, F.lit(True))])
+            changes = union_all([changes, deletes.select(*self._keys).withColumn(_REMOVED, F.lit(True))])
+            ranked = changes.withColumn("_stays", ~F.col(_REMOVED))
+            changes = last_rows_per_key(ranked, self._keys, ["_stays"], 1).drop("_stays")
         self.store_changes(batch_id, changes)
 
     def store_changes(self, batch_id: int, changes: DataFrame) -> None:
         """Store one batch given as one row per key, whose column ``_removed`` tells deletes from upserts."""
-        stored = self._batches.numbers()
-        if stored and len(stored) % SNAPSHOT_EVERY == 0:
-            changes = self._overlay(self._merge(stored), materialize(changes))
-        self._batches.publish({"rows": changes}, batch_id, self._partition_by)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        stored = self._batches.numbers()
-        if not stored:
-            raise FileNotFoundError(f"No batch has reached {self._batches.root} yet")
-        return self._merge(stored).drop(_REMOVED)
+        rows = changes.withColumn(BATCH, F.lit(batch_id))
+        if absorbed := set(_runs(batch_id - 1, self._log.buckets)) - set(_runs(batch_id, self._log.buckets)):
+            rows = last_rows_per_key(rows.unionByName(self._log.read(absorbed)), self._keys, [BATCH], 1)
+        self._log.write(batch_id, rows)
 
-    def written_by(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows that those batches wrote, whether or not they are still current."""
-        return self._changes(batch_ids).where(~F.col(_REMOVED)).drop(_REMOVED, _BATCH)
+    def read(self, batch_id: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows after a batch, by default the last; with ``near``, only the buckets of that table's keys."""
+        last = self.last_batch() if batch_id is None else batch_id
+        buckets = self._log.buckets if near is None else near.agg(F.collect_set(self._log.bucket)).first()[0]
+        rows = self._log.read(_runs(last, buckets))
+        newest = last_rows_per_key(rows, self._keys, [BATCH], 1) if last else rows
+        return newest.where(~F.col(_REMOVED)).drop(_REMOVED, BATCH)
 
-    def _changes(self, batch_ids: Sequence[int]) -> DataFrame:
-        return union_all([self._batches.read("rows", number).withColumn(_BATCH, F.lit(number)) for number in batch_ids])
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The rows that a batch upserted, and the keys that it removed."""
+        return self._log.read_batch(batch_id).where(F.col(BATCH) == batch_id).drop(_REMOVED, BATCH)
 
-    def _merge(self, stored: list[int]) -> DataFrame:
-        snapshot, *later = stored[(len(stored) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
-        rows = self._batches.read("rows", snapshot).where(~F.col(_REMOVED))
-        if not later:
-            return rows
-        return self._overlay(rows, last_rows_per_key(self._changes(later), self._keys, [_BATCH], 1).drop(_BATCH))
+    def written_for(self, rows: DataFrame, batch_ids: Column) -> DataFrame:
+        """At least what was written for the first key of each of the ``rows`` in its ``batch_ids``, current or not."""
+        return self._log.read(self._log.parts_of(rows, batch_ids)).where(~F.col(_REMOVED)).drop(_REMOVED, BATCH)
+
+
+class PartitionedCopy:
+    """The current rows of an :class:`UpsertTable` as plain Parquet, partitioned by some of its keys.
+
+    A run's first batch writes a new version under ``root``. Its later ones rewrite just the partitions they change.
+    """
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(_REMOVED)).unionByName(rows.join(changes, self._keys, "left_anti"))
+    def __init__(self, spark: SparkSession, table: UpsertTable, root: str, columns: Sequence[str]):
+        self._table, self._versions, self._columns = table, VersionedFolder(spark, root), columns
+        self._own_path = None
+
+    def refresh(self, batch_id: int) -> None:
+        rows = self._table.read(batch_id)
+        if self._own_path is None:
+            with self._versions.new_version(self._versions.unused_number()) as path:
+                self._writer(rows).parquet(path)
+            self._own_path = path
+            return
+
+        changed = self._partitions(self._table.changed_by(batch_id))
+        for column in self._columns:
+            rows = rows.where(F.col(column).isin({partition[column] for partition in changed}))
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self._own_path, mode="overwrite")
+        for emptied in changed - self._partitions(rows):
+            folders = (f"{column}={quote(str(value), safe='+')}" for column, value in emptied.asDict().items())
+            rows.drop(*self._columns).limit(0).write.parquet("/".join([self._own_path, *folders]), mode="overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.hint("rebalance", *self._columns).write.partitionBy(*self._columns)
+
+    def _partitions(self, rows: DataFrame) -> set[Row]:
+        return set(rows.select(*self._columns).distinct().collect())
+
+
+def _runs(last_batch: int, buckets: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """The batch and bucket of every run that the table consists of after ``last_batch``."""
+    for bucket in buckets:
+        batch_id = last_batch
+        while batch_id >= 0:
+            yield batch_id, bucket
+            length = 1
+            while (batch_id + bucket + 1) % (length * MERGED_RUNS) == 0:
+                length *= MERGED_RUNS
+            batch_id -= length
 
 
 def for_each_batch(
@@ -82,9 +159,9 @@ def for_each_batch(
     _run(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle), output)
 
 
-def append_rows(stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def append_rows(stream: DataFrame, output: str) -> DataFrame:
     """Append all rows that have arrived to the table under ``output``, and return that table."""
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{output}/table")
+    writer = stream.writeStream.format("parquet").option("path", f"{output}/table")
     _run(stream.sparkSession, writer, output)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/table")
 

@@ -1,13 +1,13 @@
 """Logins, timed rounds and rooms."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from tallyworks.plans.game import queries, rounds, sql
 from tallyworks.streaming import game as streams
-from tallyworks.streaming import replay
-from tallyworks.streaming.sinks import TRIGGER_SETTING
+from tallyworks.streaming.sinks import TRIGGER_SETTING, BatchLog
 from tests import brute_force, odd_rows
 from tests.support import add_file, assert_matches_sql, assert_rows, outage_after_storing, read_rows, settings, table
 
@@ -67,9 +67,7 @@ def test_stream_resumes_and_takes_late_events(spark, tmp_path, job):
         assert_rows(job(spark, str(tmp_path), str(tmp_path / "out")), brute_force.game_results(seen)[STREAMS[job]])
 
 
-def test_a_late_event_withdraws_a_result_even_beyond_the_restart_points(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "RESTART_POINTS", 1)
-
+def test_a_late_event_withdraws_a_result(spark, tmp_path):
     def statuses(*events):
         add_file(tmp_path, "game_events", events)
         return streams.maintain_room_status(spark, str(tmp_path), str(tmp_path / "out")).select("event_id", "players")
@@ -88,3 +86,49 @@ def test_a_batch_that_fails_half_way_is_completed_on_restart(spark, tmp_path, mo
         streams.maintain_logins(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
     stored = streams.maintain_logins(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
     assert_rows(stored, brute_force.game_results(events)["logins"])
+
+
+def test_a_rollback_reads_only_its_own_batches_and_bucket(spark, tmp_path, monkeypatch):
+    def presence(second, player, number=0):
+        return event(second, "disconnect" if second % 30 == 0 else "login", player, event_id=1000 * number + second)
+
+    batches = [[presence(10 * number, "busy")] for number in range(34)]
+    batches[2].append(presence(25, "rare"))
+    batches[19].append(presence(195, "rare"))
+    batches[27].append(presence(275, "new", number=2))
+    batches[28].append(presence(275, "new", number=1))
+    batches[29].append(presence(15, "rare"))
+    for number in (30, 31, 32):
+        batches[number].append(presence(10 * number - 11, "busy"))
+    batches[33].append(presence(90, "busy", number=1) | {"event_type": "login"})
+    for number, events in enumerate(batches):
+        add_file(tmp_path, "game_events", events)
+        os.utime(max((tmp_path / "game_events.parquet").iterdir()), (number, number))
+
+    replayed, read = [], BatchLog.read
+
+    def noting_replays(log, parts):
+        rows = read(log, parts)
+        if log.batches.root.endswith("journal") and isinstance(parts, list):
+            replayed.append({(int(path.split("/")[-4]), path.split("/")[-2]) for path in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(BatchLog, "read", noting_replays)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        stored = streams.maintain_logins(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_rows(stored, brute_force.game_results([one for events in batches for one in events])["logins"])
+    assert all(len({bucket for _, bucket in parts}) == 1 for parts in replayed)
+    tied, very_late, *always_late, busy = (sorted(number for number, _ in parts) for parts in replayed)
+    assert (tied, very_late, always_late) == ([27], [2, 19], [[29], [29, 30], [30, 31]])
+    assert busy == list(range(busy[0], 33)) and 6 <= busy[0] <= 9
+
+
+def test_a_round_is_open_until_the_clock_or_the_input_has_passed_it(spark, tmp_path):
+    source, output = str(tmp_path), str(tmp_path / "out")
+    add_file(tmp_path, "game_events", [event(0, "start", "silent"), event(50, "start"), event(60, "start")])
+    add_file(tmp_path, "game_events", [event(61, "answer")])
+    with outage_after_storing(batch_id=1):
+        streams.maintain_rounds(spark, source, output, files_per_batch=1)
+    assert_rows(streams.stored_rounds(spark, output).where("is_open").select("round_id"), [(60,)])
+    streams.maintain_rounds(spark, source, output, files_per_batch=1)
+    assert_rows(streams.stored_rounds(spark, output).select("is_open"), [(False,)] * 3)

@@ -1,17 +1,21 @@
 """Windows, clips, phrases and the gesture classifier."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.models.perceptron import Perceptron
-from tallyworks.plans.gestures import jobs, queries, sql
+from tallyworks.plans.gestures import jobs, phrases, queries, sql
 from tallyworks.plans.gestures.classifier import summarize
 from tallyworks.plans.gestures.windows import predict_windows
+from tallyworks.plans.sentences import jobs as sentences
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.versions import VersionedFolder
 from tallyworks.streaming import gestures as streams
 from tests import brute_force, odd_rows
-from tests.support import add_file, assert_matches_sql, assert_rows, read_rows
+from tests.support import add_file, assert_matches_sql, assert_rows, checkpoints_during, keyed_rows, read_rows
 
 STATED = {
     queries.gesture_clips_record: sql.GESTURE_CLIPS_RECORD,
@@ -91,7 +95,7 @@ def test_held_out_accuracy_and_report(spark, tables, training, tmp_path):
 def test_clips_exported_as_files_can_be_loaded_and_learned_from(spark, tables, tmp_path):
     tree = str(tmp_path / "tree")
     jobs.export_clips(spark, tables, tree)
-    (tmp_path / "tree" / "go" / "notes.txt").write_text("not a clip")
+    (tmp_path / "tree" / "000000" / "go" / "notes.txt").write_text("not a clip")
     recorded = f"SELECT gesture, sample_no, sequence FROM ({sql.GESTURE_CLIPS_RECORD})"
     assert_matches_sql(jobs.load_clips(spark, tree, str(tmp_path)).drop("class_index"), recorded, tables)
     (rejected,) = spark.read.csv(str(tmp_path / "rejected.csv"), header=True).collect()
@@ -121,3 +125,67 @@ def test_transcription_follows_from_the_saved_model(spark, small_tables, trainin
     assert_rows(transcript.select("frame_id", "camera_id", "words", "prompt"), expected["phrases"])
     assert_rows(transcript.select("frame_id", "window_count", "window_labels"), expected["traces"])
     assert transcript.where(F.col("words") != "").count() > 0
+
+
+def test_the_gesture_folders_hold_each_current_clip_once(spark, tmp_path):
+    hand = [{"x": 0.0, "y": 0.0, "z": 0.0}] * 21
+
+    def frame(camera, step, gesture, landmarks=hand):
+        at, key = odd_rows.START + dt.timedelta(seconds=step), None if step else "start"
+        identity = {"frame_id": 1000 * camera + step, "camera_id": camera, "captured_at": at}
+        return identity | {"landmarks": landmarks, "gesture": gesture, "key_press": key}
+
+    def recording(camera, gesture):
+        return [frame(camera, step, gesture) for step in range(0, 62, 2)]
+
+    add_file(tmp_path, "hand_frames", recording(1, "go") + recording(2, "go") + recording(3, "a/b 5%"))
+    add_file(tmp_path, "hand_frames", recording(4, "at"))
+    add_file(tmp_path, "hand_frames", [frame(1, 5, "go"), frame(2, 5, "go", None), frame(3, 5, None, None)])
+    clips = streams.maintain_clips(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_rows(clips.select("clip_id"), [(1000,), (4000,)])
+    plain = spark.read.parquet(VersionedFolder(spark, str(tmp_path / "out" / "clips")).latest())
+    assert_rows(plain.select("folder", "clip_id"), [("go", 1000), ("at", 4000)])
+
+
+def test_a_camera_that_never_flushes_stays_spread_over_tasks(spark, split_everything, monkeypatch):
+    columns = "1L AS camera_id", "timestamp_ntz'2023-01-01' AS captured_at", "string(NULL) AS key_press"
+    frames = spark.range(3000).selectExpr(*columns, "id AS frame_id", "string(id div 6 % 3) AS predicted")
+    stored = checkpoints_during(monkeypatch, spark)
+    assert_rows(phrases.live_words(frames, shown=3), [(1, 500, "2 0 1")])
+    chunks_per_task = [row["count"] for row in stored[-1].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(chunks_per_task) < sum(chunks_per_task) / 3
+
+
+def test_live_translation_equals_the_transcript_despite_late_frames(spark, small_tables, training, tmp_path):
+    wording, output = str(tmp_path / "wording"), str(tmp_path / "out")
+    sentences.train(spark, small_tables, wording)
+    for frames in odd_rows.in_arrival_batches(read_rows(small_tables, "hand_frames"), "captured_at", 3):
+        add_file(tmp_path, "hand_frames", frames)
+        translated = streams.translate(spark, str(tmp_path), training[0], wording, output)
+    jobs.transcribe(spark, small_tables, training[0]).write.parquet(str(tmp_path / "transcript"))
+    assert_rows(translated, sentences.generate(spark, str(tmp_path / "transcript"), wording).collect())
+
+
+def test_the_classifier_queries_describe_the_same_clips(spark, small_tables):
+    columns = "clip_id bigint, gesture string, predicted string, probability double"
+    clips = keyed_rows(queries.gesture_classifier_train(spark, small_tables), columns, "clip_id")
+    columns = """
+        row_type string, label string, precision double, recall double, f1 double, support bigint,
+        overall_accuracy double"""
+    report = keyed_rows(queries.gesture_classifier_evaluate(spark, small_tables), columns, "row_type", "label")
+    assert report[-1][-2:] == (len(clips), pytest.approx(np.mean([row.predicted == row.gesture for row in clips])))
+    columns = """
+        epoch int, train_clips bigint, test_clips bigint, train_loss double, val_loss double, val_accuracy double,
+        is_best boolean"""
+    history = keyed_rows(queries.gesture_training_epochs(spark, small_tables), columns, "epoch")
+    assert sum(row.is_best for row in history) == 1 and {row.test_clips for row in history} == {len(clips)}
+
+
+def test_the_translation_query_words_the_phrases_of_the_batch_query(spark, small_tables):
+    columns = "frame_id bigint, camera_id bigint, window_count bigint, window_labels array<string>, words string"
+    transcript = keyed_rows(queries.gesture_to_phrase(spark, small_tables), f"{columns}, prompt string", "frame_id")
+    columns += ", prompt string, sentence string"
+    translated = keyed_rows(queries.gesture_translate_stream(spark, small_tables), columns, "frame_id")
+    assert_rows([row[:-1] for row in translated], transcript)
+    assert all(row.window_count == len(row.window_labels) for row in translated)
+    assert all(bool(row.words) == bool(row.sentence) for row in translated)

@@ -68,6 +68,13 @@ def test_any_label_survives_as_a_folder(spark, tmp_path):
     assert_rows(labelled.load_array_files(spark, str(tmp_path / "a tree"), (1, 2)).drop("path", "problem"), rows)
 
 
+def test_a_smaller_second_export_shows_no_stale_file(spark, tmp_path):
+    for count in (3, 2):
+        samples = spark.range(count).selectExpr("'go' AS label", "id AS sample_no", "array(array(1F)) AS sequence")
+        labelled.write_array_files(samples, str(tmp_path), "label", (1, 1))
+        assert labelled.load_array_files(spark, str(tmp_path), (1, 1)).count() == count
+
+
 class Trap:
     """Made up for the test: unpickling it would create a file."""
 
@@ -93,11 +100,16 @@ def test_bad_array_files_are_set_aside_and_never_run(spark, tmp_path):
     (folder / "header.npy").write_bytes(whole.getvalue().replace(b"}", b"("))
     (folder / "text.txt").write_text("not an array")
     (folder / "huge.npy").write_bytes(bytes(100_000))
+    (folder / "empty.npy").touch()
+    (folder.parent / "_stop").mkdir()
+    for hidden in (folder / ".sample_8.npy", folder.parent / "_stop" / "_sample_9.npy"):
+        np.save(hidden, good)
 
     loaded = labelled.load_array_files(spark, str(folder.parent), (2, 2)).collect()
-    assert [row[1:4] for row in loaded if not row.problem] == [("go", 7, [[1, 2], [3, 4]])]
+    readable = [("_stop", 9), ("go", 7), ("go", 8)]
+    assert sorted(row[1:4] for row in loaded if not row.problem) == [(*name, [[1, 2], [3, 4]]) for name in readable]
     rejected = {row.path.rsplit("/", 1)[1] for row in loaded if row.problem and row.sequence is None}
-    assert rejected == {"shape.npy", "pickle.npy", "cut.npy", "header.npy", "text.txt", "huge.npy"}
+    assert rejected == set("shape.npy pickle.npy cut.npy header.npy text.txt huge.npy empty.npy deeper".split())
     assert not (tmp_path / "sprung").exists()
 
 
@@ -113,17 +125,18 @@ def test_a_half_written_version_stays_invisible(spark, tmp_path):
     assert store.numbers() == [0, 1] and store.read("first").count() == 3
 
 
-def test_upserts_deletes_retries_and_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 3)
-    table, expected = sinks.UpsertTable(spark, str(tmp_path), ["id"], partition_by=["value"]), {}
-    for batch in range(5):
-        upserts = spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS value")
-        table.apply(batch, upserts, deletes=spark.range(batch - 2, batch + 1, 2))
+def test_upserts_deletes_retries_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGED_RUNS", 2)
+    table, expected = sinks.UpsertTable(spark, str(tmp_path), ["id"]), {}
+    for batch in range(8):
+        upserts = spark.range(10 * batch, 10 * batch + 30).selectExpr("id", f"{batch} AS value")
+        table.apply(batch, upserts, deletes=spark.range(10 * batch - 2, 10 * batch + 1, 2))
         table.apply(batch, upserts.selectExpr("id", "-1 AS value"))
-        expected.pop(batch - 2, None)
-        expected |= dict.fromkeys(range(batch, batch + 3), batch)
+        expected.pop(10 * batch - 2, None)
+        expected |= dict.fromkeys(range(10 * batch, 10 * batch + 30), batch)
         assert_rows(table.read(), expected.items())
-    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"000003", "000004"}
+    runs = {tuple(path.split("/")[-4:-1]) for path in table.read(near=spark.range(1)).inputFiles()}
+    assert len({bucket for *_, bucket in runs}) == 1 and len(runs) <= 3
 
 
 def cluster_session(configured):
