@@ -33,11 +33,14 @@ COMMANDS: dict[str, Callable] = {
     "sales-finalize": retail.finalize,
     "sales-reports": retail.write_reports,
     "sales-publish": retail.publish,
+    "sales-forecast": retail.forecast,
     "delivery-features": delivery.build_features,
     "risk-train": risk.train,
     "risk-score": risk.score,
     "risk-triage": risk.triage,
     "risk-explain": risk.explain,
+    "risk-review": risk.review,
+    "risk-warn": risk.warn,
     "risk-factors": risk.rank_factors,
     "clips-record": gestures.record_clips,
     "clips-export": gestures.export_clips,
@@ -55,7 +58,9 @@ COMMANDS: dict[str, Callable] = {
     "faces-enrol": attendance.enrol_faces,
     "faces-train": attendance.train_recogniser,
     "faces-recognise": attendance.recognise_faces,
+    "faces-identify": attendance.identify_faces,
     "attendance-history": attendance.list_history,
+    "game-rounds": game_streams.stored_rounds,
     "chat-ask": chat.ask,
     "stream-weekly-series": retail_streams.maintain_weekly_series,
     "stream-inventory-policy": retail_streams.maintain_inventory_policy,
@@ -63,6 +68,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-windows": gesture_streams.maintain_windows,
     "stream-clips": gesture_streams.maintain_clips,
     "stream-phrases": gesture_streams.maintain_phrases,
+    "stream-translation": gesture_streams.translate,
     "stream-attendance-log": attendance_streams.append_logs,
     "stream-users": attendance_streams.maintain_users,
     "stream-logins": game_streams.maintain_logins,
