@@ -1,4 +1,4 @@
-"""Joins for corpus tables, where one key may hold a third of the rows and no side is known to be small."""
+"""Joining rows to their group, where one group may hold a third of them."""
 
 from __future__ import annotations
 
@@ -8,24 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.tables import local_table
-from tallyworks.sources.workspace import materialize
 
-BROADCAST_ROWS_SETTING = "spark.tallyworks.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 250_000
 SLICE_ROWS = 500
 
 
-def broadcast_if_small(table: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Store ``table`` and mark it as the side of a join that is hashed, so that the other side is never sorted.
-
-    It is broadcast if it has few enough rows, and shuffled otherwise. Rows of varying width count as ``weight``.
-    """
-    stored = materialize(table)
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    rows = stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0
-    return stored.hint("broadcast" if rows <= limit else "shuffle_hash")
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, deal_by: str) -> DataFrame:
     """Join ``rows`` to the stored table ``groups``, which has one row per ``key`` and its row count in ``size``.
 
