@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -80,12 +80,28 @@ def lower_words(texts: pa.Array) -> Words:
 
 
 def spaced_words(texts: pa.Array) -> Words:
-    """The texts cut before each run of white space that starts with an ASCII one. Joined, the parts give the text."""
+    """The words, each with the white space before it. Joined, they give the text."""
+    return cut_words(texts, space_starts)
+
+
+def cut_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
+    """The texts cut at the positions that ``find_cuts`` picks from their bytes."""
     data, offsets = raw_bytes(texts)
-    spaces = np.flatnonzero((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))))
-    last, second_last = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
-    continues_run = (last <= ord(" ")) | np.isin(second_last.astype(np.uint16) << 8 | last, _WIDE_SPACE_ENDINGS)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~continues_run]] = is_cut[offsets] = True
+    is_cut[find_cuts(data)] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Words.of(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
+
+
+def space_starts(data: np.ndarray) -> np.ndarray:
+    """The positions of the ASCII white space that follows neither white space nor a control character."""
+    spaces = np.flatnonzero((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))))
+    last, second_last = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
+    return spaces[(last > ord(" ")) & ~np.isin(second_last.astype(np.uint16) << 8 | last, _WIDE_SPACE_ENDINGS)]
+
+
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """The :func:`space_starts`, and the points and commas that follow an ASCII letter."""
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    follows_letter = np.strings.isalpha(data.take(marks - 1, mode="clip").view("S1"))
+    return np.concatenate([space_starts(data), marks[follows_letter]])

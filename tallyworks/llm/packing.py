@@ -13,17 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
-
-from tallyworks.llm.blocks import (
-    LARGE_BLOCK_BYTES,
-    block_slices,
-    blocks,
-    cut_bytes,
-    offsets_of,
-    raw_bytes,
-    spaced_words,
-)
+
+from tallyworks.llm.blocks import LARGE_BLOCK_BYTES, blocks, cut_bytes
+from tallyworks.llm.byte_pairs import ID_TYPE, BlockTokenizer
 from tallyworks.llm.documents import decodable_text, doc_id
 from tallyworks.llm.vocabularies import read_vocabulary
 from tallyworks.sources.tables import local_table
@@ -31,9 +23,6 @@ from tallyworks.sources.workspace import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
-ID_TYPE = np.dtype("<u4")
-
-_BYTES_PER_CALL = 1 << 12
 
 
 def pack_documents(
@@ -87,15 +76,13 @@ def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id:
 
 def _encode(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> DataFrame:
     """Each document's ``ids``, their number, and the number of ids ``before`` it in its partition."""
-    content = read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)
-    _require_word_boundaries(Tokenizer.from_buffer(content))
-    definition = docs.sparkSession.sparkContext.broadcast(content)
+    tokenizer = BlockTokenizer(read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, before = None, 0
+        before = 0
         for block in blocks(batches, LARGE_BLOCK_BYTES):
-            tokenizer = tokenizer or Tokenizer.from_buffer(definition.value)
-            ids, offsets = _token_ids(tokenizer, block["text"])
+            ids, offsets = shared.value.encode(block["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             packed = cut_bytes(ids.view(np.uint8), offsets * ID_TYPE.itemsize).cast(pa.binary())
             counts = {"doc_tokens": np.diff(offsets), "before": before + offsets[:-1]}
@@ -104,25 +91,3 @@ def _encode(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> DataFra
 
     columns = "doc_id bigint, ids binary, doc_tokens bigint, before bigint"
     return docs.select(doc_id(), decodable_text()).mapInArrow(encode, columns)
-
-
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and the texts' offsets in them. Each distinct word goes through the tokenizer once."""
-    words = spaced_words(texts)
-    ids, counts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-    for rows in block_slices(words.distinct, _BYTES_PER_CALL):
-        some = words.distinct[rows].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    of_word = cut_bytes(np.concatenate(ids).view(np.uint8), offsets_of(np.concatenate(counts)) * ID_TYPE.itemsize)
-    data, offsets = raw_bytes(of_word.take(words.codes))
-    return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
-
-
-def _require_word_boundaries(tokenizer: Tokenizer) -> None:
-    """Refuse a tokenizer for which encoding word by word would differ from encoding the whole text."""
-    splitter = tokenizer.pre_tokenizer
-    by_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not by_words or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
-        raise ValueError("Packing needs a byte-level tokenizer without prefix space, normalizer, truncation or padding")
