@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.blocks import blocks
+from tallyworks.llm.blocks import blocks, offsets_of
 from tallyworks.llm.characters import SpanHasher
 from tallyworks.llm.documents import KEY_TYPE, decodable_text, document_key, without
 from tallyworks.llm.hash_filter import HashFilter
@@ -33,7 +33,8 @@ class LeakRule:
 
     Attributes:
         window: Tokens per window. A shorter item is one window.
-        min_words: Tokens of a window that must be words rather than slots, for it to say anything.
+        min_words: Words that a window needs to be a template. With fewer, its values must be the same too. An item
+            with fewer tokens than this says too little, and matches nothing.
         min_tokens: Tokens of the item that consistent passages must cover; all of them, if it has fewer.
     """
 
@@ -127,11 +128,11 @@ def _is_consistent(slots: Column) -> Column:
 
 def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for reading in _readings(batches):
+        for reading in _readings(batches, rule):
             sizes = np.diff(reading.tokens.offsets)
             lengths = np.repeat(np.minimum(sizes, rule.window), sizes)
-            for length in np.unique(lengths):
-                yield reading.windows(np.flatnonzero(lengths == length), length, rule.min_words)
+            for length in np.unique(lengths[lengths >= rule.min_words]):
+                yield reading.windows(np.flatnonzero(lengths == length), length)
 
     return items.select(document_key(), "text").mapInArrow(cut, _WINDOW_COLUMNS)
 
@@ -142,10 +143,10 @@ def _document_windows(docs: DataFrame, wanted: DataFrame, rule: LeakRule) -> Dat
     known = docs.sparkSession.sparkContext.broadcast(HashFilter.of(wanted, "template"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for reading in _readings(batches):
+        for reading in _readings(batches, rule):
             for length in lengths:
                 hashes = reading.hashes(np.arange(len(reading.tokens.values) - length + 1), length)
-                yield reading.windows(known.value.may_contain(hashes), length, rule.min_words)
+                yield reading.windows(known.value.may_contain(hashes), length)
 
     return docs.select(document_key(), decodable_text()).mapInArrow(cut, _WINDOW_COLUMNS)
 
@@ -153,22 +154,26 @@ def _document_windows(docs: DataFrame, wanted: DataFrame, rule: LeakRule) -> Dat
 class _Reading:
     """The texts of one block as templates, with or without names."""
 
-    def __init__(self, keys: pa.Array, tokens: Tokens, with_names: bool) -> None:
-        self.keys, self.with_names = keys, with_names
+    def __init__(self, keys: pa.Array, tokens: Tokens, with_names: bool, min_words: int) -> None:
+        self.keys, self.with_names, self._min_words = keys, with_names, min_words
         self.tokens = tokens if with_names else tokens.without_names()
-        self._hasher = SpanHasher(self.tokens.template())
+        self._of_template, self._of_values = SpanHasher(self.tokens.template()), SpanHasher(tokens.values)
+        self._words_before = offsets_of(self.tokens.kinds == WORD)
 
     def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return self._hasher(starts, starts + length).view(np.int64)
-
-    def windows(self, starts: np.ndarray, length: int, min_words: int) -> pa.RecordBatch:
-        """Those of the windows at ``starts`` that lie within one text and have enough words."""
+        ends = starts + length
+        hashes = self._of_template(starts, ends)
+        vague = self._words_before[ends] - self._words_before[starts] < self._min_words
+        hashes[vague] = self._of_values(starts[vague], ends[vague])
+        return hashes.view(np.int64)
+
+    def windows(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
+        """Those of the windows at ``starts`` that lie within one text."""
         values, kinds, offsets = self.tokens
         rows = np.searchsorted(offsets, starts, side="right") - 1
-        members = starts[:, None] + np.arange(length)
-        words = (kinds.take(members, mode="clip") == WORD).sum(axis=1)
-        valid = (starts + length <= offsets[rows + 1]) & (words >= min_words)
-        starts, rows, members = starts[valid], rows[valid], members[valid].ravel()
+        within_text = starts + length <= offsets[rows + 1]
+        starts, rows = starts[within_text], rows[within_text]
+        members = (starts[:, None] + np.arange(length)).ravel()
         fields = [kinds[members].astype(np.int32), values[members].view(np.int64)]
         tokens = pa.StructArray.from_arrays(fields, ["kind", "value"])
         return pa.record_batch(
@@ -183,10 +188,10 @@ class _Reading:
         )
 
 
-def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Reading]:
+def _readings(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[_Reading]:
     reader = None
     for block in blocks(batches):
         reader = reader or TemplateReader()
         tokens = reader.read(block["text"].to_pylist())
-        yield _Reading(block["key"], tokens, with_names=True)
-        yield _Reading(block["key"], tokens, with_names=False)
+        for with_names in (True, False):
+            yield _Reading(block["key"], tokens, with_names, rule.min_words)

@@ -58,6 +58,12 @@ def test_an_edited_or_partial_item_counts_but_not_one_spread_over_two_documents(
     assert_rows(leaks, [(0, 1, 39, 39 / 40, 0), (1, 1, 13, 13 / 40, 0)])
 
 
+def test_an_item_that_is_nearly_all_slots_needs_its_own_values(spark):
+    item = "Sort 5 3 8 1 9 2 7 4 6 0 11 13 15 17"
+    docs = documents(spark, [(1, f"Please: {item.lower()}!"), (2, "Sort " + " ".join(map(str, range(20))))])
+    assert_rows(find_leaks(docs, items(spark, [(1, item)])), [(1, 1, 15, 1.0, 0)])
+
+
 def test_odd_rows(spark, either_size):
     clean = odd_documents()
     leaking = [(7, QUESTION), (None, QUESTION * 3), (11, QUESTION), (11, QUESTION), (12, clean[-2][1] + QUESTION)]
