@@ -16,11 +16,12 @@ class Packing(NamedTuple):
     bin_count: int
 
 
-def best_fit_decreasing(histogram: Histogram, capacity: int) -> Packing:
+def best_fit_decreasing(histogram: Histogram, capacity: int, roomier: int = 0) -> Packing:
     """Put each item, largest first, into the fullest bin that has room for it, or else into a new one.
 
     ``histogram`` holds positive sizes and how many items have each. The tightest bin for an item stays the tightest
     for its equals until it is full, so they are placed together. An item over ``capacity`` gets a bin to itself.
+    The first ``roomier`` bins hold one unit more.
     """
     open_bins: _Node | None = None
     starts, bins, placed, bin_count = [], [], 0, 0
@@ -28,7 +29,7 @@ def best_fit_decreasing(histogram: Histogram, capacity: int) -> Packing:
         end = placed + count
         while placed < end:
             open_bins, tightest = _pop_at_least(open_bins, (size, 0))
-            room, number = tightest or (capacity, bin_count)
+            room, number = tightest or (capacity + (bin_count < roomier), bin_count)
             bin_count = max(bin_count, number + 1)
             fitting = min(max(room // size, 1), end - placed)
             if bins[-1:] != [number]:
@@ -41,19 +42,19 @@ def best_fit_decreasing(histogram: Histogram, capacity: int) -> Packing:
 
 
 def fit_into(histogram: Histogram, bin_count: int) -> Packing:
-    """Pack into at most ``bin_count`` bins, with a capacity at which one unit less would need more of them."""
+    """Pack into at most ``bin_count`` bins, which share evenly a total room of which one unit less would not do."""
 
-    def fits(capacity: int) -> bool:
-        return best_fit_decreasing(histogram, capacity).bin_count <= bin_count
+    def packed(room: int) -> Packing:
+        return best_fit_decreasing(histogram, *divmod(room, bin_count))
 
-    too_small, step = _even_share(histogram, bin_count) - 1, 1
-    while not fits(too_small + step):
-        too_small, step = too_small + step, 2 * step
+    too_small, step = _even_share(histogram, bin_count) * bin_count - 1, 1
+    while packed(too_small + step).bin_count > bin_count:
+        too_small, step = too_small + step, 8 * step
     while step > 1:
         step //= 2
-        if not fits(too_small + step):
+        if packed(too_small + step).bin_count > bin_count:
             too_small += step
-    return best_fit_decreasing(histogram, too_small + 1)
+    return packed(too_small + 1)
 
 
 def _even_share(histogram: Histogram, bin_count: int) -> int:
@@ -63,7 +64,7 @@ def _even_share(histogram: Histogram, bin_count: int) -> int:
         if size * bin_count <= total or count >= bin_count:
             break
         total, bin_count = total - size * count, bin_count - count
-    return max(-(-total // bin_count), 1)
+    return max(total // bin_count, 1)
 
 
 class _Node(NamedTuple):

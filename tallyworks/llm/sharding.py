@@ -40,8 +40,8 @@ def shard_by_capacity(rows: DataFrame, group: Column, size: Column, order: Colum
 def shard_evenly(rows: DataFrame, group: Column, size: Column, order: Column, shards: int) -> DataFrame:
     """As :func:`shard_by_capacity`, with the capacity tightened until ``shards`` shards just hold all rows.
 
-    The shards are then near equal in size, apart from those that one oversized group takes. With very few groups,
-    the last shards may stay empty.
+    The shards are then near equal in size, apart from those that one oversized group takes. With fewer groups
+    than shards, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

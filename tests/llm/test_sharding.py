@@ -57,6 +57,11 @@ def test_an_oversized_item_takes_one_bin_and_the_others_are_even():
     assert first == 100_000 and len(others) == 7 and max(others) - min(others) < 20
 
 
+@pytest.mark.parametrize(("items", "counts"), [(3, [1] * 3), (9, [2] + [1] * 7), (100, [13] * 4 + [12] * 4)])
+def test_items_of_one_size_are_dealt_evenly(items, counts):
+    assert loads(bins_of(fit_into([(10, items)], 8), items), [1] * items) == counts
+
+
 def test_groups_fill_shards_of_a_fixed_capacity(spark, either_size, split_everything, tmp_path):
     rng = random.Random(2)
     rows = [(n % 150, rng.choice([None, 0, rng.randrange(60)]), rng.choice([None, -1, *range(9)])) for n in range(300)]
