@@ -15,14 +15,14 @@ SLICE_ROWS = 500
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, deal_by: str) -> DataFrame:
     """Join ``rows`` to the stored table ``groups``, which has one row per ``key`` and its row count in ``size``.
 
-    The largest groups, as many as there are shuffle partitions, are salted: their rows are dealt into slices by
-    the column ``deal_by``, and each slice gets a copy of the group's row. Any other group is smaller than a
-    partition's fair share.
+    A group above a partition's fair share is salted: its rows are dealt into slices by the column ``deal_by``, and
+    each slice gets a copy of the group's row. There are fewer such groups than partitions, which bounds their list.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    largest = groups.where(F.col(size) > SLICE_ROWS).select(F.xxhash64(key), size).orderBy(F.desc(size))
-    slices = {digest: min(math.ceil(count / SLICE_ROWS), partitions) for digest, count in largest.take(partitions)}
+    fair_share = groups.agg(F.sum(size) / partitions).scalar()
+    largest = groups.where(F.col(size) > F.greatest(fair_share, F.lit(SLICE_ROWS))).select(F.xxhash64(key), size)
+    slices = {digest: min(math.ceil(count / SLICE_ROWS), 4 * partitions) for digest, count in largest.collect()}
     if not slices:
         return rows.join(groups.hint("merge"), key)
 

@@ -15,6 +15,7 @@ from tallyworks.llm.characters import Alphabet
 from tallyworks.llm.documents import decodable_text, doc_id
 from tallyworks.llm.text_signals import text_signals
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.sources.workspace import materialize
 
 MAX_TRAINING_ROWS = 50_000
 THRESHOLD = 0.3
@@ -32,8 +33,10 @@ def fit_quality_model(
     are ignored, and an id counts once, with its lowest label. Without any label, every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id()).agg(F.min("quality").alias("label"))
-    present = known.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
-    sample = broadcast_if_small(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    present = materialize(known.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi"))
+    # The smallest draws are all but certain to lie in this share of the range, so the others need not be sorted.
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, (2 * max_rows + 100) / max(present.count(), 1)
+    sample = broadcast_if_small(present.where(draw < share).orderBy(draw, "doc_id").limit(max_rows))
 
     @F.arrow_udf("array<double>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
