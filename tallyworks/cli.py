@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 from typing import get_args, get_origin
 
 from tallyworks import plans
@@ -82,12 +83,19 @@ COMMANDS: dict[str, Callable] = {
 def find_queries() -> dict[str, Callable]:
     """The public functions of every area's ``queries`` module, by name."""
     modules = [import_module(f"{plans.__name__}.{area.name}.queries") for area in iter_modules(plans.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: function for module in modules for name, function in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    members = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in members if function.__module__ == module.__name__ and name[0] != "_"}
+
+
+def parser_for(program: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """A command line with one command per job. A job takes a session first, and may return a DataFrame."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_commands(parser, jobs, "command")
+    return parser
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -99,7 +107,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    run(build_parser(), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or store its result."""
+    arguments = vars(parser.parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("save_result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
