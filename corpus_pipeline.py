@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks import cli
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.line_dedup import remove_repeated_lines
 from tallyworks.llm.packing import pack_documents
@@ -69,3 +70,7 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.run(cli.parser_for("corpus_pipeline.py", {"run": run_into}))
