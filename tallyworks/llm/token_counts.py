@@ -8,8 +8,10 @@ for all pre-tokens that start alike, and a terminal node holds its pre-token's c
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyworks.llm.blocks import block_slices, spaced_words
+from tallyworks.llm.blocks import block_slices, cut_words, spaced_words, word_ends
 from tallyworks.llm.documents import decodable_text, doc_id
 from tallyworks.llm.vocabularies import read_vocabulary
-from tallyworks.llm.word_tables import WordSums, count_words
+from tallyworks.llm.word_tables import Splitter, WordSums, count_words
 from tallyworks.sources.workspace import materialize
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
@@ -47,6 +49,11 @@ class UnigramVocabulary:
         pieces = (model.id_to_piece(piece).replace(SPACE_MARK, " ") for piece in ids)
         return cls(dict(zip(pieces, scores.tolist(), strict=True)))
 
+    def splitter(self) -> Splitter:
+        """Cuts texts into pre-tokens. Marks that no piece joins to a word are cut off, which leaves fewer of them."""
+        joins_marks = any(re.search("[A-Za-z][.,]", piece) for piece in self.scores)
+        return spaced_words if joins_marks else partial(cut_words, find_cuts=word_ends)
+
 
 class PrefixTrie:
     """Pre-tokens by their characters. A node is (children, forward score, tokens) for the prefix that leads to it."""
@@ -97,7 +104,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     length is segmented whole, and a repeated row is counted again.
     """
     sums = WordSums(materialize(pre_token_counts(docs, vocabulary)), ["n_tokens"])
-    return sums.finish(sums.start(_spaced_texts(docs), spaced_words))
+    return sums.finish(sums.start(_spaced_texts(docs), vocabulary.splitter()))
 
 
 def pre_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -115,7 +122,7 @@ def pre_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFram
                 trie.clear()
                 yield batch[rows].append_column("n_tokens", pa.array(tokens, pa.int64()))
 
-    ordered = count_words(_spaced_texts(docs), spaced_words).orderBy("word")
+    ordered = count_words(_spaced_texts(docs), vocabulary.splitter()).orderBy("word")
     return ordered.mapInArrow(segment, "word string, count bigint, n_tokens bigint")
 
 
