@@ -10,14 +10,15 @@ of one wave from common weights, and Spark averages their results. Shards and wa
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import recurrent
@@ -25,6 +26,8 @@ from tallyworks.llm.blocks import Words, cut_bytes, lower_words, raw_bytes
 from tallyworks.llm.documents import decodable_text, doc_id
 from tallyworks.llm.recurrent import END, UNIT_TYPE, Weights
 from tallyworks.llm.word_tables import COMMON_WORD_BYTES, WordSums, count_words
+from tallyworks.sources import files
+from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 
 # Weights are averaged as integers of this resolution, so that the order of the additions cannot matter.
@@ -93,14 +96,80 @@ class Units:
         return cut_bytes(units.view(np.uint8), offsets * UNIT_TYPE.itemsize).cast(pa.binary())
 
 
-def score_documents(
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``counts`` of the training words, their totals, and the network over their ``units``."""
+
+    counts: DataFrame
+    ends: int
+    train_tokens: int
+    distinct_tokens: int
+    units: Units
+    weights: Weights
+
+    @classmethod
+    def load(cls, spark: SparkSession, source: str) -> LanguageModel:
+        """The newest model saved under ``source``."""
+        path = VersionedFolder(spark, source).latest()
+        saved = json.loads(files.read_text(spark, f"{path}/network.json"))
+        units = Units(*(pa.array(saved[name], pa.string()) for name in ("words", "shapes")), np.array(saved["masses"]))
+        weights = Weights(*(np.array(part, np.float32) for part in saved["weights"]))
+        return cls(spark.read.parquet(f"{path}/counts"), *saved["totals"], units, weights)
+
+    def save(self, destination: str) -> None:
+        network = {
+            "totals": [self.ends, self.train_tokens, self.distinct_tokens],
+            "weights": [part.tolist() for part in self.weights],
+        } | {name: values.tolist() for name, values in vars(self.units).items()}
+        with VersionedFolder(self.counts.sparkSession, destination).new_version() as path:
+            files.write_text(self.counts.sparkSession, f"{path}/network.json", json.dumps(network))
+            self.counts.write.parquet(f"{path}/counts", mode="overwrite")
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The scores of :func:`train_and_score` for other documents."""
+        return self._scores(*self._encode(docs.select(doc_id(), decodable_text())))
+
+    def _encode(self, texts: DataFrame) -> tuple[DataFrame, WordSums]:
+        """The texts stored as units, and the unfinished sums over their words' counts."""
+        values = {"known_words": F.lit(1).cast("long"), "log_counts": F.log10(F.col("count") + 1)}
+        sums = WordSums(self.counts.withColumns(values), list(values))
+        return sums.start(texts, lower_words, self.units.encode), sums
+
+    def _scores(self, encoded: DataFrame, sums: WordSums) -> DataFrame:
+        weights, log_masses = self.weights, np.log(self.units.masses)
+
+        @F.arrow_udf("double")
+        def log_per_mass(texts: pa.Array) -> pa.Array:
+            """The log10 probability of the units, each divided by its mass. Adding the log counts gives the words'."""
+            data, offsets = raw_bytes(texts)
+            stream, offsets = data.view(UNIT_TYPE), offsets // UNIT_TYPE.itemsize
+            masses = np.add.reduceat(log_masses[stream], offsets[:-1])
+            return pa.array((recurrent.log_likelihoods(weights, stream, offsets) - masses) / math.log(10))
+
+        n_tokens = (F.octet_length("encoded") / UNIT_TYPE.itemsize).cast("long")
+        scored = encoded.withColumns({"n_tokens": n_tokens, "log_per_mass": log_per_mass("encoded")})
+        summed = sums.finish(scored.drop("encoded"))
+        log_counts = F.col("log_counts") + math.log10(self.ends + 1)
+        log_total, score = math.log10(self.train_tokens + self.distinct_tokens + 1), log_counts + F.col("log_per_mass")
+        figures = {
+            "n_known": F.col("known_words") + int(self.ends > 0),
+            "train_tokens": F.lit(self.train_tokens).cast("long"),
+            "base_score": log_counts - F.col("n_tokens") * log_total,
+            "score": score,
+            "perplexity": F.pow(10.0, -score / F.col("n_tokens")),
+        }
+        return summed.withColumns(figures).drop("known_words", "log_counts", "log_per_mass")
+
+
+def train_and_score(
     docs: DataFrame, held_out: Column | None = None, settings: ModelSettings = ModelSettings()
-) -> DataFrame:
-    """Train on all documents that are not ``held_out``, and give every document its log10 probability.
+) -> tuple[LanguageModel, DataFrame]:
+    """Train on all documents that are not ``held_out``. Returns the model and every document's log10 probability.
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and one end. For every row:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, ``base_score`` under
-    add-one word counts, the network's ``score``, and its ``perplexity``. Both models treat unseen words as one word.
+    add-one word counts, the network's ``score``, and its ``perplexity``. Unseen words count as one word for the
+    base, and as one per shape for the network.
 
     A null or empty text is its end alone. The state runs through a text of any length. A repeated row is learned
     and scored again. A null ``held_out`` is false, and with nothing to train on the untrained model scores.
@@ -110,37 +179,13 @@ def score_documents(
     training = texts.where(~F.col("held_out"))
     counts, ends = materialize(count_words(training, lower_words)), training.count()
     word_tokens, distinct_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    train_tokens, distinct_tokens = word_tokens + ends, distinct_words + (ends > 0)
 
     units = Units.fit(counts, ends, word_tokens + distinct_words, settings.classes * settings.class_size)
-    values = {"known_words": F.lit(1).cast("long"), "log_counts": F.log10(F.col("count") + 1)}
-    sums = WordSums(counts.withColumns(values), list(values))
-    encoded = sums.start(texts, lower_words, units.encode)
-    weights = Weights.initial(units.masses.reshape(settings.classes, -1), settings.hidden_size, settings.seed)
-    weights = _train(encoded.where(~F.col("held_out")), train_tokens, weights, settings)
-
-    @F.arrow_udf("double")
-    def log_per_mass(texts: pa.Array) -> pa.Array:
-        """The log10 probability of the units, each divided by its mass. Adding the log counts gives the words'."""
-        data, offsets = raw_bytes(texts)
-        stream, offsets = data.view(UNIT_TYPE), offsets // UNIT_TYPE.itemsize
-        masses = np.add.reduceat(np.log(units.masses).take(stream), offsets[:-1])
-        return pa.array((recurrent.log_likelihoods(weights, stream, offsets) - masses) / math.log(10))
-
-    n_tokens = (F.octet_length("encoded") / UNIT_TYPE.itemsize).cast("long")
-    scored = encoded.withColumns({"n_tokens": n_tokens, "log_per_mass": log_per_mass("encoded")}).drop("encoded")
-    log_counts = F.col("log_counts") + math.log10(ends + 1)
-    score = log_counts + F.col("log_per_mass")
-    return sums.finish(scored).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("known_words") + int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * math.log10(train_tokens + distinct_tokens + 1)).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+    start = Weights.initial(units.masses.reshape(settings.classes, -1), settings.hidden_size, settings.seed)
+    model = LanguageModel(counts, ends, word_tokens + ends, distinct_words + (ends > 0), units, start)
+    encoded, sums = model._encode(texts)
+    model = replace(model, weights=_train(encoded.where(~F.col("held_out")), model.train_tokens, start, settings))
+    return model, model._scores(encoded, sums)
 
 
 def _train(encoded: DataFrame, tokens: int, weights: Weights, settings: ModelSettings) -> Weights:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.decontamination import flag_contaminated
 from tallyworks.llm.documents import doc_id, in_fold, text_or_empty
 from tallyworks.llm.exact_dedup import exact_duplicate_groups
-from tallyworks.llm.language_model import score_documents
+from tallyworks.llm.language_model import train_and_score
 from tallyworks.llm.line_dedup import remove_repeated_lines
 from tallyworks.llm.packing import pack_documents
 from tallyworks.llm.quality import fit_quality_model, score_quality
@@ -42,7 +42,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under word counts and under a recurrent model, with a seventh held out."""
-    return score_documents(read_documents(spark, folder), held_out=in_fold(*LANGUAGE_MODEL_HOLDOUT))
+    _, scores = train_and_score(read_documents(spark, folder), held_out=in_fold(*LANGUAGE_MODEL_HOLDOUT))
+    return scores
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, recurrent
 from tallyworks.llm.blocks import offsets_of
-from tallyworks.llm.language_model import ModelSettings, score_documents
+from tallyworks.llm.language_model import LanguageModel, ModelSettings, train_and_score
 from tallyworks.llm.recurrent import END, UNIT_TYPE, Weights, Window
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
 from tests.support import assert_rows, read_rows, settings
@@ -65,29 +65,33 @@ def test_the_state_is_carried_through_a_text_and_not_into_the_next(monkeypatch):
     np.testing.assert_allclose(scores, [in_one_window(text).log_probabilities.sum() for text in texts], rtol=1e-5)
 
 
-def test_a_distant_dependency_is_learned_alike_in_any_layout(spark):
+def test_a_distant_dependency_is_learned_alike_in_any_layout_and_survives_saving(spark, tmp_path):
     # Made-up texts whose last word follows from their first.
     rng, middle = random.Random(4), " and so on"
     rows = [(number, rng.choice([f"left{middle} lost", f"right{middle} won"])) for number in range(1500)]
     docs = documents(spark, [*rows, (-1, f"left{middle} lost"), (-2, f"left{middle} won")])
     small = ModelSettings(classes=4, class_size=8, shard_tokens=5000)
-    scores = dict(score_documents(docs, F.col("doc_id") < 0, small).select("doc_id", "score").collect())
+    model, scored = train_and_score(docs, F.col("doc_id") < 0, small)
+    scores = dict(scored.select("doc_id", "score").collect())
     assert math.log10(0.3) < scores[-1] < math.log10(0.7) and scores[-2] < scores[-1] - 1
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        again = score_documents(docs.repartition(5), F.col("doc_id") < 0, small).select("doc_id", "score")
-        assert_rows(again, scores.items(), tolerance=1e-4)
+        _, again = train_and_score(docs.repartition(5), F.col("doc_id") < 0, small)
+        assert_rows(again.select("doc_id", "score"), scores.items(), tolerance=1e-4)
+    model.save(str(tmp_path))
+    assert_rows(LanguageModel.load(spark, str(tmp_path)).score(docs), scored.drop("held_out").collect(), tolerance=1e-4)
 
 
 def test_odd_rows(spark, either_size):
     rows = odd_documents()
-    scored = score_documents(with_clashing_columns(documents(spark, rows)), F.col("doc_id").isin(2, 4, 7)).collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    scored = train_and_score(docs, held_out=F.col("doc_id").isin(2, 4, 7))[1].collect()
     assert_rows([row[:6] for row in scored], plain_base_scores(rows, lambda doc_id: doc_id in (2, 4, 7)))
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "never trained on"), (2, None)]])
 def test_nothing_to_train_on(spark, rows):
-    scored = score_documents(documents(spark, rows), held_out=F.lit(True)).collect()
+    scored = train_and_score(documents(spark, rows), held_out=F.lit(True))[1].collect()
     assert_rows([row[:6] for row in scored], plain_base_scores(rows, lambda doc_id: True))
     assert all(row.perplexity == pytest.approx(2, rel=1e-2) for row in scored)
 
