@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.sources.workspace import materialize
 
 KEY_TYPE = "struct<unnumbered: boolean, doc_id: bigint, digest: bigint>"
 
@@ -42,3 +43,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``rejected``. A short list spares the texts a shuffle."""
     return keyed_rows(docs).join(broadcast_if_small(rejected.select("key")), "key", "left_anti").select("row.*")
+
+
+def keep_once(docs: DataFrame, verdicts: DataFrame, stays: Column) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that ``stays``, given ``verdicts`` with a row for each of its rows."""
+    documents = verdicts.groupBy("key", stays.alias("stays")).count()
+    surplus = materialize(documents.where(~F.col("stays") | (F.col("count") > 1)))
+    repeated = surplus.where("stays").select("key")
+    if repeated.isEmpty():
+        return without(docs, surplus)
+    copies = keyed_rows(docs).join(broadcast_if_small(repeated), "key", "left_semi")
+    numbered = copies.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row"))))
+    return without(docs, surplus).union(numbered.where(F.col("copy") == 1).select("row.*"))

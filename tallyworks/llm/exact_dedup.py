@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.blocks import blocks, cut_bytes, raw_bytes
-from tallyworks.llm.documents import doc_id, text_or_empty
+from tallyworks.llm.documents import KEY_TYPE, document_key, keep_once, text_or_empty
 from tallyworks.llm.hash_filter import HashFilter
 from tallyworks.llm.joins import join_groups
 from tallyworks.sources.workspace import materialize
 
 ROLLING_BYTES = 32
 
-_CHUNKED_COLUMNS = "doc_id bigint, text_sha256 binary, chunks array<binary>, recipe array<binary>"
+_CHUNKED_COLUMNS = f"key {KEY_TYPE}, text_sha256 binary, chunks array<binary>, recipe array<binary>"
 _SPARK_HASH_SEED = 42
 
 
@@ -72,11 +72,12 @@ def exact_duplicate_groups(docs: DataFrame, chunking: Chunking = Chunking()) ->
     digest of the normalised text. Null and empty texts are one group. A repeated row counts in ``group_size`` and
     shares its verdict; a row with a null id stays only if its group has no other id.
     """
-    recipes = materialize(_verified_chunks(docs, chunking).drop("chunks"))
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    grouped = join_groups(recipes, materialize(groups), "recipe", "group_size", deal_by="doc_id")
-    return grouped.select("doc_id", "keep_id", "group_size", kept, "recipe", "text_sha256")
+    return _grouped(docs, chunking).select("key.doc_id", "keep_id", "group_size", "kept", "recipe", "text_sha256")
+
+
+def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The rows that :func:`exact_duplicate_groups` keeps, unchanged. A repeated row stays once."""
+    return keep_once(docs, _grouped(docs, chunking), F.col("kept"))
 
 
 def chunk_store(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -85,6 +86,13 @@ def chunk_store(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     return _verified_chunks(docs, chunking).select(F.inline(named)).distinct()
 
 
+def _grouped(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    recipes = materialize(_verified_chunks(docs, chunking).drop("chunks"))
+    groups = recipes.groupBy("recipe").agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    grouped = join_groups(recipes, materialize(groups), "recipe", "group_size", deal_by="key")
+    return grouped.withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("keep_id")))
+
+
 def _verified_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each document's chunks and recipe. Two identifiers are equal exactly if their chunks are."""
     contents = _chunked(docs, chunking).select(F.explode("chunks").alias("chunk")).distinct()
@@ -107,14 +115,14 @@ def _chunked(docs: DataFrame, chunking: Chunking, colliding: HashFilter | None =
             identifiers = _identifiers(chunks.to_pylist(), chunking.digest_bits, suspects.value)
             yield pa.record_batch(
                 {
-                    "doc_id": block["doc_id"],
+                    "key": block["key"],
                     "text_sha256": [hashlib.sha256(text).digest() for text in texts.cast(pa.binary()).to_pylist()],
                     "chunks": pa.ListArray.from_arrays(first_chunks, chunks),
                     "recipe": pa.ListArray.from_arrays(first_chunks, identifiers),
                 }
             )
 
-    return docs.select(doc_id(), text_or_empty()).mapInArrow(cut, _CHUNKED_COLUMNS)
+    return docs.select(document_key(), text_or_empty()).mapInArrow(cut, _CHUNKED_COLUMNS)
 
 
 def _identifiers(chunks: list[bytes], digest_bits: int, colliding: HashFilter | None) -> pa.Array:

@@ -16,11 +16,11 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.components import LINK_COLUMNS, LINKS_PER_TASK, as_stars, connected_components
-from tallyworks.llm.documents import KEY_TYPE, document_key, keyed_rows, text_or_empty, without
+from tallyworks.llm.documents import KEY_TYPE, document_key, keep_once, text_or_empty
 from tallyworks.llm.joins import join_groups
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.sources.workspace import materialize
@@ -69,12 +69,7 @@ def drop_near_duplicates(
 
     If that row is repeated, it stays once. Null, empty and blank texts are in one group, so one of them stays.
     """
-    documents = _grouped(docs, shingle_words, max_distance).groupBy("key", "first").count()
-    is_first = F.col("key") == F.col("first")
-    surplus = materialize(documents.where(~is_first | (F.col("count") > 1)))
-    repeated = keyed_rows(docs).join(broadcast_if_small(surplus.where(is_first).select("key")), "key", "left_semi")
-    numbered = repeated.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row"))))
-    return without(docs, surplus).union(numbered.where(F.col("copy") == 1).select("row.*"))
+    return keep_once(docs, _grouped(docs, shingle_words, max_distance), F.col("key") == F.col("first"))
 
 
 def link_fingerprints(

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tallyworks.llm import queries, sql
-from tallyworks.llm.exact_dedup import Chunking, chunk_store, exact_duplicate_groups
-from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns
+from tallyworks.llm.exact_dedup import Chunking, chunk_store, drop_exact_duplicates, exact_duplicate_groups
+from tests.llm.corpora import assert_only_filtered, documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -49,6 +49,12 @@ def test_odd_rows_are_grouped_rightly_even_if_digests_collide(spark, large_corpu
     assert_rows([(*row[:4], row.text_sha256, b"".join(map(store.get, row.recipe))) for row in groups], expected)
 
 
+def test_the_row_with_the_largest_id_stays_once(spark):
+    rows = [(1, "Same"), (2, "sAME"), (2, "sAME"), (None, "same"), (3, "É"), (4, "é"), (5, None), (6, "")]
+    kept = drop_exact_duplicates(with_clashing_columns(documents(spark, rows)))
+    assert_only_filtered(kept, [(2, "sAME"), (3, "É"), (4, "é"), (6, "")])
+
+
 def test_no_documents_give_no_groups(spark):
     assert_rows(exact_duplicate_groups(documents(spark, [])), [])
 
