@@ -78,9 +78,15 @@ class VersionedFolder:
 
     def read_partitions(self, table: str, column: str, parts: Iterable[tuple[int, int]]) -> DataFrame:
         """The rows of the given pairs of version and value of the partition ``column``, without it, in one scan."""
-        paths = [f"{self.path(number)}/{table}/{column}={value}" for number, value in sorted(set(parts))]
+        wanted = set(parts)
+        paths = [
+            path
+            for number in sorted({number for number, _ in wanted})
+            for path in files.glob(self.spark, f"{self.path(number)}/{table}/{column}=*")
+            if (number, int(path.rpartition("=")[2])) in wanted
+        ]
         schema = StructType([field for field in self._schema(f"{self.path(0)}/{table}") if field.name != column])
-        return self.spark.read.schema(schema).parquet(*(path for path in paths if files.exists(self.spark, path)))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _schema(self, table_path: str) -> StructType:
         return StructType.fromJson(json.loads(files.read_text(self.spark, f"{table_path}/{_SCHEMA}")))
