@@ -140,13 +140,13 @@ def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
 def _document_windows(docs: DataFrame, wanted: DataFrame, rule: LeakRule) -> DataFrame:
     """The windows that may equal a ``wanted`` one. The rest, nearly all, never leave the task that read the text."""
     lengths: Sequence[int] = wanted.agg(F.collect_set(F.size("tokens"))).first()[0]
-    known = docs.sparkSession.sparkContext.broadcast(HashFilter.of(wanted, "template"))
+    known = HashFilter.of(wanted, "template")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in _readings(batches, rule):
             for length in lengths:
                 hashes = reading.hashes(np.arange(len(reading.tokens.values) - length + 1), length)
-                yield reading.windows(known.value.may_contain(hashes), length)
+                yield reading.windows(known.may_contain(hashes), length)
 
     return docs.select(document_key(), decodable_text()).mapInArrow(cut, _WINDOW_COLUMNS)
 

@@ -103,7 +103,6 @@ def _verified_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _chunked(docs: DataFrame, chunking: Chunking, colliding: HashFilter | None = None) -> DataFrame:
     """Cut the texts. A chunk is identified by its digest, followed by its bytes if the digest is ``colliding``."""
-    suspects = docs.sparkSession.sparkContext.broadcast(colliding)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -112,7 +111,7 @@ def _chunked(docs: DataFrame, chunking: Chunking, colliding: HashFilter | None =
             cuts = chunking.cuts(data, offsets)
             chunks = cut_bytes(data, cuts).cast(pa.binary())
             first_chunks = np.searchsorted(cuts, offsets)
-            identifiers = _identifiers(chunks.to_pylist(), chunking.digest_bits, suspects.value)
+            identifiers = _identifiers(chunks.to_pylist(), chunking.digest_bits, colliding)
             yield pa.record_batch(
                 {
                     "key": block["key"],

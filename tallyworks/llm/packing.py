@@ -77,12 +77,11 @@ def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id:
 def _encode(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> DataFrame:
     """Each document's ``ids``, their number, and the number of ids ``before`` it in its partition."""
     tokenizer = BlockTokenizer(read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER))
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for block in blocks(batches, LARGE_BLOCK_BYTES):
-            ids, offsets = shared.value.encode(block["text"])
+            ids, offsets = tokenizer.encode(block["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             packed = cut_bytes(ids.view(np.uint8), offsets * ID_TYPE.itemsize).cast(pa.binary())
             counts = {"doc_tokens": np.diff(offsets), "before": before + offsets[:-1]}

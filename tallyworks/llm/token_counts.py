@@ -112,10 +112,9 @@ def pre_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFram
 
     The sum of their products is the size of the corpus in tokens, for which the texts are read only once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PrefixTrie(vocabulary))
+    trie = PrefixTrie(vocabulary)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
         for batch in batches:
             for rows in block_slices(batch["word"]):
                 tokens = [trie.insert(pre_token) for pre_token in batch["word"][rows].to_pylist()]
