@@ -12,6 +12,8 @@ from tests.support import settings
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    # As on a cluster, workers cannot import the package from the current folder.
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
     # On tiny tables the time goes into planning, which the JVM's quick compiler warms up sooner.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
