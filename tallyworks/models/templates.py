@@ -1,13 +1,14 @@
 """An image recogniser that keeps one template per label: the mean of that label's normalised images.
 
 Labels are people, so their number grows with the data. The model is therefore a table, and it decides on two levels.
-Random hyperplanes cut the space of images into cells of a few hundred templates, in several independent grids. A face
-is joined to the templates of its cell in each grid, and the softmax runs over the closest of those.
+There is a cell, given by a random direction, for every few labels. Faces and templates go to the cells that they point
+to most and are joined there, and the softmax runs over the closest templates. The work per face does not grow.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from tallyworks.sources.workspace import materialize
 # Correlations lie between -1 and 1; this factor turns them into the logits of the softmax.
 SHARPNESS = 40.0
 
+# The softmax also has an outcome for strangers, which counts as a template with this correlation.
+STRANGER = 0.5
+
 CELL_LABELS = 256
+CELLS_PER_IMAGE = 24
 SEED = 42
 
-# A face and its template fall on the same side of a hyperplane about this often, which sets the number of grids.
-_SAME_SIDE = 0.85
-_EXPECTED_MEETINGS = 4
+_SCORED_AT_ONCE = 1_000
 
 # A fuller cell is cut into tiles of about this many templates and faces. Each tile names a face's closest few.
 _TILE_ROWS = 2_000
@@ -54,18 +57,19 @@ def recognise(images: DataFrame, templates: DataFrame, pixels: int, cell_labels:
     An image that shares no cell with any template gets the first label, with the probability of a blind guess.
     """
     labels, first_label, centre = templates.agg(F.count("*"), F.min("label"), _mean_of("template", pixels)).first()
-    faces = images.select("image").distinct().withColumn("values", _normalised(pixels))
-    known = templates.select("label", F.col("template").alias("values"))
-    planes = _hyperplanes(labels / cell_labels, pixels)
-    tiles = _tiled(*(materialize(_with_cells(side, np.array(centre), planes)) for side in (faces, known)))
+    side = math.ceil(math.sqrt(labels * CELLS_PER_IMAGE / cell_labels)) if labels > cell_labels else 1
+    cells_of = _cell_finder(np.array(centre), side)
+    faces = images.select("image").distinct().withColumn("cells", cells_of(_normalised(pixels)))
+    known = templates.select("label", "template", cells_of("template").alias("cells"))
+    tiles = _tiled(materialize(faces), materialize(known))
 
     def closest(tile: pa.Table) -> pa.Table:
         own_faces, own_templates = tile.filter(tile["image"].is_valid()), tile.filter(tile["label"].is_valid())
         own_templates = own_templates.sort_by("label")
-        asked, stored = (to_tensor(side["values"].combine_chunks(), pixels) for side in (own_faces, own_templates))
-        similarities = (asked @ _unit_rows(stored).T).round(9)
+        stored = _unit_rows(to_tensor(own_templates["template"].combine_chunks(), pixels))
+        similarities = (normalised_pixels(own_faces["image"], pixels) @ stored.T).round(9)
         best = np.argsort(-similarities, axis=1, kind="stable")[:, :_CANDIDATES]
-        rows, columns = np.repeat(np.arange(len(asked)), best.shape[1]), best.ravel()
+        rows, columns = np.repeat(np.arange(len(own_faces)), best.shape[1]), best.ravel()
         image, label = own_faces["image"].take(rows), own_templates["label"].take(columns)
         return pa.table({"image": image, "label": label, "weight": np.exp(SHARPNESS * similarities[rows, columns])})
 
@@ -77,30 +81,36 @@ def recognise(images: DataFrame, templates: DataFrame, pixels: int, cell_labels:
         .groupBy("image")
         .agg(
             F.min_by("label", F.struct(-F.col("weight"), "label")).alias("predicted"),
-            (F.max("weight") / F.sum("weight")).alias("probability"),
+            (F.max("weight") / (F.sum("weight") + math.exp(SHARPNESS * STRANGER))).alias("probability"),
         )
     )
     return lookup(images, named, ["image"]).fillna({"predicted": first_label, "probability": 1 / labels})
 
 
-def _hyperplanes(cells: float, pixels: int) -> np.ndarray:
-    """The normals for each grid. Finer grids part a face from its template more often, so there are more of them."""
-    cuts = max(math.ceil(math.log2(cells)), 0)
-    grids = math.ceil(_EXPECTED_MEETINGS / _SAME_SIDE**cuts) if cuts else 1
-    return np.random.default_rng(SEED).normal(size=(grids, cuts, pixels))
+def _cell_finder(centre: np.ndarray, side: int) -> Callable[[Column | str], Column]:
+    """Finds the best of ``side`` times ``side`` cells for an image, seen from the ``centre`` of all templates.
+
+    A cell's direction is the sum of one from each of two short lists, so its best cells are among the pairs of the
+    best directions of each list.
+    """
+    lists = [_unit_rows(rows) for rows in np.random.default_rng(SEED).normal(size=(2, side, len(centre)))]
 
+    def best_of(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.argpartition(-scores, min(CELLS_PER_IMAGE, scores.shape[1]) - 1, axis=1)[:, :CELLS_PER_IMAGE]
+        return places, np.take_along_axis(scores, places, axis=1)
 
-def _with_cells(rows: DataFrame, centre: np.ndarray, planes: np.ndarray) -> DataFrame:
-    """Add the ``cells`` of the ``values``, one per grid. The hyperplanes pass through the mean template."""
-    grids, cuts, pixels = planes.shape
+    def best_cells(centred: np.ndarray) -> np.ndarray:
+        (rows, row_scores), (columns, column_scores) = (best_of(centred @ directions.T) for directions in lists)
+        pairs, _ = best_of((row_scores[:, :, None] + column_scores[:, None]).reshape(len(centred), -1))
+        return np.take_along_axis((side * rows[:, :, None] + columns[:, None]).reshape(len(centred), -1), pairs, axis=1)
 
     @F.arrow_udf("array<bigint>")
     def cells_of(values: pa.Array) -> pa.Array:
-        centred = to_tensor(values, pixels) - centre
-        sides = [(centred @ normals.T > 0) @ (1 << np.arange(cuts)) for normals in planes]
-        return to_lists(np.column_stack(sides) + (np.arange(grids) << cuts))
+        centred = to_tensor(values, len(centre)) - centre
+        parts = np.array_split(centred, math.ceil(len(centred) / _SCORED_AT_ONCE))
+        return to_lists(np.concatenate([best_cells(part) for part in parts]))
 
-    return rows.withColumn("cells", cells_of("values"))
+    return cells_of
 
 
 def _tiled(faces: DataFrame, templates: DataFrame) -> DataFrame:
