@@ -1,7 +1,7 @@
 """Decision lists (Yarowsky, 1994): a question is answered by the one clue that has predicted its answer best.
 
-A case is a row with a ``question`` and an array of ``clues``, all texts. The model is a table with a row per question
-and clue, so it grows with the data, and both learning and deciding are an aggregation and a join.
+A case is a row with an array of ``clues``, which may bear on several questions. The model is a table with a row per
+question and clue, so it grows with the data, and both learning and deciding are aggregations and a join.
 """
 
 from __future__ import annotations
@@ -19,21 +19,28 @@ DOUBT, DOUBT_IF_TELLING = 0.5, 0.1
 _TELLING = "!"
 
 
-def clues_of(*combinations: Sequence[Column | str]) -> Column:
-    """One clue for each combination of values."""
-    spelled = (F.array(F.lit(str(number)), *values) for number, values in enumerate(combinations))
+def clues_of(topic: str, *combinations: Sequence[Column | str]) -> Column:
+    """One clue for each combination of values. Cases of different topics share no clue."""
+    spelled = (F.array(F.lit(f"{topic}{number}"), *values) for number, values in enumerate(combinations))
     return F.array(*(F.array_join(parts, "\t", "?") for parts in spelled)).alias("clues")
 
 
+def answers_of(**answers: Column) -> Column:
+    """The ``answers`` of a case to learn from, by question. A null answer teaches nothing."""
+    pairs = (F.struct(F.lit(question), answer.cast("string")) for question, answer in answers.items())
+    return F.array(*pairs).cast("array<struct<question: string, answer: string>>").alias("answers")
+
+
 def telling_clue(*values: Column | str) -> Column:
     """A clue that is known to be close to the answer, so that few cases are enough to trust it."""
     return F.concat_ws("\t", F.lit(_TELLING), *values)
 
 
 def learn_rules(cases: DataFrame) -> DataFrame:
-    """From cases with their ``answer``: the commonest answer of each ``question`` and ``clue``, and its ``trust``."""
-    clued = cases.select("question", F.explode("clues").alias("clue"), "answer")
-    counts, count = clued.groupBy("question", "clue", "answer").count(), F.col("count")
+    """From cases with their ``answers``: the commonest answer of each ``question`` and ``clue``, and its ``trust``."""
+    clued = cases.select(F.explode("clues").alias("clue"), "answers").groupBy("clue", "answers").count()
+    count, single = F.col("count"), clued.select("clue", "count", F.inline("answers")).dropna()
+    counts = single.groupBy("question", "clue", "answer").agg(F.sum(count).alias("count"))
     doubt = F.when(F.col("clue").startswith(_TELLING), DOUBT_IF_TELLING).otherwise(DOUBT)
     return counts.groupBy("question", "clue").agg(
         F.min_by("answer", F.struct(-count, "answer")).alias("answer"),
@@ -41,8 +48,11 @@ def learn_rules(cases: DataFrame) -> DataFrame:
     )
 
 
-def decide(cases: DataFrame, rules: DataFrame) -> DataFrame:
-    """Replace the ``clues`` of distinct cases by their ``answer``; null if no clue has been seen."""
+def decide(cases: DataFrame, rules: DataFrame, questions: Sequence[str]) -> DataFrame:
+    """Replace the ``clues`` of distinct cases by a column per question; null if no clue has been seen for it."""
+    verdicts = (F.when(F.col("question") == name, F.struct("trust", "answer")) for name in questions)
+    relevant = rules.where(F.col("question").isin(*questions))
+    by_clue = relevant.groupBy("clue").agg(*map(F.max, verdicts)).toDF("clue", *questions)
     identity = cases.drop("clues").columns
-    matched = lookup(cases.select(*identity, F.explode("clues").alias("clue")), rules, ["question", "clue"])
-    return matched.groupBy(*identity).agg(F.max(F.struct("trust", "answer"))["answer"].alias("answer"))
+    matched = lookup(cases.select(*identity, F.explode("clues").alias("clue")), by_clue, ["clue"])
+    return matched.groupBy(*identity).agg(*(F.max(name)["answer"].alias(name) for name in questions))

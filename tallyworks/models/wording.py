@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import collect_in_order
 from tallyworks.functions.text import tokens
-from tallyworks.models.decisions import clues_of, decide, learn_rules, telling_clue
+from tallyworks.models.decisions import answers_of, clues_of, decide, learn_rules, telling_clue
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.partitions import spread
 from tallyworks.sources.versions import VersionedFolder
@@ -29,6 +29,7 @@ ENDING_LETTERS = 3
 
 _WORD = r"[\p{L}\p{M}\p{N}']+"
 _YES = "true"
+_JOINT_QUESTIONS = ("ending", "between", "lead", "capital", "opening")
 
 
 class WordingModel(NamedTuple):
@@ -54,7 +55,7 @@ class WordingModel(NamedTuple):
         kinded = lookup(aligned, kinds, ["word"])
         orders = _order_cases(kinded.where(F.col("word") != ""), taught=True)
         joints = _joint_cases(kinded.where(F.col("rank").isNotNull()), taught=True)
-        cases = orders.unionByName(joints, allowMissingColumns=True).dropna(subset=["answer"])
+        cases = orders.select("clues", "answers").union(joints)
         return cls(counts.groupBy("phrase").agg(commonest), kinds, learn_rules(cases))
 
     @classmethod
@@ -78,11 +79,11 @@ class WordingModel(NamedTuple):
 
     def _compose(self, phrases: DataFrame) -> DataFrame:
         """The sentence ``composed`` for each ``id`` that has words."""
-        is_yes = F.col("answer") == _YES
-        orders = decide(_order_cases(lookup(_bare_words(phrases), self.kinds, ["word"])), self.rules)
-        placed = orders.groupBy("id", "place", "word", "kind").agg(
-            F.count_if((F.col("question") == "kept") & ~is_yes).alias("dropped"),
-            F.max(F.when((F.col("question") == "passes") & is_yes, F.col("distance") + 0.5).otherwise(0)).alias("move"),
+        words = lookup(_bare_words(phrases), self.kinds, ["word"])
+        orders = decide(_order_cases(words), self.rules, ["kept", "passes"])
+        placed = orders.groupBy("id", "place", "word").agg(
+            F.count_if(F.col("kept") != _YES).alias("dropped"),
+            F.max(F.when(F.col("passes") == _YES, F.col("distance") + 0.5).otherwise(0)).alias("move"),
         )
         rank = F.struct(F.col("place") + F.col("move"), "place").cast("struct<to: double, place: int>").alias("rank")
         end = F.struct(F.lit(float("inf")).alias("to"), F.lit(0).alias("place")).alias("rank")
@@ -92,14 +93,13 @@ class WordingModel(NamedTuple):
         )
         ordered = lookup(placed.select("id", F.inline(F.array_compact(entries))), self.kinds, ["word"])
 
-        joints = decide(_joint_cases(ordered), self.rules).groupBy("id", "rank", "word")
-        answers = joints.agg(F.map_from_entries(F.collect_list(F.struct("question", "answer"))).alias("answers"))
-        word = F.when(F.col("answers.capital") == _YES, F.initcap("word")).otherwise(F.col("word"))
-        piece = F.concat_ws("", "answers.ending", "answers.between", "answers.lead", F.lit(" "), word)
+        joints = decide(_joint_cases(ordered), self.rules, _JOINT_QUESTIONS)
+        word = F.when(F.col("capital") == _YES, F.initcap("word")).otherwise(F.col("word"))
+        piece = F.concat_ws("", "ending", "between", "lead", F.lit(" "), word)
         text = F.trim(F.array_join(collect_in_order(piece, "rank"), ""))
-        opening = F.min_by("answers.opening", "rank") == _YES
+        opening = F.min_by("opening", "rank") == _YES
         capitalised = F.overlay(text, F.upper(F.left(text, F.lit(1))), 1, 1)
-        return answers.groupBy("id").agg(F.when(opening, capitalised).otherwise(text).alias("composed"))
+        return joints.groupBy("id").agg(F.when(opening, capitalised).otherwise(text).alias("composed"))
 
 
 def _single_spaced(text: Column) -> Column:
@@ -160,18 +160,17 @@ def _order_cases(words: DataFrame, taught: bool = False) -> DataFrame:
     context = words.withColumns({"ahead": following, "first": F.first("word").over(in_phrase)})
     ahead = [F.col("ahead")[distance] for distance in range(REACH + 1)]
 
-    def case(question: str, distance: int, clues: Column, answer: Column) -> Column:
-        asked = F.lit(question).alias("question"), F.lit(distance).alias("distance")
-        return F.when(ahead[distance].isNotNull(), F.struct(*asked, clues, answer.cast("string").alias("answer")))
+    def case(distance: int, clues: Column, answers: Column) -> Column:
+        return F.when(ahead[distance].isNotNull(), F.struct(F.lit(distance).alias("distance"), clues, answers))
 
-    clues = clues_of([], ["word"], ["word", ahead[1].word], ["word", "first"])
-    cases = [case("kept", 0, clues, ahead[0].rank.isNotNull())]
+    clues = clues_of("word", [], ["word"], ["word", ahead[1].word], ["word", "first"])
+    cases = [case(0, clues, answers_of(kept=ahead[0].rank.isNotNull()))]
     for distance in range(1, REACH + 1):
         between, other = [entry.word for entry in ahead[:distance]], ahead[distance]
-        clues = clues_of([], ["word", other.word], [*between, other.word], [*between, other.kind])
-        cases.append(case("passes", distance, clues, ahead[0].rank > other.rank))
-    listed = context.select("id", "place", "word", "kind", F.inline(F.array_compact(F.array(*cases))))
-    return listed if taught else listed.drop("answer")
+        clues = clues_of("pair", [], ["word", other.word], [*between, other.word], [*between, other.kind])
+        cases.append(case(distance, clues, answers_of(passes=ahead[0].rank > other.rank)))
+    listed = context.select("id", "place", "word", F.inline(F.array_compact(F.array(*cases))))
+    return listed if taught else listed.drop("answers")
 
 
 def _joint_cases(words: DataFrame, taught: bool = False) -> DataFrame:
@@ -191,18 +190,20 @@ def _joint_cases(words: DataFrame, taught: bool = False) -> DataFrame:
     both_sides = [[left, right] for left in ("last", "last_kind") for right in ("word", "kind")]
     wider = [["first", *pair] for pair in both_sides[1:]]
     wider += [["second_last", "last_kind", other] for other in ("kind", "first")]
-    clues = clues_of([], ["last"], ["word"], *both_sides, *wider)
-    answers = {
-        "ending": F.lag("ending", 1, "").over(in_sentence),
-        "between": F.array_join(F.slice("gap", 1, F.greatest(F.size("gap") - 1, F.lit(0))), ""),
-        "lead": F.coalesce(F.try_element_at("gap", F.lit(-1)), F.lit("")),
-        "capital": F.when((F.col("last") != "") | (F.size("gap") > 0), F.col("capital")),
-        "opening": F.when(F.col("last") == "", F.coalesce(F.get("gap", 0).rlike(r"\p{Lu}").cast("string"), "capital")),
+    clues = clues_of("joint", [], ["last"], ["word"], *both_sides, *wider)
+    neighbours = F.array(telling_clue("last", "word")).alias("clues")
+    if not taught:
+        return context.select("id", "rank", "word", F.concat(clues, neighbours).alias("clues"))
+
+    gap, is_first = F.col("gap"), F.col("last") == ""
+    added = {
+        "between": F.array_join(F.slice(gap, 1, F.greatest(F.size(gap) - 1, F.lit(0))), ""),
+        "lead": F.coalesce(F.try_element_at(gap, F.lit(-1)), F.lit("")),
     }
-    if taught:
-        known = context.withColumn("answers", F.map_from_arrays(F.lit(list(answers)), F.array(*answers.values())))
-        cases, kept = known.select("*", F.explode("answers").alias("question", "answer")), ["answer"]
-    else:
-        cases, kept = context.withColumn("question", F.explode(F.lit(list(answers)))), ["id", "rank", "word"]
-    neighbours = F.when(F.col("question").isin("between", "lead"), telling_clue("last", "word"))
-    return cases.select(*kept, "question", F.array_compact(F.array_append(clues, neighbours)).alias("clues"))
+    spelling = {
+        "ending": F.col("last_ending"),
+        "capital": F.when(~is_first | (F.size(gap) > 0), F.col("capital")),
+        "opening": F.when(is_first, F.coalesce(F.get(gap, 0).rlike(r"\p{Lu}").cast("string"), "capital")),
+    }
+    cases = F.array(F.struct(clues, answers_of(**added, **spelling)), F.struct(neighbours, answers_of(**added)))
+    return context.withColumn("last_ending", F.lag("ending", 1, "").over(in_sentence)).select(F.inline(cases))

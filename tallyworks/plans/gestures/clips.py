@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrays import collect_in_order, flatten_points
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.labels import class_table, encode_labels
 from tallyworks.operators.ranking import random_split
 from tallyworks.operators.running import row_number, running
 from tallyworks.operators.sequences import clip_members
-from tallyworks.plans.gestures.frames import CAMERA, SEQUENCE_FRAMES, distinct_frames, hands, has_hand, per_camera
+from tallyworks.plans.gestures.frames import CAMERA, SEQUENCE_FRAMES, distinct_frames, has_hand, per_camera
 from tallyworks.sources.workspace import materialize
 
 START = "start"
@@ -37,10 +38,12 @@ def complete_clips(captured: DataFrame) -> DataFrame:
 def with_sequence(clips: DataFrame, captured: DataFrame, frames: DataFrame) -> DataFrame:
     """Add each clip's ``sequence``: the coordinates of its 30 frames."""
     steps = captured.where(F.col("step") > 0).select("frame_id", "clip_id", "step")
-    members = hands(frames).join(broadcast_if_small(steps), "frame_id")
-    by_step = F.sort_array(F.collect_set(F.struct("step", "hand")))
+    members = frames.select("frame_id", "landmarks").join(broadcast_if_small(steps), "frame_id")
+    # One shuffle by clip serves both the removal of re-sent frames and the grouping.
+    once = members.repartition("clip_id").dropDuplicates(["clip_id", "step"])
+    sequence = collect_in_order(flatten_points(F.col("landmarks")), "step").alias("sequence")
     # Spark sizes every array as one element, and without the hint might broadcast the coordinates.
-    return clips.join(members.groupBy("clip_id").agg(by_step["hand"].alias("sequence")).hint("merge"), "clip_id")
+    return clips.join(once.groupBy("clip_id").agg(sequence).hint("merge"), "clip_id")
 
 
 def numbered_clips(frames: DataFrame) -> DataFrame:
