@@ -16,6 +16,7 @@ from tallyworks.functions.text import WHITE_SPACE
 SMALL_BLOCK_BYTES = 1 << 18
 LARGE_BLOCK_BYTES = 1 << 25
 
+_SPLIT_BYTES = 1 << 20
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in WHITE_SPACE if not space.isascii()]
 
 
@@ -30,6 +31,8 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = SMALL_BLOCK_BYT
     for batch in batches:
         for rows in block_slices(batch["text"], block_bytes):
             yield batch[rows]
+        # Workers are reused, and would each go on holding the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -67,16 +70,26 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, offsets: np.ndarray) -> Words:
-        encoded = words.dictionary_encode()
-        return cls(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), offsets)
+    def of(cls, texts: pa.Array, split: Callable[[pa.Array], pa.ListArray]) -> Words:
+        """Split a few texts at a time, so that only their codes outlast the splitting. A null list has no words."""
+        parts, counts = [], []
+        for rows in block_slices(texts, _SPLIT_BYTES):
+            lists = split(texts[rows])
+            parts.append(lists.flatten().dictionary_encode())
+            counts.append(lists.value_lengths().fill_null(0).to_numpy())
+        encoded = pa.chunked_array(parts).unify_dictionaries().chunks
+        codes = np.concatenate([part.indices.to_numpy() for part in encoded])
+        return cls(encoded[0].dictionary.cast(pa.string()), codes, offsets_of(np.concatenate(counts)))
 
 
 def lower_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    return Words.of(words.flatten(), offsets_of(words.value_lengths().fill_null(0).to_numpy()))
+
+    def split(some: pa.Array) -> pa.ListArray:
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(some))
+        return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+    return Words.of(texts, split)
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -86,11 +99,15 @@ def spaced_words(texts: pa.Array) -> Words:
 
 def cut_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
     """The texts cut at the positions that ``find_cuts`` picks from their bytes."""
-    data, offsets = raw_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[find_cuts(data)] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return Words.of(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
+
+    def split(some: pa.Array) -> pa.ListArray:
+        data, offsets = raw_bytes(some)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[find_cuts(data)] = is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), cut_bytes(data, cuts))
+
+    return Words.of(texts, split)
 
 
 def space_starts(data: np.ndarray) -> np.ndarray:

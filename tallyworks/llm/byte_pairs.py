@@ -5,11 +5,13 @@ That is exact because the byte-level pattern cuts a text at all :func:`~tallywor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyworks.llm.blocks import cut_bytes, cut_words, offsets_of, raw_bytes, word_ends
+from tallyworks.llm.blocks import block_slices, cut_bytes, cut_words, offsets_of, raw_bytes, word_ends
 
 ID_TYPE = np.dtype("<u4")
 
@@ -35,11 +37,15 @@ class BlockTokenizer:
         pieces = [tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1)]
         self._token_bytes = np.array([len(piece.encode() if piece in added else piece) for piece in pieces])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the texts' offsets in them."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few texts at a time: their rows, all their ids, and their offsets in those."""
         words = cut_words(texts, word_ends)
-        data, offsets = raw_bytes(self._encode_words(words.distinct).take(words.codes))
-        return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
+        parts = [self._encode_words(words.distinct[some]) for some in block_slices(words.distinct)]
+        of_word = pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+        for rows in block_slices(texts):
+            firsts = words.offsets[rows.start : rows.stop + 1]
+            data, offsets = raw_bytes(of_word.take(words.codes[firsts[0] : firsts[-1]]))
+            yield rows, data.view(ID_TYPE), offsets[firsts - firsts[0]] // ID_TYPE.itemsize
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Neighbours that no token could span share one call of the tokenizer."""

@@ -81,12 +81,12 @@ def _encode(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for block in blocks(batches, LARGE_BLOCK_BYTES):
-            ids, offsets = tokenizer.encode(block["text"])
-            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            packed = cut_bytes(ids.view(np.uint8), offsets * ID_TYPE.itemsize).cast(pa.binary())
-            counts = {"doc_tokens": np.diff(offsets), "before": before + offsets[:-1]}
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": packed, **counts})
-            before += len(ids)
+            for rows, ids, offsets in tokenizer.encode(block["text"]):
+                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                packed = cut_bytes(ids.view(np.uint8), offsets * ID_TYPE.itemsize).cast(pa.binary())
+                counts = {"doc_tokens": np.diff(offsets), "before": before + offsets[:-1]}
+                yield pa.record_batch({"doc_id": block["doc_id"][rows], "ids": packed, **counts})
+                before += len(ids)
 
     columns = "doc_id bigint, ids binary, doc_tokens bigint, before bigint"
     return docs.select(doc_id(), decodable_text()).mapInArrow(encode, columns)
