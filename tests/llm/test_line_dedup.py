@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import joins, line_dedup, queries, sql
+from tallyworks.llm import joins, queries, sql
 from tallyworks.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import assert_only_filtered, documents, odd_documents, with_clashing_columns, write_source
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, checkpoints_during
 
 
 def plain_dedup(rows, window=3):
@@ -54,9 +54,9 @@ def test_no_documents_stay_none(spark):
 
 
 def test_no_step_calls_python(spark, monkeypatch, capsys):
-    for module in (line_dedup, joins):
-        monkeypatch.setattr(module, "materialize", lambda df: df)
-    remove_repeated_lines(documents(spark, random_rows(0))).explain()
+    stored = checkpoints_during(monkeypatch, spark)
+    for step in (remove_repeated_lines(documents(spark, random_rows(0))), *stored):
+        step.explain()
     plan = capsys.readouterr().out
     assert "xxhash64" in plan and not any(step in plan for step in ("Python", "Pandas", "Arrow"))
 
