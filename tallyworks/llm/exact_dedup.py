@@ -1,15 +1,15 @@
 """Exact copies, found by comparing recipes of content-defined chunks.
 
 Texts are cut where a rolling hash of their last bytes says so, so that equal passages give equal chunks wherever
-they stand. The distinct chunks are shuffled once, to verify byte by byte that each digest stands for one content.
-From then on a document is its recipe, the list of its chunks' identifiers, and only recipes move.
+they stand. A document is then its recipe, the list of its chunks' identifiers, and it is recipes that move. The
+chunks whose digest occurs more than once are shuffled too, to verify byte by byte that it stands for one content.
 """
 
 from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,8 @@ from tallyworks.sources.workspace import materialize
 
 ROLLING_BYTES = 32
 
-_CHUNKED_COLUMNS = f"key {KEY_TYPE}, text_sha256 binary, chunks array<binary>, recipe array<binary>"
-_SPARK_HASH_SEED = 42
+_RECIPE_COLUMNS = f"key {KEY_TYPE}, text_sha256 binary, digests array<bigint>, recipe array<binary>"
+_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -82,52 +82,77 @@ def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
 
 def chunk_store(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every distinct ``chunk`` with its ``chunk_id``. Following a recipe through it gives back the normalised text."""
-    named = F.arrays_zip(F.col("recipe").alias("chunk_id"), F.col("chunks").alias("chunk"))
-    return _verified_chunks(docs, chunking).select(F.inline(named)).distinct()
+    colliding = _colliding(docs, materialize(_recipes(docs, chunking)), chunking)
+
+    def named(chunks: _Chunks) -> dict:
+        return {"chunk_id": chunks.identifiers(colliding), "chunk": chunks.contents}
+
+    return _map_chunks(docs, chunking, named, "chunk_id binary, chunk binary").distinct()
 
 
 def _grouped(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    recipes = materialize(_verified_chunks(docs, chunking).drop("chunks"))
+    recipes = materialize(_recipes(docs, chunking))
+    if colliding := _colliding(docs, recipes, chunking):
+        recipes = materialize(_recipes(docs, chunking, colliding))
     groups = recipes.groupBy("recipe").agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = join_groups(recipes, materialize(groups), "recipe", "group_size", deal_by="key")
+    grouped = join_groups(recipes.drop("digests"), materialize(groups), "recipe", "group_size", deal_by="key")
     return grouped.withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("keep_id")))
 
 
-def _verified_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each document's chunks and recipe. Two identifiers are equal exactly if their chunks are."""
-    contents = _chunked(docs, chunking).select(F.explode("chunks").alias("chunk")).distinct()
-    digest = F.shiftright(F.xxhash64("chunk"), 64 - chunking.digest_bits).alias("digest")
-    colliding = materialize(contents.groupBy(digest).count().where(F.col("count") > 1))
-    return _chunked(docs, chunking, HashFilter.of(colliding, "digest"))
+def _recipes(docs: DataFrame, chunking: Chunking, colliding: HashFilter | None = None) -> DataFrame:
+    """Each document's ``recipe`` and its chunks' ``digests``. Given all ``colliding`` ones, recipes are exact."""
+
+    def describe(chunks: _Chunks) -> dict:
+        return {
+            "key": chunks.keys,
+            "text_sha256": [hashlib.sha256(text).digest() for text in chunks.texts.cast(pa.binary()).to_pylist()],
+            "digests": pa.ListArray.from_arrays(chunks.offsets, chunks.digests),
+            "recipe": pa.ListArray.from_arrays(chunks.offsets, chunks.identifiers(colliding)),
+        }
+
+    return _map_chunks(docs, chunking, describe, _RECIPE_COLUMNS)
+
+
+def _colliding(docs: DataFrame, recipes: DataFrame, chunking: Chunking) -> HashFilter | None:
+    """The digests that stand for more than one content, if any. Only a digest that is repeated can be one."""
+    repeated = HashFilter.of(_repeated(recipes.select(F.explode("digests").alias("digest"))), "digest")
+
+    def doubtful(chunks: _Chunks) -> dict:
+        chosen = repeated.may_contain(chunks.digests)
+        return {"digest": chunks.digests[chosen], "chunk": chunks.contents.take(chosen)}
+
+    colliding = _repeated(_map_chunks(docs, chunking, doubtful, "digest bigint, chunk binary").distinct())
+    return None if colliding.isEmpty() else HashFilter.of(colliding, "digest")
 
 
-def _chunked(docs: DataFrame, chunking: Chunking, colliding: HashFilter | None = None) -> DataFrame:
-    """Cut the texts. A chunk is identified by its digest, followed by its bytes if the digest is ``colliding``."""
+def _repeated(digests: DataFrame) -> DataFrame:
+    return materialize(digests.groupBy("digest").count().where(F.col("count") > 1))
+
+
+def _map_chunks(docs: DataFrame, chunking: Chunking, emit: Callable[[_Chunks], dict], columns: str) -> DataFrame:
+    """Cut the texts where they are read. Only the ``columns`` that ``emit`` makes of each block leave the task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            texts = pc.ascii_lower(block["text"])
-            data, offsets = raw_bytes(texts)
-            cuts = chunking.cuts(data, offsets)
-            chunks = cut_bytes(data, cuts).cast(pa.binary())
-            first_chunks = np.searchsorted(cuts, offsets)
-            identifiers = _identifiers(chunks.to_pylist(), chunking.digest_bits, colliding)
-            yield pa.record_batch(
-                {
-                    "key": block["key"],
-                    "text_sha256": [hashlib.sha256(text).digest() for text in texts.cast(pa.binary()).to_pylist()],
-                    "chunks": pa.ListArray.from_arrays(first_chunks, chunks),
-                    "recipe": pa.ListArray.from_arrays(first_chunks, identifiers),
-                }
-            )
-
-    return docs.select(document_key(), text_or_empty()).mapInArrow(cut, _CHUNKED_COLUMNS)
-
-
-def _identifiers(chunks: list[bytes], digest_bits: int, colliding: HashFilter | None) -> pa.Array:
-    digests = np.array([xxhash.xxh64_intdigest(chunk, _SPARK_HASH_SEED) for chunk in chunks], np.uint64)
-    digests = digests.view(np.int64) >> (64 - digest_bits)
-    identifiers = [digest.to_bytes(8, signed=True) for digest in digests.tolist()]
-    for index in colliding.may_contain(digests) if colliding else ():
-        identifiers[index] += chunks[index]
-    return pa.array(identifiers, pa.binary())
+            yield pa.record_batch(emit(_Chunks(block, chunking)))
+
+    return docs.select(document_key(), text_or_empty()).mapInArrow(cut, columns)
+
+
+class _Chunks:
+    """The normalised ``texts`` of one block, cut up. ``offsets`` divide ``contents`` and ``digests`` into texts."""
+
+    def __init__(self, block: pa.RecordBatch, chunking: Chunking) -> None:
+        self.keys, self.texts = block["key"], pc.ascii_lower(block["text"])
+        data, offsets = raw_bytes(self.texts)
+        cuts = chunking.cuts(data, offsets)
+        self.contents, self.offsets = cut_bytes(data, cuts).cast(pa.binary()), np.searchsorted(cuts, offsets)
+        hashes = np.array([xxhash.xxh64_intdigest(chunk, _HASH_SEED) for chunk in self.contents.to_pylist()], np.uint64)
+        self.digests = hashes.view(np.int64) >> (64 - chunking.digest_bits)
+
+    def identifiers(self, colliding: HashFilter | None) -> pa.Array:
+        """A chunk is identified by its digest, followed by its bytes if the digest is ``colliding``."""
+        identifiers = [digest.to_bytes(8, signed=True) for digest in self.digests.tolist()]
+        for index in colliding.may_contain(self.digests) if colliding else ():
+            identifiers[index] += self.contents[index].as_py()
+        return pa.array(identifiers, pa.binary())
