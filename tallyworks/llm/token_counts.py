@@ -29,6 +29,9 @@ DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# Deeper prefixes are hardly ever shared. They are scored all the same, but not kept, which bounds a trie's size.
+STORED_DEPTH = 256
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -63,6 +66,7 @@ class PrefixTrie:
         endings = {piece[start:]: -math.inf for piece in vocabulary.scores for start in range(1, len(piece))}
         self._endings = endings | dict(vocabulary.scores)
         self._unknown_score = min(vocabulary.scores.values(), default=0) - UNKNOWN_PENALTY
+        self._longest_piece = max(map(len, vocabulary.scores), default=1)
         self.clear()
 
     def clear(self) -> None:
@@ -72,13 +76,16 @@ class PrefixTrie:
         """The number of tokens in the likeliest segmentation, the smallest on a tie. Only new prefixes are scored."""
         node = self._root
         path = [node]
-        for character in pre_token:
+        for character in pre_token[:STORED_DEPTH]:
             children = node[0]
             node = children.get(character)
             if node is None:
                 node = children[character] = self._extend(path, pre_token)
             path.append(node)
-        return node[2]
+        for end in range(STORED_DEPTH + 1, len(pre_token) + 1):
+            del path[: -self._longest_piece]
+            path.append(self._extend(path, pre_token[end - len(path) : end]))
+        return path[-1][2]
 
     def _extend(self, path: list[tuple], pre_token: str) -> tuple:
         """The node after ``path``: the best over all last pieces, each added to the ancestor where it starts."""

@@ -1,7 +1,9 @@
 """Unigram token counts, against enumeration and against the ``tokenizers`` library."""
 
 import itertools
+import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tokenizers import models
 
 from tallyworks.functions.text import WHITE_SPACE
 from tallyworks.llm import queries
-from tallyworks.llm.token_counts import PrefixTrie, UnigramVocabulary, count_tokens, pre_token_counts
+from tallyworks.llm.token_counts import STORED_DEPTH, PrefixTrie, UnigramVocabulary, count_tokens, pre_token_counts
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
 from tests.support import assert_rows, read_rows
 
@@ -52,6 +54,18 @@ def test_the_trie_finds_the_best_of_all_segmentations_and_scores_each_prefix_onc
     assert trie.insert("ba€ba") == 5
 
 
+@pytest.mark.parametrize("length", [STORED_DEPTH - 1, STORED_DEPTH, STORED_DEPTH + 1, 20_000])
+def test_a_long_word_is_segmented_whole_in_bounded_memory(vocabulary, library_counts, length):
+    parts = random.Random(length).choices(["inter", "national", "é", "漢", "😀", "q", "-" * 20], k=length)
+    word, trie = "".join(parts)[:length], PrefixTrie(vocabulary)
+    tracemalloc.start()
+    tokens = trie.insert(f" {word}")
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(1, len(word.encode()), tokens)] == list(library_counts([(1, word)]))
+    assert peak_bytes < 500_000
+
+
 def test_odd_rows(spark, either_size, vocabulary, library_counts):
     rows = odd_documents()
     assert_rows(count_tokens(with_clashing_columns(documents(spark, rows)), vocabulary), library_counts(rows))
