@@ -26,6 +26,8 @@ from tallyworks.llm.blocks import Words, cut_bytes, lower_words, raw_bytes
 from tallyworks.llm.documents import decodable_text, doc_id
 from tallyworks.llm.recurrent import END, UNIT_TYPE, Weights
 from tallyworks.llm.word_tables import COMMON_WORD_BYTES, WordSums, count_words
+from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.running import row_number, running
 from tallyworks.sources import files
 from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
@@ -188,10 +190,24 @@ def train_and_score(
     return model, model._scores(encoded, sums)
 
 
+def deal_into_shards(encoded: DataFrame, shard_count: int, seed: int) -> DataFrame:
+    """Each ``encoded`` text with its ``shard``, and a random ``draw`` that orders it there.
+
+    Rows that repeat both ``doc_id`` and text are numbered by the unique ``row`` and drawn one by one, so that they
+    spread like any others. They are alike, so which of them gets which number changes nothing.
+    """
+    drawn = encoded.select(F.xxhash64("doc_id", "encoded", F.lit(seed)).alias("draw"), "encoded", "row")
+    repeated = broadcast_if_small(drawn.groupBy("draw").count().where(F.col("count") > 1).select("draw"))
+    if not repeated.isEmpty():
+        copies = running(drawn.join(repeated, "draw", "left_semi"), ["draw"], ["row"], copy=row_number())
+        redrawn = materialize(copies.select(F.xxhash64("draw", "copy").alias("draw"), "encoded", "row"))
+        drawn = drawn.join(repeated, "draw", "left_anti").unionByName(redrawn)
+    return drawn.select("encoded", "draw", F.pmod("draw", F.lit(shard_count)).alias("shard"))
+
+
 def _train(encoded: DataFrame, tokens: int, weights: Weights, settings: ModelSettings) -> Weights:
     shard_count = math.ceil(tokens / settings.shard_tokens)
-    drawn = encoded.select("encoded", F.xxhash64("doc_id", "encoded", F.lit(settings.seed)).alias("draw"))
-    sharded = drawn.withColumn("shard", F.pmod("draw", F.lit(shard_count)))
+    sharded = deal_into_shards(encoded, shard_count, settings.seed)
     for wave in _waves(shard_count, settings.wave_growth):
         members = sharded.where(F.col("shard").between(wave.start, wave.stop - 1))
         weights = _train_wave(members, len(wave), weights, settings)

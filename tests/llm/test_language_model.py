@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, recurrent
 from tallyworks.llm.blocks import offsets_of
-from tallyworks.llm.language_model import LanguageModel, ModelSettings, train_and_score
+from tallyworks.llm.language_model import LanguageModel, ModelSettings, deal_into_shards, train_and_score
 from tallyworks.llm.recurrent import END, UNIT_TYPE, Weights, Window
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
 from tests.support import assert_rows, read_rows, settings
@@ -102,3 +102,11 @@ def test_the_query_beats_word_counts_on_held_out_documents(spark, tables):
     assert_rows([row[:6] for row in scored], plain_base_scores(rows, lambda n: zlib.crc32(b"%d" % n) % 7 == 2))
     held_out = [row for row in scored if row.held_out]
     assert sum(row.score - row.base_score for row in held_out) > 0.25 * sum(row.n_tokens for row in held_out)
+
+
+def test_a_much_repeated_row_is_dealt_over_all_shards_whatever_the_layout(spark, split_everything):
+    rows = spark.range(1200).selectExpr("id AS row", "greatest(id, 600) AS doc_id", "binary(string(doc_id)) AS encoded")
+    dealt = deal_into_shards(rows, shard_count=6, seed=1).collect()
+    sizes = [sum(row.shard == shard for row in dealt) for shard in range(6)]
+    assert sum(sizes) == 1200 and max(sizes) < 260
+    assert_rows(deal_into_shards(rows.withColumn("row", -rows.row).repartition(3), shard_count=6, seed=1), dealt)
