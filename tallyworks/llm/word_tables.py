@@ -74,15 +74,18 @@ class WordSums:
 
 
 def _is_common(table: DataFrame) -> Column:
-    """Selects the short words from some frequency on, as many as may be broadcast."""
+    """Selects the words that occur most often for their size, as many as may be broadcast.
+
+    A long word takes the room of several. So a frequent one, such as an address, is no hot key in the join either.
+    """
     room = int(table.sparkSession.conf.get(COMMON_WORDS_SETTING, str(DEFAULT_COMMON_WORDS)))
-    is_short = F.octet_length("word") <= COMMON_WORD_BYTES
-    band = F.floor(8 * F.log2("count"))
-    for number, words in sorted(table.where(is_short).groupBy(band).count().collect(), reverse=True):
-        room -= words
+    size = F.greatest(F.ceil(F.octet_length("word") / COMMON_WORD_BYTES), F.lit(1))
+    band = F.floor(8 * F.log2(F.col("count") / size))
+    for number, needed in sorted(table.groupBy(band).agg(F.sum(size)).collect(), reverse=True):
+        room -= needed
         if room < 0:
-            return is_short & (band > number)
-    return is_short
+            return band > number
+    return F.lit(True)
 
 
 def _partial_sums(words: Words, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
