@@ -3,25 +3,33 @@
 Documents and items are read as templates and cut into overlapping windows, which are joined by their hashes.
 Windows that match at the same displacement form a passage, and a passage counts if its slots are filled
 consistently. Every text is read twice, with and without names, so that a change of case hides nothing.
+
+Documents that share exactly the same windows with the benchmark are compared with it once. So an instruction that
+heads many items and is quoted all over the corpus costs the sum of their numbers, not the product.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.blocks import blocks, offsets_of
 from tallyworks.llm.characters import SpanHasher
 from tallyworks.llm.documents import KEY_TYPE, decodable_text, document_key, without
 from tallyworks.llm.hash_filter import HashFilter
+from tallyworks.llm.joins import join_groups
 from tallyworks.llm.templates import NUMBER, WORD, TemplateReader, Tokens
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.sources.workspace import materialize
 
+_FIGURES = ("matched_tokens", "coverage", "changed_slots")
+_WINDOW_KEY = ["template", "with_names"]
 _WINDOW_COLUMNS = f"""
     key {KEY_TYPE}, n_tokens bigint, with_names boolean, start bigint, template bigint,
     tokens array<struct<kind: int, value: bigint>>"""
@@ -43,6 +51,18 @@ class LeakRule:
     min_tokens: int = 13
 
 
+class Findings(NamedTuple):
+    """Leaks in factored form. ``evidence`` is a 128-bit digest of the windows that a text shares with the benchmark.
+
+    Attributes:
+        suspects: The ``key`` and ``evidence`` of each document that shares any.
+        leaks: For each ``evidence``, the items that it proves, with the columns of :func:`find_leaks`.
+    """
+
+    suspects: DataFrame
+    leaks: DataFrame
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
@@ -50,8 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``changed_slots``, the number of the item's values that were exchanged. Items with the same text are reported
     once, under their smallest id, and so are repeated rows. A null or empty text matches nothing.
     """
-    leaks = _leaks(docs, benchmark, rule)
-    return leaks.select("key.doc_id", *leaks.columns[1:])
+    suspects, leaks = compare_with_benchmark(docs, benchmark, rule)
+    return suspects.join(leaks, "evidence").select("key.doc_id", "item_id", *_FIGURES)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -60,29 +80,26 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     Of equally long matches the smallest item id is shown. A clean document, such as a null or empty one, has a
     null ``item_id`` and zeros. With an empty benchmark all documents are clean.
     """
-    figures = ("matched_tokens", "coverage", "changed_slots")
-    match = F.struct("item_id", *figures)
-    longest = F.min_by(match, F.struct(-F.col("matched_tokens"), match)).alias("match")
-    found = _leaks(docs, benchmark, rule).groupBy("key").agg(F.count("*").alias("n_items"), longest)
-    flagged = docs.select(document_key()).join(found, "key", "left")
+    flagged = docs.select(document_key()).join(_contaminated(docs, benchmark, rule), "key", "left")
     return flagged.select(
         "key.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
         "match.item_id",
-        *(F.zeroifnull(F.col("match")[name]).alias(name) for name in figures),
+        *(F.zeroifnull(F.col("match")[name]).alias(name) for name in _FIGURES),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that hold no benchmark item, unchanged. Null and empty texts stay, and so do clean repeated rows."""
-    return without(docs, _leaks(docs, benchmark, rule))
+    return without(docs, _contaminated(docs, benchmark, rule))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+def compare_with_benchmark(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> Findings:
+    """What :func:`find_leaks` finds, without listing every pair of a document and an item."""
     items = benchmark.groupBy(decodable_text()).agg(F.min("item_id").alias("doc_id"))
     wanted = broadcast_if_small(_item_windows(items, rule))
-    seen = _document_windows(docs, wanted, rule)
+    shared = materialize(_with_evidence(_document_windows(docs, wanted, rule).join(wanted, _WINDOW_KEY, "left_semi")))
 
     item_tokens, start = F.col("item.tokens"), F.col("item.start")
     aligned = F.zip_with(
@@ -90,9 +107,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         "doc.tokens",
         lambda old, new: F.struct(old.kind.alias("kind"), old.value.alias("old"), new.value.alias("new")),
     )
-    matches = seen.alias("doc").join(wanted.alias("item"), ["template", "with_names"])
+    matches = shared.drop("key").distinct().alias("doc").join(wanted.alias("item"), _WINDOW_KEY)
     passages = matches.groupBy(
-        F.col("doc.key").alias("key"),
+        "evidence",
         F.col("item.key").alias("item_key"),
         F.col("item.n_tokens").alias("item_tokens"),
         F.col("doc.start") - start,
@@ -101,15 +118,37 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         _union(F.filter(aligned, lambda token: token.kind != WORD)).alias("slots"),
     )
     changed = F.size(F.filter("slots", lambda slot: slot.old != slot.new))
-    pairs = passages.where(_is_consistent(F.col("slots"))).groupBy("key", "item_key", "item_tokens")
+    pairs = passages.where(_is_consistent(F.col("slots"))).groupBy("evidence", "item_key", "item_tokens")
     pairs = pairs.agg(F.size(_union(F.col("covered"))).alias("matched_tokens"), F.max(changed).alias("changed_slots"))
-    return pairs.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(rule.min_tokens))).select(
-        "key",
+    leaks = pairs.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(rule.min_tokens))).select(
+        "evidence",
         F.col("item_key.doc_id").alias("item_id"),
         "matched_tokens",
         (F.col("matched_tokens") / F.col("item_tokens")).alias("coverage"),
         "changed_slots",
     )
+    return Findings(shared.where(F.col("start") == 0).select("key", "evidence").distinct(), leaks)
+
+
+def _contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The ``key`` of each document that holds an item, with ``n_items`` and its longest ``match``."""
+    suspects, leaks = compare_with_benchmark(docs, benchmark, rule)
+    match = F.struct("item_id", *_FIGURES)
+    longest = F.min_by(match, F.struct(-F.col("matched_tokens"), match)).alias("match")
+    proven = leaks.groupBy("evidence").agg(F.count("*").alias("n_items"), longest)
+    proven = materialize(proven.join(suspects.groupBy("evidence").agg(F.count("*").alias("documents")), "evidence"))
+    return join_groups(suspects, proven, "evidence", "documents", deal_by="key")
+
+
+def _with_evidence(windows: DataFrame) -> DataFrame:
+    """Count each ``start`` from the document's first window, and add the digest of all its windows as ``evidence``."""
+    document = Window.partitionBy("key")
+    placed = windows.drop("n_tokens").distinct().withColumn("start", F.col("start") - F.min("start").over(document))
+    halves = [
+        F.bit_xor(F.xxhash64(F.lit(half), *_WINDOW_KEY, "start", "tokens")).over(document).alias(half)
+        for half in ("high", "low")
+    ]
+    return placed.withColumn("evidence", F.struct(*halves))
 
 
 def _union(arrays: Column) -> Column:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallyworks.llm import queries
-from tallyworks.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from tallyworks.llm.decontamination import compare_with_benchmark, drop_contaminated, find_leaks, flag_contaminated
 from tallyworks.llm.templates import NAME, NUMBER, UNIT, WORD, TemplateReader
 from tallyworks.sources.tables import local_table
 from tests.llm.corpora import assert_only_filtered, documents, odd_documents, prose, with_clashing_columns
@@ -64,6 +64,19 @@ def test_an_item_that_is_nearly_all_slots_needs_its_own_values(spark):
     assert_rows(find_leaks(docs, items(spark, [(1, item)])), [(1, 1, 15, 1.0, 0)])
 
 
+def test_an_instruction_in_many_items_and_documents_is_compared_once(spark, either_size):
+    rng = random.Random(3)
+    instruction = "read the passage below and then choose the answer that fits it best of all"
+    questions = [f"{instruction} {prose(rng, 10).lower()}" for _ in range(40)]
+    rows = [(number, f"{prose(rng, number)} so {instruction} please {prose(rng, 20)}") for number in range(60)]
+    docs, benchmark = documents(spark, [*rows, (60, questions[7])]), items(spark, list(enumerate(questions)))
+
+    suspects, leaks = compare_with_benchmark(docs, benchmark)
+    assert (suspects.count(), leaks.count()) == (61, 2 * 40)
+    expected = [(number, True, 40, 0, 15, 15 / 25, 0) for number in range(60)]
+    assert_rows(flag_contaminated(docs, benchmark), [*expected, (60, True, 40, 7, 25, 1.0, 0)])
+
+
 def test_odd_rows(spark, either_size):
     clean = odd_documents()
     leaking = [(7, QUESTION), (None, QUESTION * 3), (11, QUESTION), (11, QUESTION), (12, clean[-2][1] + QUESTION)]
