@@ -4,6 +4,8 @@ An absent input follows both branches of a split, weighted by their training cov
 then a sum over its leaves of the leaf's value times one factor per input on its path: 1 or 0 if the input is
 present and does or does not lead there, else the share of cover that does. The Shapley value of such a product
 is the integral of a polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
+
+The tables to explain are ``prepared``: they have the model's ``INPUTS``, so their categories are looked up just once.
 """
 
 from __future__ import annotations
@@ -125,19 +127,19 @@ class Explainer(NamedTuple):
 
 def explain_rows(
     model: BoostedModel,
-    df: DataFrame,
+    prepared: DataFrame,
     keep: Sequence[str],
     top: int = 12,
     ranked: Column | None = None,
     always: Sequence[str] = (),
 ) -> DataFrame:
-    """Per row of ``df``, the ``top`` inputs by absolute ``contribution``, ties by name, with their ``position``.
+    """Per row, the ``top`` inputs by absolute ``contribution``, ties by name, with their ``position``.
 
     Given the condition ``ranked``, only the rows that meet it get those. The inputs named in ``always``, a ranking of
     :func:`global_importance`, are listed for every row, without a position unless they have earned one.
     ``base_value``, the listed contributions and ``other_contribution`` add up to the row's log-odds.
     """
-    explainer = Explainer.of(df.sparkSession, model, max(top, len(always)))
+    explainer = Explainer.of(prepared.sparkSession, model, max(top, len(always)))
     is_fixed = np.isin(explainer.names.to_pylist(), always)
 
     def list_inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,19 +157,19 @@ def explain_rows(
             yield pa.record_batch({name: rows[name].take(owners) for name in keep} | explanation)
 
     is_ranked = F.lit(True) if ranked is None else ranked
-    prepared = model.preparation.with_inputs(df).select(*keep, INPUTS, is_ranked.alias("_ranked"))
-    schema = StructType([*df.select(*keep).schema, *StructType.fromDDL(_EXPLANATION_COLUMNS)]).toNullable()
-    return prepared.mapInArrow(list_inputs, schema).withColumn("base_value", F.lit(base_value(explainer.leaves)))
+    inputs = prepared.select(*keep, INPUTS, is_ranked.alias("_ranked"))
+    schema = StructType([*prepared.select(*keep).schema, *StructType.fromDDL(_EXPLANATION_COLUMNS)]).toNullable()
+    return inputs.mapInArrow(list_inputs, schema).withColumn("base_value", F.lit(base_value(explainer.leaves)))
 
 
-def global_importance(model: BoostedModel, df: DataFrame, top: int = 15) -> DataFrame:
+def global_importance(model: BoostedModel, prepared: DataFrame, top: int = 15) -> DataFrame:
     """The ``top`` inputs by their :func:`mean_contributions`, ties by name, with their ``position``."""
-    return first_rows(mean_contributions(model, df, top), [-F.col("mean_abs_contribution"), "feature"], top)
+    return first_rows(mean_contributions(model, prepared, top), [-F.col("mean_abs_contribution"), "feature"], top)
 
 
-def mean_contributions(model: BoostedModel, df: DataFrame, listed: int) -> DataFrame:
-    """The mean absolute contribution over all ``rows`` of ``df``, of each ``feature`` that can be ``listed``."""
-    explainer = Explainer.of(df.sparkSession, model, listed)
+def mean_contributions(model: BoostedModel, prepared: DataFrame, listed: int) -> DataFrame:
+    """The mean absolute contribution over all ``rows``, of each ``feature`` that can be ``listed``."""
+    explainer = Explainer.of(prepared.sparkSession, model, listed)
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, credits in explainer.explain(batches):
@@ -175,8 +177,7 @@ def mean_contributions(model: BoostedModel, df: DataFrame, listed: int) -> DataF
             yield pa.record_batch({"feature": explainer.names, "total": sums, "rows": [len(rows)] * len(sums)})
 
     return (
-        model.preparation.with_inputs(df)
-        .select(INPUTS)
+        prepared.select(INPUTS)
         .mapInArrow(sum_batches, "feature string, total double, rows bigint")
         .groupBy("feature")
         .agg((F.sum("total") / F.sum("rows")).alias("mean_abs_contribution"), F.sum("rows").alias("rows"))

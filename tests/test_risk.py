@@ -1,6 +1,7 @@
 """Training, scoring, triage and explanation of the late-delivery model."""
 
 import csv
+import datetime as dt
 import itertools
 import math
 from collections import defaultdict
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.models import shapley
 from tallyworks.models.boosting import BoostedModel, BoostingSettings
-from tallyworks.models.preparation import INPUTS, Preparation
+from tallyworks.models.preparation import VECTOR, Preparation
 from tallyworks.plans.delivery.features import LABEL, UNLABELLED_SCHEMA, delivery_features
 from tallyworks.plans.delivery.inputs import read_marketplace
 from tallyworks.plans.delivery.jobs import build_features, feature_table_path
 from tallyworks.plans.risk import jobs, queries, sql, triage
 from tallyworks.plans.risk.training import RISK, check_label
 from tallyworks.streaming.risk import score_arrivals
-from tests.support import assert_matches_sql, assert_rows, keyed_rows, read_rows, settings
+from tests.support import add_file, assert_matches_sql, assert_rows, keyed_rows, read_rows, settings
 
 STATED = {
     queries.orders_time_split: sql.ORDERS_TIME_SPLIT,
@@ -61,7 +62,7 @@ def test_query_matches_its_sql(spark, odd_tables, query):
 
 
 def dense_inputs(preparation, df):
-    return [row[INPUTS].toArray().tolist() for row in preparation.with_vector(df).collect()]
+    return [row[VECTOR].toArray().tolist() for row in preparation.with_vector(df).collect()]
 
 
 def test_preparation_learns_from_train_rows_only(spark, tmp_path):
@@ -79,7 +80,17 @@ def test_a_model_takes_any_number_of_categories(spark):
     train = spark.range(20_000).selectExpr(*columns)
     preparation = Preparation.fit(train, ["id", "late"])
     assert preparation.size == 20_001 and preparation.sparse_rows(train, ["id"]).count() == 40_000
-    assert preparation.with_vector(train.where("id = 19999")).first()[INPUTS].indices.tolist() == [0, 20_000]
+    assert preparation.with_vector(train.where("id = 19999")).first()[VECTOR].indices.tolist() == [0, 20_000]
+
+
+def test_the_feature_matrix_has_an_input_for_each_of_20_000_train_categories(spark, tmp_path):
+    order = {"order_status": "delivered", "order_purchase_timestamp": dt.datetime(2021, 1, 1)}
+    names = [f"{number:05d}" for number in range(25_000)]
+    add_file(tmp_path, "shop_orders", (order | {"order_id": name, "customer_state": name} for name in names))
+    for empty in ("order_lines", "order_reviews", "sellers", "products", "geo_points"):
+        add_file(tmp_path, empty, [])
+    states = queries.feature_matrix(spark, str(tmp_path)).where(F.col("feature").startswith("customer_state="))
+    assert_rows(states, [(name, f"customer_state={name}", "train", 1.0) for name in names[:20_000]])
 
 
 @pytest.mark.parametrize("label", [None, 2])
@@ -168,6 +179,11 @@ def test_contributions_add_up_to_the_log_odds(spark, features, model, risks):
         assert total == pytest.approx(math.log(risks[order] / (1 - risks[order])), abs=1e-9)
 
 
+def test_an_explanation_looks_each_category_up_once(spark, features, model, capsys):
+    jobs.explain(spark, features, model).explain()
+    assert capsys.readouterr().out.count("LeftOuter") == len(triage.FACETS)
+
+
 def test_factors_are_the_mean_absolute_contributions(spark, features, model, risks):
     means = jobs.explain(spark, features, model, top=1000).groupBy("feature").agg(F.avg(F.abs("contribution")))
     best = sorted(means.collect(), key=lambda row: (-row[1], row[0]))[:15]
