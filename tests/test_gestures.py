@@ -48,6 +48,16 @@ def test_query_matches_its_sql(spark, odd_tables, query):
     assert_matches_sql(query(spark, odd_tables), STATED[query], odd_tables)
 
 
+def test_the_class_report_has_a_row_for_each_of_20_000_gestures(spark, tmp_path):
+    taken_for_go = {"camera_id": 1, "captured_at": dt.datetime(2024, 1, 1), "scores": [0, 0, 0, 1, 0, 0, 0, 0]}
+    others = [f"sign {number}" for number in range(19_999)]
+    frames = (taken_for_go | {"frame_id": number, "gesture": name} for number, name in enumerate(["go", *others]))
+    add_file(tmp_path, "hand_frames", frames)
+    classes = queries.gesture_class_report(spark, str(tmp_path)).where("row_type = 'class'")
+    expected = [("go", 1 / 20_000, 1.0, 1), *((name, 0.0, 0.0, 1) for name in others)]
+    assert_rows(classes.select("label", "precision", "recall", "support"), expected)
+
+
 @pytest.mark.parametrize("query", LOOPED)
 def test_split_cameras_match_a_plain_loop(spark, odd_tables, split_everything, query):
     expected = brute_force.gesture_results(read_rows(odd_tables, "hand_frames"))[LOOPED[query]]
