@@ -6,7 +6,8 @@ are learned by boosting shallow trees, visiting the tables in turn so that no fe
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from itertools import combinations
 
 import numpy as np
@@ -74,6 +75,15 @@ class AdditiveModel:
         _boost(pairs[: settings.pairs], settings.pair_cycles, bins, labels, margins, settings)
         return cls(edges, intercept, singles + pairs[: settings.pairs])
 
+    @classmethod
+    def from_json(cls, text: str) -> AdditiveModel:
+        saved = json.loads(text)
+        terms = [Term(tuple(term["features"]), np.array(term["table"])) for term in saved["terms"]]
+        return cls([np.array(cuts) for cuts in saved["edges"]], saved["intercept"], terms)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         bins, margins = _binned(features, self.edges), np.full(len(features), self.intercept)
         for term in self.terms:

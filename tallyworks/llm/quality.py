@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.additive import AdditiveModel, BoostingSettings
@@ -15,6 +15,8 @@ from tallyworks.llm.characters import Alphabet
 from tallyworks.llm.documents import decodable_text, doc_id
 from tallyworks.llm.text_signals import text_signals
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.sources import files
+from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 
 MAX_TRAINING_ROWS = 50_000
@@ -48,6 +50,17 @@ def fit_quality_model(
     return AdditiveModel.fit(np.array(list(rows["signals"].to_numpy())), rows["label"].to_numpy(), settings)
 
 
+def save_quality_model(spark: SparkSession, model: AdditiveModel, destination: str) -> None:
+    """Store the model as the newest version under ``destination``, so that later crawls are judged by the same one."""
+    with VersionedFolder(spark, destination).new_version() as path:
+        files.write_text(spark, f"{path}/tables.json", model.to_json())
+
+
+def load_quality_model(spark: SparkSession, source: str) -> AdditiveModel:
+    """The newest model saved under ``source``."""
+    return AdditiveModel.from_json(files.read_text(spark, f"{VersionedFolder(spark, source).latest()}/tables.json"))
+
+
 def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
     """For every row: ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` on and else 0.
 

@@ -11,7 +11,13 @@ from tallyworks.llm import queries
 from tallyworks.llm.additive import AdditiveModel, BoostingSettings
 from tallyworks.llm.characters import Alphabet
 from tallyworks.llm.documents import in_fold
-from tallyworks.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from tallyworks.llm.quality import (
+    drop_low_quality,
+    fit_quality_model,
+    load_quality_model,
+    save_quality_model,
+    score_quality,
+)
 from tallyworks.llm.tables import QUALITY_HOLDOUT, read_corpus_table
 from tallyworks.llm.text_signals import text_signals
 from tallyworks.sources.tables import local_table
@@ -81,6 +87,15 @@ def test_the_sample_is_bounded_and_the_same_in_any_layout(spark, labelled):
     assert all(np.array_equal(a.table, b.table) for a, b in zip(first.terms, second.terms, strict=True))
 
 
+def test_the_newest_saved_model_scores_other_documents_as_it_did_before(spark, labelled, tmp_path):
+    others = documents(spark, corpora.odd_documents())
+    for labels in ([], [(doc_id, int((doc_id - 100) % 3 > 0)) for doc_id, _ in labelled]):
+        model = fit_quality_model(documents(spark, labelled), label_table(spark, labels))
+        save_quality_model(spark, model, str(tmp_path))
+        loaded = load_quality_model(spark, str(tmp_path))
+        assert score_quality(others, loaded).collect() == score_quality(others, model).collect()
+
+
 def test_empty_tables(spark):
     model = fit_quality_model(documents(spark, []), label_table(spark, []))
     assert_rows(score_quality(documents(spark, [(1, "anything")]), model), [(1, 0.5, 1)])
