@@ -22,6 +22,9 @@ def best_fit_decreasing(histogram: Histogram, capacity: int, roomier: int = 0) -
     ``histogram`` holds positive sizes and how many items have each. The tightest bin for an item stays the tightest
     for its equals until it is full, so they are placed together. An item over ``capacity`` gets a bin to itself.
     The first ``roomier`` bins hold one unit more.
+
+    Each run of the result either uses up a size or more than halves the room in its bin. So there is at most one per
+    size and, per bin, one for each binary digit of the capacity, however many items there are.
     """
     open_bins: _Node | None = None
     starts, bins, placed, bin_count = [], [], 0, 0

@@ -1,7 +1,8 @@
 """Dealing rows into shards by best-fit-decreasing bin packing, without splitting a group.
 
 The packing depends on sizes alone, so it is planned on their histogram, whose length is bounded. Spark sorts the
-groups by falling size, and each group reads its shard off the plan by its position.
+groups by falling size, and each group reads its shard off the plan by its position. The plan is broadcast; it grows
+with the number of shards, by a few dozen entries each at most, and not with the number of groups.
 """
 
 from __future__ import annotations

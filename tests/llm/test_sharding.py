@@ -50,6 +50,14 @@ def test_the_tree_stays_shallow_when_bins_open_in_order():
     assert best_fit_decreasing([(size, 1) for size in sizes], 40_000).bin_count == 10_000
 
 
+def test_the_plan_for_billions_of_items_is_bounded_by_sizes_and_bins():
+    rng, capacity = random.Random(1), 2**36
+    histogram = [(size, rng.randrange(10**6, 10**7)) for size in rng.sample(range(1, 50_000), 1000)]
+    packing = best_fit_decreasing(histogram, capacity)
+    assert packing.starts[-1] > 10**9
+    assert len(packing.starts) <= len(histogram) + packing.bin_count * capacity.bit_length()
+
+
 def test_an_oversized_item_takes_one_bin_and_the_others_are_even():
     rng = random.Random(1)
     sizes = sorted([100_000, *(rng.randint(1, 400) for _ in range(1000))], reverse=True)
