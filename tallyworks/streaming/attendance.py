@@ -54,9 +54,7 @@ def maintain_users(spark: SparkSession, source: str, output: str, files_per_batc
         def with_earlier(journal: UpsertTable, arrived: DataFrame, key: str) -> DataFrame:
             journal.apply(batch_id, arrived.dropna(subset=[key]))
             new = journal.changed_by(batch_id)
-            if batch_id == 0:
-                return new
-            return materialize(lookup(journal.read(batch_id, near=new), new.select(key).distinct(), [key], "left_semi"))
+            return materialize(journal.read(batch_id, matching=new)) if batch_id else new
 
         own = with_earlier(by_user, batch.distinct(), "user_id")
         addressed = lookup(own.drop("email"), own.where(is_registration).select("user_id", "email"), ["user_id"])

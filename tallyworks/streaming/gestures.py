@@ -101,7 +101,7 @@ def _assemble_on_flush(
         moment, flushes = F.struct(*FRAME_ORDER), replay.results.changed_by(batch_id).where(pressed(FLUSH))
         spans = flushes.groupBy(CAMERA).agg(F.min("last_flush").alias("after"), F.max(moment).alias("through"))
         since = F.lit(flushes.agg(F.min("last_flush.captured_at").cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = replay.results.read(batch_id, near=flushes).where(F.col("captured_at") >= since)
+        recent = replay.results.read(batch_id, matching=flushes).where(F.col("captured_at") >= since)
         steps = lookup(recent, spans, [CAMERA], "inner").where((moment > F.col("after")) & (moment <= F.col("through")))
         phrases.apply(batch_id, assemble(running(steps, [CAMERA], FRAME_ORDER, **numbering())))
 

@@ -117,7 +117,7 @@ class Replay:
         known = arrived.groupBy(key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
         points, visits = F.array().cast(_POINTS_TYPE), F.array().cast(_VISITS_TYPE)
         if batch_id:
-            known = known.join(self._histories.read(batch_id - 1, near=arrived), key, "left")
+            known = known.join(self._histories.read(batch_id - 1, matching=arrived), key, "left")
             points, visits = F.coalesce("points", points), F.coalesce("visits", visits)
         usable = F.filter(points, lambda point: point.through < F.col("first"))
         known = known.withColumns({"points": usable, "visits": visits, "_base": F.try_element_at(usable, F.lit(-1))})

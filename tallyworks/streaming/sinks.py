@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators.cleaning import union_all
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import last_rows_per_key
 from tallyworks.sources import files
 from tallyworks.sources.versions import VersionedFolder
@@ -90,11 +91,16 @@ class UpsertTable:
             rows = last_rows_per_key(rows.unionByName(self._log.read(absorbed)), self._keys, [BATCH], 1)
         self._log.write(batch_id, rows)
 
-    def read(self, batch_id: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The rows after a batch, by default the last; with ``near``, only the buckets of that table's keys."""
+    def read(self, batch_id: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows after a batch, by default the last; with ``matching``, those whose first key is in that table.
+
+        Then only the buckets of those keys are scanned, and other keys are left out before versions are compared.
+        """
         last = self.last_batch() if batch_id is None else batch_id
-        buckets = self._log.buckets if near is None else near.agg(F.collect_set(self._log.bucket)).first()[0]
+        buckets = self._log.buckets if matching is None else matching.agg(F.collect_set(self._log.bucket)).first()[0]
         rows = self._log.read(_runs(last, buckets))
+        if matching is not None:
+            rows = lookup(rows, matching.select(self._keys[0]).distinct(), self._keys[:1], "left_semi")
         newest = last_rows_per_key(rows, self._keys, [BATCH], 1) if last else rows
         return newest.where(~F.col(_REMOVED)).drop(_REMOVED, BATCH)
 

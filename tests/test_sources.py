@@ -135,7 +135,8 @@ def test_upserts_deletes_retries_and_merges(spark, tmp_path, monkeypatch):
         expected.pop(10 * batch - 2, None)
         expected |= dict.fromkeys(range(10 * batch, 10 * batch + 30), batch)
         assert_rows(table.read(), expected.items())
-    runs = {tuple(path.split("/")[-4:-1]) for path in table.read(near=spark.range(1)).inputFiles()}
+    assert_rows(table.read(matching=spark.range(27, 30).union(spark.range(29, 31))), [(27, 2), (29, 2), (30, 3)])
+    runs = {tuple(path.split("/")[-4:-1]) for path in table.read(matching=spark.range(1)).inputFiles()}
     assert len({bucket for *_, bucket in runs}) == 1 and len(runs) <= 3
 
 
