@@ -41,8 +41,9 @@ class LeakRule:
 
     Attributes:
         window: Tokens per window. A shorter item is one window.
-        min_words: Words that a window needs to be a template. With fewer, its values must be the same too. An item
-            with fewer tokens than this says too little, and matches nothing.
+        min_words: Words that a template needs. A window with fewer matches if the template around it agrees as far
+            as that many words, or if its values are the same. An item with fewer tokens than this says too little,
+            and matches nothing.
         min_tokens: Tokens of the item that consistent passages must cover; all of them, if it has fewer.
     """
 
@@ -171,7 +172,8 @@ def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
             sizes = np.diff(reading.tokens.offsets)
             lengths = np.repeat(np.minimum(sizes, rule.window), sizes)
             for length in np.unique(lengths[lengths >= rule.min_words]):
-                yield reading.windows(np.flatnonzero(lengths == length), length)
+                starts = np.flatnonzero(lengths[: len(lengths) - length + 1] == length)
+                yield reading.windows(*reading.hashes(starts, length), length)
 
     return items.select(document_key(), "text").mapInArrow(cut, _WINDOW_COLUMNS)
 
@@ -184,8 +186,9 @@ def _document_windows(docs: DataFrame, wanted: DataFrame, rule: LeakRule) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in _readings(batches, rule):
             for length in lengths:
-                hashes = reading.hashes(np.arange(len(reading.tokens.values) - length + 1), length)
-                yield reading.windows(known.may_contain(hashes), length)
+                starts, hashes = reading.hashes(np.arange(len(reading.tokens.values) - length + 1), length)
+                found = known.may_contain(hashes)
+                yield reading.windows(starts[found], hashes[found], length)
 
     return docs.select(document_key(), decodable_text()).mapInArrow(cut, _WINDOW_COLUMNS)
 
@@ -193,25 +196,51 @@ def _document_windows(docs: DataFrame, wanted: DataFrame, rule: LeakRule) -> Dat
 class _Reading:
     """The texts of one block as templates, with or without names."""
 
-    def __init__(self, keys: pa.Array, tokens: Tokens, with_names: bool, min_words: int) -> None:
-        self.keys, self.with_names, self._min_words = keys, with_names, min_words
+    def __init__(self, keys: pa.Array, tokens: Tokens, with_names: bool, rule: LeakRule) -> None:
+        self.keys, self.with_names, self._rule = keys, with_names, rule
         self.tokens = tokens if with_names else tokens.without_names()
         self._of_template, self._of_values = SpanHasher(self.tokens.template()), SpanHasher(tokens.values)
         self._words_before = offsets_of(self.tokens.kinds == WORD)
 
-    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def hashes(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of each way in which the windows at ``starts`` can match.
+
+        A window with enough words has one, its template. Any other has its values, and its templates in context.
+        """
         ends = starts + length
         hashes = self._of_template(starts, ends)
-        vague = self._words_before[ends] - self._words_before[starts] < self._min_words
+        vague = self._words_before[ends] - self._words_before[starts] < self._rule.min_words
         hashes[vague] = self._of_values(starts[vague], ends[vague])
-        return hashes.view(np.int64)
-
-    def windows(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
+        # A shorter window stands for a whole item, which has no context.
+        if length == self._rule.window:
+            ways = [(starts, hashes), *self._in_context(starts[vague], ends[vague])]
+            starts, hashes = map(np.concatenate, zip(*ways, strict=True))
+        return starts, hashes.view(np.int64)
+
+    def _in_context(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts and hashes of windows grown within their text, for each split of the missing words over both sides.
+
+        Only the hashed span grows. A window keeps its own tokens, so a run of slots costs its length, not the square.
+        """
+        offsets, words = self.tokens.offsets, np.flatnonzero(self.tokens.kinds == WORD)
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        text_first, text_stop = self._words_before[offsets[rows]], self._words_before[offsets[rows + 1]]
+        own_first, own_stop = self._words_before[starts], self._words_before[ends]
+        for taken_before in range(self._rule.min_words + 1):
+            first = own_first - taken_before
+            stop = first + self._rule.min_words
+            fits = (text_first <= first) & (own_stop <= stop) & (stop <= text_stop)
+            left = np.minimum(starts[fits], words[first[fits]])
+            right = np.maximum(ends[fits], words[stop[fits] - 1] + 1)
+            # The part before the window tells apart the windows that grow into the same span.
+            yield starts[fits], self._of_template(left, right) + self._of_template(left, starts[fits])
+
+    def windows(self, starts: np.ndarray, hashes: np.ndarray, length: int) -> pa.RecordBatch:
         """Those of the windows at ``starts`` that lie within one text."""
         values, kinds, offsets = self.tokens
         rows = np.searchsorted(offsets, starts, side="right") - 1
         within_text = starts + length <= offsets[rows + 1]
-        starts, rows = starts[within_text], rows[within_text]
+        starts, hashes, rows = starts[within_text], hashes[within_text], rows[within_text]
         members = (starts[:, None] + np.arange(length)).ravel()
         fields = [kinds[members].astype(np.int32), values[members].view(np.int64)]
         tokens = pa.StructArray.from_arrays(fields, ["kind", "value"])
@@ -221,7 +250,7 @@ class _Reading:
                 "n_tokens": np.diff(offsets)[rows],
                 "with_names": np.full(len(rows), self.with_names),
                 "start": starts - offsets[rows],
-                "template": self.hashes(starts, length),
+                "template": hashes,
                 "tokens": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * length, tokens),
             }
         )
@@ -233,4 +262,4 @@ def _readings(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[_Re
         reader = reader or TemplateReader()
         tokens = reader.read(block["text"].to_pylist())
         for with_names in (True, False):
-            yield _Reading(block["key"], tokens, with_names, rule.min_words)
+            yield _Reading(block["key"], tokens, with_names, rule)

@@ -64,6 +64,30 @@ def test_an_item_that_is_nearly_all_slots_needs_its_own_values(spark):
     assert_rows(find_leaks(docs, items(spark, [(1, item)])), [(1, 1, 15, 1.0, 0)])
 
 
+def test_exchanged_values_are_caught_where_slots_are_dense(spark):
+    def numbers(first, count=20):
+        return " ".join(map(str, range(first, first + count)))
+
+    questions = [
+        "Tom has $5, Ann has $7 and Bob has $9. How much do they have?",
+        f"add up {numbers(100)} by hand",
+        f"{numbers(200)} is less or more than {numbers(300)}",
+    ]
+    texts = [
+        "Kim has $3, Eva has $8 and Joe has $2. How much do they have?",
+        f"now add up {numbers(400)} by hand please",
+        f"{numbers(400, 30)} is less or more than {numbers(500, 30)}",
+        f"is less or more than {numbers(500, 8)}",
+        numbers(103, 13),
+        f"add up {numbers(400, 19)} by hand",
+        f"add up {numbers(400)}",
+        "by hand",
+    ]
+    leaks = find_leaks(documents(spark, enumerate(texts)).coalesce(1), items(spark, list(enumerate(questions))))
+    whole = [(0, 0, 18, 1.0, 6), (1, 1, 24, 1.0, 20), (2, 2, 45, 1.0, 40)]
+    assert_rows(leaks, [*whole, (3, 2, 13, 13 / 45, 8), (4, 1, 13, 13 / 24, 0)])
+
+
 def test_an_instruction_in_many_items_and_documents_is_compared_once(spark, either_size):
     rng = random.Random(3)
     instruction = "read the passage below and then choose the answer that fits it best of all"
