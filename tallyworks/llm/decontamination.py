@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were exchanged.
 
 Documents and items are read as templates and cut into overlapping windows, which are joined by their hashes.
-Windows that match at the same displacement form a passage, and a passage counts if its slots are filled
-consistently. Every text is read twice, with and without names, so that a change of case hides nothing.
+Windows that match at the same displacement form a passage, and each counts unless it holds an exchange that conflicts
+with the rest of the passage. Every text is read twice, with and without names, so that a change of case hides nothing.
 
 Documents that share exactly the same windows with the benchmark are compared with it once. So an instruction that
 heads many items and is quoted all over the corpus costs the sum of their numbers, not the product.
@@ -30,6 +30,8 @@ from tallyworks.sources.workspace import materialize
 
 _FIGURES = ("matched_tokens", "coverage", "changed_slots")
 _WINDOW_KEY = ["template", "with_names"]
+_PAIR_KEY = ["evidence", "item_key", "item_tokens"]
+_PASSAGE_KEY = [*_PAIR_KEY, "displacement"]
 _WINDOW_COLUMNS = f"""
     key {KEY_TYPE}, n_tokens bigint, with_names boolean, start bigint, template bigint,
     tokens array<struct<kind: int, value: bigint>>"""
@@ -44,7 +46,7 @@ class LeakRule:
         min_words: Words that a template needs. A window with fewer matches if the template around it agrees as far
             as that many words, or if its values are the same. An item with fewer tokens than this says too little,
             and matches nothing.
-        min_tokens: Tokens of the item that consistent passages must cover; all of them, if it has fewer.
+        min_tokens: Tokens of the item that consistent windows must cover; all of them, if it has fewer.
     """
 
     window: int = 8
@@ -102,25 +104,14 @@ def compare_with_benchmark(docs: DataFrame, benchmark: DataFrame, rule: LeakRule
     wanted = broadcast_if_small(_item_windows(items, rule))
     shared = materialize(_with_evidence(_document_windows(docs, wanted, rule).join(wanted, _WINDOW_KEY, "left_semi")))
 
-    item_tokens, start = F.col("item.tokens"), F.col("item.start")
-    aligned = F.zip_with(
-        item_tokens,
-        "doc.tokens",
-        lambda old, new: F.struct(old.kind.alias("kind"), old.value.alias("old"), new.value.alias("new")),
-    )
     matches = shared.drop("key").distinct().alias("doc").join(wanted.alias("item"), _WINDOW_KEY)
-    passages = matches.groupBy(
-        "evidence",
-        F.col("item.key").alias("item_key"),
-        F.col("item.n_tokens").alias("item_tokens"),
-        F.col("doc.start") - start,
-    ).agg(
-        _union(F.sequence(start, start + F.size(item_tokens) - 1)).alias("covered"),
-        _union(F.filter(aligned, lambda token: token.kind != WORD)).alias("slots"),
+    passages = _consistent_windows(_slots(matches)).groupBy(*_PASSAGE_KEY)
+    passages = passages.agg(
+        _union(F.sequence("first", "last")).alias("covered"), F.size(_union(F.col("exchanges"))).alias("changed")
+    )
+    pairs = passages.groupBy(*_PAIR_KEY).agg(
+        F.size(_union(F.col("covered"))).alias("matched_tokens"), F.max("changed").alias("changed_slots")
     )
-    changed = F.size(F.filter("slots", lambda slot: slot.old != slot.new))
-    pairs = passages.where(_is_consistent(F.col("slots"))).groupBy("evidence", "item_key", "item_tokens")
-    pairs = pairs.agg(F.size(_union(F.col("covered"))).alias("matched_tokens"), F.max(changed).alias("changed_slots"))
     leaks = pairs.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(rule.min_tokens))).select(
         "evidence",
         F.col("item_key.doc_id").alias("item_id"),
@@ -156,14 +147,50 @@ def _union(arrays: Column) -> Column:
     return F.array_sort(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
 
-def _is_consistent(slots: Column) -> Column:
-    """Whether each of the item's values has one replacement, and different names and units stay different."""
+def _slots(matches: DataFrame) -> DataFrame:
+    """One row per slot of each matched window, with its ``place`` in the item and its ``old`` and ``new`` value.
+
+    A window without slots has one row, in which these are null.
+    """
+    tokens, start = F.col("item.tokens"), F.col("item.start")
+
+    def aligned(token: Column, index: Column) -> Column:
+        old, new = token.value.alias("old"), F.col("doc.tokens")[index].value.alias("new")
+        return F.struct((start + index).alias("place"), token.kind.alias("kind"), old, new)
+
+    windows = matches.select(
+        "evidence",
+        F.col("item.key").alias("item_key"),
+        F.col("item.n_tokens").alias("item_tokens"),
+        (F.col("doc.start") - start).alias("displacement"),
+        "with_names",
+        start.alias("first"),
+        (start + F.size(tokens) - 1).alias("last"),
+        F.filter(F.transform(tokens, aligned), lambda token: token.kind != WORD).alias("slots"),
+    )
+    # Everything up to the passages is grouped within them, so this one shuffle serves it all.
+    return windows.repartition(*_PASSAGE_KEY).select("*", F.inline_outer("slots")).drop("slots")
+
 
-    def unique(pairs: Column, side: str) -> Column:
-        values = F.transform(pairs, lambda slot: F.struct(slot.kind, slot[side]))
-        return F.size(F.array_distinct(values)) == F.size(pairs)
+def _consistent_windows(slots: DataFrame) -> DataFrame:
+    """The windows without a conflicting slot, each with its ``exchanges``.
 
-    return unique(slots, "old") & unique(F.filter(slots, lambda slot: slot.kind != NUMBER), "new")
+    Each of the item's values may have one replacement in a passage: the one that fills over half of its places.
+    Different names and units must stay different, so all that get the same replacement conflict.
+    A slot that keeps the item's value never conflicts, so verbatim windows always count.
+    """
+
+    def places(*sides: str) -> Column:
+        return F.size(F.collect_set("place").over(Window.partitionBy(*_PASSAGE_KEY, "kind", *sides)))
+
+    changed, alike = F.col("old") != F.col("new"), places("old", "new")
+    splits, merges = 2 * alike <= places("old"), (F.col("kind") != NUMBER) & (alike < places("new"))
+    judged = slots.withColumn("conflicts", changed & (splits | merges))
+    windows = judged.groupBy(*_PASSAGE_KEY, "with_names", "first", "last").agg(
+        F.count_if("conflicts").alias("conflicts"),
+        F.collect_set(F.when(changed, F.struct("kind", "old", "new"))).alias("exchanges"),
+    )
+    return windows.where(F.col("conflicts") == 0)
 
 
 def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:

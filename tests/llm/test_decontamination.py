@@ -47,9 +47,34 @@ def test_exchanged_values_are_caught_only_if_they_are_consistent(spark, either_s
     rows = [(n, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for n, text in enumerate(passages.values())]
     leaks = find_leaks(documents(spark, rows), items(spark, [(8, QUESTION), (9, QUESTION), (5, SHORT_QUESTION)]))
     expected = [(0, 8, 30, 1.0, 0), (1, 8, 30, 1.0, 5), (2, 8, 30, 1.0, 5), (3, 8, 30, 1.0, 0), (4, 5, 7, 1.0, 3)]
+    # No conflicting slot is counted, but each of these texts also quotes 14 or 15 tokens in a row.
+    expected += [(5, 8, 28, 28 / 30, 1), (6, 8, 22, 22 / 30, 0), (7, 8, 25, 25 / 30, 0)]
     assert_rows(leaks, expected)
 
 
+def test_a_conflicting_slot_costs_only_the_windows_that_hold_it(spark):
+    words = prose(random.Random(4), 58).lower().split()
+    story = " ".join([*words[:20], "{}", *words[20:40], "{}", *words[40:]])
+    chores = "{} sweeps the long hall, {} feeds the old goat, {} bakes the rye bread and then at last {} rests"
+    texts = [story.format(2, 3), story.format(4, 3), chores.format("Eva", "Eva", "Eva", "Kim")]
+    benchmark = items(spark, [(1, story.format(2, 2)), (2, chores.format(*["Ann"] * 4))])
+    expected = [(0, 1, 59, 59 / 60, 0), (1, 1, 58, 58 / 60, 0), (2, 2, 19, 19 / 21, 1)]
+    assert_rows(find_leaks(documents(spark, enumerate(texts)), benchmark), expected)
+
+
+def test_a_text_with_conflicts_throughout_is_clean(spark):
+    race = "{} runs 3 {} to the mill with {} and then {} runs 5 {} back to the farm"
+    fillings = {
+        "consistent": ("Eva", "km", "Tom", "Eva", "km"),
+        "one name becomes two": ("Eva", "miles", "Tom", "Kim", "miles"),
+        "two names become one": ("Eva", "miles", "Eva", "Eva", "miles"),
+        "mixed units": ("Ann", "km", "Bob", "Ann", "hours"),
+    }
+    docs = documents(spark, enumerate(race.format(*values) for values in fillings.values()))
+    benchmark = items(spark, [(1, race.format("Ann", "miles", "Bob", "Ann", "miles"))])
+    assert_rows(find_leaks(docs, benchmark), [(0, 1, 19, 1.0, 3)])
+
+
 def test_an_edited_or_partial_item_counts_but_not_one_spread_over_two_documents(spark):
     words = prose(random.Random(2), 40).lower().split()
     texts = [[*words[:10], "inserted", *words[10:20], *words[21:]], words[5:18], words[:12], words[12:24]]
