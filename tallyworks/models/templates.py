@@ -2,7 +2,7 @@
 
 Labels are people, so their number grows with the data. The model is therefore a table, and it decides on two levels.
 There is a cell, given by a random direction, for every few labels. Faces and templates go to the cells that they point
-to most and are joined there, and the softmax runs over the closest templates. The work per face does not grow.
+to most and are joined there, and the softmax runs over all templates met. The work per face does not grow.
 """
 
 from __future__ import annotations
@@ -33,9 +33,8 @@ SEED = 42
 
 _SCORED_AT_ONCE = 1_000
 
-# A fuller cell is cut into tiles of about this many templates and faces. Each tile names a face's closest few.
+# A fuller cell is cut into tiles of about this many templates and faces.
 _TILE_ROWS = 2_000
-_CANDIDATES = 4
 
 
 def normalised_pixels(images: pa.Array, pixels: int) -> np.ndarray:
@@ -64,25 +63,24 @@ def recognise(images: DataFrame, templates: DataFrame, pixels: int, cell_labels:
     tiles = _tiled(materialize(faces), materialize(known))
 
     def closest(tile: pa.Table) -> pa.Table:
+        """Of the templates that a face first meets here: the best ``label``, its ``weight``, and the sum of all."""
         own_faces, own_templates = tile.filter(tile["image"].is_valid()), tile.filter(tile["label"].is_valid())
         own_templates = own_templates.sort_by("label")
         stored = _unit_rows(to_tensor(own_templates["template"].combine_chunks(), pixels))
         similarities = (normalised_pixels(own_faces["image"], pixels) @ stored.T).round(9)
-        best = np.argsort(-similarities, axis=1, kind="stable")[:, :_CANDIDATES]
+        cells = (to_tensor(own["cells"].combine_chunks(), len(tile["cells"][0])) for own in (own_faces, own_templates))
+        weights = np.exp(SHARPNESS * similarities) * _meet_first_in(tile["cell"][0].as_py(), *cells)
+        best = np.argsort(-weights, axis=1, kind="stable")[:, :1]
         rows, columns = np.repeat(np.arange(len(own_faces)), best.shape[1]), best.ravel()
         image, label = own_faces["image"].take(rows), own_templates["label"].take(columns)
-        return pa.table({"image": image, "label": label, "weight": np.exp(SHARPNESS * similarities[rows, columns])})
+        weight, mass = weights[rows, columns], weights.sum(axis=1)[rows]
+        return pa.table({"image": image, "label": label, "weight": weight, "mass": mass})
 
     grouped = tiles.groupBy("cell", "face_tile", "template_tile")
-    candidates = grouped.applyInArrow(closest, "image binary, label string, weight double")
-    named = (
-        candidates.groupBy("image", "label")
-        .agg(F.max("weight").alias("weight"))
-        .groupBy("image")
-        .agg(
-            F.min_by("label", F.struct(-F.col("weight"), "label")).alias("predicted"),
-            (F.max("weight") / (F.sum("weight") + math.exp(SHARPNESS * STRANGER))).alias("probability"),
-        )
+    candidates = grouped.applyInArrow(closest, "image binary, label string, weight double, mass double")
+    named = candidates.groupBy("image").agg(
+        F.min_by("label", F.struct(-F.col("weight"), "label")).alias("predicted"),
+        (F.max("weight") / (F.sum("mass") + math.exp(SHARPNESS * STRANGER))).alias("probability"),
     )
     return lookup(images, named, ["image"]).fillna({"predicted": first_label, "probability": 1 / labels})
 
@@ -117,7 +115,7 @@ def _tiled(faces: DataFrame, templates: DataFrame) -> DataFrame:
     """Both sides by ``cell`` and tile, such that each face meets each template of its cell in exactly one tile."""
 
     def by_cell(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("cell", F.explode("cells")).drop("cells")
+        return rows.withColumn("cell", F.explode("cells"))
 
     def tile_counts(rows: DataFrame, name: str) -> DataFrame:
         return by_cell(rows).groupBy("cell").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(f"{name}s"))
@@ -133,6 +131,16 @@ def _tiled(faces: DataFrame, templates: DataFrame) -> DataFrame:
     return union_all([asked, dealt(templates, "label", "template_tile", "face_tile")])
 
 
+def _meet_first_in(cell: int, face_cells: np.ndarray, template_cells: np.ndarray) -> np.ndarray:
+    """For each face and template of ``cell``, whether they share no lower one. So each pair counts exactly once."""
+    cells, places = np.unique(np.concatenate([face_cells, template_cells]), return_inverse=True)
+    of_faces, of_templates = np.split(places, [len(face_cells)])
+    in_lower = np.zeros((len(cells), len(template_cells)), bool)
+    in_lower[of_templates, np.arange(len(template_cells))[:, None]] = template_cells < cell
+    met = np.bitwise_or.reduce(np.packbits(in_lower, axis=1)[of_faces], axis=1)
+    return np.unpackbits(met, axis=1, count=len(template_cells)) == 0
+
+
 def _normalised(pixels: int) -> Column:
     @F.arrow_udf("array<double>")
     def normalised(images: pa.Array) -> pa.Array:

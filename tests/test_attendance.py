@@ -133,6 +133,24 @@ def test_cells_find_the_right_label_and_tiles_change_no_prediction(spark, monkey
     assert_rows(tiled.select("label", "predicted"), [(row.label, row.predicted) for row in named])
 
 
+@pytest.mark.parametrize(("cell_labels", "tile_rows"), [(256, 2_000), (8, 2_000), (8, 3)])
+def test_every_look_alike_counts_once_in_the_probability(spark, monkeypatch, cell_labels, tile_rows):
+    # Made-up faces: one random pattern, and thirty people who share a noisy copy of it.
+    rng = np.random.default_rng(1)
+    own = rng.normal(128, 30, 64)
+    own, alike = np.array([own, own + rng.normal(0, 14, 64)]).clip(0, 255).astype(np.uint8)
+    rows = [("own", own.tobytes()), *((f"alike {number}", alike.tobytes()) for number in range(30))]
+    rows += [(f"other {number}", (255 - own).tobytes()) for number in range(30)]
+    schema = "label string, image binary"
+    monkeypatch.setattr(recogniser, "_TILE_ROWS", tile_rows)
+    templates = fit_templates(local_table(spark, schema, rows), 64)
+    named = recognise(local_table(spark, schema, rows[:1]), templates, 64, cell_labels)
+
+    correlations = [np.corrcoef(own, np.frombuffer(image, np.uint8))[0, 1] for _, image in rows]
+    weights = np.exp(recogniser.SHARPNESS * np.array([*correlations, recogniser.STRANGER]))
+    assert_rows(named.select("predicted", "probability"), [("own", weights[0] / weights.sum())], tolerance=1e-6)
+
+
 def test_faces_are_identified_as_registered_users(spark, tables):
     columns = "request_id bigint, label string, predicted string, probability double"
     trained = keyed_rows(queries.face_classifier_train(spark, tables), columns, "request_id")
