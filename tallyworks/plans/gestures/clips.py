@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import collect_in_order, flatten_points
+from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.labels import class_table, encode_labels
 from tallyworks.operators.ranking import random_split
 from tallyworks.operators.running import row_number, running
 from tallyworks.operators.sequences import clip_members
-from tallyworks.plans.gestures.frames import CAMERA, SEQUENCE_FRAMES, distinct_frames, has_hand, per_camera
+from tallyworks.plans.gestures.frames import CAMERA, FRAME_ORDER, SEQUENCE_FRAMES, distinct_frames, has_hand, per_camera
 from tallyworks.sources.workspace import materialize
 
 START = "start"
@@ -36,14 +37,25 @@ def complete_clips(captured: DataFrame) -> DataFrame:
 
 
 def with_sequence(clips: DataFrame, captured: DataFrame, frames: DataFrame) -> DataFrame:
-    """Add each clip's ``sequence``: the coordinates of its 30 frames."""
-    steps = captured.where(F.col("step") > 0).select("frame_id", "clip_id", "step")
-    members = frames.select("frame_id", "landmarks").join(broadcast_if_small(steps), "frame_id")
-    # One shuffle by clip serves both the removal of re-sent frames and the grouping.
-    once = members.repartition("clip_id").dropDuplicates(["clip_id", "step"])
-    sequence = collect_in_order(flatten_points(F.col("landmarks")), "step").alias("sequence")
-    # Spark sizes every array as one element, and without the hint might broadcast the coordinates.
-    return clips.join(once.groupBy("clip_id").agg(sequence).hint("merge"), "clip_id")
+    """Add each clip's ``sequence``: the coordinates of its 30 frames.
+
+    The clips that a camera began within one hour form a take. Only frames within the time span of a take are
+    shuffled, and that one shuffle serves to match them to their steps, to drop re-sent ones and to group them.
+    """
+    moment, hour = F.struct(*FRAME_ORDER), _camera_hour("captured_at")
+    steps = captured.where(F.col("step") > 0).withColumn("take", _camera_hour("started_at"))
+    spans = steps.groupBy(hour.alias("hour"), "take").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+    near = frames.withColumn("hour", hour).join(broadcast_if_small(spans), "hour")
+    within = near.where(moment.between(F.col("first"), F.col("last")))
+    points = within.select("take", "frame_id", flatten_points(F.col("landmarks")).alias("hand"))
+
+    described = clips.select("clip_id", F.struct("clip_id", *clips.drop("clip_id").columns).alias("clip"))
+    wanted = steps.join(described, "clip_id").select("take", "frame_id", F.struct("clip", "step").alias("use"))
+    by_frame = union_all([points, wanted]).repartition("take").groupBy("take", "frame_id")
+    once = by_frame.agg(F.first("hand", ignorenulls=True).alias("hand"), F.collect_list("use").alias("uses"))
+    members = once.select("take", "hand", F.inline("uses"))
+    sequence = collect_in_order("hand", "step").alias("sequence")
+    return members.groupBy("take", "clip").agg(sequence).select("clip.*", "sequence")
 
 
 def numbered_clips(frames: DataFrame) -> DataFrame:
@@ -63,3 +75,7 @@ def encoded_split(frames: DataFrame) -> DataFrame:
     split = split_clips(complete_clips(captured_frames(frames)))
     encoded = encode_labels(split, "gesture", class_table(split, "gesture"))
     return encoded.select("clip_id", "gesture", "class_index", "one_hot", "data_split")
+
+
+def _camera_hour(time: str) -> Column:
+    return F.struct(CAMERA, F.date_trunc("hour", time).alias("hour"))

@@ -72,7 +72,9 @@ def translate(
         """Carries the debouncing, and the 29 frames that the next window would begin with, without their keys."""
         events = ensure_columns(events, {"is_classified": F.lit(None).cast("boolean")})
         raw = events.where(F.col("is_classified").isNull()).drop("predicted")
-        steps, carried = _advance_debouncing(union_all([classify_frames(raw, network), events.where("is_classified")]))
+        classified = union_all([classify_frames(raw, network), events.where("is_classified")])
+        # Debouncing reads its input several times, and would join the predictions to the frames each time.
+        steps, carried = _advance_debouncing(materialize(classified.drop("landmarks")))
         context = _last_frames(raw, SEQUENCE_FRAMES - 1).drop("key_press")
         carried = union_all([carried.withColumn("is_classified", F.lit(True)), context])
         return steps.dropna(how="all", subset=["predicted", "key_press"]), carried

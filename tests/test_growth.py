@@ -1,7 +1,15 @@
 """What training and streaming move, schedule and hold in memory. All frames and pairs are made up for the tests."""
 
+import re
+
+import pytest
+
 from tallyworks.models.boosting import BoostedModel, BoostingSettings
-from tests.support import checkpoints_during
+from tallyworks.operators.joins import BROADCAST_ROWS_SETTING
+from tallyworks.plans.gestures import classifier
+from tallyworks.sources.tables import read_table
+from tests import brute_force
+from tests.support import checkpoints_during, read_rows, settings
 
 
 def test_boosting_makes_its_tasks_larger_before_it_adds_many(spark, tmp_path, monkeypatch):
@@ -9,3 +17,28 @@ def test_boosting_makes_its_tasks_larger_before_it_adds_many(spark, tmp_path, mo
     stored = checkpoints_during(monkeypatch, spark)
     BoostedModel.train(train, str(tmp_path), "late", ["id"], 1.0, BoostingSettings(trees=1, depth=1))
     assert (stored[-1].rdd.getNumPartitions(), stored[-1].count()) == (5, 125_000)
+
+
+@pytest.fixture
+def shuffles_of(spark, capsys, monkeypatch):
+    """The column names in each shuffle behind a result and its checkpoints, when few rows can be broadcast."""
+    stored = checkpoints_during(monkeypatch, spark)
+
+    def shuffles(result):
+        found = []
+        for df in [*stored, result]:
+            capsys.readouterr()
+            df.select("*").explain("formatted")
+            found += re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        stored.clear()
+        return [set(re.findall(r"(\w+)#", columns)) for columns in found]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS_SETTING: "60"}):
+        yield shuffles
+
+
+def test_clips_shuffle_their_coordinates_once(spark, odd_tables, shuffles_of):
+    clips = classifier.clip_examples(read_table(spark, odd_tables, "hand_frames"))
+    assert sum(bool(columns & {"landmarks", "hand"}) for columns in shuffles_of(clips.train)) == 1
+    expected = brute_force.gesture_results(read_rows(odd_tables, "hand_frames"))["clips"]
+    assert clips.train.count() + clips.test.count() == len(expected)
