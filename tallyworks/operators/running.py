@@ -20,7 +20,7 @@ MIN_SLICE_ROWS_SETTING = "spark.tallyworks.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # There are about this many cuts at most, whatever the size of the input. That bounds the sample they are
-# drawn from and both broadcasts below, which hold one entry per cut.
+# drawn from and the broadcasts below, which hold a fixed number of entries per cut.
 MAX_SLICES = 65_536
 
 # Slices are this many times smaller than a task's fair share, and only a key above that share is cut.
@@ -140,6 +140,24 @@ class SplitWindow:
             df = self._run_in_slices(df, step)
         return df.drop(_SLICE)
 
+    def overlapping(self, df: DataFrame, preceding: int) -> tuple[DataFrame, SplitWindow]:
+        """Make each slice a key of its own, which begins with copies of the ``preceding`` rows before the slice.
+
+        Returns those rows and their uncut window. Rows that tie in the window's order count as one.
+        """
+        if self.cuts is None:
+            return df, self
+        sliced, own_keys, row_key = self._with_slice(df), [*self.keys, _SLICE], _key_of([*self.keys, *self.order])
+        newest_first = Window.partitionBy(*own_keys).orderBy(*map(F.desc, self.order))
+        places = sliced.where(F.col(_SLICE).isNotNull()).select(*own_keys, *self.order).distinct()
+        tails = places.withColumn(_ROW, F.row_number().over(newest_first)).where(F.col(_ROW) <= preceding)
+        # A short slice is all tail, so the rows before it also reach the slices after it.
+        ahead = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(Window.currentRow, preceding)
+        reaches = materialize(tails.select(row_key.alias(_KEY), F.max(_SLICE).over(ahead).alias("_reach")))
+        slices = F.coalesce(F.sequence(_SLICE, "_reach"), F.array(_SLICE))
+        copied = sliced.join(F.broadcast(reaches), row_key == F.col(_KEY), "left").withColumn(_SLICE, F.explode(slices))
+        return copied.drop(_KEY, "_reach"), SplitWindow(own_keys, self.order)
+
     def _with_slice(self, df: DataFrame) -> DataFrame:
         """Number each row by the cuts at or before it, found by binary search; null for a key without cuts."""
 

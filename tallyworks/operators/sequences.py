@@ -31,8 +31,9 @@ def stretches(rows: DataFrame, window: SplitWindow, value: str, size: int) -> Da
     are expanded from stretches after the shuffle, which therefore moves about one copy of the data, not ``size``.
     Rows that tie in the window's order are repeats, and are dropped within that same shuffle.
     """
+    rows, uncut = window.overlapping(rows, size - 1)
     is_new = ~F.struct(*window.order).eqNullSafe(F.col("_previous"))
-    numbered = window.running(
+    numbered = uncut.running(
         rows,
         {"_previous": Latest(F.struct(*window.order), before=True), "_gaps": count_where(F.col(value).isNull())},
         {"_place": count_where(is_new)},
@@ -42,7 +43,7 @@ def stretches(rows: DataFrame, window: SplitWindow, value: str, size: int) -> Da
     return (
         numbered.where(is_new & F.col(value).isNotNull())
         .withColumn("_block", F.explode(blocks))
-        .groupBy(*window.keys, "_gaps", "_block")
+        .groupBy(*uncut.keys, "_gaps", "_block")
         .agg(collect_in_order(F.struct(F.struct(*window.order).alias("id"), value), "_place").alias("rows"))
         .where(F.size("rows") >= size)
         .select(*window.keys, F.col("rows.id").alias("ids"), F.col("rows")[value].alias("values"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.models.perceptron import Perceptron
 from tallyworks.models.wording import WordingModel
 from tallyworks.operators.cleaning import ensure_columns, union_all
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.operators.ranking import last_rows_per_key
 from tallyworks.operators.running import Latest, running
 from tallyworks.plans.gestures.classifier import classify_frames
@@ -145,6 +145,10 @@ def _advance_debouncing(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _last_frames(frames: DataFrame, count: int) -> DataFrame:
-    """Each camera's last frames, picked without sorting the coordinates of all the others."""
-    last = last_rows_per_key(distinct_frames(frames), [CAMERA], FRAME_ORDER, count)
-    return frames.join(last, "frame_id", "left_semi").dropDuplicates(["frame_id"])
+    """Each camera's last frames, picked by one bound per camera so that the coordinates of the others stay put."""
+    moment = F.struct(*FRAME_ORDER)
+    age = F.dense_rank().over(Window.partitionBy(CAMERA).orderBy(*map(F.desc, FRAME_ORDER)))
+    last = frames.select(CAMERA, *FRAME_ORDER, age.alias("_age")).where(F.col("_age") <= count)
+    bounds = broadcast_if_small(last.groupBy(CAMERA).agg(F.min(moment).alias("_since")))
+    recent = lookup(frames, bounds, [CAMERA], "inner").where(moment >= F.col("_since"))
+    return recent.drop("_since").dropDuplicates(["frame_id"])

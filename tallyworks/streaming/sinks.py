@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import last_rows_per_key
+from tallyworks.session import overridden
 from tallyworks.sources import files
 from tallyworks.sources.versions import VersionedFolder
 
@@ -24,6 +25,15 @@ BATCH = "_batch"
 
 _REMOVED, _BUCKET = "_removed", "bucket"
 
+_WRITE_SETTINGS = {
+    # With a file open per bucket, a task need not sort its rows by bucket, which spills them if they are wide.
+    "spark.sql.maxConcurrentOutputFileWriters": "17",
+    # Each open file buffers one row group.
+    "parquet.block.size": str(16 * 2**20),
+    # Unlike Snappy, it looks back far enough to find the frames that overlapping windows share.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 class BatchLog:
     """The rows that micro-batches store, filed by batch and by a hash bucket of ``key``.
@@ -39,7 +49,8 @@ class BatchLog:
         self.bucket = F.pmod(F.hash(key), F.lit(len(self.buckets)))
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        self.batches.publish({"rows": rows.withColumn(_BUCKET, self.bucket)}, batch_id, [_BUCKET])
+        with overridden(rows.sparkSession, _WRITE_SETTINGS):
+            self.batches.publish({"rows": rows.withColumn(_BUCKET, self.bucket)}, batch_id, [_BUCKET])
 
     def read(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
         """The rows of the given pairs of batch and bucket, in one scan."""

@@ -7,9 +7,12 @@ import pytest
 from tallyworks.models.boosting import BoostedModel, BoostingSettings
 from tallyworks.operators.joins import BROADCAST_ROWS_SETTING
 from tallyworks.plans.gestures import classifier
+from tallyworks.plans.gestures import queries as gestures
 from tallyworks.sources.tables import read_table
+from tallyworks.streaming import gestures as streams
+from tallyworks.streaming.sinks import BatchLog
 from tests import brute_force
-from tests.support import checkpoints_during, read_rows, settings
+from tests.support import assert_rows, checkpoints_during, read_rows, settings
 
 
 def test_boosting_makes_its_tasks_larger_before_it_adds_many(spark, tmp_path, monkeypatch):
@@ -42,3 +45,31 @@ def test_clips_shuffle_their_coordinates_once(spark, odd_tables, shuffles_of):
     assert sum(bool(columns & {"landmarks", "hand"}) for columns in shuffles_of(clips.train)) == 1
     expected = brute_force.gesture_results(read_rows(odd_tables, "hand_frames"))["clips"]
     assert clips.train.count() + clips.test.count() == len(expected)
+
+
+def test_the_windows_of_split_cameras_take_one_shuffle(spark, odd_tables, split_everything, capsys):
+    windows = gestures.gesture_windows(spark, odd_tables)
+    windows.explain()
+    plan = capsys.readouterr().out
+    assert "_window_slice" in plan and plan.count("hashpartitioning") == 1
+    assert_rows(windows, brute_force.gesture_results(read_rows(odd_tables, "hand_frames"))["windows"])
+
+
+def test_only_the_frames_to_carry_are_shuffled(spark, odd_tables, shuffles_of):
+    carried = streams._last_frames(read_table(spark, odd_tables, "hand_frames"), 29)
+    assert not any("landmarks" in columns for columns in shuffles_of(carried))
+    by_camera = {}
+    for frame in read_rows(odd_tables, "hand_frames"):
+        by_camera.setdefault(frame["camera_id"], set()).add((frame["captured_at"], frame["frame_id"]))
+    expected = [moment for moments in by_camera.values() for moment in sorted(moments)[-29:]]
+    assert_rows(carried.select("captured_at", "frame_id"), expected)
+
+
+def test_a_batch_is_filed_by_bucket_without_sorting_it(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id")
+    log.write(0, spark.range(100))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_rows(log.read_batch(0), [(number,) for number in range(100)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
