@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.cleaning import union_all
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.partitions import SHARD
 
 # Added to the number of a clue's cases, so that one that was right once ranks below one that is nearly always right.
 DOUBT, DOUBT_IF_TELLING = 0.5, 0.1
@@ -36,10 +38,18 @@ def telling_clue(*values: Column | str) -> Column:
     return F.concat_ws("\t", F.lit(_TELLING), *values)
 
 
-def learn_rules(cases: DataFrame) -> DataFrame:
-    """From cases with their ``answers``: the commonest answer of each ``question`` and ``clue``, and its ``trust``."""
-    clued = cases.select(F.explode("clues").alias("clue"), "answers").groupBy("clue", "answers").count()
-    count, single = F.col("count"), clued.select("clue", "count", F.inline("answers")).dropna()
+def learn_rules(cases: Sequence[DataFrame], shards: int) -> DataFrame:
+    """The commonest answer of each ``question`` and ``clue``, and its ``trust``.
+
+    The cases have their ``answers``, the ``count`` of their occurrences and a ``shard``. Each shard is tallied where
+    it lies, so the one shuffle brings a clue just a row per shard and distinct answers, however many cases it has.
+    """
+    count = F.col("count")
+    listed = (table.withColumn("clue", F.explode("clues")) for table in cases)
+    tallies = union_all([table.groupBy(SHARD, "clue", "answers").agg(F.sum(count).alias("count")) for table in listed])
+    # Sorted rows resemble their neighbours, and so compress far better.
+    clued = tallies.drop(SHARD).sortWithinPartitions(F.xxhash64("answers"), "clue").repartition(shards, "clue")
+    single = clued.select("clue", "count", F.inline("answers")).dropna()
     counts = single.groupBy("question", "clue", "answer").agg(F.sum(count).alias("count"))
     doubt = F.when(F.col("clue").startswith(_TELLING), DOUBT_IF_TELLING).otherwise(DOUBT)
     return counts.groupBy("question", "clue").agg(

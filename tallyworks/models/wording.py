@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arrays import collect_in_order
 from tallyworks.functions.text import tokens
 from tallyworks.models.decisions import answers_of, clues_of, decide, learn_rules, telling_clue
-from tallyworks.operators.joins import lookup
-from tallyworks.operators.partitions import spread
+from tallyworks.operators.joins import broadcast_if_small, lookup
+from tallyworks.operators.partitions import SHARD, deal_out, store_shards
 from tallyworks.sources.versions import VersionedFolder
 from tallyworks.sources.workspace import materialize
 
@@ -31,6 +31,10 @@ _WORD = r"[\p{L}\p{M}\p{N}']+"
 _YES = "true"
 _JOINT_QUESTIONS = ("ending", "between", "lead", "capital", "opening")
 
+# All rows of a phrase stay in its shard, which is small enough for its clues to be tallied in memory.
+_PHRASE = ["id", SHARD]
+_LETTERS_PER_SHARD = 1_500_000
+
 
 class WordingModel(NamedTuple):
     """The ``sentences`` of whole phrases, the ``kinds`` of words, and the ``rules`` of the decision lists."""
@@ -42,21 +46,21 @@ class WordingModel(NamedTuple):
     @classmethod
     def fit(cls, pairs: DataFrame) -> WordingModel:
         """Learn from the columns ``input`` and ``target``, of any length."""
-        phrases = _numbered(pairs.select(_phrase(F.col("input")), _single_spaced(F.col("target")).alias("sentence")))
-        counts = phrases.groupBy("phrase", "sentence").count()
+        phrases = pairs.select(_phrase(F.col("input")), _single_spaced(F.col("target")).alias("sentence"))
+        counts = _numbered(phrases.groupBy("phrase", "sentence").count())
         commonest = F.min_by("sentence", F.struct(-F.col("count"), "sentence")).alias("sentence")
 
-        aligned = materialize(_align(phrases))
+        aligned = store_shards(_align(counts))
         written = aligned.where(F.col("rank").isNotNull())
-        gaps = written.withColumn("next_gap", F.lead("gap").over(Window.partitionBy("id").orderBy("rank")))
-        usual = (F.least(F.round(F.avg(F.size(gap))), F.lit(2)).cast("int") for gap in ("gap", "next_gap"))
+        gaps = written.withColumn("next_gap", F.lead("gap").over(Window.partitionBy(*_PHRASE).orderBy("rank")))
+        usual = (F.least(F.round(_mean(F.size(gap))), F.lit(2)).cast("int") for gap in ("gap", "next_gap"))
         kinds = materialize(gaps.groupBy("word").agg(F.concat_ws("-", *usual).alias("kind")))
 
-        kinded = lookup(aligned, kinds, ["word"])
+        kinded = lookup(aligned, broadcast_if_small(kinds), ["word"])
         orders = _order_cases(kinded.where(F.col("word") != ""), taught=True)
         joints = _joint_cases(kinded.where(F.col("rank").isNotNull()), taught=True)
-        cases = orders.select("clues", "answers").union(joints)
-        return cls(counts.groupBy("phrase").agg(commonest), kinds, learn_rules(cases))
+        rules = learn_rules([orders, joints], aligned.rdd.getNumPartitions())
+        return cls(counts.groupBy("phrase").agg(commonest), kinds, rules)
 
     @classmethod
     def load(cls, spark: SparkSession, source: str) -> WordingModel:
@@ -79,9 +83,10 @@ class WordingModel(NamedTuple):
 
     def _compose(self, phrases: DataFrame) -> DataFrame:
         """The sentence ``composed`` for each ``id`` that has words."""
-        words = lookup(_bare_words(phrases), self.kinds, ["word"])
+        kinds = broadcast_if_small(self.kinds)
+        words = lookup(_bare_words(phrases), kinds, ["word"])
         orders = decide(_order_cases(words), self.rules, ["kept", "passes"])
-        placed = orders.groupBy("id", "place", "word").agg(
+        placed = orders.groupBy(*_PHRASE, "place", "word").agg(
             F.count_if(F.col("kept") != _YES).alias("dropped"),
             F.max(F.when(F.col("passes") == _YES, F.col("distance") + 0.5).otherwise(0)).alias("move"),
         )
@@ -91,7 +96,8 @@ class WordingModel(NamedTuple):
             F.when(F.col("dropped") == 0, F.struct("word", rank)),
             F.when(F.col("place") == 0, F.struct(F.lit("").alias("word"), end)),
         )
-        ordered = lookup(placed.select("id", F.inline(F.array_compact(entries))), self.kinds, ["word"])
+        kept = materialize(placed.select(*_PHRASE, F.inline(F.array_compact(entries))))
+        ordered = lookup(kept, kinds, ["word"])
 
         joints = decide(_joint_cases(ordered), self.rules, _JOINT_QUESTIONS)
         word = F.when(F.col("capital") == _YES, F.initcap("word")).otherwise(F.col("word"))
@@ -111,7 +117,12 @@ def _phrase(words: Column) -> Column:
 
 
 def _numbered(phrases: DataFrame) -> DataFrame:
-    return spread(materialize(phrases.withColumn("id", F.monotonically_increasing_id())))
+    return deal_out(phrases, F.length(F.concat_ws("", "phrase", "sentence")), _LETTERS_PER_SHARD)
+
+
+def _mean(value: Column) -> Column:
+    """Aggregate: the mean of the non-null values, each taken ``count`` times."""
+    return F.sum(value * F.col("count")) / F.sum(F.when(value.isNotNull(), F.col("count")))
 
 
 def _words_of_phrase() -> Column:
@@ -119,7 +130,7 @@ def _words_of_phrase() -> Column:
 
 
 def _bare_words(phrases: DataFrame) -> DataFrame:
-    return phrases.select("id", F.posexplode(_words_of_phrase()).alias("place", "word"))
+    return phrases.select(*_PHRASE, F.posexplode(_words_of_phrase()).alias("place", "word"))
 
 
 def _align(phrases: DataFrame) -> DataFrame:
@@ -130,31 +141,39 @@ def _align(phrases: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all(F.concat(F.lit(" "), "sentence"), F.lit(rf" ?({_WORD}|\S)|\z"), 0)
     spelled, lowered = F.ltrim("piece"), F.lower(F.ltrim("piece"))
     cut = (F.left(lowered, F.greatest(F.length(lowered) - letters, F.lit(2))) for letters in range(ENDING_LETTERS + 1))
-    stems = phrases.select("id", F.posexplode(pieces).alias("rank", "piece"))
-    stems = stems.withColumn("word", F.explode(F.array_distinct(F.array(*cut))))
-
-    bare = phrases.select("id", F.posexplode(F.array_append(_words_of_phrase(), "")).alias("place", "word"))
-    listed = bare.select("id", "word", F.col("word").alias("found")).distinct()
+    pair = [*_PHRASE, "count"]
+
+    # Bare words and pieces are rows of one table, so that they meet in windows rather than in shuffled joins.
+    sides = phrases.withColumn("bare", F.array_append(_words_of_phrase(), "")).withColumn("size", F.size("bare"))
+    entries = sides.select(*pair, "size", F.posexplode(F.concat("bare", pieces)).alias("index", "piece"))
+    index, is_bare = F.col("index"), F.col("index") < F.col("size")
+    entries = entries.select(
+        *pair,
+        F.when(is_bare, index).alias("place"),
+        F.when(~is_bare, index - F.col("size")).alias("rank"),
+        "piece",
+        F.explode(F.when(is_bare, F.array("piece")).otherwise(F.array_distinct(F.array(*cut)))).alias("stem"),
+    )
+    found = F.when(F.count("place").over(Window.partitionBy(*pair, "stem")) > 0, F.col("stem"))
     longest = F.max("found").alias("word")
-    matched = stems.join(listed, ["id", "word"], "left").groupBy("id", "rank", "piece").agg(longest)
-
-    def by_use(rows: DataFrame, order: str) -> DataFrame:
-        return rows.withColumn("use", F.row_number().over(Window.partitionBy("id", "word").orderBy(order)))
+    matched = entries.withColumn("found", found).groupBy(*pair, "place", "rank", "piece").agg(longest)
 
-    both = by_use(matched, "rank").join(by_use(bare, "place"), ["id", "word", "use"], "full")
-    from_end = Window.partitionBy("id").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, 0)
+    use = F.row_number().over(Window.partitionBy(*pair, "word", F.col("rank").isNull()).orderBy("rank", "place"))
+    merged = F.max("place").alias("place"), F.max("rank").alias("rank"), F.max_by("piece", "rank").alias("piece")
+    both = matched.withColumn("use", use).groupBy(*pair, "word", "use").agg(*merged)
+    from_end = Window.partitionBy(*pair).orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, 0)
     is_word = F.col("place").isNotNull()
     ending = F.substr(lowered, F.length("word") + 1).alias("ending")
     own = F.struct("word", "rank", ending, (spelled != lowered).cast("string").alias("capital"))
     gap = F.sort_array(F.collect_list(F.when(~is_word, F.struct("rank", "piece"))))["piece"].alias("gap")
-    joints = both.withColumn("joint", F.last("place", ignorenulls=True).over(from_end)).groupBy("id", "joint")
+    joints = both.withColumn("joint", F.last("place", ignorenulls=True).over(from_end)).groupBy(*pair, "joint")
     words = joints.agg(F.max(F.when(is_word, own)).alias("own"), gap)
-    return words.select("id", F.col("joint").alias("place"), "own.*", "gap")
+    return words.select(*pair, F.col("joint").alias("place"), "own.*", "gap")
 
 
 def _order_cases(words: DataFrame, taught: bool = False) -> DataFrame:
     """For each bare word: is it ``kept``, and does it come after the word at each ``distance``, which it ``passes``?"""
-    in_phrase = Window.partitionBy("id").orderBy("place")
+    in_phrase = Window.partitionBy(*_PHRASE).orderBy("place")
     own = F.struct("word", "kind", F.col("rank") if taught else F.lit(None).cast("int").alias("rank"))
     following = F.array(*(F.lead(own, distance).over(in_phrase) for distance in range(REACH + 1)))
     context = words.withColumns({"ahead": following, "first": F.first("word").over(in_phrase)})
@@ -169,8 +188,10 @@ def _order_cases(words: DataFrame, taught: bool = False) -> DataFrame:
         between, other = [entry.word for entry in ahead[:distance]], ahead[distance]
         clues = clues_of("pair", [], ["word", other.word], [*between, other.word], [*between, other.kind])
         cases.append(case(distance, clues, answers_of(passes=ahead[0].rank > other.rank)))
-    listed = context.select("id", "place", "word", F.inline(F.array_compact(F.array(*cases))))
-    return listed if taught else listed.drop("answers")
+    listed = F.inline(F.array_compact(F.array(*cases)))
+    if taught:
+        return context.select(SHARD, "count", listed)
+    return context.select(*_PHRASE, "place", "word", listed).drop("answers")
 
 
 def _joint_cases(words: DataFrame, taught: bool = False) -> DataFrame:
@@ -178,7 +199,7 @@ def _joint_cases(words: DataFrame, taught: bool = False) -> DataFrame:
 
     Whether the sentence has an ``opening`` capital is asked apart, since that may fall on an added word.
     """
-    in_sentence = Window.partitionBy("id").orderBy("rank")
+    in_sentence = Window.partitionBy(*_PHRASE).orderBy("rank")
     context = words.withColumns(
         {
             "last": F.lag("word", 1, "").over(in_sentence),
@@ -193,7 +214,7 @@ def _joint_cases(words: DataFrame, taught: bool = False) -> DataFrame:
     clues = clues_of("joint", [], ["last"], ["word"], *both_sides, *wider)
     neighbours = F.array(telling_clue("last", "word")).alias("clues")
     if not taught:
-        return context.select("id", "rank", "word", F.concat(clues, neighbours).alias("clues"))
+        return context.select(*_PHRASE, "rank", "word", F.concat(clues, neighbours).alias("clues"))
 
     gap, is_first = F.col("gap"), F.col("last") == ""
     added = {
@@ -206,4 +227,5 @@ def _joint_cases(words: DataFrame, taught: bool = False) -> DataFrame:
         "opening": F.when(is_first, F.coalesce(F.get(gap, 0).rlike(r"\p{Lu}").cast("string"), "capital")),
     }
     cases = F.array(F.struct(clues, answers_of(**added, **spelling)), F.struct(neighbours, answers_of(**added)))
-    return context.withColumn("last_ending", F.lag("ending", 1, "").over(in_sentence)).select(F.inline(cases))
+    context = context.withColumn("last_ending", F.lag("ending", 1, "").over(in_sentence))
+    return context.select(SHARD, "count", F.inline(cases))

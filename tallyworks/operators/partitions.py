@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.session import overridden
+from tallyworks.sources.workspace import materialize
+
+SHARD = "shard"
 
 # From this many tasks on, a fit makes them larger, by up to this factor, before it adds more.
 _SMALL_TASKS, _TASK_GROWTH = 64, 50
@@ -20,6 +26,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
+def deal_out(df: DataFrame, weight: Column, weight_per_shard: int) -> DataFrame:
+    """Give every row an ``id`` and a ``shard``, and every shard a task. Each core gets at least one.
+
+    Windows and aggregations whose keys include the shard then need no shuffle.
+    """
+    stored = materialize(df.withColumn("id", F.monotonically_increasing_id()))
+    total = stored.agg(F.sum(weight)).first()[0] or 0
+    shards = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / weight_per_shard))
+    return store_shards(stored.withColumn(SHARD, F.pmod(F.hash("id"), F.lit(shards))).repartitionById(shards, SHARD))
+
+
+def store_shards(df: DataFrame) -> DataFrame:
+    """Store ``df`` along with how it is partitioned, which the checkpoint of an adaptive plan would forget."""
+    with overridden(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(df)
+
+
 def training_partitions(rows: int, rows_per_task: int) -> int:
     """Tasks for a fit that passes over ``rows`` rows many times.
 

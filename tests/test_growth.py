@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyworks.models.boosting import BoostedModel, BoostingSettings
+from tallyworks.models.wording import WordingModel
 from tallyworks.operators.joins import BROADCAST_ROWS_SETTING
 from tallyworks.plans.gestures import classifier
 from tallyworks.plans.gestures import queries as gestures
@@ -73,3 +74,17 @@ def test_a_batch_is_filed_by_bucket_without_sorting_it(spark, tmp_path):
     assert "WriteFiles" in plan and "Sort" not in plan
     assert_rows(log.read_batch(0), [(number,) for number in range(100)])
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.fixture
+def pairs(spark):
+    rows = [("we go park", "We go to the park.")] * 3 + [("dog go home", "The dog goes home.")]
+    return spark.createDataFrame(rows, "input string, target string")
+
+
+def test_rules_take_one_shuffle_of_clues_and_none_of_aligned_words(pairs, shuffles_of):
+    rules = WordingModel.fit(pairs).rules
+    shuffles = shuffles_of(rules)
+    assert sum("clue" in columns for columns in shuffles) == 1
+    assert not any(columns & {"place", "rank", "piece"} for columns in shuffles)
+    assert_rows(rules.where("clue = 'word1\tgo'"), [("kept", "word1\tgo", "true", 4 / 4.5)])
