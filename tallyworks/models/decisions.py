@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import union_all
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.partitions import SHARD
 
 # Added to the number of a clue's cases, so that one that was right once ranks below one that is nearly always right.
@@ -58,11 +58,16 @@ def learn_rules(cases: Sequence[DataFrame], shards: int) -> DataFrame:
     )
 
 
-def decide(cases: DataFrame, rules: DataFrame, questions: Sequence[str]) -> DataFrame:
-    """Replace the ``clues`` of distinct cases by a column per question; null if no clue has been seen for it."""
+def decide(cases: DataFrame, rules: DataFrame, questions: Sequence[str], shards: int) -> DataFrame:
+    """Replace the ``clues`` of distinct cases by a column per question; null if no clue has been seen for it.
+
+    The cases stay in their ``shards``. Each shard asks for a clue once, and is sent the verdicts that exist.
+    """
     verdicts = (F.when(F.col("question") == name, F.struct("trust", "answer")) for name in questions)
     relevant = rules.where(F.col("question").isin(*questions))
-    by_clue = relevant.groupBy("clue").agg(*map(F.max, verdicts)).toDF("clue", *questions)
     identity = cases.drop("clues").columns
-    matched = lookup(cases.select(*identity, F.explode("clues").alias("clue")), by_clue, ["clue"])
+    listed = cases.select(*identity, F.explode("clues").alias("clue"))
+    asked = relevant.join(broadcast_if_small(listed.select(SHARD, "clue").distinct()), "clue")
+    by_clue = asked.groupBy(SHARD, "clue").agg(*map(F.max, verdicts)).toDF(SHARD, "clue", *questions)
+    matched = listed.join(by_clue.repartitionById(shards, SHARD).hint("shuffle_hash"), [SHARD, "clue"], "left")
     return matched.groupBy(*identity).agg(*(F.max(name)["answer"].alias(name) for name in questions))

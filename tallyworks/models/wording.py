@@ -83,9 +83,9 @@ class WordingModel(NamedTuple):
 
     def _compose(self, phrases: DataFrame) -> DataFrame:
         """The sentence ``composed`` for each ``id`` that has words."""
-        kinds = broadcast_if_small(self.kinds)
+        kinds, shards = broadcast_if_small(self.kinds), phrases.rdd.getNumPartitions()
         words = lookup(_bare_words(phrases), kinds, ["word"])
-        orders = decide(_order_cases(words), self.rules, ["kept", "passes"])
+        orders = decide(_order_cases(words), self.rules, ["kept", "passes"], shards)
         placed = orders.groupBy(*_PHRASE, "place", "word").agg(
             F.count_if(F.col("kept") != _YES).alias("dropped"),
             F.max(F.when(F.col("passes") == _YES, F.col("distance") + 0.5).otherwise(0)).alias("move"),
@@ -97,9 +97,9 @@ class WordingModel(NamedTuple):
             F.when(F.col("place") == 0, F.struct(F.lit("").alias("word"), end)),
         )
         kept = materialize(placed.select(*_PHRASE, F.inline(F.array_compact(entries))))
-        ordered = lookup(kept, kinds, ["word"])
+        ordered = lookup(kept, kinds, ["word"]).repartitionById(shards, SHARD)
 
-        joints = decide(_joint_cases(ordered), self.rules, _JOINT_QUESTIONS)
+        joints = decide(_joint_cases(ordered), self.rules, _JOINT_QUESTIONS, shards)
         word = F.when(F.col("capital") == _YES, F.initcap("word")).otherwise(F.col("word"))
         piece = F.concat_ws("", "ending", "between", "lead", F.lit(" "), word)
         text = F.trim(F.array_join(collect_in_order(piece, "rank"), ""))

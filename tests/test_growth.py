@@ -82,6 +82,14 @@ def pairs(spark):
     return spark.createDataFrame(rows, "input string, target string")
 
 
+def test_wording_does_not_shuffle_a_row_for_each_clue_of_each_word(spark, pairs, shuffles_of, tmp_path):
+    WordingModel.fit(pairs).save(str(tmp_path))
+    asked = spark.createDataFrame([("dog go park",), *((f"we go place{n}",) for n in range(40))], "words string")
+    worded = WordingModel.load(spark, str(tmp_path)).with_sentence(asked, asked.words)
+    assert not any({"id", "clue"} <= columns for columns in shuffles_of(worded))
+    assert dict(worded.collect())["we go place7"] == "We go to the place7."
+
+
 def test_rules_take_one_shuffle_of_clues_and_none_of_aligned_words(pairs, shuffles_of):
     rules = WordingModel.fit(pairs).rules
     shuffles = shuffles_of(rules)
