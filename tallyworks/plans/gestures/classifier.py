@@ -16,6 +16,7 @@ from tallyworks.operators.labels import class_table
 from tallyworks.plans.gestures.clips import captured_frames, complete_clips, split_clips, with_sequence
 from tallyworks.plans.gestures.frames import HAND_POINTS, SEQUENCE_FRAMES, SEQUENCE_SHAPE
 from tallyworks.plans.gestures.windows import map_windows
+from tallyworks.session import overridden
 from tallyworks.sources.workspace import materialize
 
 TRAINING_STEPS = 20
@@ -23,6 +24,9 @@ TRAINING_STEPS = 20
 # Into how many equal periods a sequence is averaged: the hand's shape changes slowly, its path faster.
 _SHAPE_PERIODS, _PATH_PERIODS = 2, 10
 
+# About 2 MB of clips at a time. Spark's default batch holds over 60 MB, of which a worker keeps several copies.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}
+
 
 class Examples(NamedTuple):
     """The train and the test clips as ``clip_id``, ``gesture`` and ``inputs``, and the gestures of all of them."""
@@ -65,7 +69,8 @@ def fit_classifier(examples: Examples) -> Perceptron:
 def classify_frames(frames: DataFrame, model: Perceptron) -> DataFrame:
     """Add ``predicted`` to the frames: the best class of the window that the frame ends, or null."""
     predictions = model.predict(map_windows(frames, summarize, "inputs")).select("frame_id", "predicted")
-    return lookup(frames, materialize(predictions), ["frame_id"])
+    with overridden(frames.sparkSession, _SMALL_BATCHES):
+        return lookup(frames, materialize(predictions), ["frame_id"])
 
 
 def _examples(clips: DataFrame) -> Examples:
@@ -73,6 +78,7 @@ def _examples(clips: DataFrame) -> Examples:
     def summary(sequences: pa.Array) -> pa.Array:
         return to_lists(summarize(to_tensor(sequences, *SEQUENCE_SHAPE)))
 
-    examples = materialize(clips.withColumn("inputs", summary("sequence")).drop("sequence"))
+    with overridden(clips.sparkSession, _SMALL_BATCHES):
+        examples = materialize(clips.withColumn("inputs", summary("sequence")).drop("sequence"))
     train, test = (examples.where(F.col("data_split") == side).drop("data_split") for side in ("train", "test"))
     return Examples(train, test, class_table(examples, "gesture"))

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from tallyworks.models.boosting import BoostedModel, BoostingSettings
@@ -9,7 +10,7 @@ from tallyworks.models.wording import WordingModel
 from tallyworks.operators.joins import BROADCAST_ROWS_SETTING
 from tallyworks.plans.gestures import classifier
 from tallyworks.plans.gestures import queries as gestures
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_table, table_path
 from tallyworks.streaming import gestures as streams
 from tallyworks.streaming.sinks import BatchLog
 from tests import brute_force
@@ -96,3 +97,29 @@ def test_rules_take_one_shuffle_of_clues_and_none_of_aligned_words(pairs, shuffl
     assert sum("clue" in columns for columns in shuffles) == 1
     assert not any(columns & {"place", "rank", "piece"} for columns in shuffles)
     assert_rows(rules.where("clue = 'word1\tgo'"), [("kept", "word1\tgo", "true", 4 / 4.5)])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        gestures.gesture_classifier_evaluate,
+    ],
+)
+def test_a_worker_gets_a_few_clips_at_a_time(spark, tmp_path, monkeypatch, query):
+    def summarize_a_few(sequences):
+        if len(sequences) > 256:
+            raise MemoryError(f"{len(sequences)} clips at once")
+        return np.zeros((len(sequences), 2))
+
+    spark.range(600 * 31).selectExpr(
+        "id AS frame_id",
+        "1L AS camera_id",
+        "timestamp_ntz'2024-01-01' AS captured_at",
+        "array_repeat(named_struct('x', 0F, 'y', 0F, 'z', 0F), 21) AS landmarks",
+        "string(id % 2) AS gesture",
+        "if(id % 31 = 0, 'start', NULL) AS key_press",
+    ).write.parquet(table_path(str(tmp_path), "hand_frames"))
+    monkeypatch.setattr(classifier, "summarize", summarize_a_few)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert query(spark, str(tmp_path)).count() > 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
