@@ -104,6 +104,7 @@ def test_rules_take_one_shuffle_of_clues_and_none_of_aligned_words(pairs, shuffl
     [
         gestures.gesture_classifier_evaluate,
         gestures.gesture_training_epochs,
+        gestures.gesture_classifier_train,
     ],
 )
 def test_a_worker_gets_a_few_clips_at_a_time(spark, tmp_path, monkeypatch, query):
