@@ -40,15 +40,20 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("rows"), (F.count("*") - 1).alias("duplicates"))
 
 
-def null_profile(df: DataFrame, top: int = 12) -> DataFrame:
-    """The ``top`` columns by number of nulls, ties by name, counted in one pass."""
+def null_profile(df: DataFrame, top: int = 12, weight: str | None = None) -> DataFrame:
+    """The ``top`` columns by number of nulls, ties by name, counted in one pass.
+
+    A row counts as often as its column ``weight`` says, if one is named. That column is not profiled.
+    """
+    rows = F.col(weight) if weight else F.lit(1)
     entries = [
         F.struct(
-            (-F.count_if(F.col(name).isNull())).alias("rank"),
+            (-F.coalesce(F.sum(F.when(F.col(name).isNull(), rows)), F.lit(0))).alias("rank"),
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
         )
         for name, kind in df.dtypes
+        if name != weight
     ]
     worst = df.agg(F.slice(F.sort_array(F.array(*entries)), 1, top).alias("entries"))
     return worst.select(F.posexplode("entries").alias("index", "entry")).select(

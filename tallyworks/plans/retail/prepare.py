@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from tallyworks.operators.cleaning import (
     sum_of_prefixed,
     without_nans,
 )
-from tallyworks.operators.partitions import spread
-from tallyworks.operators.quality import key_counts
+from tallyworks.operators.partitions import spread, store_shards
+from tallyworks.operators.quality import key_counts, null_profile
 from tallyworks.plans.retail.inputs import SalesInputs
 
 STORE_WEEK = ["store", "week_date"]
@@ -24,6 +26,7 @@ MARKDOWNS = [f"markdown{number}" for number in range(1, 6)]
 INDICATORS = ["cpi", "unemployment"]
 HOLIDAY_FLAGS = ["sales_holiday", "feature_holiday", "is_holiday"]
 
+_WEEK_KEY = ["data_split", *STORE_WEEK]
 _WHERE_MISSING = {"feature_holiday": False, **dict.fromkeys(MARKDOWNS, 0.0)}
 _SALE = ["data_split", "store", "dept", "week_date", "weekly_sales"]
 _SETTING = ["store_type", "store_size", "temperature", "fuel_price"]
@@ -52,23 +55,22 @@ def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return rows.join(stores, "store", "left")
 
 
-def merge_sales(inputs: SalesInputs) -> DataFrame:
-    """One row per sales row, with its store's attributes and the week's conditions.
+def merge_sales(inputs: SalesInputs, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per sales row, with its store's attributes, the week's conditions and any further columns to ``keep``.
 
     Missing markdowns are 0. A missing price index or unemployment rate comes from the nearest earlier week in
     which the store has sales in the same split, else from the nearest later one. Lookups and filling run on one
     row per store and week, so a store with very many departments weighs no more than any other.
     """
-    week_key = ["data_split", *STORE_WEEK]
-    weeks = with_conditions(inputs.sales.select(*week_key).distinct(), inputs.features)
+    weeks = with_conditions(inputs.sales.select(*_WEEK_KEY).distinct(), inputs.features)
     weeks = fill_gaps(with_store_attributes(weeks, inputs.stores), ["store", "data_split"], "week_date", INDICATORS)
     return (
         without_nans(spread(inputs.sales))
         .withColumn("sales_holiday", parse_flag(F.col("is_holiday")))
-        .join(weeks, week_key, "left")
+        .join(weeks, _WEEK_KEY, "left")
         .fillna(_WHERE_MISSING)
         .withColumns(year_and_week(F.col("week_date")))
-        .select(*MERGED_COLUMNS)
+        .select(*MERGED_COLUMNS, *keep)
     )
 
 
@@ -104,3 +106,20 @@ def audit_merge(inputs: SalesInputs) -> DataFrame:
         F.sum(F.when(F.col("matches").isNull(), rows).otherwise(0)).alias("rows_without_features"),
         F.sum("duplicates").alias("duplicate_keys"),
     )
+
+
+def profile_merge(inputs: SalesInputs) -> DataFrame:
+    """The columns of the merged train table with the most missing values.
+
+    Sales of one split, store and week that lack the same values end up with the same nulls, whatever their other
+    values are. Each such group is therefore merged as one row, and weighted by its size.
+    """
+    sales = without_nans(train_rows(inputs.sales))
+    null_or_zero = {
+        name: F.when(F.col(name).isNotNull(), 0).cast(kind) for name, kind in sales.dtypes if name not in _WEEK_KEY
+    }
+    groups = key_counts(sales.withColumns(null_or_zero), sales.columns).drop("duplicates")
+    # The merge reads its sales twice, both times by this key.
+    stored = store_shards(groups.repartition(*_WEEK_KEY))
+    merged = merge_sales(inputs._replace(sales=stored), keep=["rows"])
+    return null_profile(merged.drop("data_split"), weight="rows")

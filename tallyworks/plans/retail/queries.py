@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.quality import null_profile
 from tallyworks.plans.retail import jobs, reports
 from tallyworks.plans.retail.dashboard import dashboard_panels
 from tallyworks.plans.retail.inputs import read_inputs
-from tallyworks.plans.retail.prepare import audit_merge, merge_sales, train_rows
+from tallyworks.plans.retail.prepare import audit_merge, profile_merge, train_rows
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.workspace import new_folder
 from tallyworks.streaming import retail as streams
@@ -48,7 +47,7 @@ def sales_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve columns of the merged train table with the most missing values."""
-    return null_profile(train_rows(merge_sales(read_inputs(spark, folder))).drop("data_split"))
+    return profile_merge(read_inputs(spark, folder))
 
 
 def weekly_total_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,26 @@ def test_gaps_are_filled_within_a_store_and_split(spark):
     assert filled == [None] + [None] * 4 + [7, 7, 7, 9]
 
 
+def test_the_null_profile_counts_every_row_with_null_keys_or_repeats(spark, tmp_path):
+    sales = [(1, 1, WEEKS[0], 5.0), (1, None, WEEKS[0], 0.0), (1, 0, WEEKS[1], odd_rows.NAN), (None, 1, WEEKS[0], None)]
+    sales += [(1, 1, WEEKS[0], 5.0), (None, 1, WEEKS[0], None), (1, 2, None, 1.0), (2, 1, WEEKS[0], 1.0)]
+    rows = [dict(zip(("store", "dept", "week_date", "weekly_sales"), row, strict=True)) for row in sales]
+    add_file(tmp_path, "dept_sales", [row | {"data_split": split} for row in rows for split in ("train", "test", None)])
+    add_file(tmp_path, "stores", [{"store": 1, "store_type": "A"}, *[{"store": 2, "store_size": 9}] * 2])
+    add_file(tmp_path, "store_features", [{"store": 1, "week_date": WEEKS[1], "cpi": 7.0, "temperature": 3.0}] * 2)
+    counts = {row.column_name: row.null_count for row in queries.sales_null_profile(spark, str(tmp_path)).collect()}
+    own = {"store": 2, "dept": 1, "week_date": 1, "weekly_sales": 3}
+    merged = {"store_type": 5, "store_size": 7, "temperature": 8, "fuel_price": 9, "cpi": 5, "unemployment": 9}
+    assert counts == own | merged | {"year": 1, "week": 1}
+
+
+@pytest.mark.parametrize("query", [queries.sales_null_profile])
+def test_checks_of_tables_without_rows(spark, tmp_path, query):
+    for name in TABLES:
+        add_file(tmp_path, name, [])
+    assert_matches_sql(query(spark, str(tmp_path)), STATED[query], tmp_path)
+
+
 def test_a_lone_holiday_flag_and_a_given_intensity_are_kept(spark):
     schema = "data_split string, week_date date, weekly_sales double, feature_holiday int, promo_intensity double"
     final = finalize_sales(spark.createDataFrame([("test", WEEKS[0], 1.0, 2, 9.0)], schema))
