@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.delivery import baskets, orders, routes, sellers
 from tallyworks.plans.delivery.jobs import build_features
 from tallyworks.sources.tables import read_table, read_tables
-from tallyworks.sources.workspace import new_folder
+from tallyworks.sources.workspace import new_folder, reused
 
 
 def delivery_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,9 @@ def seller_review_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_reviews_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The review standing that each delivered order's sellers had at purchase time."""
-    standing = sellers.with_review_standing(_purchases(spark, folder), seller_review_history(spark, folder))
+    # Purchases and reviews are both joined to these pairs, and both are stored by the end of the block.
+    with reused(_order_sellers(spark, folder)):
+        standing = sellers.with_review_standing(_purchases(spark, folder), seller_review_history(spark, folder))
     return sellers.mean_over_sellers(standing)
 
 

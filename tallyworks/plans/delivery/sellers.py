@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import indicator, ratio_or_zero
 from tallyworks.operators.joins import asof_join
+from tallyworks.operators.partitions import store_shards
 from tallyworks.operators.running import Total, count_where, row_number, running
 from tallyworks.plans.delivery.orders import DELIVERED, PURCHASED, has_status, is_delivered, late_delivery, time_of
-from tallyworks.sources.workspace import materialize
 
 REVIEWED = "review_creation_date"
 
@@ -26,8 +26,9 @@ _ORDER_FEATURES = {
 
 
 def order_sellers(lines: DataFrame) -> DataFrame:
-    """Each order's distinct sellers."""
-    return lines.select("order_id", "seller_id").dropna().distinct()
+    """Each order's distinct sellers, partitioned by order so that a join on it need not shuffle them again."""
+    pairs = lines.select("order_id", "seller_id").dropna()
+    return pairs.groupBy("order_id").agg(F.explode(F.collect_set("seller_id")).alias("seller_id"))
 
 
 def seller_purchases(orders: DataFrame, sellers_by_order: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -122,6 +123,6 @@ def mean_over_sellers(purchases: DataFrame) -> DataFrame:
 
 def order_track_record(orders: DataFrame, lines: DataFrame, reviews: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Per order of the :func:`seller_purchases`: its sellers' mean late rate and review standing at purchase time."""
-    sellers_by_order = materialize(order_sellers(lines))
+    sellers_by_order = store_shards(order_sellers(lines))
     purchases = with_delay_history(seller_purchases(orders, sellers_by_order, also)).drop("late", "prior_orders")
     return mean_over_sellers(with_review_standing(purchases, review_history(reviews, sellers_by_order)))

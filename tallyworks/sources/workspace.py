@@ -6,7 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,6 +39,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def reused(df: DataFrame) -> Iterator[None]:
+    """Compute ``df`` once for all actions run in a block, wherever its plan occurs in theirs.
+
+    The rows keep their partitioning. They lie on the executors' disks, and are computed again if one is lost.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")

@@ -10,7 +10,7 @@ from tallyworks.plans.delivery.features import delivery_features
 from tallyworks.plans.delivery.inputs import TABLES, read_marketplace
 from tallyworks.plans.risk.jobs import read_features
 from tallyworks.sources.csv import write_csv
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import add_file, assert_matches_sql, assert_rows, table
 
 STATED = {
     queries.orders_ingest: sql.TYPED_ORDERS,
@@ -67,6 +67,25 @@ def test_track_record_of_a_worked_example(spark):
     assert_rows(record, [("0", 0.0, 0.0, 0.0), ("2", 1.0, 0.0, 0.0), ("3", 0.5, 5.0, 0.0), ("6", 2 / 3, 3.0, 0.5)])
 
 
+def test_order_sellers_skip_null_keys_and_repeats(spark):
+    pairs = [("1", "a"), ("1", "a"), ("1", "b"), ("1", None), ("2", None), (None, "a"), ("", "")]
+    lines = table(spark, "order_lines", [{"order_id": order, "seller_id": seller} for order, seller in pairs])
+    assert_rows(sellers.order_sellers(lines), [("1", "a"), ("1", "b"), ("", "")])
+
+
+def test_review_standing_starts_empty_and_sees_rows_added_between_runs(spark, tmp_path):
+    for name in TABLES:
+        add_file(tmp_path, name, [])
+    assert_rows(queries.seller_reviews_as_of(spark, str(tmp_path)), [])
+
+    order = {"order_id": "1", "order_status": "delivered", "order_purchase_timestamp": day(2)}
+    review = {"review_id": "r", "order_id": "1", "review_score": 2, "review_creation_date": day(1)}
+    add_file(tmp_path, "shop_orders", [order, order | {"order_id": None}])
+    add_file(tmp_path, "order_reviews", [review, review, review | {"order_id": None, "review_score": 5}])
+    add_file(tmp_path, "order_lines", [{"order_id": order_id, "seller_id": "s"} for order_id in ("1", "1", None)])
+    assert_rows(queries.seller_reviews_as_of(spark, str(tmp_path)), [("1", 2.0, 1.0)])
+
+
 def test_csv_in_and_out_gives_the_same_features(spark, odd_tables, tmp_path):
     inputs = dict(zip(TABLES, read_marketplace(spark, odd_tables), strict=True))
     address = ["customer_zip_code_prefix", "customer_city", "customer_state"]

@@ -6,6 +6,8 @@ import uuid
 
 import pytest
 
+from tallyworks.plans.delivery import queries as delivery
+from tallyworks.plans.delivery import sql as delivery_sql
 from tallyworks.plans.retail import queries as retail
 from tallyworks.plans.retail import sql as retail_sql
 from tests.support import add_file, assert_matches_sql, settings
@@ -51,3 +53,16 @@ def add_sales(folder, stores, departments):
 def test_the_null_profile_shuffles_weeks_rather_than_sales(tmp_path, rows_shuffled):
     sales = add_sales(tmp_path, stores=4, departments=100)
     assert 0 < rows_shuffled(retail.sales_null_profile, retail_sql.SALES_NULL_PROFILE, tmp_path) < sales / 5
+
+
+def test_the_review_standing_shuffles_the_sellers_of_an_order_once(tmp_path, rows_shuffled):
+    times = {str(number): dt.datetime(2021, 1, 1) + dt.timedelta(hours=number) for number in range(500)}
+    orders = [{"order_id": n, "order_status": "delivered", "order_purchase_timestamp": at} for n, at in times.items()]
+    reviews = [{"review_id": n, "order_id": n, "review_score": 4, "review_creation_date": times[n]} for n in times]
+    lines = [{"order_id": n, "seller_id": n[-1]} for n in times]
+    add_file(tmp_path, "shop_orders", orders)
+    add_file(tmp_path, "order_reviews", reviews)
+    add_file(tmp_path, "order_lines", lines + lines[:1] * 5000)
+    shuffled = rows_shuffled(delivery.seller_reviews_as_of, delivery_sql.SELLER_REVIEWS_AS_OF, tmp_path)
+    # Three tables by order, the reviews and then both sides of the as-of join by seller, and the result by order.
+    assert 0 < shuffled < 7.5 * len(orders)
