sales_merge_audit: count each store's weeks straight from the sales

Symptom: The merge audit shuffled 48 MB for 20 MB of input.
Evidence: Weekly counts were summed from the counts per department, which the first shuffle had scattered over all tasks, so 1.8 million rows (17 MB) moved again to make 395,000 weeks.
Fix: Weeks are counted in a scan of their own, where they shrink before the shuffle, and duplicate keys are summed per split where they are found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 246 -> 212 s, shuffle 0.60 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.02 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 726 -> 622 s, shuffle 3.80 -> 2.63 GB, spill 0.00 -> 0.06 GB, read 0.09 -> 0.14 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1342 -> 885 MB; with hot keys, at 1 GB of input CPU 218 -> 218 s, shuffle 0.52 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -15,6 +15,7 @@ from tallyworks.operators.cleaning import (
     merge_flags,
     select_present,
     sum_of_prefixed,
+    union_all,
     without_nans,
 )
 from tallyworks.operators.partitions import spread, store_shards
@@ -89,17 +90,19 @@ def finalize_sales(merged: DataFrame) -> DataFrame:
 def audit_merge(inputs: SalesInputs) -> DataFrame:
     """Per split: its rows, the rows a plain join to the conditions would give, unmatched rows and duplicate keys.
 
-    The fan-out is worked out from counts per store and week; the join it warns of is never run.
+    The fan-out is worked out from counts per store and week; the join it warns of is never run. Those are counted
+    from the sales themselves: summing up the counts per key would shuffle most rows a second time.
     """
     weeks = (
-        key_counts(inputs.sales, ["data_split", *STORE_WEEK, "dept"])
-        .groupBy("data_split", *STORE_WEEK)
-        .agg(F.sum("rows").alias("rows"), F.sum("duplicates").alias("duplicates"))
+        inputs.sales.groupBy(*_WEEK_KEY)
+        .agg(F.count("*").alias("rows"))
         .join(inputs.features.groupBy(*STORE_WEEK).agg(F.count("*").alias("matches")), STORE_WEEK, "left")
         .join(inputs.stores.select("store", F.lit(True).alias("listed")).distinct(), "store", "left")
     )
+    keys = key_counts(inputs.sales, [*_WEEK_KEY, "dept"])
+    counts = union_all([weeks, keys.groupBy("data_split").agg(F.sum("duplicates").alias("duplicates"))])
     rows = F.col("rows")
-    return weeks.groupBy("data_split").agg(
+    return counts.groupBy("data_split").agg(
         F.sum(rows).alias("input_rows"),
         F.sum(rows * F.coalesce("matches", F.lit(1))).alias("joined_rows"),
         F.sum(F.when(F.col("listed").isNull(), rows).otherwise(0)).alias("rows_without_store"),

@@ -78,7 +78,18 @@ def test_the_null_profile_counts_every_row_with_null_keys_or_repeats(spark, tmp_
     assert counts == own | merged | {"year": 1, "week": 1}
 
 
-@pytest.mark.parametrize("query", [queries.sales_null_profile])
+def test_the_audit_counts_null_keys_and_repeats(spark, tmp_path):
+    sales = [("train", 1, 1, WEEKS[0])] * 3 + [("train", None, None, WEEKS[0])] * 2 + [("test", 1, 1, WEEKS[0])]
+    sales += [(None, 1, 1, None), (None, 1, 1, None), (None, 2, 1, WEEKS[0])]
+    names = ("data_split", "store", "dept", "week_date")
+    add_file(tmp_path, "dept_sales", [dict(zip(names, row, strict=True)) for row in sales])
+    add_file(tmp_path, "stores", [{"store": store} for store in (1, 1, None)])
+    add_file(tmp_path, "store_features", [{"store": store, "week_date": WEEKS[0]} for store in (1, 1, 2, None)])
+    expected = [("train", 5, 8, 2, 2, 3), ("test", 1, 2, 0, 0, 0), (None, 3, 3, 1, 2, 1)]
+    assert_rows(queries.sales_merge_audit(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("query", [queries.sales_null_profile, queries.sales_merge_audit])
 def test_checks_of_tables_without_rows(spark, tmp_path, query):
     for name in TABLES:
         add_file(tmp_path, name, [])

@@ -55,6 +55,14 @@ def test_the_null_profile_shuffles_weeks_rather_than_sales(tmp_path, rows_shuffl
     assert 0 < rows_shuffled(retail.sales_null_profile, retail_sql.SALES_NULL_PROFILE, tmp_path) < sales / 5
 
 
+def test_the_audit_shuffles_each_sale_once(spark, tmp_path, rows_shuffled):
+    sales = add_sales(tmp_path, stores=4, departments=40)
+    # As on a cluster, the departments of a week are dealt to many different tasks.
+    many_tasks = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        assert 0 < rows_shuffled(retail.sales_merge_audit, retail_sql.SALES_MERGE_AUDIT, tmp_path) < 1.25 * sales
+
+
 def test_the_review_standing_shuffles_the_sellers_of_an_order_once(tmp_path, rows_shuffled):
     times = {str(number): dt.datetime(2021, 1, 1) + dt.timedelta(hours=number) for number in range(500)}
     orders = [{"order_id": n, "order_status": "delivered", "order_purchase_timestamp": at} for n, at in times.items()]
